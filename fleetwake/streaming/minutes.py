@@ -1,0 +1,165 @@
+"""Per-minute figures that need an exact count of distinct vehicles, the newest minute included.
+
+A stream cannot chain two aggregations and still report open minutes. So every micro-batch is
+merged into a table with one row per minute and vehicle, and the minutes it touched are totalled
+anew from that table. The result does not depend on how the stream is cut into batches.
+"""
+
+from collections.abc import Sequence
+from posixpath import join
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetwake.functions.geo import (
+    HERE,
+    IS_IN_RANGE_SQL,
+    IS_NEAR_START_SQL,
+    is_near_start,
+    position,
+)
+from fleetwake.functions.times import MINUTE, slot_start, time_slot
+from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.pairing import enrich_sql
+from fleetwake.plans.cleaning import valid_fixes
+from fleetwake.schemas import FIX, INSTANT, NUMBER, WHOLE, record
+from fleetwake.sinks.stores import KeyedStore, RecordSink
+from fleetwake.sinks.tables import WriteId
+from fleetwake.sources.messages import (
+    COMPLETE_RAW_FIXES_SQL,
+    enriched_fixes,
+    enriched_fixes_sql,
+    raw_fixes,
+)
+from fleetwake.sources.topics import Topic, enriched_topic, raw_topic
+from fleetwake.streaming.enricher import counted_pairs
+from fleetwake.streaming.runner import Progress, start_job, wait_for
+from fleetwake.workspace import cached, job_folder
+
+FLEET_MINUTE = record(
+    minute_start=INSTANT,
+    pairs=WHOLE,
+    vehicles=WHOLE,
+    total_distance_km=NUMBER,
+    avg_speed=NUMBER,
+    max_speed=NUMBER,
+)
+RADIUS_MINUTE = record(batch_minute=INSTANT, vehicles_seen=WHOLE, vehicles_count=WHOLE)
+
+_DETAIL_KEY = ["minute", "vehicle_id"]
+
+
+def _start_minute_totals(
+    rows: DataFrame,
+    per_vehicle: Sequence[Column],
+    per_minute: Sequence[Column],
+    totals: RecordSink,
+    progress: Progress,
+) -> StreamingQuery:
+    """Aggregate ``rows`` by ``minute`` and vehicle, and then by ``minute`` into ``totals``.
+
+    The ``per_vehicle`` aggregates are also applied to their own earlier results.
+    """
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(_DETAIL_KEY).agg(*per_vehicle)
+
+    details = progress.memory(rows.sparkSession, merge(rows).schema, _DETAIL_KEY)
+
+    def fold_in(batch: DataFrame, write: WriteId) -> None:
+        with cached(merge(batch)) as fresh:
+            first, last = fresh.agg(F.min("minute"), F.max("minute")).first()
+            if first is None or details.includes(write):
+                return
+            touched = broadcast_if_small(fresh.select("minute").distinct())
+            recent = details.read().where(F.col("minute").between(first, last))
+            stored = recent.join(touched, "minute", "left_semi")
+            with cached(merge(fresh.unionByName(stored))) as merged:
+                totals.upsert(merged.groupBy("minute").agg(*per_minute).drop("minute"), write)
+                details.upsert(merged, write)
+
+    return start_job(rows, fold_in, progress)
+
+
+def start_fleet_minutes(raw: Topic, totals: RecordSink, progress: Progress) -> StreamingQuery:
+    """Pair raw fixes and total the pairs by the minute of their later fix, in one query."""
+    copies = F.col("copies")
+    pairs = counted_pairs(valid_fixes(raw_fixes(raw.stream()))).select(
+        time_slot("ts", MINUTE).alias("minute"),
+        "vehicle_id",
+        copies.alias("pairs"),
+        (copies * F.col("distance_km")).alias("total_distance_km"),
+        (copies * F.col("speed")).alias("speed_sum"),
+        F.col("speed").alias("max_speed"),
+    )
+    shared = [
+        F.sum("pairs").alias("pairs"),
+        F.sum("total_distance_km").alias("total_distance_km"),
+        F.max("max_speed").alias("max_speed"),
+    ]
+    per_vehicle = [*shared, F.sum("speed_sum").alias("speed_sum")]
+    per_minute = [
+        *shared,
+        slot_start("minute", MINUTE).alias("minute_start"),
+        F.count("*").alias("vehicles"),
+        (F.sum("speed_sum") / F.sum("pairs")).alias("avg_speed"),
+    ]
+    return _start_minute_totals(pairs, per_vehicle, per_minute, totals, progress)
+
+
+def stream_fleet_by_minute(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Go from raw messages straight to the fleet's distance and speed per minute."""
+    folder = job_folder(spark, output_dir)
+    totals = KeyedStore(spark, join(folder, "fleet_minutes"), FLEET_MINUTE, ["minute_start"])
+    progress = Progress.under(folder, "fleet_minutes")
+    wait_for(start_fleet_minutes(raw_topic(spark, data_dir), totals, progress))
+    return totals.read()
+
+
+def start_radius_history(enriched: Topic, history: RecordSink, progress: Progress) -> StreamingQuery:
+    """Per minute of arrival, count the vehicles heard and those that ended it near the start."""
+    fixes = enriched_fixes(enriched.stream(), FIX.names, keep=["arrived_at"]).dropna()
+    newest_first = F.struct((-F.unix_micros("ts")).alias("age"), *HERE)
+    reports = fixes.select(
+        time_slot("arrived_at", MINUTE).alias("minute"), "vehicle_id", newest_first.alias("latest")
+    )
+    per_vehicle = [F.min("latest").alias("latest")]
+    per_minute = [
+        slot_start("minute", MINUTE).alias("batch_minute"),
+        F.count("*").alias("vehicles_seen"),
+        F.count_if(is_near_start(position("latest."))).alias("vehicles_count"),
+    ]
+    return _start_minute_totals(reports, per_vehicle, per_minute, history, progress)
+
+
+def stream_radius_by_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Record the radius check for every minute of arrival, counting only vehicles heard in it."""
+    folder = job_folder(spark, output_dir)
+    history = KeyedStore(spark, join(folder, "radius_history"), RADIUS_MINUTE, ["batch_minute"])
+    progress = Progress.under(folder, "radius_history")
+    wait_for(start_radius_history(enriched_topic(spark, data_dir), history, progress))
+    return history.read()
+
+
+FLEET_MINUTES_SQL = f"""
+SELECT date_trunc('minute', ts) AS minute_start, count(*) AS pairs,
+       count(DISTINCT vehicle_id) AS vehicles, sum(distance_km) AS total_distance_km,
+       avg(speed) AS avg_speed, max(speed) AS max_speed
+FROM {enrich_sql(f"(SELECT * FROM {COMPLETE_RAW_FIXES_SQL} WHERE {IS_IN_RANGE_SQL})")}
+GROUP BY ALL
+"""
+
+RADIUS_HISTORY_SQL = f"""
+SELECT batch_minute, count(*) AS vehicles_seen,
+       count(*) FILTER ({IS_NEAR_START_SQL}) AS vehicles_count
+FROM (SELECT *, date_trunc('minute', arrived_at) AS batch_minute
+      FROM {enriched_fixes_sql("ts", *HERE)}
+      QUALIFY row_number() OVER (PARTITION BY batch_minute, vehicle_id
+                                 ORDER BY ts DESC, latitude, longitude) = 1)
+GROUP BY ALL
+"""
