@@ -38,7 +38,9 @@ def assign_styles(profiles: DataFrame, styles: int = 3) -> DataFrame:
         return profiles.withColumn("style", F.lit(0))
     vector = array_to_vector(F.array(standard_scores(profiles, PROFILE)))
     points = profiles.withColumn("features", vector)
-    fits = [KMeans(k=styles, seed=seed, maxIter=40, tol=0.01).fit(points) for seed in SEEDS]
+    # The block solver fails when there are fewer distinct profiles than styles.
+    kmeans = KMeans(k=styles, maxIter=40, tol=0.01, solver="row")
+    fits = [kmeans.setSeed(seed).fit(points) for seed in SEEDS]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     style = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]

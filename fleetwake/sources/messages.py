@@ -18,8 +18,10 @@ _READ_OPTIONS = {"allowSingleQuotes": "false"}
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_LOCAL_TIME = _DATE + r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_ZONED_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_LOCAL_TIME = rf"{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ZONED_TIME = _LOCAL_TIME + _ZONE
+_WITHOUT_SECONDS = rf"({_DATE})(?:[T ](\d\d:\d\d)({_ZONE})?)?"
 _WHOLE_NUMBER = r"-?\d{1,12}"
 # Epoch seconds of the first and the last second of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -46,11 +48,16 @@ def _read_instant(token: Column, document: Column, name: str) -> Column:
     seconds = token.try_cast("long")
     in_quotes = document.contains(F.concat(F.lit('"'), token, F.lit('"')))
     is_epoch = seconds.between(*_EPOCH_RANGE) & ~(in_quotes & _was_quoted(document, name))
+    parts = [
+        F.coalesce(F.nullif(F.regexp_extract(token, _WITHOUT_SECONDS, n), F.lit("")), F.lit(usual))
+        for n, usual in enumerate(("", "00:00", "Z"), 1)
+    ]
+    spelled_out = F.format_string("%sT%s:00%s", *parts)
     return (
         F.when(_matches(token, _LOCAL_TIME), F.concat(token, F.lit("Z")).try_cast(INSTANT))
         .when(_matches(token, _ZONED_TIME), token.try_cast(INSTANT))
         .when(_matches(token, _WHOLE_NUMBER) & is_epoch, F.timestamp_seconds(seconds))
-        .when(_matches(token, _DATE), F.concat(token, F.lit("T00:00:00Z")).try_cast(INSTANT))
+        .when(_matches(token, _WITHOUT_SECONDS), spelled_out.try_cast(INSTANT))
     )
 
 

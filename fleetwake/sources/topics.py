@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fleetwake.schemas import MESSAGE
 from fleetwake.sinks.tables import AppendTable, WriteId
-from fleetwake.sources.tables import table_path
 
 # monotonically_increasing_id counts the rows of a task in its lowest 33 bits.
 _OFFSETS_PER_WRITE = 2**33
@@ -92,16 +91,6 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return FolderTopic(spark, location, options)
 
 
-def raw_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The archive of raw GPS messages in a data folder."""
-    return FolderTopic(spark, table_path(data_dir, "location_messages"))
-
-
-def enriched_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The archive of enriched messages in a data folder."""
-    return FolderTopic(spark, table_path(data_dir, "enriched_messages"))
-
-
 def output_topic(spark: SparkSession, folder: str, name: str) -> FolderTopic:
     """A topic that a job publishes to in its own folder."""
     return FolderTopic(spark, join(folder, "topics", name))

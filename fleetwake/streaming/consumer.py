@@ -1,6 +1,7 @@
 """The consumer: enriched messages in, keyed stores of fleet metrics out."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from fleetwake.sinks.stores import fastest_store, location_store, position_store
 from fleetwake.sinks.tables import WriteId
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
 from fleetwake.sources.tables import read_table
-from fleetwake.sources.topics import Topic, enriched_topic
+from fleetwake.sources.topics import Topic
 from fleetwake.streaming import metrics
 from fleetwake.streaming.metrics import Metric
-from fleetwake.streaming.runner import Progress, start_job, wait_for
+from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, start_job, wait_for
 from fleetwake.workspace import cached, job_folder
 
 
@@ -58,95 +59,100 @@ def standard_metrics(spark: SparkSession, folder: str) -> list[Metric]:
     ]
 
 
-def consume_backlog(enriched: Topic, kept: Sequence[Metric], folder: str, job: str) -> None:
-    """Bring the metrics up to date with what is new in ``enriched`` since ``job`` last ran."""
-    wait_for(start_consumer(enriched, kept, Progress.under(folder, job)))
-
-
 def all_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the three standard stores under ``folder``, by ``store`` and ``store_key``."""
     stores = {"vehicle": vehicle_store, "fastest": fastest_store, "location": location_store}
-    listing = None
+    listings = []
     for name, open_store in stores.items():
         store = open_store(spark, folder)
         keyed = store.read().withColumnRenamed(store.keys[0], "store_key")
-        records = keyed.select(F.lit(name).alias("store"), "*")
-        listing = listing.unionByName(records, allowMissingColumns=True) if listing else records
-    return listing
+        listings.append(keyed.select(F.lit(name).alias("store"), "*"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), listings)
 
 
-def consumer_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def consumer_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
+) -> DataFrame:
     """Compute all four fleet metrics from the enriched stream; return the three stores."""
     folder = job_folder(spark, output_dir)
     kept = standard_metrics(spark, folder)
-    consume_backlog(enriched_topic(spark, data_dir), kept, folder, "consumer")
+    progress = feed.progress(folder, "consumer")
+    wait_for(start_consumer(feed.enriched(spark, data_dir), kept, progress))
     return all_records(spark, folder)
 
 
-def _keep_vehicle_field(spark: SparkSession, data_dir: str, folder: str, field: str) -> DataFrame:
+def _keep_vehicle_field(
+    field: str, spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed
+) -> DataFrame:
+    folder = job_folder(spark, output_dir)
     store = vehicle_store(spark, folder)
     store.seed(read_table(spark, data_dir, "vehicle_store"))
     kept = [metrics.vehicle_totals(store, [field])]
-    consume_backlog(enriched_topic(spark, data_dir), kept, folder, field)
+    progress = feed.progress(folder, field)
+    wait_for(start_consumer(feed.enriched(spark, data_dir), kept, progress))
     return store.read()
 
 
 def stream_total_distance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Keep total distance current in a copy of the vehicle store, leaving the average alone."""
-    return _keep_vehicle_field(spark, data_dir, job_folder(spark, output_dir), "total_distance_km")
+    return _keep_vehicle_field("total_distance_km", spark, data_dir, output_dir, feed)
 
 
 def stream_avg_speed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Keep average speed current in a copy of the vehicle store, leaving the distance alone."""
-    return _keep_vehicle_field(spark, data_dir, job_folder(spark, output_dir), "speed_5m_average")
+    return _keep_vehicle_field("speed_5m_average", spark, data_dir, output_dir, feed)
 
 
 def stream_fastest_vehicle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Keep every minute's fastest vehicle in a copy of the store, late messages included."""
     folder = job_folder(spark, output_dir)
     store = fastest_store(spark, folder)
     store.seed(read_table(spark, data_dir, "fastest_store"))
     kept = [metrics.fastest_by_minute(store)]
-    consume_backlog(enriched_topic(spark, data_dir), kept, folder, "fastest_vehicle")
+    progress = feed.progress(folder, "fastest_vehicle")
+    wait_for(start_consumer(feed.enriched(spark, data_dir), kept, progress))
     return store.read()
 
 
 def stream_latest_position(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Keep every vehicle's latest position, so that late messages never move a vehicle back."""
     folder = job_folder(spark, output_dir)
     store = position_store(spark, folder)
     kept = [metrics.latest_positions(store)]
-    consume_backlog(enriched_topic(spark, data_dir), kept, folder, "latest_position")
+    progress = feed.progress(folder, "latest_position")
+    wait_for(start_consumer(feed.enriched(spark, data_dir), kept, progress))
     return store.read().select("vehicle_id", F.col("ts").alias("timestamp"), *HERE)
 
 
 def stream_radius_check(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Keep the number of vehicles last seen within 2 km of the starting point."""
     folder = job_folder(spark, output_dir)
     counts = location_store(spark, folder)
     kept = [metrics.vehicles_near_start(position_store(spark, folder), counts)]
-    consume_backlog(enriched_topic(spark, data_dir), kept, folder, "radius_check")
+    progress = feed.progress(folder, "radius_check")
+    wait_for(start_consumer(feed.enriched(spark, data_dir), kept, progress))
     return counts.read()
 
 
 def stream_location_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Keep the number of nearby vehicles for every watched location."""
     folder = job_folder(spark, output_dir)
     counts, locations = location_store(spark, folder), read_table(spark, data_dir, "locations")
     kept = [metrics.vehicles_near_locations(position_store(spark, folder), counts, locations)]
-    consume_backlog(enriched_topic(spark, data_dir), kept, folder, "location_counts")
+    progress = feed.progress(folder, "location_counts")
+    wait_for(start_consumer(feed.enriched(spark, data_dir), kept, progress))
     return counts.read()
 
 

@@ -6,35 +6,30 @@ from fleetwake.operators.pairing import enrich_sql
 from fleetwake.sinks.stores import vehicle_store
 from fleetwake.sinks.tables import stage_table
 from fleetwake.sources.messages import COMPLETE_RAW_FIXES_SQL
-from fleetwake.sources.topics import Topic, output_topic, raw_topic
+from fleetwake.sources.topics import output_topic
 from fleetwake.streaming.consumer import standard_metrics, start_consumer, vehicle_totals_sql
 from fleetwake.streaming.enricher import start_enricher
-from fleetwake.streaming.runner import Progress, wait_for
+from fleetwake.streaming.runner import ARCHIVE, Feed, wait_for
 from fleetwake.workspace import job_folder
 
 
-def run_telemetry(
-    spark: SparkSession, raw: Topic, enriched: Topic, folder: str, every: str | None = None
-) -> None:
-    """Run both stages into ``folder``: side by side on a live feed, in turn on a backlog."""
-    stage = stage_table(spark, folder)
-    enricher = start_enricher(raw, stage, enriched, Progress.under(folder, "enricher", every))
+def telemetry_end_to_end(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
+) -> DataFrame:
+    """Go from raw messages through the enriched topic to all stores; return the vehicle store.
+
+    The two stages run side by side on a live feed, and one after the other on a backlog.
+    """
+    folder = job_folder(spark, output_dir)
+    raw, enriched = feed.raw(spark, data_dir), output_topic(spark, folder, "enriched")
+    stage, kept = stage_table(spark, folder), standard_metrics(spark, folder)
+    enricher = start_enricher(raw, stage, enriched, feed.progress(folder, "enricher"))
     try:
-        if every is None:
+        if feed.every is None:
             wait_for(enricher)
-        kept, progress = standard_metrics(spark, folder), Progress.under(folder, "consumer", every)
-        wait_for(enricher, start_consumer(enriched, kept, progress))
+        wait_for(enricher, start_consumer(enriched, kept, feed.progress(folder, "consumer")))
     finally:
         enricher.stop()
-
-
-def telemetry_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Go from raw messages through the enriched topic to all stores; return the vehicle store."""
-    folder = job_folder(spark, output_dir)
-    enriched = output_topic(spark, folder, "enriched")
-    run_telemetry(spark, raw_topic(spark, data_dir), enriched, folder)
     return vehicle_store(spark, folder).read()
 
 

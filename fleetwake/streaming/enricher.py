@@ -1,5 +1,7 @@
 """The enricher: raw GPS messages in, fixes with distance and speed out."""
 
+from posixpath import join
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +27,8 @@ from fleetwake.sources.messages import (
     enriched_messages,
     raw_fixes,
 )
-from fleetwake.sources.topics import Topic, output_topic, raw_topic
-from fleetwake.streaming.runner import Progress, computed_once, start_job, wait_for
+from fleetwake.sources.topics import Topic, output_topic
+from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, computed_once, start_job, wait_for
 from fleetwake.workspace import job_folder
 
 
@@ -94,37 +96,36 @@ def start_enricher(
     return start_job(pairs, deliver, progress, mode="update" if deduplicate else "append")
 
 
-def enrich_backlog(spark: SparkSession, raw: Topic, folder: str) -> None:
-    """Enrich what is new in ``raw`` into the stage table and enriched topic under ``folder``."""
-    stage, enriched = stage_table(spark, folder), output_topic(spark, folder, "enriched")
-    wait_for(start_enricher(raw, stage, enriched, Progress.under(folder, "enricher")))
-
-
-def enricher_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enricher_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
+) -> DataFrame:
     """Enrich the raw stream into the stage table and the enriched topic; return the table."""
     folder = job_folder(spark, output_dir)
-    enrich_backlog(spark, raw_topic(spark, data_dir), folder)
-    return stage_table(spark, folder).read().withColumnRenamed("ts", "timestamp")
+    stage, enriched = stage_table(spark, folder), output_topic(spark, folder, "enriched")
+    progress = feed.progress(folder, "enricher")
+    wait_for(start_enricher(feed.raw(spark, data_dir), stage, enriched, progress))
+    return stage.read().withColumnRenamed("ts", "timestamp")
 
 
 def enricher_topic_messages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Run the enricher and return the messages it published, as a consumer would read them."""
     folder = job_folder(spark, output_dir)
-    enrich_backlog(spark, raw_topic(spark, data_dir), folder)
+    enricher_job(spark, data_dir, folder, feed)
     texts = ["msg_key", "msg_value"]
     messages = decode(output_topic(spark, folder, "enriched").read(), ENRICHED_VALUE, keep=texts)
     return messages.withColumns({name: F.col(name).cast("string") for name in texts})
 
 
 def stream_enrich_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Enrich the raw stream with strict validation, so that resent fixes add no distance."""
     folder = job_folder(spark, output_dir)
-    stage, progress = stage_table(spark, folder), Progress.under(folder, "strict_enricher")
-    wait_for(start_enricher(raw_topic(spark, data_dir), stage, None, progress, deduplicate=True))
+    stage = AppendTable(spark, join(folder, "strict_stage"), STAGED_FIX)
+    progress = feed.progress(folder, "strict_enricher")
+    wait_for(start_enricher(feed.raw(spark, data_dir), stage, None, progress, deduplicate=True))
     timestamp = F.col("ts").alias("timestamp")
     return stage.read().select("vehicle_id", timestamp, *HERE, "distance_km", "speed")
 

@@ -22,8 +22,8 @@ from fleetwake.schemas import FIX, INSTANT, TEXT, record
 from fleetwake.sinks.tables import AppendTable, WriteId
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
 from fleetwake.sources.tables import read_table
-from fleetwake.sources.topics import Topic, enriched_topic
-from fleetwake.streaming.runner import Progress, start_job, wait_for
+from fleetwake.sources.topics import Topic
+from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, start_job, wait_for
 from fleetwake.workspace import cached, job_folder
 
 GEOFENCE_EVENT = record(vehicle_id=TEXT, location_name=TEXT, timestamp=INSTANT, event=TEXT)
@@ -80,13 +80,13 @@ def start_geofence(
 
 
 def stream_geofence_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Raise an event whenever a vehicle enters or leaves the radius of a watched location."""
     folder = job_folder(spark, output_dir)
     events = AppendTable(spark, join(folder, "geofence_events"), GEOFENCE_EVENT)
-    locations, progress = read_table(spark, data_dir, "locations"), Progress.under(folder, "geofence")
-    wait_for(start_geofence(enriched_topic(spark, data_dir), locations, events, progress))
+    locations, progress = read_table(spark, data_dir, "locations"), feed.progress(folder, "geofence")
+    wait_for(start_geofence(feed.enriched(spark, data_dir), locations, events, progress))
     return events.read()
 
 

@@ -32,9 +32,9 @@ from fleetwake.sources.messages import (
     enriched_fixes_sql,
     raw_fixes,
 )
-from fleetwake.sources.topics import Topic, enriched_topic, raw_topic
+from fleetwake.sources.topics import Topic
 from fleetwake.streaming.enricher import counted_pairs
-from fleetwake.streaming.runner import Progress, start_job, wait_for
+from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, start_job, wait_for
 from fleetwake.workspace import cached, job_folder
 
 FLEET_MINUTE = record(
@@ -109,13 +109,13 @@ def start_fleet_minutes(raw: Topic, totals: RecordSink, progress: Progress) -> S
 
 
 def stream_fleet_by_minute(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Go from raw messages straight to the fleet's distance and speed per minute."""
     folder = job_folder(spark, output_dir)
     totals = KeyedStore(spark, join(folder, "fleet_minutes"), FLEET_MINUTE, ["minute_start"])
-    progress = Progress.under(folder, "fleet_minutes")
-    wait_for(start_fleet_minutes(raw_topic(spark, data_dir), totals, progress))
+    progress = feed.progress(folder, "fleet_minutes")
+    wait_for(start_fleet_minutes(feed.raw(spark, data_dir), totals, progress))
     return totals.read()
 
 
@@ -136,13 +136,13 @@ def start_radius_history(enriched: Topic, history: RecordSink, progress: Progres
 
 
 def stream_radius_by_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Record the radius check for every minute of arrival, counting only vehicles heard in it."""
     folder = job_folder(spark, output_dir)
     history = KeyedStore(spark, join(folder, "radius_history"), RADIUS_MINUTE, ["batch_minute"])
-    progress = Progress.under(folder, "radius_history")
-    wait_for(start_radius_history(enriched_topic(spark, data_dir), history, progress))
+    progress = feed.progress(folder, "radius_history")
+    wait_for(start_radius_history(feed.enriched(spark, data_dir), history, progress))
     return history.read()
 
 

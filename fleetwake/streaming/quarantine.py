@@ -10,8 +10,8 @@ from pyspark.sql.types import IntegerType
 from fleetwake.schemas import FIX, INSTANT, MESSAGE, RAW_VALUE, TEXT, WHOLE, record
 from fleetwake.sinks.tables import AppendTable, WriteId
 from fleetwake.sources.messages import RAW_FIXES_SQL, decode
-from fleetwake.sources.topics import Topic, output_topic, raw_topic
-from fleetwake.streaming.runner import Progress, computed_once, start_job, wait_for
+from fleetwake.sources.topics import Topic, output_topic
+from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, computed_once, start_job, wait_for
 from fleetwake.workspace import job_folder
 
 QUARANTINED = record(
@@ -59,13 +59,13 @@ def quarantine_tables(spark: SparkSession, folder: str) -> tuple[AppendTable, Ap
 
 
 def enricher_quarantine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Route invalid raw messages to their own table and topic; return that table."""
     folder = job_folder(spark, output_dir)
     valid, quarantine = quarantine_tables(spark, folder)
-    rejects, progress = output_topic(spark, folder, "rejects"), Progress.under(folder, "quarantine")
-    wait_for(start_quarantine(raw_topic(spark, data_dir), valid, quarantine, rejects, progress))
+    rejects, progress = output_topic(spark, folder, "rejects"), feed.progress(folder, "quarantine")
+    wait_for(start_quarantine(feed.raw(spark, data_dir), valid, quarantine, rejects, progress))
     return quarantine.read()
 
 

@@ -13,14 +13,14 @@ from pyspark.sql.types import StructType
 
 from fleetwake.sinks.stores import KeyedStore
 from fleetwake.sinks.tables import WriteId
+from fleetwake.sources.tables import table_path
+from fleetwake.sources.topics import FolderTopic, Topic
 from fleetwake.workspace import cached, is_single_machine
 
 BatchHandler = Callable[[DataFrame, WriteId], None]
 
 ALLOWED_LATENESS = "5 minutes"
 
-# For jobs whose output waits for the watermark: run one more batch whenever it has moved.
-EMIT_ON_WATERMARK = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,11 +44,6 @@ class Progress:
     checkpoint: str
     every: str | None = None
 
-    @classmethod
-    def under(cls, folder: str, job: str, every: str | None = None) -> "Progress":
-        """Progress kept next to a job's outputs in ``folder``."""
-        return cls(join(folder, "progress", job), every)
-
     def memory(self, spark: SparkSession, schema: StructType, keys: Sequence[str]) -> KeyedStore:
         """A store in the checkpoint for what a handler carries from one batch to the next.
 
@@ -58,6 +53,29 @@ class Progress:
         return KeyedStore(spark, join(self.checkpoint, "memory"), schema, keys)
 
 
+@dataclass(frozen=True)
+class Feed:
+    """What a job listens to: a ``topic``, else the data folder's archive, ``every`` so often."""
+
+    topic: Topic | None = None
+    every: str | None = None
+
+    def raw(self, spark: SparkSession, data_dir: str) -> Topic:
+        """The source of a job that reads raw messages."""
+        return self.topic or FolderTopic(spark, table_path(data_dir, "location_messages"))
+
+    def enriched(self, spark: SparkSession, data_dir: str) -> Topic:
+        """The source of a job that reads enriched messages."""
+        return self.topic or FolderTopic(spark, table_path(data_dir, "enriched_messages"))
+
+    def progress(self, folder: str, job: str) -> Progress:
+        """Progress kept next to a job's outputs in ``folder``."""
+        return Progress(join(folder, "progress", job), self.every)
+
+
+ARCHIVE = Feed()
+
+
 def start_job(
     stream: DataFrame,
     handle: BatchHandler,
@@ -114,10 +132,9 @@ def wait_for(*queries: StreamingQuery) -> None:
 def _default_settings(spark: SparkSession) -> dict[str, str]:
     """A query fixes its number of state partitions at its first start, so fit it to the cores."""
     cores = spark.sparkContext.defaultParallelism
-    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if is_single_machine(spark):
-        return {**defaults, "spark.sql.shuffle.partitions": str(cores)}
-    return {**defaults, **ROCKSDB_STATE, "spark.sql.shuffle.partitions": str(max(cores, 200))}
+        return {"spark.sql.shuffle.partitions": str(cores)}
+    return {**ROCKSDB_STATE, "spark.sql.shuffle.partitions": str(max(cores, 200))}
 
 
 @contextmanager

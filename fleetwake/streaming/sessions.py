@@ -13,10 +13,11 @@ from fleetwake.sinks.files import Folder
 from fleetwake.sinks.stores import KeyedStore
 from fleetwake.sinks.tables import AppendTable, no_rows
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
-from fleetwake.sources.topics import Topic, enriched_topic
+from fleetwake.sources.topics import Topic
 from fleetwake.streaming.runner import (
     ALLOWED_LATENESS,
-    EMIT_ON_WATERMARK,
+    ARCHIVE,
+    Feed,
     Progress,
     computed_once,
     start_job,
@@ -68,8 +69,8 @@ def start_sessions(enriched: Topic, finished: AppendTable, progress: Progress) -
         .agg(F.count("*"), F.sum("distance_km"), F.sum("speed"))
         .toDF(*_SESSION_SUMS.names)
     )
-    settings = {**EMIT_ON_WATERMARK, **_MERGE_BEFORE_SHUFFLE}
-    return start_job(_as_sessions(sums), computed_once(finished.append), progress, settings=settings)
+    append = computed_once(finished.append)
+    return start_job(_as_sessions(sums), append, progress, settings=_MERGE_BEFORE_SHUFFLE)
 
 
 def open_sessions(spark: SparkSession, progress: Progress) -> DataFrame:
@@ -81,7 +82,7 @@ def open_sessions(spark: SparkSession, progress: Progress) -> DataFrame:
 
 
 def stream_driving_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Group enriched messages into driving sessions; return the finished and the open ones.
 
@@ -90,8 +91,8 @@ def stream_driving_sessions(
     folder = job_folder(spark, output_dir)
     finished = AppendTable(spark, join(folder, "finished_sessions"), SESSION)
     ongoing = KeyedStore(spark, join(folder, "open_sessions"), SESSION, ["start_ts", "vehicle_id"])
-    progress = Progress.under(folder, "sessions")
-    wait_for(start_sessions(enriched_topic(spark, data_dir), finished, progress))
+    progress = feed.progress(folder, "sessions")
+    wait_for(start_sessions(feed.enriched(spark, data_dir), finished, progress))
     ongoing.replace(open_sessions(spark, progress))
     return finished.read().unionByName(ongoing.read())
 

@@ -18,8 +18,8 @@ from fleetwake.schemas import INSTANT, TEXT, record
 from fleetwake.sinks.stores import KeyedStore
 from fleetwake.sinks.tables import WriteId
 from fleetwake.sources.messages import RAW_FIXES_SQL, decode
-from fleetwake.sources.topics import Topic, raw_topic
-from fleetwake.streaming.runner import Progress, start_job, wait_for
+from fleetwake.sources.topics import Topic
+from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, start_job, wait_for
 from fleetwake.workspace import cached, job_folder
 
 SILENCE_S = 60
@@ -79,14 +79,14 @@ def read_alerts(alerts: KeyedStore, progress: Progress) -> DataFrame:
 
 
 def stream_silence_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Report vehicles that stop sending for over a minute, and when they come back."""
     folder = job_folder(spark, output_dir)
     keys = ["last_heard", "vehicle_id"]
     alerts = KeyedStore(spark, join(folder, "silence_alerts"), SILENCE_ALERT, keys)
-    progress = Progress.under(folder, "silence")
-    wait_for(start_silence_alerts(raw_topic(spark, data_dir), alerts, progress))
+    progress = feed.progress(folder, "silence")
+    wait_for(start_silence_alerts(feed.raw(spark, data_dir), alerts, progress))
     return read_alerts(alerts, progress)
 
 

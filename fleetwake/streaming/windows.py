@@ -12,10 +12,11 @@ from fleetwake.schemas import INSTANT, NUMBER, TEXT, WHOLE, record
 from fleetwake.sinks.stores import KeyedStore, RecordSink
 from fleetwake.sinks.tables import AppendTable
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
-from fleetwake.sources.topics import Topic, enriched_topic
+from fleetwake.sources.topics import Topic
 from fleetwake.streaming.runner import (
     ALLOWED_LATENESS,
-    EMIT_ON_WATERMARK,
+    ARCHIVE,
+    Feed,
     Progress,
     computed_once,
     start_job,
@@ -51,14 +52,14 @@ def start_sliding_averages(enriched: Topic, store: RecordSink, progress: Progres
 
 
 def stream_avg_speed_sliding(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Keep each vehicle's true five-minute average speed, refreshed every minute."""
     folder = job_folder(spark, output_dir)
     keys = ["window_end", "vehicle_id"]
     store = KeyedStore(spark, join(folder, "sliding_averages"), SLIDING_AVERAGE, keys)
-    progress = Progress.under(folder, "sliding_averages")
-    wait_for(start_sliding_averages(enriched_topic(spark, data_dir), store, progress))
+    progress = feed.progress(folder, "sliding_averages")
+    wait_for(start_sliding_averages(feed.enriched(spark, data_dir), store, progress))
     return store.read()
 
 
@@ -74,17 +75,17 @@ def minute_winners(speeds: DataFrame) -> DataFrame:
 def start_closed_minutes(enriched: Topic, table: AppendTable, progress: Progress) -> StreamingQuery:
     """Append a minute's winner once the watermark has passed it, and ignore that minute after."""
     winners = minute_winners(_speeds(enriched))
-    return start_job(winners, computed_once(table.append), progress, settings=EMIT_ON_WATERMARK)
+    return start_job(winners, computed_once(table.append), progress)
 
 
 def stream_fastest_closed_minutes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Announce each minute's fastest vehicle once and for good when the minute closes."""
     folder = job_folder(spark, output_dir)
     table = AppendTable(spark, join(folder, "closed_minutes"), MINUTE_WINNER)
-    progress = Progress.under(folder, "closed_minutes")
-    wait_for(start_closed_minutes(enriched_topic(spark, data_dir), table, progress))
+    progress = feed.progress(folder, "closed_minutes")
+    wait_for(start_closed_minutes(feed.enriched(spark, data_dir), table, progress))
     return table.read()
 
 
