@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import clock_phase, midnight, shift_time, time_slot
+from fleetwake.functions.times import HOUR, clock_phase, midnight, shift_time, time_slot
 from fleetwake.functions.values import MAX_PLAUSIBLE_SPEED, clamp, is_standing
 from fleetwake.models.regression import fit_ridge
 from fleetwake.operators.sequences import into_slices
@@ -40,7 +40,7 @@ def forecast_examples(speeds: DataFrame) -> DataFrame:
         return F.when(elapsed <= HORIZON_S, change).otherwise(0.0)
 
     return (
-        into_slices(speeds, before_s=MEMORY_S, after_s=HORIZON_S)
+        into_slices(speeds, HOUR, before_s=MEMORY_S, after_s=HORIZON_S)
         .withColumns({"phase": clock_phase("ts"), "second": time_slot("ts", 1)})
         .withColumns(
             {

@@ -35,19 +35,23 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def expand_copies(rows: DataFrame, share: int = COPIES_PER_SHARE) -> DataFrame:
-    """Repeat every row ``copies`` times. Counts above ``share`` are dealt out over many tasks."""
-    is_heavy = F.col("copies") > share
-    shares = (
-        rows.where(is_heavy)
-        .withColumn("remaining", F.explode(F.sequence("copies", F.lit(1), F.lit(-share))))
+def deal_copies(rows: DataFrame, share: int = COPIES_PER_SHARE) -> DataFrame:
+    """Split each row into rows of at most ``share`` copies, and shuffle those over all tasks."""
+    return (
+        rows.withColumn("remaining", F.explode(F.sequence("copies", F.lit(1), F.lit(-share))))
         .repartition("remaining", *rows.columns)
         .withColumn("copies", F.least("remaining", F.lit(share)))
         .drop("remaining")
     )
-    return (
-        rows.where(~is_heavy)
-        .unionByName(shares)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .drop("copy", "copies")
-    )
+
+
+def repeat_copies(rows: DataFrame) -> DataFrame:
+    """Repeat every row ``copies`` times within its task, which suits counts up to a share."""
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
+
+
+def expand_copies(rows: DataFrame, share: int = COPIES_PER_SHARE) -> DataFrame:
+    """Repeat every row ``copies`` times. Only counts above ``share`` are shuffled."""
+    is_heavy = F.col("copies") > share
+    shares = deal_copies(rows.where(is_heavy), share)
+    return repeat_copies(rows.where(~is_heavy).unionByName(shares))

@@ -18,5 +18,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns)) + sum(
         F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"
     )
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    size = rows.agg(F.sum(row_bytes)).first()[0]
+    if size is None:
+        # Knowing that a side is empty, the optimizer drops the join altogether.
+        return rows.limit(0)
     return F.broadcast(rows) if size <= limit else rows.hint("merge")

@@ -7,7 +7,7 @@ bin counts are shuffled, and no task sees more than a few thousand bins of one g
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.operators.joins import broadcast_if_small
@@ -18,12 +18,13 @@ BINS = 8192
 
 
 def exact_percentile(
-    rows: DataFrame, keys: Sequence[str], column: str, fraction: float, bins: int = BINS
+    rows: DataFrame, keys: Sequence[str], column: str, fraction: Column | float, bins: int = BINS
 ) -> DataFrame:
     """Per group, its ``size`` and the linearly interpolated ``percentile`` of a finite column.
 
-    Keys must not be null. ``rows`` are scanned once per pass, so they should be cheap to read:
-    a group of up to ``bins`` rows takes one pass, and a billion well-spread values take three.
+    Keys must not be null, and ``fraction`` may depend on them. ``rows`` are scanned once per
+    pass, so they should be cheap to read: a group of up to ``bins`` rows takes one pass, and a
+    billion well-spread values take three.
     """
     values = rows.select(*keys, F.col(column).alias("value"))
     searches = checkpointed(

@@ -5,18 +5,29 @@ and a short ``slice`` of time. What crosses the edge of a slice is settled in on
 nearby rows are lent to the neighbouring slice, or just the first and last row of every slice go
 through a second window per vehicle, whose size follows the time covered and not the row count.
 
-A *track* is a DataFrame with at most one row per ``vehicle_id`` and ``ts``.
+A *track* is a DataFrame with at most one row per ``vehicle_id`` and ``ts``. A vehicle therefore
+has at most a million rows per second of a slice, however many trackers use its id.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import seconds_between, shift_time, time_slot
+from fleetwake.functions.times import DAY, seconds_between, shift_time, time_slot
 from fleetwake.functions.values import ColumnOrName
 
-SLICE_S = 600
+SLICE_SETTING = "spark.fleetwake.sliceSeconds"
+SLICE_WIDTHS_S = (600, 60, 10)
+BUSIEST_ID_SHARE = 1 / 3
+
+SLICE_KEY = ["slice", "vehicle_id"]
+
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 Measure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
@@ -31,42 +42,54 @@ def strictly_before(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def into_slices(rows: DataFrame, before_s: int = 0, after_s: int = 0) -> DataFrame:
+def slice_seconds(spark: SparkSession) -> int:
+    """The widest slice at which one day of the busiest id fills no more than its share of tasks.
+
+    Wide slices have fewer edges to settle, so they narrow only as the session's shuffles widen.
+    The setting ``spark.fleetwake.sliceSeconds`` overrides the choice; no result depends on it.
+    """
+    partitions = [int(spark.conf.get(name, None) or 0) for name in _PARTITION_SETTINGS]
+    busy_tasks = max(spark.sparkContext.defaultParallelism, *partitions) * BUSIEST_ID_SHARE
+    fitting = [width for width in SLICE_WIDTHS_S if DAY / width >= busy_tasks]
+    return int(spark.conf.get(SLICE_SETTING, None) or max(fitting, default=min(SLICE_WIDTHS_S)))
+
+
+def into_slices(rows: DataFrame, width_s: int, before_s: int = 0, after_s: int = 0) -> DataFrame:
     """Add ``slice`` so that each row shares one with all rows ``before_s`` and ``after_s`` away.
 
     A row close to an edge is also lent to the slice beyond it, where ``lent`` is true.
     """
-    width = max(SLICE_S, 4 * (before_s + after_s))
-    slices = F.sequence(
-        time_slot(shift_time("ts", -after_s), width), time_slot(shift_time("ts", before_s), width)
-    )
-    sliced = rows.withColumn("slice", F.explode(slices))
-    return sliced.withColumn("lent", F.col("slice") != time_slot("ts", width))
+    first, last = (time_slot(shift_time("ts", by), width_s) for by in (-after_s, before_s))
+    sliced = rows.withColumn("slice", F.explode(F.sequence(first, last)))
+    return sliced.withColumn("lent", F.col("slice") != time_slot("ts", width_s))
 
 
 def with_previous(track: DataFrame, columns: Sequence[str], max_gap_s: int) -> DataFrame:
-    """Add ``previous``, a struct of the ``ts`` and ``columns`` of the vehicle's preceding row.
+    """Add ``slice`` and ``previous``, the ``ts`` and ``columns`` of the vehicle's preceding row.
 
-    It is null if that row is more than ``max_gap_s`` older. The result keeps its ``slice``
-    column and partitioning, so :func:`summarize_runs` can follow without shuffling the rows again.
+    ``previous`` is null if that row is more than ``max_gap_s`` older. Where slices are wide
+    enough to lend rows, :func:`summarize_runs` can follow without shuffling them again.
     """
-    in_slice = Window.partitionBy("slice", "vehicle_id").orderBy("ts")
-    is_recent = seconds_between("previous.ts", "ts") <= max_gap_s
-    return (
-        into_slices(track, before_s=max_gap_s)
-        .withColumn("previous", F.lag(F.struct("ts", *columns)).over(in_slice))
-        .withColumn("previous", F.when(is_recent, F.col("previous")))
-        .where(~F.col("lent"))
-        .drop("lent")
-    )
+    width = slice_seconds(track.sparkSession)
+    if width >= 2 * max_gap_s:
+        in_slice = Window.partitionBy(SLICE_KEY).orderBy("ts")
+        linked = (
+            into_slices(track, width, before_s=max_gap_s)
+            .withColumn("previous", F.lag(F.struct("ts", *columns)).over(in_slice))
+            .where(~F.col("lent"))
+        )
+    else:
+        linked = with_neighbours(track, columns).withColumn("slice", time_slot("ts", width))
+    recent = F.when(seconds_between("previous.ts", "ts") <= max_gap_s, F.col("previous"))
+    return linked.select(*track.columns, "slice", recent.alias("previous"))
 
 
 def with_neighbours(track: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``previous`` and ``next``, the vehicle's adjacent rows however far away in time."""
     row = F.struct("ts", *columns)
-    in_slice = Window.partitionBy("slice", "vehicle_id").orderBy("ts")
+    in_slice = Window.partitionBy(SLICE_KEY).orderBy("ts")
     linked = (
-        track.withColumn("slice", time_slot("ts", SLICE_S))
+        track.withColumn("slice", time_slot("ts", slice_seconds(track.sparkSession)))
         .withColumns({"previous": F.lag(row).over(in_slice), "next": F.lead(row).over(in_slice)})
         .drop("slice")
     )
@@ -118,25 +141,43 @@ def trailing_sums(track: DataFrame, columns: Sequence[str], width_s: int) -> Dat
     """At every row, the sums of ``columns`` over its vehicle's rows in ``(ts - width_s, ts]``.
 
     A sliding frame would add up the whole window anew for each row, and subtracting running
-    totals would let one huge value ruin the small ones after it. With slices as wide as the
-    window, each window is the head of its own slice plus the tail of the one before. Both are
-    running sums, the second taken backwards over echoes placed where each row expires.
+    totals would let one huge value ruin the small ones after it. Instead a window is the head of
+    the row's own slice, the tail of the slice in which it begins, and any whole slices between.
+    Head and tail are running sums, the tail taken backwards over echoes placed where rows expire.
     """
+    slice_s = math.gcd(slice_seconds(track.sparkSession), width_s)
     is_echo = F.col("delay") > 0
-    in_slice = Window.partitionBy("slice", "vehicle_id")
+    in_slice = Window.partitionBy(SLICE_KEY)
     forwards = so_far(in_slice.orderBy("ts"))
     backwards = so_far(in_slice.orderBy(F.desc("ts"), "delay"))
 
-    def total(name: str) -> Column:
+    def head_and_tail(name: str) -> Column:
         head = F.sum(F.when(~is_echo, F.col(name))).over(forwards)
         tail = F.sum(F.when(is_echo, F.col(name)).otherwise(0)).over(backwards)
         return head + tail
 
-    return (
-        track.withColumn("delay", F.explode(F.array(F.lit(0), F.lit(width_s))))
+    sums = (
+        track.withColumn("delay", F.explode(F.lit([0, width_s])))
         .withColumn("ts", shift_time("ts", F.col("delay")))
-        .withColumn("slice", time_slot("ts", width_s))
-        .withColumns({name: total(name) for name in columns})
+        .withColumn("slice", time_slot("ts", slice_s))
+        .withColumns({name: head_and_tail(name) for name in columns})
         .where(~is_echo)
-        .select("vehicle_id", "ts", *columns)
+    )
+    if slice_s < width_s:
+        between = _earlier_slice_sums(track, columns, slice_s, width_s // slice_s - 1)
+        totals = {name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in columns}
+        sums = sums.join(between, SLICE_KEY).withColumns(totals)
+    return sums.select("vehicle_id", "ts", *columns)
+
+
+def _earlier_slice_sums(
+    track: DataFrame, columns: Sequence[str], slice_s: int, count: int
+) -> DataFrame:
+    """Per vehicle and slice, ``earlier_<column>``: the sum over the ``count`` slices before it."""
+    earlier = Window.partitionBy("vehicle_id").orderBy("slice").rangeBetween(-count, -1)
+    sums = [F.sum(name).over(earlier).alias(f"earlier_{name}") for name in columns]
+    return (
+        track.groupBy(time_slot("ts", slice_s).alias("slice"), "vehicle_id")
+        .agg(*[F.sum(name).alias(name) for name in columns])
+        .select(*SLICE_KEY, *sums)
     )

@@ -1,8 +1,7 @@
-"""Distance joins as equi-joins on a grid of cubes.
+"""Joining points to the watched locations that contain them, as an equi-join on cubes.
 
-The grid cuts the space around the earth's centre, not the map, so the poles and the 180th
-meridian are places like any other. A chord is never longer than its arc: the cubes that a ball
-touches hold every point within that distance, and the exact haversine test does the rest.
+Circles range from a car park to a country, so each is filed on the grid that suits its radius,
+and a point looks up its own cube on every grid.
 """
 
 from collections.abc import Sequence
@@ -16,47 +15,19 @@ from fleetwake.functions.geo import (
     HERE,
     IS_IN_RANGE_SQL,
     Position,
-    cartesian_km,
     haversine_km,
     haversine_sql,
     is_in_range,
     position,
 )
 from fleetwake.functions.values import is_finite
+from fleetwake.operators.cubes import is_chord_within, own_cube, touched_cubes, with_axes
 from fleetwake.operators.joins import broadcast_if_small
-from fleetwake.workspace import written
 
 CUBE_EDGES_KM = (1.0, 16.0, 256.0, 4096.0)
-POINTS_PER_SHARE = 256
 
 CENTRE = position("centre_")
 
-_SLACK_KM = 1e-6
-
-
-def _with_axes(rows: DataFrame, place: Position = HERE) -> DataFrame:
-    return rows.withColumns(dict(zip(AXES, cartesian_km(place), strict=True)))
-
-
-def _own_cube(edge_km: float) -> Column:
-    return F.xxhash64(F.lit(edge_km), *[F.floor(F.col(axis) / edge_km) for axis in AXES])
-
-
-def _touched_cubes(rows: DataFrame, radius_km: Column, edge_km: Column) -> DataFrame:
-    """One row per ``cube`` that the box around each row's ball overlaps."""
-    reach = radius_km + _SLACK_KM
-    steps = [f"{axis}_step" for axis in AXES]
-    for axis, step in zip(AXES, steps, strict=True):
-        ends = [F.floor((F.col(axis) + side * reach) / edge_km) for side in (-1, 1)]
-        rows = rows.withColumn(step, F.explode(F.sequence(*ends)))
-    return rows.withColumn("cube", F.xxhash64(edge_km, *steps)).drop(*steps)
-
-
-def _chord_within(prefix: str, radius_km: Column | float) -> Column:
-    """A test without trigonometry that turns most candidates away."""
-    squares = [F.pow(F.col(axis) - F.col(prefix + axis), 2) for axis in AXES]
-    return F.sqrt(sum(squares)) <= radius_km + _SLACK_KM
-
 
 def is_inside(place: Position) -> Column:
     """On rows from :func:`join_containing_locations`: whether the location contains ``place``."""
@@ -70,19 +41,17 @@ def _location_cubes(locations: DataFrame) -> DataFrame:
         *[F.when(radius <= 2 * edge, edge) for edge in CUBE_EDGES_KM], F.lit(CUBE_EDGES_KM[-1])
     )
     usable = locations.where(is_in_range() & is_finite("radius_km") & (F.col("radius_km") > 0))
-    circles = _with_axes(usable.select("location_name", *HERE, "radius_km"))
-    return _touched_cubes(circles, radius, edge).withColumnsRenamed(
+    circles = with_axes(usable.select("location_name", *HERE, "radius_km"))
+    return touched_cubes(circles, radius, edge).withColumnsRenamed(
         {name: f"centre_{name}" for name in (*HERE, *AXES)}
     )
 
 
 def _probe_locations(points: DataFrame, locations: DataFrame, how: str) -> DataFrame:
-    probes = _with_axes(points).withColumn(
-        "own_cube", F.explode(F.array(*map(_own_cube, CUBE_EDGES_KM)))
-    )
+    probes = with_axes(points).withColumn("edge_km", F.explode(F.lit(list(CUBE_EDGES_KM))))
     contains = [
-        F.col("own_cube") == F.col("cube"),
-        _chord_within("centre_", F.col("radius_km")),
+        own_cube(F.col("edge_km")) == F.col("cube"),
+        is_chord_within("centre_", F.col("radius_km")),
         is_inside(HERE),
     ]
     return probes.join(broadcast_if_small(_location_cubes(locations)), contains, how)
@@ -116,59 +85,6 @@ def vehicles_per_location(positions: DataFrame, locations: DataFrame) -> DataFra
     )
 
 
-def close_pairs(
-    points: DataFrame, radius_km: float, points_per_share: int = POINTS_PER_SHARE
-) -> DataFrame:
-    """Every two vehicles strictly within ``radius_km`` of each other in the same ``slot``.
-
-    ``points`` hold one position per ``slot`` and ``vehicle_id``. Each pair comes once, as
-    ``slot``, ``vehicle_a`` < ``vehicle_b`` and ``distance_km``. A crowded cube is dealt into
-    shares that different tasks compare, so the work spreads as widely as the result does.
-    """
-    edge = 2.0 * radius_km
-    placed = written(
-        _with_axes(points.select("slot", "vehicle_id", *HERE)).withColumn("home", _own_cube(edge))
-    )
-    residents = placed.withColumnRenamed("home", "cube")
-    # Of two points in different cubes only one needs to look for the other.
-    visitors = _touched_cubes(placed, F.lit(radius_km), F.lit(edge)).where(
-        F.col("cube") >= F.col("home")
-    )
-    residents, visitors = _deal_crowded_cubes(residents, visitors, points_per_share)
-    residents = residents.withColumnsRenamed(
-        {name: f"other_{name}" for name in ("vehicle_id", *HERE, *AXES)}
-    )
-    ids = F.col("vehicle_id"), F.col("other_vehicle_id")
-    return (
-        visitors.join(residents.hint("merge"), ["cube", "slot", "share"])
-        .where(((F.col("cube") != F.col("home")) | (ids[0] < ids[1])))
-        .where(_chord_within("other_", radius_km))
-        .select(
-            "slot",
-            F.least(*ids).alias("vehicle_a"),
-            F.greatest(*ids).alias("vehicle_b"),
-            haversine_km(HERE, position("other_")).alias("distance_km"),
-        )
-        .where(F.col("distance_km") < radius_km)
-    )
-
-
-def _deal_crowded_cubes(
-    residents: DataFrame, visitors: DataFrame, points_per_share: int
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``share``: a resident falls into one share of its cube, a visitor calls on all of them."""
-    cube_key = ["cube", "slot"]
-    sizes = residents.groupBy(cube_key).agg(F.ceil(F.count("*") / points_per_share).alias("shares"))
-    crowded = broadcast_if_small(written(sizes.where(F.col("shares") > 1)))
-    shares = F.coalesce("shares", F.lit(1))
-    one_share = F.pmod(F.xxhash64("vehicle_id"), shares)
-    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
-    return (
-        residents.join(crowded, cube_key, "left").withColumn("share", one_share).drop("shares"),
-        visitors.join(crowded, cube_key, "left").withColumn("share", every_share).drop("shares"),
-    )
-
-
 def containing_locations_sql(points: str) -> str:
     """:func:`join_containing_locations` in DuckDB SQL, with the distance to the centre."""
     distance = haversine_sql(position("l."), position("p."))

@@ -1,8 +1,8 @@
 """Cutting tracks into trips: maximal runs of a vehicle's fixes with no gap over five minutes.
 
-No such gap fits inside a five-minute slice, so each slice belongs to one trip as a whole. Fixes
-are therefore reduced to one row per slice first, and only those rows (at most 288 for a vehicle
-and day, however busy its id) are put in order per vehicle.
+No such gap fits inside a slice of at most five minutes, so each slice belongs to one trip as a
+whole. Fixes are therefore reduced to one row per slice first, and only those rows, whose number
+follows the time covered however busy an id is, are put in order per vehicle.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 from fleetwake.functions.aggregates import earliest_fix, latest_fix
 from fleetwake.functions.geo import HERE, haversine_km, position
 from fleetwake.functions.times import seconds_between, seconds_between_sql, time_slot
-from fleetwake.operators.sequences import so_far
+from fleetwake.operators.sequences import SLICE_KEY, slice_seconds, so_far
 
 TRIP_GAP_S = 300
 
-_SLICE_KEY = ["slice", "vehicle_id"]
-
 
 def _sliced(fixes: DataFrame) -> DataFrame:
-    return fixes.withColumn("slice", time_slot("ts", TRIP_GAP_S))
+    width = min(slice_seconds(fixes.sparkSession), TRIP_GAP_S)
+    return fixes.withColumn("slice", time_slot("ts", width))
 
 
 def _slice_order() -> WindowSpec:
@@ -30,7 +29,7 @@ def _chained_slices(sliced: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per vehicle and slice, with ``aggregates`` and the ``trip_start`` of its trip."""
     gap = seconds_between(F.lag("last_ts").over(_slice_order()), "first_ts")
     return (
-        sliced.groupBy(_SLICE_KEY)
+        sliced.groupBy(SLICE_KEY)
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *aggregates)
         .withColumn("trip_start", F.when(gap <= TRIP_GAP_S, None).otherwise(F.col("first_ts")))
         .withColumn("trip_start", F.max("trip_start").over(so_far(_slice_order())))
@@ -52,7 +51,7 @@ def trip_ends(fixes: DataFrame) -> DataFrame:
 
 def measure_trips(track: DataFrame) -> DataFrame:
     """One row per trip: its ``first`` and ``last`` fix, ``fix_count`` and ``distance_km``."""
-    in_slice = Window.partitionBy(_SLICE_KEY).orderBy("ts")
+    in_slice = Window.partitionBy(SLICE_KEY).orderBy("ts")
     steps = _sliced(track).withColumn("previous", F.lag(F.struct(*HERE)).over(in_slice))
     slices = _chained_slices(
         steps.withColumn("step_km", haversine_km(position("previous."), HERE)),
@@ -79,18 +78,18 @@ def with_trip(track: DataFrame) -> DataFrame:
     in_trip = so_far(Window.partitionBy("vehicle_id", "trip_start").orderBy("slice"))
     fixes_before = F.sum("fix_count").over(in_trip) - F.col("fix_count")
     slices = _chained_slices(sliced, F.count("*").alias("fix_count")).select(
-        *_SLICE_KEY, "trip_start", fixes_before.alias("fixes_before")
+        *SLICE_KEY, "trip_start", fixes_before.alias("fixes_before")
     )
-    in_slice = Window.partitionBy(_SLICE_KEY).orderBy("ts")
+    in_slice = Window.partitionBy(SLICE_KEY).orderBy("ts")
     return (
-        sliced.join(slices, _SLICE_KEY)
+        sliced.join(slices, SLICE_KEY)
         .withColumn("fix_number", F.col("fixes_before") + F.row_number().over(in_slice) - 1)
         .drop("slice", "fixes_before")
     )
 
 
 def trip_pieces(track: DataFrame, fixes_per_piece: int) -> DataFrame:
-    """Each trip in consecutive pieces of bounded size: ``piece``, from 1, and ordered ``points``."""
+    """Each trip in pieces of bounded size: ``piece``, counted from 1, and ordered ``points``."""
     piece = (F.floor(F.col("fix_number") / fixes_per_piece) + 1).cast("int")
     return (
         with_trip(track)
@@ -101,10 +100,9 @@ def trip_pieces(track: DataFrame, fixes_per_piece: int) -> DataFrame:
 
 def with_trip_sql(track: str) -> str:
     """DuckDB SQL that adds ``trip_start`` to a track, with one plain window per vehicle."""
+    gap = seconds_between_sql("lag(ts) OVER (PARTITION BY vehicle_id ORDER BY ts)", "ts")
     return f"""(
     SELECT * EXCLUDE (gap),
            max(ts) FILTER (gap IS NULL OR gap > {TRIP_GAP_S})
                OVER (PARTITION BY vehicle_id ORDER BY ts) AS trip_start
-    FROM (SELECT *, {seconds_between_sql("lag(ts) OVER (PARTITION BY vehicle_id ORDER BY ts)", "ts")}
-                    AS gap
-          FROM {track}))"""
+    FROM (SELECT *, {gap} AS gap FROM {track}))"""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import HERE
-from fleetwake.functions.times import seconds_between, seconds_between_sql
+from fleetwake.functions.times import HOUR, seconds_between, seconds_between_sql
 from fleetwake.functions.values import is_standing
-from fleetwake.operators.pairing import pair_with_earlier
+from fleetwake.operators.pairing import TICK_S, pair_with_earlier
 from fleetwake.operators.sequences import summarize_runs, with_previous
 from fleetwake.plans.cleaning import (
     PLAUSIBLE_FIXES_SQL,
@@ -55,6 +55,36 @@ def harsh_speed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_harsh_changes(plausible_speeds(read_table(spark, data_dir, "staged_fixes")))
 
 
+def safety_record(speeds: DataFrame, min_km: float = 1.0) -> DataFrame:
+    """Per vehicle, its harsh seconds and speeding episodes; their rate needs ``min_km`` driven."""
+    driven = speeds.select("vehicle_id", (F.col("speed") * TICK_S / HOUR).alias("km"))
+    harsh = find_harsh_changes(speeds).select("vehicle_id", "kind")
+    speeding = find_speeding(speeds).select(
+        "vehicle_id",
+        F.lit("speeding").alias("kind"),
+        seconds_between("start_ts", "end_ts").alias("seconds"),
+    )
+    rate = F.when(F.sum("km") >= min_km, 100 * F.count("kind") / F.sum("km"))
+    return (
+        driven.unionByName(harsh, allowMissingColumns=True)
+        .unionByName(speeding, allowMissingColumns=True)
+        .groupBy("vehicle_id")
+        .agg(
+            F.sum("km").alias("distance_km"),
+            F.count_if(F.col("kind") == "acceleration").alias("harsh_accelerations"),
+            F.count_if(F.col("kind") == "braking").alias("harsh_brakings"),
+            F.count("seconds").alias("speeding_episodes"),
+            F.zeroifnull(F.sum("seconds")).alias("speeding_s"),
+            rate.alias("events_per_100_km"),
+        )
+    )
+
+
+def vehicle_safety_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each vehicle's harsh driving and speeding per 100 km, so that mileages compare."""
+    return safety_record(plausible_speeds(read_table(spark, data_dir, "staged_fixes")))
+
+
 def find_stops(fixes: DataFrame, max_gap_s: int = 60, min_duration_s: int = 15) -> DataFrame:
     """The unbroken runs of standing fixes that last ``min_duration_s``, placed at their first."""
     stops = summarize_runs(
@@ -101,6 +131,23 @@ FROM speeds a JOIN speeds b ON b.vehicle_id = a.vehicle_id AND b.ts = a.ts + INT
 WHERE abs(speed_change) >= 12
 """
 
+SAFETY_RECORD_SQL = f"""
+WITH harsh AS (
+    SELECT vehicle_id, count(*) FILTER (speed_change > 0) AS faster,
+           count(*) FILTER (speed_change < 0) AS slower
+    FROM ({HARSH_CHANGES_SQL}) GROUP BY ALL),
+speeding AS (
+    SELECT vehicle_id, count(*) AS episodes, sum({seconds_between_sql("start_ts", "end_ts")}) AS s
+    FROM ({SPEEDING_SQL}) GROUP BY ALL)
+SELECT vehicle_id, km AS distance_km, coalesce(faster, 0) AS harsh_accelerations,
+       coalesce(slower, 0) AS harsh_brakings, coalesce(episodes, 0) AS speeding_episodes,
+       coalesce(s, 0) AS speeding_s,
+       if(km >= 1, 100 * (harsh_accelerations + harsh_brakings + speeding_episodes) / km, NULL)
+           AS events_per_100_km
+FROM (SELECT vehicle_id, sum(speed) / 3600 AS km FROM {PLAUSIBLE_SPEEDS_SQL} GROUP BY ALL)
+LEFT JOIN harsh USING (vehicle_id) LEFT JOIN speeding USING (vehicle_id)
+"""
+
 STOPS_SQL = f"""
 SELECT vehicle_id, min(ts) AS start_ts, max(ts) AS end_ts,
        {seconds_between_sql("min(ts)", "max(ts)")} AS duration_s, count(*) AS fix_count,

@@ -1,16 +1,16 @@
 """Vehicles that were close to each other at the same time, and the convoys they formed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import HERE, haversine_sql, position
 from fleetwake.functions.times import slot_start, time_slot, utc_date
 from fleetwake.operators.components import connected_components
+from fleetwake.operators.proximity import POINTS_PER_SHARE, close_pairs, crowd_pairs
 from fleetwake.operators.ranking import smallest_per_key
-from fleetwake.operators.spatial import close_pairs
 from fleetwake.plans.cleaning import CLEAN_TRACK_SQL, valid_fixes
 from fleetwake.sources.tables import read_table
-from fleetwake.workspace import checkpointed
+from fleetwake.workspace import checkpointed, written
 
 SLOT_S = 10
 MEETING_KM = 0.1
@@ -26,7 +26,7 @@ def slot_positions(fixes: DataFrame) -> DataFrame:
 def find_encounters(positions: DataFrame, radius_km: float = MEETING_KM) -> DataFrame:
     """Per pair of vehicles that ever met: in how many slots, from when to when, and how closely."""
     return (
-        close_pairs(positions, radius_km)
+        close_pairs(written(positions), radius_km)
         .groupBy("vehicle_a", "vehicle_b")
         .agg(
             F.count("*").alias("slots"),
@@ -42,21 +42,43 @@ def vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_encounters(slot_positions(read_table(spark, data_dir, "gps_fixes")))
 
 
-def find_convoys(positions: DataFrame) -> DataFrame:
-    """Per UTC date, the groups of vehicles connected by links of six meetings or more."""
-    fix_date = utc_date(slot_start("slot", SLOT_S)).alias("fix_date")
-    links = (
-        close_pairs(positions, MEETING_KM)
-        .groupBy(fix_date, "vehicle_a", "vehicle_b")
-        .count()
-        .where(F.col("count") >= MEETINGS_PER_LINK)
-        .select(
-            [
-                F.struct("fix_date", F.col(f"vehicle_{end}").alias("vehicle_id")).alias(end)
-                for end in "ab"
-            ]
-        )
+def _slot_date() -> Column:
+    return utc_date(slot_start("slot", SLOT_S)).alias("fix_date")
+
+
+def _daily_links(pairs: DataFrame) -> DataFrame:
+    """The pairs that met often enough on a date, as vertices ``a`` and ``b`` of date and id."""
+    ends = [
+        F.struct("fix_date", F.col(f"vehicle_{end}").alias("vehicle_id")).alias(end) for end in "ab"
+    ]
+    meetings = pairs.groupBy(_slot_date(), "vehicle_a", "vehicle_b").count()
+    return meetings.where(F.col("count") >= MEETINGS_PER_LINK).select(ends)
+
+
+def _connecting_links(positions: DataFrame, crowd: int) -> DataFrame:
+    """Enough of the links to connect all that they connect.
+
+    In a full depot every vehicle is linked to every other. Such crowds are tied into parties
+    first, at one link per vehicle, and only links between different parties are sought after.
+    """
+    sure = checkpointed(_daily_links(crowd_pairs(positions, MEETING_KM, crowd)))
+    if sure.isEmpty():
+        return _daily_links(close_pairs(positions, MEETING_KM, crowd))
+    parties = connected_components(sure).selectExpr("vertex.*", "component.vehicle_id AS party")
+    labelled = written(
+        positions.select("*", _slot_date())
+        .join(parties, ["fix_date", "vehicle_id"], "left")
+        .withColumn("party", F.coalesce("party", "vehicle_id"))
     )
+    return sure.unionByName(_daily_links(close_pairs(labelled, MEETING_KM, crowd, "party")))
+
+
+def find_convoys(positions: DataFrame, crowd: int = POINTS_PER_SHARE) -> DataFrame:
+    """Per UTC date, the groups of vehicles connected by links of six meetings or more.
+
+    ``crowd`` is how many vehicles on one spot get special treatment; it never changes the result.
+    """
+    links = _connecting_links(written(positions), crowd)
     members = checkpointed(connected_components(links).select("vertex.*", "component"))
     groups = members.groupBy("component").agg(
         F.min("vehicle_id").alias("group_id"), F.count("*").alias("group_size")

@@ -1,5 +1,7 @@
 """Monitoring the raw topic: what arrives, how late, and from whom."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +15,17 @@ from fleetwake.functions.times import (
 from fleetwake.functions.values import none_null
 from fleetwake.operators.frequent import frequent_values
 from fleetwake.operators.pairing import PARTNER_WAIT_S
-from fleetwake.operators.sequences import SLICE_S, strictly_before
+from fleetwake.operators.sequences import strictly_before
 from fleetwake.schemas import FIX, RAW_VALUE
 from fleetwake.sources.messages import COMPLETE_RAW_FIXES_SQL, RAW_FIXES_SQL, decode, raw_fixes
 from fleetwake.sources.tables import read_table
 from fleetwake.workspace import written
 
+CANDIDATE_WAITS_S = (2, 5, 10, 30, 60, 300, 900, 3600)
 FLOODING_SHARE = 0.001
 SENDER_COUNTERS = 20_000
+# Brokers stamp whole milliseconds, so a slice has at most 600,000 arrival times at any volume.
+ARRIVAL_SLICE_S = 600
 
 _LOG_PLACE = ["msg_partition", "msg_offset"]
 
@@ -68,7 +73,7 @@ def with_lateness(messages: DataFrame) -> DataFrame:
     arrivals = (
         fixes.groupBy("arrived_at")
         .agg(F.max("ts").alias("newest"))
-        .withColumn("slice", time_slot("arrived_at", SLICE_S))
+        .withColumn("slice", time_slot("arrived_at", ARRIVAL_SLICE_S))
     )
     earlier_slices = strictly_before(Window.orderBy("slice"))
     carried = (
@@ -90,6 +95,28 @@ def late_fix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixes.where(F.col("behind_s") >= PARTNER_WAIT_S).withColumnRenamed("ts", "timestamp")
 
 
+def losses_by_wait(messages: DataFrame, waits_s: Sequence[int] = CANDIDATE_WAITS_S) -> DataFrame:
+    """For each wait, how many valid fixes and vehicles it would treat as late."""
+    late = [F.count_if(F.col("behind_s") >= wait) for wait in waits_s]
+    vehicles = with_lateness(messages).groupBy("vehicle_id").agg(F.count("*"), F.array(late))
+    return (
+        vehicles.toDF("vehicle_id", "fixes", "late")
+        .select("fixes", F.explode(F.map_from_arrays(F.lit(list(waits_s)), "late")))
+        .toDF("fixes", "wait_s", "late")
+        .groupBy("wait_s")
+        .agg(
+            F.sum("late").alias("late_fixes"),
+            (F.sum("late") / F.sum("fixes")).alias("late_share"),
+            F.count_if(F.col("late") > 0).alias("vehicles_affected"),
+        )
+    )
+
+
+def enricher_wait_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many fixes the enricher would risk at waits from two seconds to an hour."""
+    return losses_by_wait(read_table(spark, data_dir, "location_messages"))
+
+
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the keys with a thousandth of the raw topic or more, which skew its partitions.
 
@@ -120,11 +147,19 @@ FROM (SELECT *, vehicle_id NOTNULL AND latitude NOTNULL AND longitude NOTNULL AN
 GROUP BY ALL
 """
 
-LATENESS_SQL = f"""(
+_LATENESS_SQL = f"""(
 SELECT msg_partition, msg_offset, vehicle_id, ts AS timestamp,
        {seconds_between_sql("ts", "max(ts) OVER earlier")} AS behind_s
 FROM {COMPLETE_RAW_FIXES_SQL}
 WINDOW earlier AS (ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )"""
 
-LATE_FIXES_SQL = f"SELECT * FROM {LATENESS_SQL} WHERE behind_s >= 10"
+LATE_FIXES_SQL = f"SELECT * FROM {_LATENESS_SQL} WHERE behind_s >= 10"
+
+LOSSES_BY_WAIT_SQL = f"""
+SELECT wait_s, count(*) FILTER (behind_s >= wait_s) AS late_fixes,
+       late_fixes / count(*) AS late_share,
+       count(DISTINCT vehicle_id) FILTER (behind_s >= wait_s) AS vehicles_affected
+FROM (SELECT *, unnest({list(CANDIDATE_WAITS_S)}) AS wait_s FROM {_LATENESS_SQL})
+GROUP BY wait_s
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import IS_IN_RANGE_SQL, is_in_range, map_cell
-from fleetwake.functions.times import HOUR, floor_time, utc_date
+from fleetwake.functions.times import HOUR, slot_start, time_slot, utc_date
 from fleetwake.functions.values import is_plausible_speed, is_standing
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.percentiles import exact_percentile
@@ -17,6 +17,7 @@ from fleetwake.sources.tables import read_table
 from fleetwake.workspace import checkpointed, job_folder, written
 
 ZOOM_LEVELS = (10, 100, 1000)
+FREE_FLOW_PERCENTILE = 0.85
 # A sketch has 2 ** 14 registers: at most about 16 KB, with a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
@@ -47,20 +48,29 @@ def speed_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmap(plausible_fixes(read_table(spark, data_dir, "staged_fixes")))
 
 
-def find_congestion(fixes: DataFrame, cells_per_degree: int = 100, min_fixes: int = 30) -> DataFrame:
-    """The cells and hours whose median speed is under half the cell's 85th percentile."""
-    hour = floor_time("ts", HOUR).alias("hour_start")
-    speeds = written(fixes.select(*map_cell(cells_per_degree), hour, "speed"))
-    free_flow = exact_percentile(speeds, _CELL, "speed", 0.85).select(
-        *_CELL, F.col("percentile").alias("free_speed")
+def find_congestion(
+    fixes: DataFrame, cells_per_degree: int = 100, min_fixes: int = 30
+) -> DataFrame:
+    """The cells and hours whose median speed is under half the cell's 85th percentile.
+
+    A fix counts for its hour and for all hours, so the same passes find both percentiles.
+    """
+    is_hourly, hour = F.col("is_hourly"), time_slot("ts", HOUR).alias("hour")
+    speeds = (
+        written(fixes.select(*map_cell(cells_per_degree), hour, "speed"))
+        .withColumn("is_hourly", F.explode(F.lit([True, False])))
+        .withColumn("hour", F.when(is_hourly, F.col("hour")).otherwise(0))
     )
-    return (
-        exact_percentile(speeds, [*_CELL, "hour_start"], "speed", 0.5)
-        .withColumnsRenamed({"size": "fixes", "percentile": "median_speed"})
-        .where(F.col("fixes") >= min_fixes)
-        .join(free_flow, _CELL)
-        .where(F.col("median_speed") < F.col("free_speed") / 2)
+    fraction = F.when(is_hourly, 0.5).otherwise(FREE_FLOW_PERCENTILE)
+    found = exact_percentile(speeds, [*_CELL, "is_hourly", "hour"], "speed", fraction)
+    medians = found.where(is_hourly & (F.col("size") >= min_fixes)).select(
+        *_CELL,
+        slot_start("hour", HOUR).alias("hour_start"),
+        F.col("size").alias("fixes"),
+        F.col("percentile").alias("median_speed"),
     )
+    free_flow = found.where(~is_hourly).select(*_CELL, F.col("percentile").alias("free_speed"))
+    return medians.join(free_flow, _CELL).where(F.col("median_speed") < F.col("free_speed") / 2)
 
 
 def congested_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,20 +6,15 @@ Jitter is then averaged out by fitting steady motion to the trusted fixes around
 All of it works in earth-centred coordinates, so the 180th meridian needs no care.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import (
-    AXES,
-    HERE,
-    cartesian_km,
-    from_cartesian,
-    haversine_km,
-    position,
-    speed_kmh,
-)
-from fleetwake.functions.times import HOUR, clock_phase, seconds_between, utc_date
+from fleetwake.functions.geo import AXES, HERE, from_cartesian, haversine_km
+from fleetwake.functions.times import HOUR, MICROS, clock_phase, utc_date
 from fleetwake.functions.values import MAX_PLAUSIBLE_SPEED, is_plausible_speed
+from fleetwake.operators.cubes import with_axes
 from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.operators.sequences import into_slices
 from fleetwake.plans.cleaning import clean_track
@@ -32,93 +27,78 @@ NEIGHBOUR_REACH_S = 15
 # A neighbour this far away in time has half the weight of the fix itself.
 HALF_WEIGHT_S = 2.0
 MAX_STEP_S = 60
+# A tracker has at most one fix per second, so an hour of this many stays under 400,000 rows.
+TRACKERS_PER_GROUP = 100
 
-_OFFSETS = range(-NEIGHBOURS_PER_SIDE, NEIGHBOURS_PER_SIDE + 1)
-_AROUND = [f"around_{index}" for index in range(len(_OFFSETS))]
-
-
-def _along_track() -> WindowSpec:
-    return Window.partitionBy("slice", "vehicle_id", "tracker").orderBy("ts")
-
-
-def _length(vector: list[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in vector))
+_FITTED = """
+    vehicle_id string, tracker bigint, ts timestamp_ltz, latitude double, longitude double,
+    x double, y double, z double, speed double, distance_km double, is_outlier boolean
+"""
 
 
 def _with_tracker(fixes: DataFrame) -> DataFrame:
     """The clean track with ``tracker``: the clock phase on days when the id is shared, else 0."""
     shared = checkpointed(find_shared_ids(fixes).select("vehicle_id", "fix_date", "max_trackers"))
+    tracker = F.when(F.isnotnull("max_trackers"), clock_phase("ts")).otherwise(0)
     return (
         clean_track(fixes)
         .withColumn("fix_date", utc_date("ts"))
         .join(broadcast_if_small(shared), ["vehicle_id", "fix_date"], "left")
-        .withColumn("tracker", F.when(F.isnotnull("max_trackers"), clock_phase("ts")).otherwise(0))
+        .select("vehicle_id", tracker.alias("tracker"), "ts", *HERE)
     )
 
 
-def _look_around(fixes: DataFrame, counts: Column) -> DataFrame:
-    """Add a struct per nearby fix that ``counts``, itself included: seconds and km from here."""
-    own = F.when(counts, F.struct("ts", *AXES))
-    seen = fixes.withColumns(
-        {
-            name: F.lead(own, offset).over(_along_track()) if offset else own
-            for name, offset in zip(_AROUND, _OFFSETS, strict=True)
-        }
-    )
-
-    def relative(other: Column) -> Column:
-        seconds = seconds_between("ts", other["ts"])
-        shift = [(other[axis] - F.col(axis)).alias(axis) for axis in AXES]
-        return F.when(F.abs(seconds) <= NEIGHBOUR_REACH_S, F.struct(seconds.alias("t"), *shift))
-
-    return seen.withColumns({name: relative(F.col(name)) for name in _AROUND})
-
-
-def _with_outliers(fixes: DataFrame) -> DataFrame:
-    """Every neighbour votes on whether a vehicle could have driven between it and the fix."""
+def _is_drivable(km: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    return km * HOUR <= MAX_PLAUSIBLE_SPEED * np.abs(seconds)
 
-    def vote(other: Column) -> Column:
-        speed = speed_kmh(_length([other[axis] for axis in AXES]), F.abs(other["t"]))
-        return F.when(speed <= MAX_PLAUSIBLE_SPEED, 1).when(speed.isNotNull(), -1).otherwise(0)
 
-    votes = sum(vote(F.col(name)) for name in _AROUND)
-    return _look_around(fixes, F.lit(True)).withColumn("is_outlier", votes < 0)
+def _fit_lines(
+    seconds: np.ndarray, shifts: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per fix, the offset and velocity of the weighted least-squares line through its neighbours.
 
-
-def _with_fitted_motion(fixes: DataFrame) -> DataFrame:
-    """Replace each position by that of a weighted least-squares line, whose slope is the speed."""
-
-    def total(*factors: str) -> Column:
-        terms = []
-        for name in _AROUND:
-            term = 1 / (1 + F.pow(F.pow(F.col(f"{name}.t") / HALF_WEIGHT_S, 2), 2))
-            for factor in factors:
-                term *= F.col(f"{name}.{factor}")
-            terms.append(F.coalesce(term, F.lit(0.0)))
-        return sum(terms)
-
-    products = ["", "t", "tt", *AXES, *[f"t{axis}" for axis in AXES]]
-    summed = _look_around(fixes, ~F.col("is_outlier")).withColumns(
-        {f"sum_{product}": total(*product) for product in products}
-    )
-    mean = {product: F.try_divide(f"sum_{product}", "sum_") for product in products}
-    spread = mean["tt"] - mean["t"] * mean["t"]
-    sloped = summed.withColumns(
-        {
-            f"slope_{axis}": F.when(spread > 1e-9, (mean[f"t{axis}"] - mean["t"] * mean[axis]) / spread)
-            for axis in AXES
-        }
-    )
-    fitted = from_cartesian(
-        *[F.col(axis) + mean[axis] - F.zeroifnull(f"slope_{axis}") * mean["t"] for axis in AXES]
-    )
-    return sloped.withColumns(
-        {
-            "raw": F.struct(*HERE),
-            "speed": _length([F.col(f"slope_{axis}") for axis in AXES]) * HOUR,
-            **fitted._asdict(),
-        }
-    )
+    The offset is NaN without any weighted neighbour, and the velocity with fewer than two.
+    """
+    total = weights.sum(1, keepdims=True)
+    shares = weights / np.where(total > 0, total, np.nan)
+    mean_time = (shares * seconds).sum(1, keepdims=True)
+    spread = (shares * (seconds - mean_time) ** 2).sum(1, keepdims=True)
+    leverage = shares * (seconds - mean_time) / np.where(spread > 1e-9, spread, np.nan)
+    velocity = np.einsum("fn,fna->fa", leverage, shifts)
+    return np.einsum("fn,fna->fa", shares, shifts) - np.nan_to_num(velocity) * mean_time, velocity
+
+
+def _fit_group(fixes: pa.Table) -> pa.Table:
+    """Smooth one slice of a few trackers. Arrays have a row per fix and a column per neighbour."""
+    fixes = fixes.sort_by([("tracker", "ascending"), ("ts", "ascending")])
+    tracker, micros = (fixes[name].cast(pa.int64()).to_numpy() for name in ("tracker", "ts"))
+    points = np.column_stack([fixes[axis] for axis in AXES])
+
+    wanted = np.arange(len(fixes))[:, None] + range(-NEIGHBOURS_PER_SIDE, NEIGHBOURS_PER_SIDE + 1)
+    around = wanted.clip(0, len(fixes) - 1)
+    is_same_tracker = (around == wanted) & (tracker[around] == tracker[:, None])
+    seconds, shifts = (micros[around] - micros[:, None]) / MICROS, points[around] - points[:, None]
+    is_near = is_same_tracker & (np.abs(seconds) <= NEIGHBOUR_REACH_S)
+
+    votes = np.where(_is_drivable(np.linalg.norm(shifts, axis=2), seconds), 1, -1)
+    is_outlier = (votes * (is_near & (seconds != 0))).sum(1) < 0
+    weights = (is_near & ~is_outlier[around]) / (1 + (seconds / HALF_WEIGHT_S) ** 4)
+    offset, velocity = _fit_lines(seconds, shifts, weights)
+    fitted = points + offset
+
+    previous = NEIGHBOURS_PER_SIDE - 1
+    step_km = np.linalg.norm(fitted - fitted[around[:, previous]], axis=1)
+    step_s = np.where(is_same_tracker[:, previous], -seconds[:, previous], np.inf)
+    is_driven = (step_s <= MAX_STEP_S) & _is_drivable(step_km, step_s)
+    estimates = {
+        **dict(zip(AXES, fitted.T, strict=True)),
+        "speed": np.linalg.norm(velocity, axis=1) * HOUR,
+        "distance_km": np.where(is_driven, step_km, np.nan),
+        "is_outlier": is_outlier,
+    }
+    columns = {name: fixes[name] for name in ("vehicle_id", "tracker", "ts", *HERE)}
+    columns |= {name: pa.array(values, from_pandas=True) for name, values in estimates.items()}
+    return pa.table(columns).filter(~fixes["lent"].to_numpy())
 
 
 def smooth(fixes: DataFrame) -> DataFrame:
@@ -128,25 +108,23 @@ def smooth(fixes: DataFrame) -> DataFrame:
     minute or a leap no vehicle can make. ``correction_km`` is the way from the raw fix. The
     estimate is null for an outlier with no trusted fix nearby, and the speed for a lone fix.
     """
-    sliced = into_slices(
-        _with_tracker(fixes), MAX_STEP_S + 2 * NEIGHBOUR_REACH_S, 2 * NEIGHBOUR_REACH_S
-    )
-    placed = sliced.withColumns(dict(zip(AXES, cartesian_km(), strict=True)))
-    steps = (
-        _with_fitted_motion(_with_outliers(placed))
-        .withColumn("previous", F.lag(F.struct("ts", *HERE)).over(_along_track()))
-        .withColumn("step_km", haversine_km(position("previous."), HERE))
+    margin_s = 2 * NEIGHBOUR_REACH_S
+    fitted = (
+        with_axes(into_slices(_with_tracker(fixes), HOUR, MAX_STEP_S + margin_s, margin_s))
+        .withColumn("group", F.floor(F.col("tracker") / TRACKERS_PER_GROUP))
+        .groupBy("slice", "vehicle_id", "group")
+        .applyInArrow(_fit_group, _FITTED)
     )
-    elapsed = seconds_between("previous.ts", "ts")
-    is_driven = (elapsed <= MAX_STEP_S) & is_plausible_speed(speed_kmh("step_km", elapsed))
-    return steps.where(~F.col("lent")).select(
+    estimate = from_cartesian(*map(F.col, AXES))
+    return fitted.select(
         "vehicle_id",
         "tracker",
         "ts",
-        *HERE,
+        estimate.latitude.alias("latitude"),
+        estimate.longitude.alias("longitude"),
         F.when(is_plausible_speed(), F.col("speed")).alias("speed"),
-        F.when(is_driven, F.col("step_km")).alias("distance_km"),
-        haversine_km(position("raw."), HERE).alias("correction_km"),
+        "distance_km",
+        haversine_km(HERE, estimate).alias("correction_km"),
         "is_outlier",
     )
 

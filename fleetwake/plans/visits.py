@@ -1,11 +1,18 @@
 """Traffic through the watched locations."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import HERE, position
-from fleetwake.functions.times import HOUR, floor_time, seconds_between, seconds_between_sql
-from fleetwake.operators.sequences import summarize_runs, with_previous
+from fleetwake.functions.times import (
+    HOUR,
+    floor_time,
+    seconds_between,
+    seconds_between_sql,
+    time_slot,
+    utc_date,
+)
+from fleetwake.operators.sequences import slice_seconds, so_far, summarize_runs, with_previous
 from fleetwake.operators.spatial import (
     containing_locations_sql,
     is_inside,
@@ -43,6 +50,46 @@ def location_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_visits(read_track(spark, data_dir), read_table(spark, data_dir, "locations"))
 
 
+def peak_occupancy(visits: DataFrame) -> DataFrame:
+    """Per location and day, the ``visits`` begun and the most vehicles inside as one began.
+
+    Occupancy is a running sum of arrivals and departures. It is taken within slices of time, and
+    just one row per slice goes through the window that spans a whole location.
+    """
+    gone_at = F.timestamp_micros(F.unix_micros("last_ts") + 1)
+    changes = F.create_map("first_ts", F.lit(1), gone_at, F.lit(-1))
+    slice_key = ["location_name", "visit_date", "slice"]
+    in_slice = so_far(Window.partitionBy(slice_key).orderBy("ts"))
+    over_slices = so_far(Window.partitionBy("location_name").orderBy("visit_date", "slice"))
+    totals = [
+        F.sum("visits").alias("visits"),
+        F.max("peak_vehicles").alias("peak_vehicles"),
+        F.max_by("peak_at", F.struct("peak_vehicles", -F.unix_micros("peak_at"))).alias("peak_at"),
+    ]
+    slices = (
+        visits.select("location_name", F.explode(changes).alias("ts", "change"))
+        .groupBy("location_name", "ts")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("visits"))
+        .withColumn("slice", time_slot("ts", slice_seconds(visits.sparkSession)))
+        .withColumns({"visit_date": utc_date("ts"), "peak_at": F.col("ts")})
+        .withColumn("peak_vehicles", F.when(F.col("visits") > 0, F.sum("change").over(in_slice)))
+        .groupBy(slice_key)
+        .agg(*totals, F.sum("change").alias("change"))
+    )
+    carried_in = F.sum("change").over(over_slices) - F.col("change")
+    return (
+        slices.withColumn("peak_vehicles", F.col("peak_vehicles") + carried_in)
+        .where(F.col("visits") > 0)
+        .groupBy("location_name", "visit_date")
+        .agg(*totals)
+    )
+
+
+def location_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each watched location's daily peak of vehicles inside at once, to size its yard."""
+    return peak_occupancy(location_visits(spark, data_dir))
+
+
 def hourly_traffic(fixes: DataFrame, locations: DataFrame) -> DataFrame:
     """Per location and UTC hour, the fixes inside it, their distinct vehicles and mean speed."""
     return (
@@ -74,6 +121,18 @@ FROM (SELECT *, n - row_number() OVER (PARTITION BY location_name, vehicle_id OR
 GROUP BY location_name, vehicle_id, trip_start, run
 """
 
+PEAK_OCCUPANCY_SQL = f"""
+WITH visits AS MATERIALIZED ({VISITS_SQL})
+SELECT location_name, first_ts::DATE AS visit_date, count(*) AS visits,
+       max(present) AS peak_vehicles, first(first_ts ORDER BY present DESC, first_ts) AS peak_at
+FROM (SELECT v.location_name, v.vehicle_id, v.first_ts, count(*) AS present
+      FROM visits v JOIN visits other
+        ON other.location_name = v.location_name
+       AND v.first_ts BETWEEN other.first_ts AND other.last_ts
+      GROUP BY ALL)
+GROUP BY ALL
+"""
+
 HOURLY_TRAFFIC_SQL = f"""
 SELECT location_name, date_trunc('hour', ts) AS hour_start, count(*) AS fixes,
        count(DISTINCT vehicle_id) AS vehicles, avg(speed) AS avg_speed

@@ -11,7 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path)
+        self.path = str(path) or "."
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,6 +27,11 @@ class Folder:
         found = self._files.globStatus(self._entry(f"{prefix}*"))
         return [status.getPath().getName() for status in found or []]
 
+    def file_size(self, name: str) -> int | None:
+        """The bytes in a file; None for a folder or a missing entry."""
+        entry = self._entry(name)
+        return self._files.getFileStatus(entry).getLen() if self._files.isFile(entry) else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))

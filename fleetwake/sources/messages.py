@@ -7,83 +7,86 @@ has no fields at all. Field names are case-sensitive and extra fields are ignore
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from fleetwake.functions.values import finite_or_null
 from fleetwake.schemas import ENRICHED_VALUE, INSTANT, NUMBER, RAW_VALUE, STAGED_FIX, TEXT
 
-_READ_OPTIONS = {"allowSingleQuotes": "false"}
+_DOCUMENT = "string(msg_value)"
+_READ_OPTIONS = "map('allowSingleQuotes', 'false')"
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_LOCAL_TIME = rf"{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_LOCAL_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
+_LOCAL_TIME = rf"{_LOCAL_MINUTE}:\d\d(?:\.\d+)?"
 _ZONED_TIME = _LOCAL_TIME + _ZONE
-_WITHOUT_SECONDS = rf"({_DATE})(?:[T ](\d\d:\d\d)({_ZONE})?)?"
 _WHOLE_NUMBER = r"-?\d{1,12}"
 # Epoch seconds of the first and the last second of the years 1 to 9999.
-_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
-def _matches(token: Column, pattern: str) -> Column:
-    return token.rlike(rf"\A{pattern}\z")
+def _matches(token: str, pattern: str) -> str:
+    return rf"{token} RLIKE r'\A{pattern}\z'"
 
 
-def _was_quoted(document: Column, name: str) -> Column:
+def _was_quoted(name: str) -> str:
     """Whether a field is a JSON string. This parses again, so it is asked only in rare doubt."""
-    value = F.from_json(document, f"`{name}` variant", _READ_OPTIONS)[name]
-    return F.schema_of_variant(value) == "STRING"
+    value = f"from_json({_DOCUMENT}, '`{name}` variant', {_READ_OPTIONS}).`{name}`"
+    return f"schema_of_variant({value}) = 'STRING'"
 
 
-def _read_text(token: Column, document: Column, name: str) -> Column:
+def _read_text(token: str, name: str) -> str:
     """A string, or a number as its text. Spark would also render booleans, lists and objects."""
-    doubtful = token.isin("true", "false") | token.startswith("{") | token.startswith("[")
-    return F.when(~doubtful, token).when(_was_quoted(document, name), token)
+    doubtful = f"{token} IN ('true', 'false') OR left({token}, 1) IN ('{{', '[')"
+    return f"CASE WHEN NOT ({doubtful}) OR {_was_quoted(name)} THEN {token} END"
 
 
-def _read_instant(token: Column, document: Column, name: str) -> Column:
+def _read_instant(token: str, name: str) -> str:
     """ISO text, in UTC unless it names a zone, or a whole number of epoch seconds."""
-    seconds = token.try_cast("long")
-    in_quotes = document.contains(F.concat(F.lit('"'), token, F.lit('"')))
-    is_epoch = seconds.between(*_EPOCH_RANGE) & ~(in_quotes & _was_quoted(document, name))
-    parts = [
-        F.coalesce(F.nullif(F.regexp_extract(token, _WITHOUT_SECONDS, n), F.lit("")), F.lit(usual))
-        for n, usual in enumerate(("", "00:00", "Z"), 1)
-    ]
-    spelled_out = F.format_string("%sT%s:00%s", *parts)
-    return (
-        F.when(_matches(token, _LOCAL_TIME), F.concat(token, F.lit("Z")).try_cast(INSTANT))
-        .when(_matches(token, _ZONED_TIME), token.try_cast(INSTANT))
-        .when(_matches(token, _WHOLE_NUMBER) & is_epoch, F.timestamp_seconds(seconds))
-        .when(_matches(token, _WITHOUT_SECONDS), spelled_out.try_cast(INSTANT))
-    )
+    missing_zone = f"if(btrim(substr({token}, 12), '0123456789:.') = '', 'Z', '')"
+    is_text = f"contains({_DOCUMENT}, '\"' || {token} || '\"') AND {_was_quoted(name)}"
+    return f"""CASE
+        WHEN {_matches(token, f"{_LOCAL_TIME}{_ZONE}?")}
+            THEN try_cast({token} || {missing_zone} AS timestamp_ltz)
+        WHEN {_matches(token, _WHOLE_NUMBER)} AND NOT ({is_text})
+             AND try_cast({token} AS bigint) BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}
+            THEN timestamp_seconds(try_cast({token} AS bigint))
+        WHEN {_matches(token, f"{_LOCAL_MINUTE}{_ZONE}?")}
+            THEN try_cast(overlay({token}, ':00', 17, 0) || {missing_zone} AS timestamp_ltz)
+        WHEN {_matches(token, _DATE)}
+            THEN try_cast({token} || 'T00:00:00Z' AS timestamp_ltz)
+    END"""
+
+
+# Spark SQL for the types that from_json reads too leniently. They are taken as text tokens first.
+_READERS = {TEXT: _read_text, INSTANT: _read_instant}
 
 
-_READERS = {TEXT: _read_text, INSTANT: _read_instant}
+def _token_type(field: StructField) -> str:
+    return (TEXT if field.dataType in _READERS else field.dataType).simpleString()
+
+
+def _read_field(field: StructField) -> str:
+    value = f"get(_items, 0).`{field.name}`"
+    if field.dataType in _READERS:
+        value = _READERS[field.dataType](value, field.name)
+    return f"CASE WHEN size(_items) = 2 THEN {value} END AS `{field.name}`"
 
 
 def decode(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One row per message: the columns in ``keep``, then the fields of its ``msg_value``."""
-    document = F.col("msg_value").cast("string")
-    tokens = StructType(
-        [StructField(f.name, TEXT if f.dataType in _READERS else f.dataType) for f in schema]
-    )
+    tokens = ", ".join(f"`{field.name}` {_token_type(field)}" for field in schema)
     # from_json ignores whatever follows the first object. As the first of exactly two list
     # items, the object has to end where the message ends.
-    as_list = F.concat(F.lit("["), document, F.lit(",null]"))
-    listed = messages.withColumn("_items", F.from_json(as_list, ArrayType(tokens), _READ_OPTIONS))
-
-    def read(field: StructField) -> Column:
-        value = F.get("_items", 0)[field.name]
-        if field.dataType in _READERS:
-            value = _READERS[field.dataType](value, document, field.name)
-        return F.when(F.size("_items") == 2, value).alias(field.name)
-
+    as_list = f"'[' || {_DOCUMENT} || ',null]'"
+    items = f"from_json({as_list}, 'array<struct<{tokens}>>', {_READ_OPTIONS}) AS _items"
+    fields = messages.selectExpr("*", items).selectExpr(*keep, *map(_read_field, schema))
     # A filter on the fields cannot be pushed through a generator, so each message is parsed once
     # and not once more for every field that is tested.
-    return listed.select(*keep, F.inline(F.array(F.struct(*map(read, schema)))))
+    return fields.select(*keep, F.inline(F.array(F.struct(*schema.names))))
 
 
 def raw_fixes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

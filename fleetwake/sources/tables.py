@@ -1,10 +1,15 @@
 """The Parquet tables of a data folder, each a file or a folder called ``<name>.parquet``."""
 
-from posixpath import join
+from posixpath import join, split
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.schemas import TABLES
+from fleetwake.schemas import MESSAGE, TABLES
+from fleetwake.sinks.files import Folder
+
+# Spark cuts no file into pieces under 4 MB, but 128 KB of compressed JSON is worth a task.
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_A_TASK = 128 * 2**10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,8 +19,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    schema = TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
+    schema, path = TABLES[name], table_path(data_dir, name)
+    rows = spark.read.schema(schema).parquet(path).select(schema.names)
+    return spread_small_file(rows, path) if schema == MESSAGE else rows
+
+
+def spread_small_file(messages: DataFrame, path: str) -> DataFrame:
+    """Deal out ``messages`` if they come from one file too small to keep all cores parsing.
+
+    Folders and large files are split by the scan, and their messages are never shuffled.
+    """
+    spark, (parent, name) = messages.sparkSession, split(path)
+    size, cores = Folder(spark, parent).file_size(name) or 0, spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _WORTH_A_TASK)
+    if tasks < 2 * (size // _SMALLEST_SPLIT + 1):
+        return messages
+    return messages.repartition(tasks, "msg_offset")
 
 
 # The two tables of fixes in DuckDB SQL, with ``ts`` as a UTC wall clock.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.schemas import MESSAGE
 from fleetwake.sinks.tables import AppendTable, WriteId
+from fleetwake.sources.tables import spread_small_file
 
 # monotonically_increasing_id counts the rows of a task in its lowest 33 bits.
 _OFFSETS_PER_WRITE = 2**33
@@ -41,7 +42,8 @@ class FolderTopic:
         # As a one-choice pattern the path may be a single file, or not exist yet.
         parent, name = split(self.path.rstrip("/"))
         reader = self.spark.readStream.schema(MESSAGE).options(**self.options)
-        return reader.parquet(join(parent, "{" + name + "}"), recursiveFileLookup=True)
+        messages = reader.parquet(join(parent, "{" + name + "}"), recursiveFileLookup=True)
+        return spread_small_file(messages, join(parent, name))
 
     def publish(self, messages: DataFrame, write: WriteId) -> None:
         place_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_WRITE

@@ -1,7 +1,7 @@
 """The consumer: enriched messages in, keyed stores of fleet metrics out."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,32 +22,40 @@ from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, start_job, wait_
 from fleetwake.workspace import cached, job_folder
 
 
-def start_consumer(enriched: Topic, kept: Sequence[Metric], progress: Progress) -> StreamingQuery:
-    """Keep the given metrics current with one query, which reads and parses each message once.
+def aggregate_metrics(messages: DataFrame, kept: Sequence[Metric]) -> DataFrame:
+    """The keys, and a struct ``m<n>`` of aggregates for the n-th metric; table or stream.
 
-    Metrics by vehicle and by minute are two grouping sets of the same aggregation. A checkpoint
-    belongs to one list of metrics; changing the list needs a new one.
+    Metrics by vehicle and by minute are two grouping sets of the same aggregation.
     """
     reads = sorted({"vehicle_id"}.union(*[metric.reads for metric in kept]))
     keys = sorted({metric.key for metric in kept})
-    fixes = enriched_fixes(enriched.stream(), reads).where(F.isnotnull("vehicle_id"))
+    fixes = enriched_fixes(messages, reads).where(F.isnotnull("vehicle_id"))
     if "minute_start" in keys:
         fixes = fixes.withColumn("minute_start", floor_time("ts", MINUTE))
     results = [
         F.struct([value.alias(name) for name, value in metric.aggregates.items()]).alias(f"m{n}")
         for n, metric in enumerate(kept)
     ]
-    running = fixes.groupingSets([[key] for key in keys], *keys).agg(*results)
+    return fixes.groupingSets([[key] for key in keys], *keys).agg(*results)
+
+
+def publish_metrics(kept: Sequence[Metric], results: DataFrame, write: WriteId | None) -> None:
+    """Give every metric its own part of the ``results`` of :func:`aggregate_metrics`."""
+    with cached(results):
+        # Counting commits a query's state even if every store skips a repeated batch.
+        results.count()
+        for n, metric in enumerate(kept):
+            groups = results.where(F.isnotnull(metric.key)).select(metric.key, f"m{n}.*")
+            metric.publish(groups.dropna("all", subset=list(metric.aggregates)), write)
 
-    def publish(batch: DataFrame, write: WriteId) -> None:
-        with cached(batch):
-            # Counting commits the query's state even if every store skips a repeated batch.
-            batch.count()
-            for n, metric in enumerate(kept):
-                groups = batch.where(F.isnotnull(metric.key)).select(metric.key, f"m{n}.*")
-                metric.publish(groups.dropna("all", subset=list(metric.aggregates)), write)
 
-    return start_job(running, publish, progress, mode="update")
+def start_consumer(enriched: Topic, kept: Sequence[Metric], progress: Progress) -> StreamingQuery:
+    """Keep the given metrics current with one query, which reads and parses each message once.
+
+    A checkpoint belongs to one list of metrics; changing the list needs a new one.
+    """
+    running = aggregate_metrics(enriched.stream(), kept)
+    return start_job(running, partial(publish_metrics, kept), progress, mode="update")
 
 
 def standard_metrics(spark: SparkSession, folder: str) -> list[Metric]:
@@ -81,6 +89,17 @@ def consumer_job(
     return all_records(spark, folder)
 
 
+def consume_archived_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill the consumer's three stores from a whole enriched archive, without any stream state."""
+    folder = job_folder(spark, output_dir)
+    kept = standard_metrics(spark, folder)
+    results = aggregate_metrics(read_table(spark, data_dir, "enriched_messages"), kept)
+    publish_metrics(kept, results, write=None)
+    return all_records(spark, folder)
+
+
 def _keep_vehicle_field(
     field: str, spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed
 ) -> DataFrame:

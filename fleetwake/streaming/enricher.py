@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwake.functions.geo import HERE, IS_IN_RANGE_SQL, position
 from fleetwake.functions.times import shift_time
 from fleetwake.functions.values import none_null
-from fleetwake.operators.copies import count_copies, expand_copies
+from fleetwake.operators.copies import COPIES_PER_SHARE, count_copies, deal_copies, repeat_copies
 from fleetwake.operators.pairing import (
     PARTNER_WAIT_S,
     TICK_S,
@@ -28,8 +28,8 @@ from fleetwake.sources.messages import (
     raw_fixes,
 )
 from fleetwake.sources.topics import Topic, output_topic
-from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, computed_once, start_job, wait_for
-from fleetwake.workspace import job_folder
+from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, start_job, wait_for
+from fleetwake.workspace import cached, job_folder
 
 
 def counted_pairs(fixes: DataFrame, wait_s: int = PARTNER_WAIT_S) -> DataFrame:
@@ -38,7 +38,10 @@ def counted_pairs(fixes: DataFrame, wait_s: int = PARTNER_WAIT_S) -> DataFrame:
     A pair is emitted as soon as its second fix arrives. A fix is forgotten, and a latecomer
     ignored, once the newest fix of the whole stream is ``wait_s`` ahead of it.
     """
-    return enrich_counted(count_copies(fixes).withWatermark("ts", f"{wait_s} seconds"))
+    counted = count_copies(fixes).withWatermark("ts", f"{wait_s} seconds")
+    # One side of the join needs this shuffle anyway. The other side reuses it, so the topic is
+    # read and parsed once.
+    return enrich_counted(counted.repartition(*INSTANT_KEY))
 
 
 def first_pairs(fixes: DataFrame, wait_s: int = PARTNER_WAIT_S) -> DataFrame:
@@ -82,16 +85,21 @@ def start_enricher(
     ``deduplicate``, coordinates must be in range and a resent fix changes nothing.
     """
     if deduplicate:
-        pairs = first_pairs(valid_fixes(raw_fixes(raw.stream(), keep=ARRIVAL_ORDER)), wait_s)
+        fixes = valid_fixes(raw_fixes(raw.stream(), keep=ARRIVAL_ORDER))
+        pairs = first_pairs(fixes, wait_s).withColumn("copies", F.lit(1))
     else:
         pairs = counted_pairs(raw_fixes(raw.stream()).where(none_null(FIX.names)), wait_s)
 
-    @computed_once
     def deliver(batch: DataFrame, write: WriteId) -> None:
-        rows = batch if deduplicate else expand_copies(batch)
-        stage.append(rows, write)
-        if enriched is not None:
-            enriched.publish(enriched_messages(rows), write)
+        with cached(batch):
+            # This pass also commits the query's state if both outputs skip a repeated batch.
+            most_copies = batch.agg(F.max("copies")).first()[0]
+            if most_copies is None:
+                return
+            rows = repeat_copies(deal_copies(batch) if most_copies > COPIES_PER_SHARE else batch)
+            stage.append(rows, write)
+            if enriched is not None:
+                enriched.publish(enriched_messages(rows), write)
 
     return start_job(pairs, deliver, progress, mode="update" if deduplicate else "append")
 

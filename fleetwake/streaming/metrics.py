@@ -19,7 +19,6 @@ from fleetwake.operators.spatial import vehicles_per_location
 from fleetwake.schemas import FIX
 from fleetwake.sinks.stores import KeyedStore, RecordSink
 from fleetwake.sinks.tables import WriteId
-from fleetwake.streaming.runner import BatchHandler
 
 # Each field of a vehicle's record, with its aggregate and the column that is aggregated.
 # Despite its name the average is over all time; see windows.py for the five-minute one.
@@ -36,7 +35,7 @@ class Metric:
     key: Literal["vehicle_id", "minute_start"]
     reads: Sequence[str]
     aggregates: Mapping[str, Column]
-    publish: BatchHandler
+    publish: Callable[[DataFrame, WriteId | None], None]
 
 
 def vehicle_totals(store: RecordSink, fields: Sequence[str] = (*VEHICLE_FIELDS,)) -> Metric:
@@ -50,7 +49,7 @@ def vehicle_totals(store: RecordSink, fields: Sequence[str] = (*VEHICLE_FIELDS,)
 def fastest_by_minute(store: RecordSink) -> Metric:
     """The fastest vehicle of every minute, corrected whenever a late message beats it."""
 
-    def publish(minutes: DataFrame, write: WriteId) -> None:
+    def publish(minutes: DataFrame, write: WriteId | None) -> None:
         records = minutes.select(utc_text("minute_start"), "fastest_vehicle", "max_speed")
         store.upsert(records.toDF("minute_key", "vehicle_id", "max_speed"), write)
 
@@ -59,11 +58,13 @@ def fastest_by_minute(store: RecordSink) -> Metric:
 
 
 def latest_positions(
-    store: RecordSink, in_range_only: bool = True, then: Callable[[WriteId], None] | None = None
+    store: RecordSink,
+    in_range_only: bool = True,
+    then: Callable[[WriteId | None], None] | None = None,
 ) -> Metric:
     """Each vehicle's latest position by its own clock. ``then`` runs after every upsert."""
 
-    def publish(vehicles: DataFrame, write: WriteId) -> None:
+    def publish(vehicles: DataFrame, write: WriteId | None) -> None:
         store.upsert(vehicles.select("vehicle_id", "latest_fix.*"), write)
         if then:
             then(write)
@@ -75,7 +76,7 @@ def latest_positions(
 def vehicles_near_start(positions: KeyedStore, counts: RecordSink) -> Metric:
     """The number of vehicles last seen in the starting zone, silent ones included."""
 
-    def recount(write: WriteId) -> None:
+    def recount(write: WriteId | None) -> None:
         count = F.count_if(is_near_start()).alias("vehicles_count")
         counts.upsert(positions.read().agg(F.lit(START_NAME).alias("location_name"), count), write)
 
@@ -87,7 +88,7 @@ def vehicles_near_locations(
 ) -> Metric:
     """The number of vehicles last seen in each of ``locations``, back to 0 when all have left."""
 
-    def recount(write: WriteId) -> None:
+    def recount(write: WriteId | None) -> None:
         counts.upsert(vehicles_per_location(positions.read(), locations), write)
 
     return latest_positions(positions, then=recount)

@@ -28,6 +28,13 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Without Hadoop's native library, the default manager starts several processes per local file.
+LOCAL_CHECKPOINT_FILES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 _POLL_S = 1
 _settings_lock = threading.Lock()
@@ -133,7 +140,7 @@ def _default_settings(spark: SparkSession) -> dict[str, str]:
     """A query fixes its number of state partitions at its first start, so fit it to the cores."""
     cores = spark.sparkContext.defaultParallelism
     if is_single_machine(spark):
-        return {"spark.sql.shuffle.partitions": str(cores)}
+        return {**LOCAL_CHECKPOINT_FILES, "spark.sql.shuffle.partitions": str(cores)}
     return {**ROCKSDB_STATE, "spark.sql.shuffle.partitions": str(max(cores, 200))}
 
 

@@ -15,6 +15,7 @@ from fleetwake.plans import (
     speeds,
     stage,
     store_upkeep,
+    trackers,
     tracks,
     trips,
     visits,
@@ -91,6 +92,13 @@ JOB_SQL = {
     routes.next_cell_model: routes.NEXT_CELLS_SQL,
     encounters.vehicle_encounters: encounters.ENCOUNTERS_SQL,
     encounters.convoy_groups: encounters.CONVOYS_SQL,
+    consumer.consume_archived_messages: consumer.ALL_RECORDS_SQL,
+    feed.enricher_wait_tradeoff: feed.LOSSES_BY_WAIT_SQL,
+    trackers.tracker_clock_offsets: trackers.CLOCK_OFFSETS_SQL,
+    trackers.signal_dead_zones: trackers.DEAD_ZONES_SQL,
+    trackers.mirrored_vehicle_ids: trackers.MIRRORED_IDS_SQL,
+    driving.vehicle_safety_report: driving.SAFETY_RECORD_SQL,
+    visits.location_peak_occupancy: visits.PEAK_OCCUPANCY_SQL,
 }
 
 

@@ -15,13 +15,16 @@ from fleetwake.operators.frequent import frequent_values
 from fleetwake.operators.nearest import nearest_targets
 from fleetwake.operators.paths import least_costs
 from fleetwake.operators.percentiles import exact_percentile
+from fleetwake.operators.proximity import close_pairs
 from fleetwake.operators.sequences import (
+    SLICE_SETTING,
+    slice_seconds,
     summarize_runs,
     trailing_sums,
     with_neighbours,
     with_previous,
 )
-from fleetwake.operators.spatial import close_pairs, join_containing_locations
+from fleetwake.operators.spatial import join_containing_locations
 from fleetwake.operators.trips import with_trip
 from fleetwake.schemas import INSTANT, LOCATION, NUMBER, TEXT, WHOLE, record
 from tests.building import at, distance_km, frame, rows_of
