@@ -31,7 +31,7 @@ MAX_STEP_S = 60
 TRACKERS_PER_GROUP = 100
 
 _FITTED = """
-    vehicle_id string, tracker bigint, ts timestamp_ltz, latitude double, longitude double,
+    vehicle_id string, tracker bigint, micros bigint, latitude double, longitude double,
     x double, y double, z double, speed double, distance_km double, is_outlier boolean
 """
 
@@ -70,8 +70,8 @@ def _fit_lines(
 
 def _fit_group(fixes: pa.Table) -> pa.Table:
     """Smooth one slice of a few trackers. Arrays have a row per fix and a column per neighbour."""
-    fixes = fixes.sort_by([("tracker", "ascending"), ("ts", "ascending")])
-    tracker, micros = (fixes[name].cast(pa.int64()).to_numpy() for name in ("tracker", "ts"))
+    fixes = fixes.sort_by([("tracker", "ascending"), ("micros", "ascending")])
+    tracker, micros = fixes["tracker"].to_numpy(), fixes["micros"].to_numpy()
     points = np.column_stack([fixes[axis] for axis in AXES])
 
     wanted = np.arange(len(fixes))[:, None] + range(-NEIGHBOURS_PER_SIDE, NEIGHBOURS_PER_SIDE + 1)
@@ -96,7 +96,7 @@ def _fit_group(fixes: pa.Table) -> pa.Table:
         "distance_km": np.where(is_driven, step_km, np.nan),
         "is_outlier": is_outlier,
     }
-    columns = {name: fixes[name] for name in ("vehicle_id", "tracker", "ts", *HERE)}
+    columns = {name: fixes[name] for name in ("vehicle_id", "tracker", "micros", *HERE)}
     columns |= {name: pa.array(values, from_pandas=True) for name, values in estimates.items()}
     return pa.table(columns).filter(~fixes["lent"].to_numpy())
 
@@ -111,6 +111,8 @@ def smooth(fixes: DataFrame) -> DataFrame:
     margin_s = 2 * NEIGHBOUR_REACH_S
     fitted = (
         with_axes(into_slices(_with_tracker(fixes), HOUR, MAX_STEP_S + margin_s, margin_s))
+        .withColumn("micros", F.unix_micros("ts"))
+        .drop("ts")
         .withColumn("group", F.floor(F.col("tracker") / TRACKERS_PER_GROUP))
         .groupBy("slice", "vehicle_id", "group")
         .applyInArrow(_fit_group, _FITTED)
@@ -119,7 +121,7 @@ def smooth(fixes: DataFrame) -> DataFrame:
     return fitted.select(
         "vehicle_id",
         "tracker",
-        "ts",
+        F.timestamp_micros("micros").alias("ts"),
         estimate.latitude.alias("latitude"),
         estimate.longitude.alias("longitude"),
         F.when(is_plausible_speed(), F.col("speed")).alias("speed"),

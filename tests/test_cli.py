@@ -9,6 +9,7 @@ from fleetwake.streaming.end_to_end import END_TO_END_TOTALS_SQL
 from tests.comparing import assert_matches_sql
 
 JOBS = find_jobs()
+COUNTING_THE_STARTING_ZONE = {"consumer_job", "consume_archived_messages", "stream_radius_check"}
 
 
 def command(text: str) -> None:
@@ -17,8 +18,8 @@ def command(text: str) -> None:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    reports_the_starting_zone = name in ("consumer_job", "stream_radius_check")
-    assert len(JOBS[name](spark, empty_dir).collect()) == reports_the_starting_zone
+    expected_rows = 1 if name in COUNTING_THE_STARTING_ZONE else 0
+    assert len(JOBS[name](spark, empty_dir).collect()) == expected_rows
 
 
 def test_list_describes_every_job(capsys):
