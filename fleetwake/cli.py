@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwake import models, plans, streaming
 from fleetwake.operators.pairing import PARTNER_WAIT_S
 from fleetwake.plans.enrichment import backfill
+from fleetwake.plans.replay import replay
 from fleetwake.schemas import FIX, LOCATION, STAGED_FIX
 from fleetwake.sinks import stores
 from fleetwake.sinks.redis_hashes import RedisHashes
@@ -19,7 +20,7 @@ from fleetwake.sinks.tables import AppendTable
 from fleetwake.sources.topics import open_topic
 from fleetwake.streaming import metrics
 from fleetwake.streaming.consumer import start_consumer
-from fleetwake.streaming.enricher import start_enricher
+from fleetwake.streaming.enricher import start_enricher, start_joining_enricher
 from fleetwake.streaming.runner import Feed, Progress, wait_for
 
 _TOPIC_HELP = "kafka://host:port/name or a folder, optionally followed by ?option=value"
@@ -75,11 +76,16 @@ def _run(args: argparse.Namespace) -> None:
 
 def _enrich(args: argparse.Namespace) -> None:
     """Run the enricher between topics and a stage table of your choice."""
+    if args.state_store and args.deduplicate:
+        raise SystemExit("--state-store keeps every copy of a fix; it excludes --deduplicate")
     spark = _session(args)
     raw, enriched = open_topic(spark, args.raw), open_topic(spark, args.enriched)
     stage = AppendTable(spark, args.stage, STAGED_FIX, args.stage_format)
     progress = Progress(args.checkpoint, args.every)
-    wait_for(start_enricher(raw, stage, enriched, progress, args.deduplicate, args.wait))
+    if args.state_store:
+        wait_for(start_joining_enricher(raw, stage, enriched, progress, args.wait))
+    else:
+        wait_for(start_enricher(raw, stage, enriched, progress, args.deduplicate, args.wait))
 
 
 def _consume(args: argparse.Namespace) -> None:
@@ -107,6 +113,12 @@ def _backfill(args: argparse.Namespace) -> None:
     backfill(_session(args).read.schema(FIX).parquet(args.fixes), args.stage, args.days)
 
 
+def _replay(args: argparse.Namespace) -> None:
+    """Publish archived fixes to a raw topic."""
+    spark = _session(args)
+    replay(spark.read.schema(FIX).parquet(args.fixes), open_topic(spark, args.raw), args.name)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetwake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -135,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--every", help=_EVERY_HELP)
     add("--wait", type=int, default=PARTNER_WAIT_S, help="seconds to wait for late fixes")
     add("--deduplicate", action="store_true", help="check ranges and ignore resent fixes")
+    add("--state-store", action="store_true", help="keep waiting fixes in RocksDB, for long waits")
 
     add = command("consume", _consume)
     add("--enriched", required=True, help=_TOPIC_HELP)
@@ -148,6 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--fixes", required=True, help="Parquet table of archived fixes")
     add("--stage", required=True, help="path of the table to write")
     add("--days", nargs="+", type=date.fromisoformat, help="UTC days to replace; default: all")
+
+    add = command("replay", _replay)
+    add("--fixes", required=True, help="Parquet table of archived fixes")
+    add("--raw", required=True, help=_TOPIC_HELP)
+    add("--name", required=True, help="of this replay; a folder topic takes each name once")
     return parser
 
 

@@ -1,5 +1,7 @@
 """Sorting vehicles into driving styles with k-means over their speed profiles."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,8 @@ def assign_styles(profiles: DataFrame, styles: int = 3) -> DataFrame:
     points = profiles.withColumn("features", vector)
     # The block solver fails when there are fewer distinct profiles than styles.
     kmeans = KMeans(k=styles, maxIter=40, tol=0.01, solver="row")
-    fits = [kmeans.setSeed(seed).fit(points) for seed in SEEDS]
+    with ThreadPoolExecutor() as pool:
+        fits = list(pool.map(lambda seed: kmeans.fit(points, {kmeans.seed: seed}), SEEDS))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     style = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]

@@ -11,7 +11,7 @@ from fleetwake.functions.geo import map_cell
 from fleetwake.functions.times import hour_of_day
 from fleetwake.functions.values import is_standing
 from fleetwake.models.scaling import standard_scores
-from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.joins import join_lookup
 from fleetwake.operators.trips import with_trip
 from fleetwake.plans.cleaning import plausible_fixes
 from fleetwake.sources.tables import read_table
@@ -56,7 +56,7 @@ def _route_and_speed_signals(passages: DataFrame) -> DataFrame:
     variance = (F.col("square_sum") - speed**2 + PRIOR_PASSAGES * fleet[1]) / others - usual**2
     surprise = (speed - usual) ** 2 / F.greatest(variance, F.lit(1.0))
     return (
-        passages.join(broadcast_if_small(habits), _CELL)
+        join_lookup(passages, habits, _CELL)
         .groupBy(_TRIP)
         .agg(
             F.max("end_ts").alias("end_ts"),

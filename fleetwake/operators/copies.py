@@ -12,15 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake.schemas import WHOLE, record
-
-COPIES_PER_SHARE = 100_000
-
-
-def _count_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        counted = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"})
-        yield from counted.to_batches()
+from fleetwake.settings import ROWS_PER_SHARE
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -35,23 +27,32 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def deal_copies(rows: DataFrame, share: int = COPIES_PER_SHARE) -> DataFrame:
+def expand_copies(rows: DataFrame, most_copies: int | None = None) -> DataFrame:
+    """Repeat every row ``copies`` times, dealing the largest counts out to several tasks first.
+
+    A caller that knows the ``most_copies`` of any row spares the search for such counts.
+    """
+    share = ROWS_PER_SHARE.read(rows.sparkSession)
+    if most_copies is None or most_copies > share:
+        is_heavy = F.col("copies") > share
+        rows = rows.where(~is_heavy).unionByName(_dealt(rows.where(is_heavy), share))
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
+
+
+def _dealt(rows: DataFrame, share: int) -> DataFrame:
     """Split each row into rows of at most ``share`` copies, and shuffle those over all tasks."""
+    # The shuffled rows are few, so with an open number of tasks Spark would merge them into one.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     return (
         rows.withColumn("remaining", F.explode(F.sequence("copies", F.lit(1), F.lit(-share))))
-        .repartition("remaining", *rows.columns)
+        .repartition(tasks, "remaining", *rows.columns)
         .withColumn("copies", F.least("remaining", F.lit(share)))
         .drop("remaining")
     )
 
 
-def repeat_copies(rows: DataFrame) -> DataFrame:
-    """Repeat every row ``copies`` times within its task, which suits counts up to a share."""
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
-
-
-def expand_copies(rows: DataFrame, share: int = COPIES_PER_SHARE) -> DataFrame:
-    """Repeat every row ``copies`` times. Only counts above ``share`` are shuffled."""
-    is_heavy = F.col("copies") > share
-    shares = deal_copies(rows.where(is_heavy), share)
-    return repeat_copies(rows.where(~is_heavy).unionByName(shares))
+def _count_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        counted = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"})
+        yield from counted.to_batches()

@@ -1,16 +1,14 @@
-"""The most frequent values of a column in one pass and bounded memory (Misra and Gries, 1982)."""
+"""The most frequent values of a column in bounded memory (Misra and Gries, 1982)."""
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.schemas import WHOLE, record
-from fleetwake.workspace import checkpointed
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, counters: int) -> DataFrame:
@@ -20,26 +18,22 @@ def frequent_values(rows: DataFrame, column: str, share: float, counters: int) -
     less than ``total / counters``; every value that truly reaches ``share`` is reported. Each
     task shuffles at most ``counters`` rows, however many different values it reads.
     """
-    values = rows.select(F.col(column).alias("value")).dropna()
+    values = rows.select(F.col(column).alias("value")).where(F.isnotnull("value"))
+    total = values.count()
     summary = record(value=values.schema["value"].dataType, estimate=WHOLE)
-    merged = checkpointed(
+    return (
         values.mapInArrow(partial(_summarize, counters=counters), summary)
         .groupBy("value")
         .agg(F.sum("estimate").alias("estimate"))
-    )
-    total = merged.agg(F.sum("estimate")).first()[0] or 0
-    return (
-        merged.dropna(subset="value")
         .where(F.col("estimate") >= total * (share - 1 / counters))
         .withColumn("total", F.lit(total).cast("long"))
     )
 
 
 def _summarize(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
-    """A task's counters, plus a null value that stands for all the rows they have forgotten."""
-    kept, seen = [], 0
+    """Count a task's values; whenever there are too many, lower all counts until they fit."""
+    kept = []
     for batch in batches:
-        seen += batch.num_rows
         fresh = pa.table({"value": batch["value"], "estimate": np.ones(batch.num_rows, np.int64)})
         groups = pa.concat_tables([*kept, fresh]).group_by("value", use_threads=False)
         sums = groups.aggregate([("estimate", "sum")])
@@ -48,6 +42,4 @@ def _summarize(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.
             counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
         kept = [pa.table({"value": sums["value"], "estimate": counts}).filter(counts > 0)]
     for summary in kept:
-        forgotten = seen - pc.sum(summary["estimate"], min_count=0).as_py()
         yield from summary.to_batches()
-        yield pa.record_batch([[None], [forgotten]], schema=summary.schema)

@@ -1,25 +1,95 @@
-"""Choosing a join strategy from a measured size."""
+"""Joins that stay balanced when one key holds a large part of the rows.
 
-from pyspark.sql import DataFrame
+A lookup table that measures small is broadcast, and the rows are not shuffled at all. Otherwise
+the hot keys are found by counting, and their rows are dealt into shares that join separately.
+"""
+
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from fleetwake.settings import BROADCAST_LIMIT_BYTES, ROWS_PER_SHARE
+
+JoinType = Literal["inner", "left"]
 
-BROADCAST_LIMIT_SETTING = "spark.fleetwake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+# No key outside this many largest, and no share of a key dealt this often, can hold more than
+# a ten-thousandth of the rows.
+_MOST_HOT_KEYS = _MOST_SHARES = 10_000
 _BYTES_PER_FIELD = 16
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a flat table for broadcast if it measures under the limit, else for a shuffle join.
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinType = "inner",
+    conditions: Sequence[Column] = (),
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` table with few rows per key, on ``keys`` and ``conditions``.
+
+    The planner's size estimate misses the growth from ``explode``, so ``lookup`` is measured with
+    one aggregate. It should therefore be cheap to read twice.
+    """
+    size = _measured_bytes(lookup)
+    if size > BROADCAST_LIMIT_BYTES.read(rows.sparkSession):
+        return join_salted(rows, lookup.hint("merge"), keys, how, conditions)
+    # Knowing that a side is empty, the optimizer drops the join altogether.
+    return _join(rows, F.broadcast(lookup) if size else lookup.limit(0), keys, how, conditions)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinType = "inner",
+    conditions: Sequence[Column] = (),
+) -> DataFrame:
+    """A shuffle join in which the ``lookup`` rows of a hot key are repeated for each of its shares.
 
-    The planner's own estimate misses the growth from ``explode``, so the rows are measured with
-    one aggregate. In a shuffle join, adaptive execution splits the partitions of hot keys.
+    ``rows`` are read once more to count their keys. A row's share follows from the task that holds
+    it, which also spreads exact copies and, unlike a random number, is the same on a retry.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns)) + sum(
-        F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"
-    )
-    size = rows.agg(F.sum(row_bytes)).first()[0]
-    if size is None:
-        # Knowing that a side is empty, the optimizer drops the join altogether.
-        return rows.limit(0)
-    return F.broadcast(rows) if size <= limit else rows.hint("merge")
+    hot_keys = _hot_keys(rows, keys)
+    if hot_keys is None:
+        return _join(rows, lookup, keys, how, conditions)
+
+    def with_share(side: DataFrame, share: Column) -> DataFrame:
+        marked = _join(side, F.broadcast(hot_keys), keys, "left")
+        return marked.withColumn("_share", share).drop("_shares")
+
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = with_share(rows, F.pmod(F.spark_partition_id(), shares))
+    repeated = with_share(lookup, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return _join(dealt, repeated.hint("merge"), [*keys, "_share"], how, conditions).drop("_share")
+
+
+def _join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinType,
+    conditions: Sequence[Column] = (),
+) -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    joined = rows.join(lookup.withColumnsRenamed(renamed), [*same_keys, *conditions], how)
+    return joined.drop(*renamed.values())
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    varying = [f.name for f in rows.schema if isinstance(f.dataType, StringType | StructType)]
+    lengths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying]
+    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """A local table of the keys that need several ``_shares``; None if there is no such key."""
+    spark = rows.sparkSession
+    shares = F.least(F.ceil(F.count("*") / ROWS_PER_SHARE.read(spark)), F.lit(_MOST_SHARES))
+    hot = rows.groupBy(*keys).agg(shares.alias("_shares")).where(F.col("_shares") > 1)
+    largest = hot.orderBy(F.desc("_shares")).limit(_MOST_HOT_KEYS).toArrow()
+    return spark.createDataFrame(largest, hot.schema) if largest.num_rows else None

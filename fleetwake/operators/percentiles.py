@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.joins import join_lookup
 from fleetwake.operators.sequences import so_far
 from fleetwake.workspace import checkpointed
 
@@ -64,7 +64,7 @@ def _narrow(values: DataFrame, keys: Sequence[str], searches: DataFrame, bins: i
         F.floor((value - low) / (high - low) * bins)
     )
     histogram = (
-        values.join(broadcast_if_small(searches), list(keys))
+        join_lookup(values, searches, keys)
         .where(value.between(low, high))
         .groupBy(*keys, "size", "rank", "below", "next_above", own_bin.alias("bin"))
         .agg(F.count("*").alias("within"), F.min(value).alias("low"), F.max(value).alias("high"))

@@ -3,12 +3,12 @@
 All functions take ``points`` with one position per ``slot`` and ``vehicle_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import AXES, HERE, haversine_km, position
 from fleetwake.operators.cubes import is_chord_within, own_cube, touched_cubes, with_axes
-from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.joins import join_lookup
 from fleetwake.workspace import checkpointed
 
 POINTS_PER_SHARE = 256
@@ -79,13 +79,12 @@ def _deal_crowded_cubes(
     host_shares, guest_shares = F.zeroifnull("host_shares"), F.coalesce("guest_shares", F.lit(1))
     own = F.when(is_host, -1 - F.pmod(lot, host_shares)).otherwise(F.pmod(lot, guest_shares))
     called_on = F.sequence(F.when(is_host, 0).otherwise(-host_shares), guest_shares - 1)
-    sizes = broadcast_if_small(crowded)
-    return (
-        residents.join(sizes, _CUBE_KEY, "left").select(*residents.columns, own.alias("share")),
-        visitors.join(sizes, _CUBE_KEY, "left").select(
-            *visitors.columns, F.explode(called_on).alias("share")
-        ),
-    )
+
+    def with_share(points: DataFrame, share: Column) -> DataFrame:
+        sized = join_lookup(points, crowded, _CUBE_KEY, "left")
+        return sized.select(*points.columns, share.alias("share"))
+
+    return with_share(residents, own), with_share(visitors, F.explode(called_on))
 
 
 def crowd_pairs(points: DataFrame, radius_km: float, crowd: int = POINTS_PER_SHARE) -> DataFrame:
@@ -101,7 +100,7 @@ def crowd_pairs(points: DataFrame, radius_km: float, crowd: int = POINTS_PER_SHA
         .where(F.col("vehicles") > crowd)
     )
     return (
-        placed.join(broadcast_if_small(leaders), _CUBE_KEY)
+        join_lookup(placed, leaders, _CUBE_KEY)
         .where(F.col("vehicle_a") < F.col("vehicle_id"))
         .select("slot", "vehicle_a", F.col("vehicle_id").alias("vehicle_b"))
     )

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.times import DAY, seconds_between, shift_time, time_slot
 from fleetwake.functions.values import ColumnOrName
+from fleetwake.settings import SLICE_SECONDS
 
-SLICE_SETTING = "spark.fleetwake.sliceSeconds"
 SLICE_WIDTHS_S = (600, 60, 10)
 BUSIEST_ID_SHARE = 1 / 3
 
@@ -51,7 +51,7 @@ def slice_seconds(spark: SparkSession) -> int:
     partitions = [int(spark.conf.get(name, None) or 0) for name in _PARTITION_SETTINGS]
     busy_tasks = max(spark.sparkContext.defaultParallelism, *partitions) * BUSIEST_ID_SHARE
     fitting = [width for width in SLICE_WIDTHS_S if DAY / width >= busy_tasks]
-    return int(spark.conf.get(SLICE_SETTING, None) or max(fitting, default=min(SLICE_WIDTHS_S)))
+    return SLICE_SECONDS.read(spark) or max(fitting, default=min(SLICE_WIDTHS_S))
 
 
 def into_slices(rows: DataFrame, width_s: int, before_s: int = 0, after_s: int = 0) -> DataFrame:

@@ -22,7 +22,7 @@ from fleetwake.functions.geo import (
 )
 from fleetwake.functions.values import is_finite
 from fleetwake.operators.cubes import is_chord_within, own_cube, touched_cubes, with_axes
-from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.joins import JoinType, join_lookup
 
 CUBE_EDGES_KM = (1.0, 16.0, 256.0, 4096.0)
 
@@ -47,14 +47,14 @@ def _location_cubes(locations: DataFrame) -> DataFrame:
     )
 
 
-def _probe_locations(points: DataFrame, locations: DataFrame, how: str) -> DataFrame:
-    probes = with_axes(points).withColumn("edge_km", F.explode(F.lit(list(CUBE_EDGES_KM))))
-    contains = [
-        own_cube(F.col("edge_km")) == F.col("cube"),
-        is_chord_within("centre_", F.col("radius_km")),
-        is_inside(HERE),
-    ]
-    return probes.join(broadcast_if_small(_location_cubes(locations)), contains, how)
+def _probe_locations(points: DataFrame, locations: DataFrame, how: JoinType) -> DataFrame:
+    probes = (
+        with_axes(points)
+        .withColumn("edge_km", F.explode(F.lit(list(CUBE_EDGES_KM))))
+        .withColumn("cube", own_cube(F.col("edge_km")))
+    )
+    contains = [is_chord_within("centre_", F.col("radius_km")), is_inside(HERE)]
+    return join_lookup(probes, _location_cubes(locations), ["cube"], how, contains)
 
 
 def join_containing_locations(points: DataFrame, locations: DataFrame) -> DataFrame:

@@ -14,9 +14,14 @@ from fleetwake.schemas import FIX
 from fleetwake.sources.tables import GPS_FIXES_SQL, STAGED_FIXES_SQL, read_table
 
 
+def complete_fixes(fixes: DataFrame) -> DataFrame:
+    """The fixes with a vehicle, a time and coordinates, even NaN or impossible ones."""
+    return fixes.where(none_null(FIX.names))
+
+
 def valid_fixes(fixes: DataFrame) -> DataFrame:
-    """The fixes with a vehicle, a time and coordinates in range."""
-    return fixes.where(none_null(FIX.names) & is_in_range())
+    """The complete fixes whose coordinates are in range."""
+    return complete_fixes(fixes).where(is_in_range())
 
 
 def clean_track(fixes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.geo import HERE, haversine_sql, position
 from fleetwake.functions.times import slot_start, time_slot, utc_date
 from fleetwake.operators.components import connected_components
+from fleetwake.operators.joins import join_lookup
 from fleetwake.operators.proximity import POINTS_PER_SHARE, close_pairs, crowd_pairs
 from fleetwake.operators.ranking import smallest_per_key
 from fleetwake.plans.cleaning import CLEAN_TRACK_SQL, valid_fixes
@@ -83,7 +84,7 @@ def find_convoys(positions: DataFrame, crowd: int = POINTS_PER_SHARE) -> DataFra
     groups = members.groupBy("component").agg(
         F.min("vehicle_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").drop("component")
+    return join_lookup(members, groups, ["component"]).drop("component")
 
 
 def convoy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

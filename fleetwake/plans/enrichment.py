@@ -17,12 +17,10 @@ from fleetwake.functions.times import (
     shift_time,
     utc_date,
 )
-from fleetwake.functions.values import none_null
 from fleetwake.operators.copies import count_copies, expand_copies
 from fleetwake.operators.pairing import TICK_S, enrich, enrich_counted, enrich_sql, with_motion
 from fleetwake.operators.sequences import with_previous
-from fleetwake.plans.cleaning import CLEAN_TRACK_SQL, clean_track, read_track
-from fleetwake.schemas import FIX
+from fleetwake.plans.cleaning import CLEAN_TRACK_SQL, clean_track, complete_fixes, read_track
 from fleetwake.sinks.tables import read_back, write_days
 from fleetwake.sources.messages import COMPLETE_RAW_FIXES_SQL, raw_fixes
 from fleetwake.sources.tables import read_table
@@ -89,7 +87,7 @@ def enrich_archived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the cheap way through a long backlog, and a yardstick for what a live run missed.
     """
-    fixes = raw_fixes(read_table(spark, data_dir, "location_messages")).where(none_null(FIX.names))
+    fixes = complete_fixes(raw_fixes(read_table(spark, data_dir, "location_messages")))
     return expand_copies(enrich_counted(count_copies(fixes)))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import (
+    MICROS,
     MINUTE,
     floor_time,
     seconds_between,
@@ -14,8 +15,10 @@ from fleetwake.functions.times import (
 )
 from fleetwake.functions.values import none_null
 from fleetwake.operators.frequent import frequent_values
+from fleetwake.operators.joins import join_salted
 from fleetwake.operators.pairing import PARTNER_WAIT_S
 from fleetwake.operators.sequences import strictly_before
+from fleetwake.plans.cleaning import complete_fixes
 from fleetwake.schemas import FIX, RAW_VALUE
 from fleetwake.sources.messages import COMPLETE_RAW_FIXES_SQL, RAW_FIXES_SQL, decode, raw_fixes
 from fleetwake.sources.tables import read_table
@@ -28,6 +31,8 @@ SENDER_COUNTERS = 20_000
 ARRIVAL_SLICE_S = 600
 
 _LOG_PLACE = ["msg_partition", "msg_offset"]
+# A block has about a million consecutive offsets.
+_OFFSET_BLOCK_BITS = 20
 
 
 def parse_location_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +64,18 @@ def feed_health_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health(read_table(spark, data_dir, "location_messages"))
 
 
-def with_lateness(messages: DataFrame) -> DataFrame:
-    """Valid messages with ``behind_s``: how far the newest fix that arrived before is ahead.
+def _received_fixes(messages: DataFrame) -> DataFrame:
+    """The complete messages without their positions, parsed once into a working table."""
+    fixes = complete_fixes(raw_fixes(messages, keep=[*_LOG_PLACE, "arrived_at"]))
+    return written(fixes.drop("latitude", "longitude"))
 
-    That newest time, the front, is a running maximum over the whole topic. It is taken within
-    slices of arrival time, and only one row per slice passes through the window that spans them.
+
+def _fronts(fixes: DataFrame) -> DataFrame:
+    """For every ``arrived_at``, the ``front``: the newest ``ts`` that arrived strictly before.
+
+    This is a running maximum over the whole topic. It is taken within slices of arrival time, and
+    only one row per slice, 144 a day, passes through the window that spans them.
     """
-    fixes = written(
-        raw_fixes(messages, keep=[*_LOG_PLACE, "arrived_at"])
-        .where(none_null(FIX.names))
-        .drop("latitude", "longitude")
-    )
     arrivals = (
         fixes.groupBy("arrived_at")
         .agg(F.max("ts").alias("newest"))
@@ -77,38 +83,57 @@ def with_lateness(messages: DataFrame) -> DataFrame:
     )
     earlier_slices = strictly_before(Window.orderBy("slice"))
     carried = (
-        arrivals.groupBy("slice")
-        .agg(F.max("newest").alias("newest"))
+        fixes.groupBy(time_slot("arrived_at", ARRIVAL_SLICE_S).alias("slice"))
+        .agg(F.max("ts").alias("newest"))
         .select("slice", F.max("newest").over(earlier_slices).alias("carried"))
     )
     earlier_in_slice = strictly_before(Window.partitionBy("slice").orderBy("arrived_at"))
-    fronts = arrivals.join(carried, "slice").select(
+    return arrivals.join(carried, "slice").select(
         "arrived_at", F.greatest("carried", F.max("newest").over(earlier_in_slice)).alias("front")
     )
-    behind = seconds_between("ts", "front").alias("behind_s")
-    return fixes.join(fronts, "arrived_at").select(*_LOG_PLACE, "vehicle_id", "ts", behind)
+
+
+def find_late_fixes(fixes: DataFrame, wait_s: int = PARTNER_WAIT_S) -> DataFrame:
+    """The fixes ``wait_s`` or more older than one that ``arrived_at`` before, with ``behind_s``.
+
+    No fix is farther behind than its delay exceeds the least delay of all, so the many punctual
+    fixes are ruled out before the join.
+    """
+    delay = F.unix_micros("arrived_at") - F.unix_micros("ts")
+    least_delay = fixes.agg(F.min(delay)).first()[0] or 0
+    delayed = fixes.where(delay > least_delay + wait_s * MICROS)
+    return (
+        join_salted(delayed, _fronts(fixes), ["arrived_at"])
+        .withColumn("behind_s", seconds_between("ts", "front"))
+        .where(F.col("behind_s") >= wait_s)
+        .drop("front")
+    )
 
 
 def late_fix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fixes that arrived too late for the enricher's wait, and by how much."""
-    fixes = with_lateness(read_table(spark, data_dir, "location_messages"))
-    return fixes.where(F.col("behind_s") >= PARTNER_WAIT_S).withColumnRenamed("ts", "timestamp")
+    late = find_late_fixes(_received_fixes(read_table(spark, data_dir, "location_messages")))
+    return late.select(*_LOG_PLACE, "vehicle_id", F.col("ts").alias("timestamp"), "behind_s")
 
 
 def losses_by_wait(messages: DataFrame, waits_s: Sequence[int] = CANDIDATE_WAITS_S) -> DataFrame:
-    """For each wait, how many valid fixes and vehicles it would treat as late."""
-    late = [F.count_if(F.col("behind_s") >= wait) for wait in waits_s]
-    vehicles = with_lateness(messages).groupBy("vehicle_id").agg(F.count("*"), F.array(late))
-    return (
-        vehicles.toDF("vehicle_id", "fixes", "late")
-        .select("fixes", F.explode(F.map_from_arrays(F.lit(list(waits_s)), "late")))
-        .toDF("fixes", "wait_s", "late")
-        .groupBy("wait_s")
-        .agg(
-            F.sum("late").alias("late_fixes"),
-            (F.sum("late") / F.sum("fixes")).alias("late_share"),
-            F.count_if(F.col("late") > 0).alias("vehicles_affected"),
+    """For each wait, how many complete fixes and vehicles it would treat as late."""
+    fixes = _received_fixes(messages)
+    late = F.array([F.count_if(F.col("behind_s") >= wait) for wait in waits_s])
+    vehicles = find_late_fixes(fixes, min(waits_s)).groupBy("vehicle_id").agg(late.alias("late"))
+    losses = [
+        F.struct(
+            F.lit(wait).alias("wait_s"),
+            F.zeroifnull(F.sum(F.col("late")[index])).alias("late_fixes"),
+            F.count_if(F.col("late")[index] > 0).alias("vehicles_affected"),
         )
+        for index, wait in enumerate(waits_s)
+    ]
+    share = F.try_divide("late_fixes", F.lit(fixes.count())).alias("late_share")
+    return (
+        vehicles.select(F.inline(F.array(losses)))
+        .select("wait_s", "late_fixes", share, "vehicles_affected")
+        .dropna(subset="late_share")
     )
 
 
@@ -117,6 +142,38 @@ def enricher_wait_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses_by_wait(read_table(spark, data_dir, "location_messages"))
 
 
+def find_offset_gaps(messages: DataFrame) -> DataFrame:
+    """The stretches of offsets that are missing between two messages of a partition.
+
+    Offsets are put in order within blocks. Only the first and the last of every block go through
+    the window that spans a whole partition.
+    """
+    block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS).alias("block")
+    offsets = messages.select(*_LOG_PLACE, block)
+    in_block = Window.partitionBy("msg_partition", "block").orderBy("msg_offset")
+    within_blocks = offsets.select(*_LOG_PLACE, F.lag("msg_offset").over(in_block).alias("before"))
+    in_partition = Window.partitionBy("msg_partition").orderBy("block")
+    across_blocks = (
+        offsets.groupBy("msg_partition", "block")
+        .agg(F.min("msg_offset").alias("msg_offset"), F.max("msg_offset").alias("last"))
+        .select(*_LOG_PLACE, F.lag("last").over(in_partition).alias("before"))
+    )
+    return (
+        within_blocks.unionByName(across_blocks)
+        .select(
+            "msg_partition",
+            (F.col("before") + 1).alias("first_missing"),
+            (F.col("msg_offset") - F.col("before") - 1).alias("missing"),
+        )
+        .where(F.col("missing") > 0)
+    )
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the offsets that the raw archive lacks, to fetch them while the broker has them."""
+    return find_offset_gaps(read_table(spark, data_dir, "location_messages"))
+
+
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the keys with a thousandth of the raw topic or more, which skew its partitions.
 
@@ -156,6 +213,13 @@ WINDOW earlier AS (ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDI
 
 LATE_FIXES_SQL = f"SELECT * FROM {_LATENESS_SQL} WHERE behind_s >= 10"
 
+OFFSET_GAPS_SQL = """
+SELECT msg_partition, msg_offset + 1 AS first_missing,
+       lead(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) - msg_offset - 1
+           AS missing
+FROM location_messages QUALIFY missing > 0
+"""
+
 LOSSES_BY_WAIT_SQL = f"""
 SELECT wait_s, count(*) FILTER (behind_s >= wait_s) AS late_fixes,
        late_fixes / count(*) AS late_share,

@@ -15,7 +15,7 @@ from fleetwake.functions.geo import AXES, HERE, from_cartesian, haversine_km
 from fleetwake.functions.times import HOUR, MICROS, clock_phase, utc_date
 from fleetwake.functions.values import MAX_PLAUSIBLE_SPEED, is_plausible_speed
 from fleetwake.operators.cubes import with_axes
-from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.joins import join_lookup
 from fleetwake.operators.sequences import into_slices
 from fleetwake.plans.cleaning import clean_track
 from fleetwake.plans.quality import find_shared_ids
@@ -40,12 +40,9 @@ def _with_tracker(fixes: DataFrame) -> DataFrame:
     """The clean track with ``tracker``: the clock phase on days when the id is shared, else 0."""
     shared = checkpointed(find_shared_ids(fixes).select("vehicle_id", "fix_date", "max_trackers"))
     tracker = F.when(F.isnotnull("max_trackers"), clock_phase("ts")).otherwise(0)
-    return (
-        clean_track(fixes)
-        .withColumn("fix_date", utc_date("ts"))
-        .join(broadcast_if_small(shared), ["vehicle_id", "fix_date"], "left")
-        .select("vehicle_id", tracker.alias("tracker"), "ts", *HERE)
-    )
+    dated = clean_track(fixes).withColumn("fix_date", utc_date("ts"))
+    marked = join_lookup(dated, shared, ["vehicle_id", "fix_date"], "left")
+    return marked.select("vehicle_id", tracker.alias("tracker"), "ts", *HERE)
 
 
 def _is_drivable(km: np.ndarray, seconds: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Upkeep of the append-only stage table: compare it with the topic, repair it, compact it.
+"""Upkeep of the append-only stage table: audit it, repair it from the topic, compact it.
 
 The topic keeps times only to the millisecond, so that is how a fix is recognised on both sides.
 """
@@ -9,8 +9,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import HERE
+from fleetwake.functions.geo import HERE, speed_kmh
 from fleetwake.functions.times import utc_date
+from fleetwake.functions.values import is_finite, is_plausible_speed
+from fleetwake.operators.pairing import TICK_S
 from fleetwake.operators.ranking import INSTANT_KEY, smallest_per_key
 from fleetwake.schemas import ARRIVAL_ORDER, STAGED_FIX
 from fleetwake.sinks.tables import AppendTable, WriteId, read_back, stage_table, write_days
@@ -99,6 +101,41 @@ def stage_compaction(
     return read_back(compacted, path)
 
 
+def explain_distance(staged: DataFrame) -> DataFrame:
+    """Split each vehicle's ``staged_km``, the plain sum, into what was driven and what was not.
+
+    Of every instant the shortest distance counts: as ``driven_km`` if its speed is plausible, and
+    otherwise as ``jump_km``. The instant's other rows make up ``repeated_km``.
+    """
+    instants = (
+        staged.where(is_finite("distance_km"))
+        .groupBy(*INSTANT_KEY)
+        .agg(F.sum("distance_km").alias("all_km"), F.min("distance_km").alias("km"))
+    )
+    km, is_driven = F.col("km"), is_plausible_speed(speed_kmh("km", TICK_S))
+    return instants.groupBy("vehicle_id").agg(
+        F.sum("all_km").alias("staged_km"),
+        F.sum(F.when(is_driven, km).otherwise(0.0)).alias("driven_km"),
+        F.sum(F.when(is_driven, 0.0).otherwise(km)).alias("jump_km"),
+        F.sum(F.col("all_km") - km).alias("repeated_km"),
+    )
+
+
+def distance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each vehicle's total distance comes from GPS jumps and repeated fixes."""
+    return explain_distance(read_table(spark, data_dir, "staged_fixes"))
+
+
+EXPLAINED_DISTANCE_SQL = """
+SELECT vehicle_id, sum(distance_km) AS staged_km,
+       sum(if(place = 1 AND distance_km * 3600 BETWEEN 0 AND 300, distance_km, 0)) AS driven_km,
+       sum(if(place = 1 AND distance_km * 3600 NOT BETWEEN 0 AND 300, distance_km, 0)) AS jump_km,
+       sum(if(place > 1, distance_km, 0)) AS repeated_km
+FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id, ts ORDER BY distance_km) AS place
+      FROM staged_fixes WHERE isfinite(distance_km))
+GROUP BY ALL
+"""
+
 RECONCILIATION_SQL = f"""
 WITH in_table AS (
     SELECT vehicle_id, date_trunc('millisecond', ts) AS ms, count(*) AS n

@@ -6,16 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.aggregates import fastest_vehicle
-from fleetwake.functions.times import (
-    MINUTE,
-    floor_time,
-    midnight,
-    seconds_between,
-    time_slot,
-    utc_text,
-)
+from fleetwake.functions.times import MINUTE, floor_time, midnight, seconds_between, utc_text
 from fleetwake.functions.values import AVERAGE_WINDOW_S, finite_or_null, is_finite
-from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.joins import join_lookup
 from fleetwake.sinks.stores import KeyedStore, fastest_store, summary_store, vehicle_store
 from fleetwake.sinks.tables import WriteId
 from fleetwake.sources.tables import STAGED_FIXES_SQL, read_table
@@ -55,15 +48,9 @@ def summarize_vehicles(staged: DataFrame) -> DataFrame:
             F.max("ts").alias("last_ts"),
         )
     )
-    # The slice in the join key spreads a busy id when the totals are too many to broadcast.
-    last_slice = time_slot("last_ts", AVERAGE_WINDOW_S)
-    last_slices = totals.select(
-        "vehicle_id", "last_ts", F.explode(F.array(last_slice - 1, last_slice)).alias("slice")
-    )
+    last_seen = totals.select("vehicle_id", "last_ts")
     averages = (
-        staged.where(is_finite("speed"))
-        .withColumn("slice", time_slot("ts", AVERAGE_WINDOW_S))
-        .join(broadcast_if_small(last_slices), ["slice", "vehicle_id"])
+        join_lookup(staged.where(is_finite("speed")), last_seen, ["vehicle_id"])
         .where(seconds_between("ts", "last_ts") < AVERAGE_WINDOW_S)
         .groupBy("vehicle_id")
         .agg(F.avg("speed").alias("speed_5m_average"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.geo import HERE, haversine_km, haversine_sql, map_cell, position, speed_kmh
 from fleetwake.functions.times import seconds_between, seconds_between_sql, utc_date
 from fleetwake.functions.values import is_plausible_speed, is_standing
-from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.joins import join_lookup
 from fleetwake.operators.pairing import PARTNER_WAIT_S
 from fleetwake.operators.sequences import with_previous
 from fleetwake.operators.trips import TRIP_GAP_S
@@ -84,7 +84,7 @@ def find_mirrored_ids(fixes: DataFrame, min_fixes: int = 10) -> DataFrame:
         .drop("greatest_id")
     )
     return (
-        valid.join(broadcast_if_small(shared), fix_key)
+        join_lookup(valid, shared, fix_key)
         .where(F.col("same_as") < F.col("vehicle_id"))
         .groupBy("vehicle_id", "same_as")
         .agg(

@@ -67,9 +67,9 @@ class KeyedStore:
         """
         self._add_version(rows, write, keep_stored=True)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, write: WriteId | None = None) -> None:
         """Make ``rows`` the whole store. Writes applied earlier still count as applied."""
-        self._add_version(rows, None, keep_stored=False)
+        self._add_version(rows, write, keep_stored=False)
 
     def seed(self, rows: DataFrame) -> None:
         """Fill the store with ``rows`` if it has never been written."""

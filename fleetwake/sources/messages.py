@@ -16,7 +16,9 @@ from fleetwake.schemas import ENRICHED_VALUE, INSTANT, NUMBER, RAW_VALUE, STAGED
 
 _DOCUMENT = "string(msg_value)"
 _READ_OPTIONS = "map('allowSingleQuotes', 'false')"
-_WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
+# How each topic spells the time of a fix.
+_RAW_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_ENRICHED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -104,14 +106,23 @@ def enriched_fixes(
     return decode(messages, StructType(fields), keep).select(*keep, *values).toDF(*keep, *columns)
 
 
-def enriched_messages(staged: DataFrame) -> DataFrame:
-    """One message per stage table row, keyed by vehicle. Times are cut to milliseconds."""
-    value = F.to_json(F.struct(*ENRICHED_VALUE.names), _WRITE_OPTIONS)
-    return staged.withColumnRenamed("ts", "timestamp").select(
+def _encode(fixes: DataFrame, schema: StructType, time_format: str) -> DataFrame:
+    value = F.to_json(F.struct(*schema.names), {"timeZone": "UTC", "timestampFormat": time_format})
+    return fixes.withColumnRenamed("ts", "timestamp").select(
         F.col("vehicle_id").cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")
     )
 
 
+def raw_messages(fixes: DataFrame) -> DataFrame:
+    """One message per fix, keyed by vehicle, as a tracker sends it."""
+    return _encode(fixes, RAW_VALUE, _RAW_TIME_FORMAT)
+
+
+def enriched_messages(staged: DataFrame) -> DataFrame:
+    """One message per stage table row, keyed by vehicle. Times are cut to milliseconds."""
+    return _encode(staged, ENRICHED_VALUE, _ENRICHED_TIME_FORMAT)
+
+
 def _decoded_sql(table: str, numbers: Sequence[str], finite_only: bool) -> str:
     """:func:`decode` in DuckDB SQL."""
 

@@ -6,20 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwake.functions.geo import HERE, IS_IN_RANGE_SQL, position
-from fleetwake.functions.times import shift_time
-from fleetwake.functions.values import none_null
-from fleetwake.operators.copies import COPIES_PER_SHARE, count_copies, deal_copies, repeat_copies
-from fleetwake.operators.pairing import (
-    PARTNER_WAIT_S,
-    TICK_S,
-    enrich_counted,
-    enrich_sql,
-    with_motion,
-)
+from fleetwake.functions.geo import HERE, IS_IN_RANGE_SQL
+from fleetwake.operators.copies import count_copies, expand_copies
+from fleetwake.operators.pairing import PARTNER_WAIT_S, enrich_counted, enrich_sql
 from fleetwake.operators.ranking import INSTANT_KEY
-from fleetwake.plans.cleaning import valid_fixes
-from fleetwake.schemas import ARRIVAL_ORDER, ENRICHED_VALUE, FIX, STAGED_FIX
+from fleetwake.plans.cleaning import complete_fixes, valid_fixes
+from fleetwake.schemas import ARRIVAL_ORDER, ENRICHED_VALUE, STAGED_FIX
 from fleetwake.sinks.tables import AppendTable, WriteId, stage_table
 from fleetwake.sources.messages import (
     COMPLETE_RAW_FIXES_SQL,
@@ -28,46 +20,34 @@ from fleetwake.sources.messages import (
     raw_fixes,
 )
 from fleetwake.sources.topics import Topic, output_topic
-from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, start_job, wait_for
+from fleetwake.streaming.pairs import every_copy, first_arrival, start_pairing
+from fleetwake.streaming.runner import (
+    ARCHIVE,
+    ROCKSDB_STATE,
+    BatchHandler,
+    Feed,
+    Progress,
+    start_job,
+    wait_for,
+)
 from fleetwake.workspace import cached, job_folder
 
 
-def counted_pairs(fixes: DataFrame, wait_s: int = PARTNER_WAIT_S) -> DataFrame:
-    """Join a stream of fixes to itself one tick earlier; each pair comes with its ``copies``.
+def _delivery(stage: AppendTable, enriched: Topic | None) -> BatchHandler:
+    """A handler that writes out counted pairs, each as often as it has ``copies``."""
 
-    A pair is emitted as soon as its second fix arrives. A fix is forgotten, and a latecomer
-    ignored, once the newest fix of the whole stream is ``wait_s`` ahead of it.
-    """
-    counted = count_copies(fixes).withWatermark("ts", f"{wait_s} seconds")
-    # One side of the join needs this shuffle anyway. The other side reuses it, so the topic is
-    # read and parsed once.
-    return enrich_counted(counted.repartition(*INSTANT_KEY))
-
-
-def first_pairs(fixes: DataFrame, wait_s: int = PARTNER_WAIT_S) -> DataFrame:
-    """Pair only the first arrival of every fix, so that each pair is emitted exactly once.
+    def deliver(pairs: DataFrame, write: WriteId) -> None:
+        with cached(pairs):
+            # This pass also commits a join's state if both outputs skip a repeated batch.
+            most_copies = pairs.agg(F.max("copies")).first()[0]
+            if most_copies is None:
+                return
+            rows = expand_copies(pairs, most_copies)
+            stage.append(rows, write)
+            if enriched is not None:
+                enriched.publish(enriched_messages(rows), write)
 
-    ``dropDuplicates`` would keep an arbitrary copy. Instead one aggregation, to be run in update
-    mode, elects both ends of every possible pair. An end keeps the time of the micro-batch that
-    brought it, which tells the batch that completes a pair from later ones that repeat it.
-    """
-    arrival = F.struct("batch_time", *ARRIVAL_ORDER, *HERE)
-    is_later_end = F.col("ticks") == 0
-    completed_at = F.greatest("later.batch_time", "earlier.batch_time")
-    pairs = (
-        fixes.withColumn("ticks", F.explode(F.lit([0, TICK_S])))
-        .withColumns({"ts": shift_time("ts", F.col("ticks")), "batch_time": F.current_timestamp()})
-        .withWatermark("ts", f"{wait_s + TICK_S} seconds")
-        .groupBy(*INSTANT_KEY)
-        .agg(
-            F.min(F.when(is_later_end, arrival)).alias("later"),
-            F.min(F.when(~is_later_end, arrival)).alias("earlier"),
-            F.max("batch_time").alias("touched_at"),
-        )
-        .where(none_null(["later", "earlier"]) & (completed_at == F.col("touched_at")))
-        .select(*INSTANT_KEY, "later.latitude", "later.longitude", "earlier")
-    )
-    return with_motion(pairs, position("earlier.")).select(STAGED_FIX.names)
+    return deliver
 
 
 def start_enricher(
@@ -82,26 +62,34 @@ def start_enricher(
 
     One query feeds both outputs, so they share their state and progress and get the same rows.
     By default only fixes with a null field are dropped and repeated fixes multiply. With
-    ``deduplicate``, coordinates must be in range and a resent fix changes nothing.
+    ``deduplicate``, coordinates must be in range and a resent fix changes nothing. A fix waits
+    ``wait_s`` of event time for a partner that is out of order.
     """
     if deduplicate:
-        fixes = valid_fixes(raw_fixes(raw.stream(), keep=ARRIVAL_ORDER))
-        pairs = first_pairs(fixes, wait_s).withColumn("copies", F.lit(1))
+        fixes, rule = valid_fixes(raw_fixes(raw.stream(), keep=ARRIVAL_ORDER)), first_arrival
     else:
-        pairs = counted_pairs(raw_fixes(raw.stream()).where(none_null(FIX.names)), wait_s)
+        fixes, rule = complete_fixes(raw_fixes(raw.stream())), every_copy
+    return start_pairing(fixes, _delivery(stage, enriched), progress, rule, wait_s)
 
-    def deliver(batch: DataFrame, write: WriteId) -> None:
-        with cached(batch):
-            # This pass also commits the query's state if both outputs skip a repeated batch.
-            most_copies = batch.agg(F.max("copies")).first()[0]
-            if most_copies is None:
-                return
-            rows = repeat_copies(deal_copies(batch) if most_copies > COPIES_PER_SHARE else batch)
-            stage.append(rows, write)
-            if enriched is not None:
-                enriched.publish(enriched_messages(rows), write)
 
-    return start_job(pairs, deliver, progress, mode="update" if deduplicate else "append")
+def start_joining_enricher(
+    raw: Topic,
+    stage: AppendTable,
+    enriched: Topic | None,
+    progress: Progress,
+    wait_s: int = PARTNER_WAIT_S,
+) -> StreamingQuery:
+    """:func:`start_enricher` as a watermarked stream-stream join, for waits of many batches.
+
+    The default enricher writes all waiting fixes anew after each batch. The state store costs
+    more per fix but is only ever added to, which pays when a fix waits for minutes or hours.
+    """
+    fixes = count_copies(complete_fixes(raw_fixes(raw.stream())))
+    # One side of the join needs this shuffle anyway. The other side reuses it, so the topic is
+    # read and parsed once.
+    shuffled = fixes.withWatermark("ts", f"{wait_s} seconds").repartition(*INSTANT_KEY)
+    pairs = enrich_counted(shuffled)
+    return start_job(pairs, _delivery(stage, enriched), progress, settings=ROCKSDB_STATE)
 
 
 def enricher_job(
@@ -138,6 +126,21 @@ def stream_enrich_dedup(
     return stage.read().select("vehicle_id", timestamp, *HERE, "distance_km", "speed")
 
 
+def stream_enrich_long_wait(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed = ARCHIVE,
+    wait_s: int = 3600,
+) -> DataFrame:
+    """Enrich the raw stream with an hour's wait, for trackers that upload after a dead zone."""
+    folder = job_folder(spark, output_dir)
+    stage = AppendTable(spark, join(folder, "long_wait_stage"), STAGED_FIX)
+    progress = feed.progress(folder, "long_wait_enricher")
+    wait_for(start_joining_enricher(feed.raw(spark, data_dir), stage, None, progress, wait_s))
+    return stage.read().withColumnRenamed("ts", "timestamp")
+
+
 ENRICHED_STREAM_SQL = f"SELECT * RENAME (ts AS timestamp) FROM {enrich_sql(COMPLETE_RAW_FIXES_SQL)}"
 
 _FIRST_ARRIVALS_SQL = f"""(

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from fleetwake.functions.geo import HERE, IS_IN_RANGE_SQL
-from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.joins import join_lookup
 from fleetwake.operators.ranking import INSTANT_KEY
 from fleetwake.operators.sequences import with_neighbours
 from fleetwake.operators.spatial import containing_locations_sql, containing_names
@@ -37,7 +37,7 @@ def _crossings(fixes: DataFrame, known: DataFrame, locations: DataFrame) -> Data
     A fix no newer than what is ``known`` of its vehicle is ignored: its time has been judged.
     """
     judged = known.select("vehicle_id", F.col("ts").alias("judged_until"))
-    fresh = fixes.join(broadcast_if_small(judged), "vehicle_id", "left").where(
+    fresh = join_lookup(fixes, judged, ["vehicle_id"], "left").where(
         F.isnull("judged_until") | (F.col("ts") > F.col("judged_until"))
     )
     placed = containing_names(clean_track(fresh), locations, INSTANT_KEY)
@@ -69,7 +69,8 @@ def start_geofence(
     enriched: Topic, locations: DataFrame, events: AppendTable, progress: Progress
 ) -> StreamingQuery:
     """Append an ``enter`` or ``exit`` event whenever a vehicle's containment changes."""
-    whereabouts = progress.memory(locations.sparkSession, _WHEREABOUTS, ["vehicle_id"])
+    spark = locations.sparkSession
+    whereabouts = progress.memory(spark, "whereabouts", _WHEREABOUTS, ["vehicle_id"])
 
     def follow(batch: DataFrame, write: WriteId) -> None:
         with cached(_crossings(batch, whereabouts.read(), locations)) as crossings:
@@ -85,7 +86,8 @@ def stream_geofence_alerts(
     """Raise an event whenever a vehicle enters or leaves the radius of a watched location."""
     folder = job_folder(spark, output_dir)
     events = AppendTable(spark, join(folder, "geofence_events"), GEOFENCE_EVENT)
-    locations, progress = read_table(spark, data_dir, "locations"), feed.progress(folder, "geofence")
+    locations = read_table(spark, data_dir, "locations")
+    progress = feed.progress(folder, "geofence")
     wait_for(start_geofence(feed.enriched(spark, data_dir), locations, events, progress))
     return events.read()
 

@@ -35,6 +35,8 @@ LOCAL_CHECKPOINT_FILES = {
         ".FileSystemBasedCheckpointFileManager"
     )
 }
+# Lets a small cached batch shrink to few tasks, and so to few files.
+ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _POLL_S = 1
 _settings_lock = threading.Lock()
@@ -51,13 +53,15 @@ class Progress:
     checkpoint: str
     every: str | None = None
 
-    def memory(self, spark: SparkSession, schema: StructType, keys: Sequence[str]) -> KeyedStore:
+    def memory(
+        self, spark: SparkSession, name: str, schema: StructType, keys: Sequence[str]
+    ) -> KeyedStore:
         """A store in the checkpoint for what a handler carries from one batch to the next.
 
         A handler writes it after its outputs. A batch repeated after a crash then either sees
         the same memory as before, or finds that all its writes are done.
         """
-        return KeyedStore(spark, join(self.checkpoint, "memory"), schema, keys)
+        return KeyedStore(spark, join(self.checkpoint, "memory", name), schema, keys)
 
 
 @dataclass(frozen=True)
@@ -140,8 +144,10 @@ def _default_settings(spark: SparkSession) -> dict[str, str]:
     """A query fixes its number of state partitions at its first start, so fit it to the cores."""
     cores = spark.sparkContext.defaultParallelism
     if is_single_machine(spark):
-        return {**LOCAL_CHECKPOINT_FILES, "spark.sql.shuffle.partitions": str(cores)}
-    return {**ROCKSDB_STATE, "spark.sql.shuffle.partitions": str(max(cores, 200))}
+        state, partitions = LOCAL_CHECKPOINT_FILES, cores
+    else:
+        state, partitions = ROCKSDB_STATE, max(cores, 200)
+    return {**state, **ADAPTIVE_CACHING, "spark.sql.shuffle.partitions": str(partitions)}
 
 
 @contextmanager

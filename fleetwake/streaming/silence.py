@@ -29,6 +29,10 @@ SILENCE_ALERT = record(vehicle_id=TEXT, last_heard=INSTANT, resumed_at=INSTANT)
 _LAST_HEARD = record(vehicle_id=TEXT, last_heard=INSTANT, alerted=BooleanType())
 
 
+def _last_heard(spark: SparkSession, progress: Progress) -> KeyedStore:
+    return progress.memory(spark, "last_heard", _LAST_HEARD, ["vehicle_id"])
+
+
 def _clock(heard: DataFrame) -> Column:
     micros = heard.agg(F.unix_micros(F.max("last_heard"))).first()[0]
     return F.timestamp_micros(F.lit(micros).cast("long"))
@@ -57,7 +61,7 @@ def _pauses(arrivals: DataFrame, known: DataFrame) -> DataFrame:
 
 def start_silence_alerts(raw: Topic, alerts: KeyedStore, progress: Progress) -> StreamingQuery:
     """Store an alert as soon as a vehicle is overdue, and add ``resumed_at`` when it returns."""
-    heard = progress.memory(alerts.spark, _LAST_HEARD, ["vehicle_id"])
+    heard = _last_heard(alerts.spark, progress)
 
     def listen(batch: DataFrame, write: WriteId) -> None:
         with cached(_pauses(batch, heard.read())) as pauses:
@@ -65,7 +69,8 @@ def start_silence_alerts(raw: Topic, alerts: KeyedStore, progress: Progress) ->
             is_overdue = seconds_between("last_heard", _clock(pauses)) > SILENCE_S
             is_news = ~F.col("alerted").eqNullSafe(is_overdue)
             alerts.upsert(pauses.where(has_ended | (is_overdue & is_news)), write)
-            heard.upsert(pauses.where(~has_ended & is_news).withColumn("alerted", is_overdue), write)
+            changed = pauses.where(~has_ended & is_news)
+            heard.upsert(changed.withColumn("alerted", is_overdue), write)
 
     arrivals = decode(raw.stream(), record(vehicle_id=TEXT), keep=["arrived_at"]).dropna()
     return start_job(arrivals, listen, progress)
@@ -73,7 +78,7 @@ def start_silence_alerts(raw: Topic, alerts: KeyedStore, progress: Progress) ->
 
 def read_alerts(alerts: KeyedStore, progress: Progress) -> DataFrame:
     """All alerts with ``silent_s``, which for an open one runs up to the job's clock."""
-    clock = _clock(progress.memory(alerts.spark, _LAST_HEARD, ["vehicle_id"]).read())
+    clock = _clock(_last_heard(alerts.spark, progress).read())
     length = seconds_between("last_heard", F.coalesce("resumed_at", clock))
     return alerts.read().withColumn("silent_s", length)
 

@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="fleetwake-")
+        folder = Folder(spark, tempfile.gettempdir()).make_temporary("fleetwake")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -2,12 +2,14 @@
 
 import json
 import math
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,6 +58,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     ]
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The part of the rows that the fullest partition of a result holds."""
+    sizes = Counter(rows_of(result.select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Make a data folder; the tables not given are empty."""
     for name, schema in TABLES.items():

@@ -5,8 +5,13 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from fleetwake.settings import BROADCAST_LIMIT_BYTES, ROWS_PER_SHARE, SLICE_SECONDS
+from fleetwake.streaming.runner import ROCKSDB_STATE
 from tests import awkward_fleet, building
 
+# No test runs long enough for the JVM's optimizing compiler to pay.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +21,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_LIVED_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -25,6 +31,17 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def large_scale_spark(spark):
+    """A session in which small tables take the paths that large ones take on a cluster."""
+    session = spark.newSession()
+    limits = {BROADCAST_LIMIT_BYTES.name: -1, ROWS_PER_SHARE.name: 25, SLICE_SECONDS.name: 10}
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, value in {**limits, **no_broadcasts, **ROCKSDB_STATE}.items():
+        session.conf.set(name, str(value))
+    return session
+
+
 @pytest.fixture(scope="session")
 def fleet_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -61,11 +78,3 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
-
-
-@pytest.fixture
-def no_broadcasts(settings):
-    """Force every join down the path that it takes when its sides are large."""
-    settings(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.fleetwake.broadcastLimitBytes": "-1"}
-    )

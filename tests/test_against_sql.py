@@ -11,6 +11,7 @@ from fleetwake.plans import (
     maps,
     positions,
     quality,
+    replay,
     routes,
     speeds,
     stage,
@@ -24,18 +25,21 @@ from fleetwake.streaming import (
     consumer,
     end_to_end,
     enricher,
+    fleet_minutes,
     geofence,
-    minutes,
     quarantine,
+    radius_history,
     sessions,
     silence,
     windows,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_tables, run_sql
+from tests.running import results_ahead
 
 JOB_SQL = {
     enricher.enricher_job: enricher.ENRICHED_STREAM_SQL,
     enricher.stream_enrich_dedup: enricher.FIRST_PAIRS_SQL,
+    enricher.stream_enrich_long_wait: enricher.ENRICHED_STREAM_SQL,
     quarantine.enricher_quarantine: quarantine.QUARANTINED_SQL,
     consumer.consumer_job: consumer.ALL_RECORDS_SQL,
     consumer.stream_total_distance: consumer.TOTAL_DISTANCE_SQL,
@@ -47,8 +51,8 @@ JOB_SQL = {
     end_to_end.telemetry_end_to_end: end_to_end.END_TO_END_TOTALS_SQL,
     windows.stream_avg_speed_sliding: windows.SLIDING_AVERAGES_SQL,
     windows.stream_fastest_closed_minutes: windows.CLOSED_MINUTES_SQL,
-    minutes.stream_fleet_by_minute: minutes.FLEET_MINUTES_SQL,
-    minutes.stream_radius_by_batch: minutes.RADIUS_HISTORY_SQL,
+    fleet_minutes.stream_fleet_by_minute: fleet_minutes.FLEET_MINUTES_SQL,
+    radius_history.stream_radius_by_batch: radius_history.RADIUS_HISTORY_SQL,
     sessions.stream_driving_sessions: sessions.SESSIONS_SQL,
     geofence.stream_geofence_alerts: geofence.GEOFENCE_EVENTS_SQL,
     silence.stream_silence_alerts: silence.SILENCES_SQL,
@@ -99,11 +103,26 @@ JOB_SQL = {
     trackers.mirrored_vehicle_ids: trackers.MIRRORED_IDS_SQL,
     driving.vehicle_safety_report: driving.SAFETY_RECORD_SQL,
     visits.location_peak_occupancy: visits.PEAK_OCCUPANCY_SQL,
+    replay.replay_archived_fixes: replay.REPLAYED_SQL,
+    feed.topic_offset_gaps: feed.OFFSET_GAPS_SQL,
+    stage.distance_inflation: stage.EXPLAINED_DISTANCE_SQL,
 }
 
+SETUPS = {
+    "fleet": ("spark", "fleet_dir"),
+    "awkward": ("spark", "awkward_dir"),
+    "awkward_at_scale": ("large_scale_spark", "awkward_dir"),
+}
+
+
+@pytest.fixture(scope="module", params=SETUPS)
+def runs(request):
+    spark, data_dir = map(request.getfixturevalue, SETUPS[request.param])
+    with results_ahead(request, spark, data_dir) as results:
+        yield data_dir, results
+
 
 @pytest.mark.parametrize("job", JOB_SQL, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("tables", ["fleet_dir", "awkward_dir"])
-def test_job_returns_what_its_sql_states(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), JOB_SQL[job], data_dir)
+def test_job_returns_what_its_sql_states(runs, job):
+    data_dir, results = runs
+    assert_same_tables(results[job].result(), run_sql(JOB_SQL[job], data_dir))

@@ -1,4 +1,4 @@
-"""Batch jobs that write: running them again must be safe."""
+"""Batch jobs that audit or write: running them again must be safe."""
 
 from collections import Counter
 from datetime import date
@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from fleetwake.plans import enrichment, maps, stage, store_upkeep, tracks
-from fleetwake.schemas import VEHICLE_RECORD
+from fleetwake.plans import enrichment, feed, maps, stage, store_upkeep, tracks
+from fleetwake.schemas import MESSAGE, VEHICLE_RECORD
 from fleetwake.sinks.stores import fastest_store, vehicle_store
 from fleetwake.sinks.tables import stage_table
 from fleetwake.sources.tables import read_table
@@ -60,6 +60,17 @@ def test_a_second_catch_up_inserts_nothing(spark, awkward_dir, tmp_path):
     assert stage.catch_up(table, messages) == 0
 
 
+def test_offset_gaps_are_found_within_and_across_blocks(spark):
+    block = 2**20
+    places = [(0, 5), (0, 7), (0, block - 1), (0, block), (0, 9 * block), (1, 6)]
+    messages = frame(spark, [(offset, part, None, None, at(0)) for part, offset in places], MESSAGE)
+    assert sorted(rows_of(feed.find_offset_gaps(messages))) == [
+        (0, 6, 1),
+        (0, 8, block - 9),
+        (0, block + 1, 8 * block - 1),
+    ]
+
+
 def test_merging_again_keeps_every_winner(spark, awkward_dir, tmp_path):
     first = store_upkeep.fastest_store_merge(spark, awkward_dir, str(tmp_path))
     second = store_upkeep.fastest_store_merge(spark, awkward_dir, str(tmp_path))

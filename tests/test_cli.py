@@ -6,7 +6,9 @@ from fleetwake.cli import find_jobs, main
 from fleetwake.plans import enrichment, positions
 from fleetwake.sinks.stores import location_store, vehicle_store
 from fleetwake.streaming.end_to_end import END_TO_END_TOTALS_SQL
+from tests.building import at, rows_of, write_tables
 from tests.comparing import assert_matches_sql
+from tests.running import results_ahead
 
 JOBS = find_jobs()
 COUNTING_THE_STARTING_ZONE = {"consumer_job", "consume_archived_messages", "stream_radius_check"}
@@ -16,10 +18,16 @@ def command(text: str) -> None:
     main(text.split())
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    expected_rows = 1 if name in COUNTING_THE_STARTING_ZONE else 0
-    assert len(JOBS[name](spark, empty_dir).collect()) == expected_rows
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    with results_ahead(request, spark, empty_dir) as results:
+        yield results
+
+
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
+def test_every_job_copes_with_empty_tables(empty_results, job):
+    expected_rows = 1 if job.__name__ in COUNTING_THE_STARTING_ZONE else 0
+    assert empty_results[job].result().num_rows == expected_rows
 
 
 def test_list_describes_every_job(capsys):
@@ -59,6 +67,17 @@ def test_enrich_and_consume_work_together(spark, fleet_dir, tmp_path):
     assert location_store(spark, str(tmp_path)).read().count() > 1
 
 
+def test_a_replay_reaches_the_enricher_once(spark, tmp_path):
+    write_tables(tmp_path, gps_fixes=[("a", 48.0, 2.0, at(s)) for s in (0.000001, 1.000001, 2)])
+    for _ in range(2):
+        command(f"replay --fixes {tmp_path}/gps_fixes.parquet --raw {tmp_path}/raw --name march")
+    command(
+        f"enrich --raw {tmp_path}/raw --enriched {tmp_path}/topic --stage {tmp_path}/stage"
+        f" --checkpoint {tmp_path}/enricher --state-store --wait 600"
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/stage"), "ts") == [(1.000001,)]
+
+
 def test_backfill_takes_the_days_to_process(spark, fleet_dir, tmp_path):
     command(f"backfill --fixes {fleet_dir}/gps_fixes.parquet --stage {tmp_path} --days 2025-02-28")
     expected = f"SELECT * EXCLUDE (fix_date) FROM ({enrichment.BACKFILLED_SQL})"

@@ -1,7 +1,9 @@
 """The enricher and the quarantine on a feed that arrives piece by piece, with stops between."""
 
+import random
 import time
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -14,7 +16,7 @@ from fleetwake.streaming.consumer import start_consumer
 from fleetwake.streaming.metrics import vehicle_totals
 from fleetwake.streaming.runner import Progress, wait_for
 from tests.building import KM_PER_DEGREE, Inbox, fix_message, rows_of
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_tables
 
 
 @pytest.fixture
@@ -42,7 +44,14 @@ def pairs(result):
     return sorted(rows_of(result, "vehicle_id", "timestamp"))
 
 
-@pytest.mark.parametrize("job", [enricher.enricher_job, enricher.stream_enrich_dedup])
+joining_enricher = partial(enricher.stream_enrich_long_wait, wait_s=10)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [enricher.enricher_job, enricher.stream_enrich_dedup, joining_enricher],
+    ids=["default", "deduplicating", "joining"],
+)
 def test_fixes_wait_ten_seconds_for_a_partner_also_across_stops(resume, tmp_path, job):
     assert pairs(resume(job, *ticks("a", 1, 2, 4), *ticks("b", 1, 2.5))) == [("a", 2)]
     so_far = [("a", 2), ("a", 3), ("a", 4), ("b", 2)]
@@ -61,6 +70,30 @@ def test_repeats_multiply_across_batches(resume):
     assert pairs(resume(enricher.enricher_job, *ticks("a", 1, 2, 2))) == [("a", 2)] * 9
 
 
+def test_batchwise_pairing_equals_a_watermarked_join_on_a_disorderly_feed(resume):
+    dice = random.Random(11)
+    for now in range(0, 60, 15):
+        seconds = [now + dice.randrange(-20, 15) + dice.choice([0, 0.5]) for _ in range(150)]
+        messages = [fix_message(dice.choice("ab"), s, dice.choice([48.0, 48.1])) for s in seconds]
+        batchwise, joined = resume(enricher.enricher_job, *messages), resume(joining_enricher)
+    assert batchwise.count() > 500
+    assert_same_tables(batchwise.toArrow(), joined.toArrow())
+
+
+def test_only_the_last_seconds_are_saved_and_late_fixes_are_logged(spark, resume, tmp_path, caplog):
+    resume(enricher.enricher_job, *ticks("a", *range(100)), *ticks("a", 99) * 500)
+    resume(enricher.enricher_job, *ticks("a", 89, 89, 5), *ticks("b", 90))
+    assert "ignored 3 late fixes" in caplog.text
+    newest = max(tmp_path.glob("progress/enricher/memory/waiting_fixes/version=*"))
+    saved = rows_of(spark.read.parquet(str(newest)), "vehicle_id", "ts")
+    assert sorted(saved) == [*[("a", second) for second in range(89, 100)], ("b", 90)]
+
+
+def test_the_long_wait_pairs_fixes_that_the_default_has_given_up(resume):
+    resume(enricher.stream_enrich_long_wait, *ticks("a", 1), *ticks("b", 3000))
+    assert pairs(resume(enricher.stream_enrich_long_wait, *ticks("a", 2))) == [("a", 2)]
+
+
 def test_the_first_arrival_wins_and_a_resent_fix_changes_nothing(resume):
     job = enricher.stream_enrich_dedup
     resume(job, fix_message("a", 1, 48.5), fix_message("a", 1, 48.0), fix_message("a", 2, 91.0))

@@ -17,7 +17,6 @@ from fleetwake.operators.paths import least_costs
 from fleetwake.operators.percentiles import exact_percentile
 from fleetwake.operators.proximity import close_pairs
 from fleetwake.operators.sequences import (
-    SLICE_SETTING,
     slice_seconds,
     summarize_runs,
     trailing_sums,
@@ -27,7 +26,8 @@ from fleetwake.operators.sequences import (
 from fleetwake.operators.spatial import join_containing_locations
 from fleetwake.operators.trips import with_trip
 from fleetwake.schemas import INSTANT, LOCATION, NUMBER, TEXT, WHOLE, record
-from tests.building import at, distance_km, frame, rows_of
+from fleetwake.settings import BROADCAST_LIMIT_BYTES, ROWS_PER_SHARE, SLICE_SECONDS
+from tests.building import at, distance_km, frame, largest_task_share, rows_of
 
 READING = record(vehicle_id=TEXT, ts=INSTANT, value=NUMBER)
 POINT = record(vehicle_id=TEXT, latitude=NUMBER, longitude=NUMBER)
@@ -38,9 +38,10 @@ def dice():
     return random.Random(7)
 
 
-@pytest.fixture
-def readings(dice):
+@pytest.fixture(params=[600, 60, 10], ids=lambda seconds: f"slices_of_{seconds}s")
+def readings(request, settings, dice):
     """Per vehicle, ordered (second, value) rows that span many slices and have telling gaps."""
+    settings({SLICE_SECONDS.name: request.param})
     gaps = [1] * 30 + [60, 61, 299, 300, 301, 600, 5000]
     return {
         vehicle: [
@@ -67,6 +68,12 @@ def scattered(dice, count, name, spread):
     return points
 
 
+@pytest.mark.parametrize(("partitions", "seconds"), [(200, 600), (2_000, 60), (100_000, 10)])
+def test_slices_narrow_as_shuffles_widen(spark, settings, partitions, seconds):
+    settings({"spark.sql.shuffle.partitions": partitions})
+    assert slice_seconds(spark) == seconds
+
+
 def test_neighbours_are_found_across_slices_and_any_gap(spark, readings):
     linked = with_neighbours(as_track(spark, readings), []).select(
         "vehicle_id", "ts", F.col("previous.ts").alias("before"), F.col("next.ts").alias("after")
@@ -111,15 +118,17 @@ def test_trailing_sums_forget_a_huge_value_without_a_trace(spark, readings):
     assert sorted(rows_of(trailing_sums(as_track(spark, readings), ["value"], 300))) == sorted(expected)
 
 
-def test_copies_come_back_whole_and_heavy_ones_in_shares(spark):
+def test_copies_come_back_whole_and_heavy_ones_in_shares(spark, settings):
+    settings({ROWS_PER_SHARE.name: 10})
     rows = [("a", at(0), 1.0)] * 1001 + [("b", at(0), 1.0)] * 10 + [("b", None, None)] * 11
-    restored = expand_copies(count_copies(frame(spark, rows, READING)), share=10)
+    restored = expand_copies(count_copies(frame(spark, rows, READING)))
     assert Counter(rows_of(restored)) == {("a", 0, 1): 1001, ("b", 0, 1): 10, ("b", None, None): 11}
+    assert largest_task_share(restored) < 0.7
 
 
 @pytest.mark.parametrize("broadcast_limit", ["1000000000", "0"])
 def test_circles_of_any_size_find_exactly_their_points(spark, settings, dice, broadcast_limit):
-    settings({"spark.fleetwake.broadcastLimitBytes": broadcast_limit})
+    settings({BROADCAST_LIMIT_BYTES.name: broadcast_limit})
     points = scattered(dice, 400, "v", 0.02)
     circles = [(*centre, 10 ** dice.uniform(-1, 4.4)) for centre in scattered(dice, 120, "c", 0.02)]
     found = join_containing_locations(frame(spark, points, POINT), frame(spark, circles, LOCATION))

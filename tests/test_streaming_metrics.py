@@ -5,7 +5,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from fleetwake.streaming import consumer, geofence, minutes, sessions, silence, windows
+from fleetwake.streaming import (
+    consumer,
+    fleet_minutes,
+    geofence,
+    radius_history,
+    sessions,
+    silence,
+    windows,
+)
 from fleetwake.streaming.runner import Progress, start_job, wait_for
 from tests.building import Inbox, fix_message, rows_of, write_tables
 from tests.comparing import assert_matches_sql
@@ -16,7 +24,7 @@ BATCHING_DOES_NOT_MATTER = {
     consumer.stream_fastest_vehicle: ("enriched_messages", consumer.FASTEST_VEHICLE_SQL),
     consumer.stream_latest_position: ("enriched_messages", consumer.LATEST_POSITIONS_SQL),
     consumer.stream_location_counts: ("enriched_messages", consumer.LOCATION_COUNTS_SQL),
-    minutes.stream_radius_by_batch: ("enriched_messages", minutes.RADIUS_HISTORY_SQL),
+    radius_history.stream_radius_by_batch: ("enriched_messages", radius_history.RADIUS_HISTORY_SQL),
     silence.stream_silence_alerts: ("location_messages", silence.SILENCES_SQL),
 }
 
@@ -121,7 +129,7 @@ def test_a_silence_is_reported_while_it_lasts_and_completed_after(resume):
 
 
 def test_a_minute_that_spans_batches_counts_each_vehicle_once(resume, tmp_path):
-    job = minutes.stream_fleet_by_minute
+    job = fleet_minutes.stream_fleet_by_minute
     assert resume(job, *[fix_message("a", second) for second in (57, 58)]) == [(0, 1, 1, 0, 0, 0)]
     forget_last_commit(tmp_path)
     later = [fix_message(vehicle, second) for vehicle in "ab" for second in (58, 59, 60)]
