@@ -25,6 +25,11 @@ from fleetwake.streaming.runner import Feed, Progress, wait_for
 
 _TOPIC_HELP = "kafka://host:port/name or a folder, optionally followed by ?option=value"
 _EVERY_HELP = 'follow a live feed at this interval, such as "5 seconds"; default: drain and stop'
+_PARAMETER_READERS = {
+    int: int,
+    date: date.fromisoformat,
+    Sequence[date]: lambda text: [date.fromisoformat(day) for day in text.split(",")],
+}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -54,6 +59,25 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _job_parameters(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """Turn ``name=value`` texts into arguments of the types that ``job`` declares."""
+    readers = {
+        name: _PARAMETER_READERS[parameter.annotation]
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.annotation in _PARAMETER_READERS
+    }
+    parameters = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in readers:
+            raise SystemExit(f"{job.__name__} has no parameter {name}; it has {list(readers)}")
+        try:
+            parameters[name] = readers[name](text)
+        except ValueError as error:
+            raise SystemExit(f"cannot read {name}: {error}") from error
+    return parameters
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run one job on a data folder."""
     job = find_jobs()[args.job]
@@ -64,10 +88,12 @@ def _run(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.job} writes nothing itself; keep its result with --save")
     if args.every and not args.output_dir:
         raise SystemExit("a live job needs --output-dir, or it could not resume")
+    parameters = _job_parameters(job, args.set)
     spark = _session(args)
     feed = Feed(open_topic(spark, args.topic) if args.topic else None, args.every)
     offered = {"output_dir": args.output_dir, "feed": feed}
-    result = job(spark, args.data_dir, **{k: v for k, v in offered.items() if k in accepted})
+    parameters |= {name: value for name, value in offered.items() if name in accepted}
+    result = job(spark, args.data_dir, **parameters)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -135,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--data-dir", required=True, help="folder of the input tables")
     add("--output-dir", help="where the job keeps its tables and progress; default: temporary")
     add("--save", help="write the result to this new Parquet folder; default: show a few rows")
+    add("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     add("--topic", help=f"for streaming jobs, in place of the archive: {_TOPIC_HELP}")
     add("--every", help=_EVERY_HELP)
 

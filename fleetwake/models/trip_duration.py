@@ -54,7 +54,8 @@ def predict_durations(fixes: DataFrame, cut: date) -> DataFrame:
     )
     is_earlier = F.col("start_ts") < midnight(cut)
     earlier = trips.where(is_earlier)
-    typical = fit_ridge(earlier, _features(), F.log("duration_s"), RIDGE_PENALTY).predict(_features())
+    model = fit_ridge(earlier, _features(), F.log("duration_s"), RIDGE_PENALTY)
+    typical = model.predict(_features())
     misses = earlier.select("vehicle_id", (F.log("duration_s") - typical).alias("miss"))
     to_median = misses.agg(F.percentile_approx("miss", 0.5)).first()[0] or 0.0
     habits = misses.groupBy("vehicle_id").agg(

@@ -11,9 +11,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.operators.joins import join_salted
 from fleetwake.schemas import WHOLE, record
 from fleetwake.workspace import checkpointed
 
@@ -24,25 +25,44 @@ def connected_components(links: DataFrame) -> DataFrame:
     Vertices are structs of plain, non-null fields. A component is named by one of its vertices,
     but not by any particular one.
     """
-    vertex_type = links.schema["a"].dataType
-    offer = record(vertex=vertex_type, leader=vertex_type, rank=WHOLE)
     members = None
-    for attempt in count():
-        ranks = {f"{end}_rank": F.xxhash64(end, F.lit(attempt)) for end in "ab"}
-        batches = links.hint("rebalance", "a").sortWithinPartitions("a").withColumns(ranks)
-        offers = checkpointed(batches.mapInArrow(_offer_leaders, offer))
-        leaders = checkpointed(
-            offers.groupBy("vertex").agg(F.min_by("leader", "rank").alias("component"))
+    for seed in count():
+        offers = checkpointed(_offers(links, seed))
+        choices = checkpointed(
+            offers.groupBy("vertex").agg(
+                F.min_by("leader", "rank").alias("component"),
+                (F.min("leader") != F.max("leader")).alias("is_contested"),
+            )
         )
+        leaders = choices.select("vertex", "component")
         members = leaders if members is None else _follow(members, "component", leaders)
-        redrawn = _follow(_follow(offers, "vertex", leaders), "leader", leaders)
-        links = checkpointed(
-            redrawn.where(F.col("vertex") != F.col("leader"))
-            .select(F.least("vertex", "leader").alias("a"), F.greatest("vertex", "leader").alias("b"))
+        if choices.where("is_contested").isEmpty():
+            return members
+        links = (
+            _follow(_follow(offers, "vertex", leaders), "leader", leaders)
+            .select(F.least("vertex", "leader"), F.greatest("vertex", "leader"))
+            .toDF("a", "b")
+            .where(F.col("a") != F.col("b"))
             .distinct()
         )
-        if links.isEmpty():
-            return members
+
+
+def with_component_totals(members: DataFrame, *totals: Column) -> DataFrame:
+    """Add aggregates over each ``component`` to its members, which a window would give one task."""
+    members = checkpointed(members)
+    return join_salted(members, members.groupBy("component").agg(*totals), ["component"])
+
+
+def _offers(links: DataFrame, seed: int) -> DataFrame:
+    """Rows of ``vertex``, ``leader`` and the leader's ``rank``: one per vertex and Arrow batch."""
+    vertex_type = links.schema["a"].dataType
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in "ab"}
+    return (
+        links.hint("rebalance", "a")
+        .sortWithinPartitions("a")
+        .withColumns(ranks)
+        .mapInArrow(_offer_leaders, record(vertex=vertex_type, leader=vertex_type, rank=WHOLE))
+    )
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -58,20 +58,19 @@ def _coarser(cell: str, bits: Column) -> Column:
 
 def _cell_summaries(points: DataFrame) -> DataFrame:
     """Per side, grid and occupied cell: its parent, its ``points`` and a circle that holds them."""
-    box = [F.min("south"), F.max("north"), F.min("west"), F.max("east"), F.sum("points")]
-    names = ["south", "north", "west", "east", "points"]
-    finest = (
-        points.select("is_target", "cell", "latitude", "latitude", "longitude", "longitude", F.lit(1))
-        .toDF("is_target", "cell", *names)
-        .groupBy("is_target", "cell")
-        .agg(*map(Column.alias, box, names))
-    )
+    sides = {"south": "latitude", "north": "latitude", "west": "longitude", "east": "longitude"}
+    merged = {"south": F.min, "north": F.max, "west": F.min, "east": F.max, "points": F.sum}
+    box = [merge(name).alias(name) for name, merge in merged.items()]
     cells = (
-        finest.withColumn("shift", F.explode(F.lit(list(GRID_SHIFTS))))
+        points.withColumns({side: F.col(name) for side, name in sides.items()})
+        .withColumn("points", F.lit(1))
+        .groupBy("is_target", "cell")
+        .agg(*box)
+        .withColumn("shift", F.explode(F.lit(list(GRID_SHIFTS))))
         .groupBy("is_target", "shift", _coarser("cell", F.col("shift")).alias("cell"))
-        .agg(*map(Column.alias, box, names))
+        .agg(*box)
     )
-    south, north, west, east = map(F.col, names[:4])
+    south, north, west, east = map(F.col, sides)
     latitude = (south + north) / 2
     # No point is farther from the middle than the way along its parallel and then a meridian.
     degrees = (north - south) / 2 + F.cos(F.radians(latitude)) * (east - west) / 2

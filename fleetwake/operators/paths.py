@@ -57,7 +57,8 @@ def _settle_tile(known: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     for link in links.itertuples():
         exits[link.cell_y, link.cell_x].append(link)
     best = {(row.cell_y, row.cell_x): row.cost for row in known.itertuples()}
-    queue = sorted((row.cost, (row.cell_y, row.cell_x)) for row in known.itertuples() if row.pending)
+    pending = known[known["pending"]].itertuples()
+    queue = sorted((row.cost, (row.cell_y, row.cell_x)) for row in pending)
     improved = {}
     while queue:
         cost, cell = heapq.heappop(queue)

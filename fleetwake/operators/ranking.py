@@ -38,4 +38,5 @@ def latest_per_vehicle_sql(fixes: str) -> str:
     """:func:`latest_per_vehicle` in DuckDB SQL."""
     return f"""(
     SELECT vehicle_id, ts, latitude, longitude FROM {fixes}
-    QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY ts DESC, latitude, longitude) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY vehicle_id
+                               ORDER BY ts DESC, latitude, longitude) = 1)"""

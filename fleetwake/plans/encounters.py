@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import HERE, haversine_sql, position
 from fleetwake.functions.times import slot_start, time_slot, utc_date
-from fleetwake.operators.components import connected_components
-from fleetwake.operators.joins import join_lookup
+from fleetwake.operators.components import connected_components, with_component_totals
 from fleetwake.operators.proximity import POINTS_PER_SHARE, close_pairs, crowd_pairs
 from fleetwake.operators.ranking import smallest_per_key
 from fleetwake.plans.cleaning import CLEAN_TRACK_SQL, valid_fixes
@@ -80,11 +79,10 @@ def find_convoys(positions: DataFrame, crowd: int = POINTS_PER_SHARE) -> DataFra
     ``crowd`` is how many vehicles on one spot get special treatment; it never changes the result.
     """
     links = _connecting_links(written(positions), crowd)
-    members = checkpointed(connected_components(links).select("vertex.*", "component"))
-    groups = members.groupBy("component").agg(
-        F.min("vehicle_id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return join_lookup(members, groups, ["component"]).drop("component")
+    members = connected_components(links).select("vertex.*", "component")
+    return with_component_totals(
+        members, F.min("vehicle_id").alias("group_id"), F.count("*").alias("group_size")
+    ).drop("component")
 
 
 def convoy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,10 @@ def enrich_days(fixes: DataFrame, days: Sequence[date] | None = None) -> DataFra
 
 
 def backfill(fixes: DataFrame, path: str, days: Sequence[date] | None = None) -> DataFrame:
-    """Enrich ``days`` into the table at ``path``, leaving its other days alone; return the table."""
+    """Enrich ``days`` into the table at ``path`` and return the whole table.
+
+    A day is replaced if ``fixes`` give it any row. All other days stay as they are.
+    """
     enriched = enrich_days(fixes, days)
     write_days(enriched, path, "fix_date")
     return read_back(enriched, path)

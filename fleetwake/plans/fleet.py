@@ -64,7 +64,7 @@ def activity_by_period(motion: DataFrame) -> DataFrame:
 
 
 def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the fleet's activity by hour, by day and overall, with each period's fastest vehicle."""
+    """Total the fleet's activity by hour, by day and overall, each with its fastest vehicle."""
     return activity_by_period(plausible_motion(read_table(spark, data_dir, "staged_fixes")))
 
 

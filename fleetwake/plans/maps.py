@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.geo import IS_IN_RANGE_SQL, is_in_range, map_cell
 from fleetwake.functions.times import HOUR, slot_start, time_slot, utc_date
 from fleetwake.functions.values import is_plausible_speed, is_standing
-from fleetwake.operators.components import connected_components
+from fleetwake.operators.components import connected_components, with_component_totals
 from fleetwake.operators.percentiles import exact_percentile
 from fleetwake.plans.cleaning import PLAUSIBLE_FIXES_SQL, plausible_fixes, valid_fixes
 from fleetwake.sinks.tables import read_back, write_days
@@ -89,7 +89,8 @@ def daily_sketches(fixes: DataFrame, cells_per_degree: int = 100) -> DataFrame:
 
 def estimate_vehicles(sketches: DataFrame) -> DataFrame:
     """Distinct ``vehicles`` per cell for every day and, by merging the days, for period ``all``."""
-    days = sketches.select(*_CELL, F.col("fix_date").cast("string").alias("period"), "fixes", "sketch")
+    day = F.col("fix_date").cast("string").alias("period")
+    days = sketches.select(*_CELL, day, "fixes", "sketch")
     overall = sketches.groupBy(*_CELL, F.lit("all").alias("period")).agg(
         F.sum("fixes").alias("fixes"), F.hll_union_agg("sketch").alias("sketch")
     )
@@ -107,7 +108,9 @@ def approx_vehicles_by_cell(
     return estimate_vehicles(read_back(sketches, path))
 
 
-def find_stop_areas(staged: DataFrame, cells_per_degree: int = 500, min_fixes: int = 10) -> DataFrame:
+def find_stop_areas(
+    staged: DataFrame, cells_per_degree: int = 500, min_fixes: int = 10
+) -> DataFrame:
     """The cells with ``min_fixes`` standing fixes, each with the area of cells that it touches."""
     dense = checkpointed(
         staged.where(is_plausible_speed() & is_standing() & is_in_range())
@@ -116,21 +119,20 @@ def find_stop_areas(staged: DataFrame, cells_per_degree: int = 500, min_fixes: i
         .where(F.col("fixes") >= min_fixes)
         .withColumn("vertex", F.struct(*_CELL))
     )
+    y, x = map(F.col, _CELL)
     around = [
-        F.struct((F.col("cell_y") + north).alias("cell_y"), (F.col("cell_x") + east).alias("cell_x"))
+        F.struct((y + north).alias("cell_y"), (x + east).alias("cell_x"))
         for north, east in _FORWARD_STEPS
     ]
-    links = dense.select(F.col("vertex").alias("a"), F.explode(F.array(around)).alias("b")).join(
-        dense.select(F.col("vertex").alias("b")), "b", "left_semi"
-    )
-    members = dense.join(connected_components(links), "vertex")
-    areas = members.groupBy("component").agg(
+    steps = dense.select(F.col("vertex").alias("a"), F.explode(F.array(around)).alias("b"))
+    links = steps.join(dense.select(F.col("vertex").alias("b")), "b", "left_semi")
+    return with_component_totals(
+        dense.join(connected_components(links), "vertex"),
         F.min("vertex")["cell_y"].alias("area_y"),
         F.min("vertex")["cell_x"].alias("area_x"),
         F.count("*").alias("area_cells"),
         F.sum("fixes").alias("area_fixes"),
-    )
-    return members.join(areas, "component").drop("component", "vertex")
+    ).drop("component", "vertex")
 
 
 def stop_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +155,8 @@ WITH speeds AS (
            date_trunc('hour', ts) AS hour_start, speed
     FROM {PLAUSIBLE_FIXES_SQL})
 SELECT *
-FROM (SELECT cell_y, cell_x, hour_start, count(*) AS fixes, quantile_cont(speed, 0.5) AS median_speed
+FROM (SELECT cell_y, cell_x, hour_start, count(*) AS fixes,
+             quantile_cont(speed, 0.5) AS median_speed
       FROM speeds GROUP BY ALL)
 JOIN (SELECT cell_y, cell_x, quantile_cont(speed, 0.85) AS free_speed FROM speeds GROUP BY ALL)
 USING (cell_y, cell_x)

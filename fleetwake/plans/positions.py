@@ -66,7 +66,8 @@ FROM {containing_locations_sql(latest_per_vehicle_sql(_STAGED_IN_RANGE_SQL))}
 
 NEAREST_VEHICLES_SQL = f"""
 SELECT location_name,
-       row_number() OVER (PARTITION BY location_name ORDER BY distance_km, vehicle_id)::INT AS place,
+       row_number() OVER (PARTITION BY location_name ORDER BY distance_km, vehicle_id)::INT
+           AS place,
        vehicle_id, distance_km
 FROM (SELECT location_name, vehicle_id,
              {haversine_sql(position("l."), position("v."))} AS distance_km

@@ -22,7 +22,7 @@ def replay(fixes: DataFrame, raw: Topic, name: str) -> None:
 def replay_archived_fixes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the archived fixes to a raw topic, and return them as the enricher would read them."""
+    """Publish the archived fixes to a raw topic; return them as the enricher would read them."""
     raw = output_topic(spark, job_folder(spark, output_dir), "raw")
     replay(read_table(spark, data_dir, "gps_fixes"), raw, "archive")
     fixes = raw_fixes(raw.read(), keep=["msg_key"])

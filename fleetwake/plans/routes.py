@@ -35,7 +35,7 @@ def cell_moves(track: DataFrame, max_gap_s: int) -> DataFrame:
 
 
 def travel_times(track: DataFrame) -> DataFrame:
-    """Least ``travel_s`` from the starting zone to each cell, at the mean observed time per link."""
+    """Least ``travel_s`` from the starting zone to each cell, at each link's mean time."""
     moves = cell_moves(track, MAX_MOVE_GAP_S).select("cell.*", "next_cell.*", "seconds")
     reach = F.greatest(*[F.abs(F.col(f"next_{axis}") - F.col(f"cell_{axis}")) for axis in "yx"])
     links = (

@@ -1,5 +1,6 @@
 """Folder operations on any file system that the Spark session can reach."""
 
+from collections.abc import Callable
 from posixpath import join
 from uuid import uuid4
 
@@ -55,19 +56,25 @@ class Folder:
         return join(self.path, name)
 
     def publish(
-        self, name: str, rows: DataFrame, notes: dict[str, str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        notes: dict[str, str] | None = None,
+        is_outdated: Callable[[], bool] = lambda: False,
     ) -> "PublishedFolder | None":
         """Add a subfolder of Parquet files and small ``notes`` files, wholly or not at all.
 
         Everything is written under a hidden name and then renamed, so neither a reader nor a
-        restarted job ever sees half of it. Returns None if another writer took the name first.
+        restarted job ever sees half of it. Returns None if another writer took the name first, or
+        if the content ``is_outdated`` by the time it is written.
         """
         draft = f"_draft-{uuid4().hex}"
         rows.write.parquet(join(self.path, draft))
         for note, text in (notes or {}).items():
             self._write_text(join(draft, note), text)
-        renamed = not self.has(name) and self._files.rename(self._entry(draft), self._entry(name))
-        if not self.has(name):
+        is_wanted = not (self.has(name) or is_outdated())
+        renamed = is_wanted and self._files.rename(self._entry(draft), self._entry(name))
+        if is_wanted and not self.has(name):
             raise OSError(f"could not rename {draft} to {name} in {self.path}")
         # Renaming onto a folder that has just appeared moves the draft into that folder.
         leftover = join(name, draft) if renamed else draft

@@ -108,22 +108,31 @@ class KeyedStore:
         )
         # Jobs that own different fields may share a store; the loser of a race tries again.
         while not (before := self._contents()).includes(write):
-            version = max(before.versions, default=0) + 1
-            stored = before.versions if keep_stored else []
-            kept = [v for v in stored if v <= version - _reach(version)]
-            absorbed = [self._rows_of(v) for v in stored if v not in kept]
-            after = _Contents([*kept, version], before.applied | dict([write] if write else []))
-            published = self._folder.publish(
-                _name(version),
-                self._newest_fields([*absorbed, changes]),
-                {_CONTENTS_FILE: json.dumps(after._asdict())},
-            )
-            if published:
-                if kept != before.versions:
-                    self._discard_own_folders_except(before.versions)
-                self._own_folders[version] = published
+            if self._try_version(changes, before, write, keep_stored):
                 return
 
+    def _try_version(
+        self, changes: DataFrame, before: _Contents, write: WriteId | None, keep_stored: bool
+    ) -> bool:
+        """Publish the version after ``before``, unless another writer gets there first."""
+        version = max(before.versions, default=0) + 1
+        stored = before.versions if keep_stored else []
+        kept = [v for v in stored if v <= version - _reach(version)]
+        absorbed = [self._rows_of(v) for v in stored if v not in kept]
+        after = _Contents([*kept, version], before.applied | dict([write] if write else []))
+        published = self._folder.publish(
+            _name(version),
+            self._newest_fields([*absorbed, changes]),
+            notes={_CONTENTS_FILE: json.dumps(after._asdict())},
+            is_outdated=lambda: self._contents() != before,
+        )
+        if published is None:
+            return False
+        if kept != before.versions:
+            self._discard_own_folders_except(before.versions)
+        self._own_folders[version] = published
+        return True
+
     def _discard_own_folders_except(self, needed: list[int]) -> None:
         """Versions absorbed just now stay until the next fold, for readers that are under way."""
         for version in self._own_folders.keys() - needed:

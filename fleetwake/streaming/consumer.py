@@ -199,7 +199,8 @@ FULL JOIN {vehicle_totals_sql(enriched_fixes_sql("distance_km"))} t USING (vehic
 AVERAGE_SPEED_SQL = f"""
 SELECT vehicle_id, s.total_distance_km,
        coalesce(t.speed_5m_average, s.speed_5m_average) AS speed_5m_average
-FROM vehicle_store s FULL JOIN {vehicle_totals_sql(enriched_fixes_sql("speed"))} t USING (vehicle_id)
+FROM vehicle_store s
+FULL JOIN {vehicle_totals_sql(enriched_fixes_sql("speed"))} t USING (vehicle_id)
 """
 
 FASTEST_VEHICLE_SQL = f"""

@@ -97,7 +97,8 @@ WITH track AS MATERIALIZED (
     SELECT *, lead(ts) OVER (PARTITION BY vehicle_id ORDER BY ts) AS next_ts
     FROM (SELECT vehicle_id, ts, latitude, longitude
           FROM {enriched_fixes_sql("ts", *HERE)} WHERE {IS_IN_RANGE_SQL}
-          QUALIFY row_number() OVER (PARTITION BY vehicle_id, ts ORDER BY latitude, longitude) = 1)),
+          QUALIFY row_number() OVER (PARTITION BY vehicle_id, ts
+                                     ORDER BY latitude, longitude) = 1)),
 inside AS MATERIALIZED {containing_locations_sql("track")}
 SELECT vehicle_id, location_name, ts AS timestamp, 'enter' AS event
 FROM (SELECT vehicle_id, location_name, ts FROM inside

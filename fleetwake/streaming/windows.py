@@ -45,7 +45,9 @@ def sliding_averages(speeds: DataFrame) -> DataFrame:
     )
 
 
-def start_sliding_averages(enriched: Topic, store: RecordSink, progress: Progress) -> StreamingQuery:
+def start_sliding_averages(
+    enriched: Topic, store: RecordSink, progress: Progress
+) -> StreamingQuery:
     """Upsert a window whenever it changes, so that open windows are visible too."""
     averages = sliding_averages(_speeds(enriched))
     return start_job(averages, computed_once(store.upsert), progress, mode="update")

@@ -23,7 +23,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def _plain(table: pa.Table) -> pa.Table:
     fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
     ]
     return table.cast(pa.schema(fields))

@@ -41,12 +41,20 @@ def test_run_saves_a_result(spark, fleet_dir, tmp_path):
     assert_matches_sql(saved, positions.LATEST_POSITION_SQL, fleet_dir)
 
 
+def test_run_passes_parameters_to_the_job(spark, awkward_dir, tmp_path):
+    saved = f"{tmp_path}/result"
+    command(f"run top_vehicles_by_minute --data-dir {awkward_dir} --set places=2 --save {saved}")
+    assert set(rows_of(spark.read.parquet(saved), "place")) == {(1,), (2,)}
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         ("latest_position --topic feed", "batch job"),
         ("latest_position --output-dir out", "writes nothing"),
         ("enricher_job --every 5s", "needs --output-dir"),
+        ("nearest_vehicles --set cut=2025-03-01", "no parameter cut; it has .'places'."),
+        ("enrich_backfill --set rerun_days=2025-03-01,soon", "cannot read rerun_days"),
     ],
 )
 def test_run_refuses_options_that_would_be_lost(arguments, complaint):

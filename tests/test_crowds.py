@@ -26,7 +26,8 @@ def test_depots_and_their_visitors_form_the_same_convoys_at_any_crowd_size(spark
     fixes += standing("leaves too early", 5.0, range(5))
     fixes += standing("moves to the edge", 5.0, range(3))
     fixes += standing("moves to the edge", 5.09, range(3, 6))
-    fixes += standing("sees two depots", 0.0, range(4)) + standing("sees two depots", 5, range(4, 8))
+    fixes += standing("sees two depots", 0.0, range(4))
+    fixes += standing("sees two depots", 5.0, range(4, 8))
     data_dir = write_tables(tmp_path, gps_fixes=fixes)
     positions = encounters.slot_positions(read_table(spark, data_dir, "gps_fixes"))
     convoys = encounters.find_convoys(positions, crowd)

@@ -26,7 +26,8 @@ def test_haversine_is_symmetric_and_agrees_with_the_chord(spark):
 def test_haversine_at_its_edges(spark):
     antipodes = [(north / 10, 2.5, -north / 10, -177.5) for north in range(900)]
     odd = [(1.0, 2.0, 1.0, 2.0), (None, 2.0, 1.0, 2.0), (math.nan, 2.0, 1.0, 2.0)]
-    found = [km for (km,) in rows_of(frame(spark, odd + antipodes, PAIR).select(haversine_km(A, B)))]
+    pairs = frame(spark, odd + antipodes, PAIR)
+    found = [km for (km,) in rows_of(pairs.select(haversine_km(A, B)))]
     assert found[:2] == [0.0, None] and math.isnan(found[2])
     assert found[3:] == pytest.approx([math.pi * 6371] * 900, abs=1e-3)
 
@@ -38,7 +39,7 @@ def test_cartesian_coordinates_convert_back(spark):
 
 
 def test_speed_needs_elapsed_time(spark):
-    assert tuple(spark.range(1).select(speed_kmh(1.0, 60.0), speed_kmh(1.0, 0)).first()) == (60, None)
+    assert rows_of(spark.range(1).select(speed_kmh(1.0, 60.0), speed_kmh(1.0, 0))) == [(60, None)]
 
 
 @pytest.mark.parametrize(

@@ -89,8 +89,8 @@ def test_nan_stays_on_the_raw_topic_and_is_null_on_the_enriched_one(spark):
 
 
 def test_published_messages_read_back_with_times_cut_to_milliseconds(spark):
-    staged = frame(spark, [('車 "1"', 48.1234567890123, -1e-9, at(0.999999), 0.1, 360.0)], STAGED_FIX)
-    messages = enriched_messages(staged)
+    row = ('車 "1"', 48.1234567890123, -1e-9, at(0.999999), 0.1, 360.0)
+    messages = enriched_messages(frame(spark, [row], STAGED_FIX))
     assert rows_of(enriched_fixes(messages, keep=["msg_key"])) == [
         ('車 "1"'.encode(), '車 "1"', 48.1234567890123, -1e-9, 0.999, 0.1, 360.0)
     ]

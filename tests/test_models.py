@@ -36,7 +36,8 @@ def test_every_later_example_gets_a_possible_speed(spark, awkward_dir):
 
 def test_the_forecast_beats_holding_the_present_speed(spark, large_fleet_dir):
     forecast = speed_forecast.speed_forecast(spark, large_fleet_dir)
-    errors = [F.sqrt(F.avg((F.col(c) - F.col("actual_speed")) ** 2)) for c in ("predicted_speed", "speed")]
+    misses = [F.col(guess) - F.col("actual_speed") for guess in ("predicted_speed", "speed")]
+    errors = [F.sqrt(F.avg(miss**2)) for miss in misses]
     model, naive = forecast.agg(*errors).first()
     assert model <= 0.9 * naive
 
@@ -51,7 +52,8 @@ def test_the_forecast_does_not_see_the_future(spark, fleet_dir):
         speed_forecast.forecast_speeds(rows, cut).where(is_past).sort("ts", "vehicle_id").collect()
         for rows in (speeds, other_future)
     )
-    assert one and [r.predicted_speed for r in one] == pytest.approx([r.predicted_speed for r in other])
+    assert one
+    assert [r.predicted_speed for r in one] == pytest.approx([r.predicted_speed for r in other])
 
 
 def test_every_later_trip_gets_a_duration(spark, awkward_dir):
@@ -109,7 +111,8 @@ def test_planted_odd_trips_score_highest_for_the_right_reason(spark):
 
     rows = [fix for number in range(80) for fix in trip(f"usual{number}", 48 + number % 4 / 50)]
     rows += trip("route", north=44.0) + trip("hour", start=14 * 3600) + trip("speed", speed=130.0)
-    ranked = unusual_trips.score_trips(frame(spark, rows, STAGED_FIX)).sort(F.desc("score")).collect()
+    scores = unusual_trips.score_trips(frame(spark, rows, STAGED_FIX))
+    ranked = scores.sort(F.desc("score")).collect()
     assert len(ranked) == 83
     assert all(row.vehicle_id == row.main_reason and row.score > 3 for row in ranked[:3])
     assert ranked[3].score < 1

@@ -62,7 +62,8 @@ def scattered(dice, count, name, spread):
     points = []
     for number in range(count):
         anywhere = (dice.uniform(-90, 90), dice.uniform(-180, 180))
-        north, east = dice.choice([(48.8, 2.3), (48.8, 2.3), (90, anywhere[1]), (-16, 180), anywhere])
+        city, pole, seam = (48.8, 2.3), (90, anywhere[1]), (-16, 180)
+        north, east = dice.choice([city, city, pole, seam, anywhere])
         north = max(-90.0, min(90.0, dice.gauss(north, spread)))
         points.append((f"{name}{number}", north, (dice.gauss(east, spread) + 180) % 360 - 180))
     return points
@@ -81,7 +82,8 @@ def test_neighbours_are_found_across_slices_and_any_gap(spark, readings):
     expected = set()
     for vehicle, rows in readings.items():
         seconds = [second for second, _ in rows]
-        expected |= set(zip(itertools.repeat(vehicle), seconds, [None, *seconds], [*seconds[1:], None]))
+        before, after = [None, *seconds[:-1]], [*seconds[1:], None]
+        expected |= {(vehicle, *row) for row in zip(seconds, before, after, strict=True)}
     assert Counter(rows_of(linked)) == Counter(expected)
 
 
@@ -105,7 +107,8 @@ def test_fixes_are_numbered_within_their_trip(spark, readings):
             start, number = (second, -1) if second - before > 300 else expected[-1][2:]
             expected.append((vehicle, second, start, number + 1))
     numbered = with_trip(as_track(spark, readings))
-    assert sorted(rows_of(numbered, "vehicle_id", "ts", "trip_start", "fix_number")) == sorted(expected)
+    found = rows_of(numbered, "vehicle_id", "ts", "trip_start", "fix_number")
+    assert sorted(found) == sorted(expected)
 
 
 def test_trailing_sums_forget_a_huge_value_without_a_trace(spark, readings):
@@ -115,7 +118,8 @@ def test_trailing_sums_forget_a_huge_value_without_a_trace(spark, readings):
         for vehicle, rows in readings.items()
         for now, _ in rows
     ]
-    assert sorted(rows_of(trailing_sums(as_track(spark, readings), ["value"], 300))) == sorted(expected)
+    sums = trailing_sums(as_track(spark, readings), ["value"], 300)
+    assert sorted(rows_of(sums)) == sorted(expected)
 
 
 def test_copies_come_back_whole_and_heavy_ones_in_shares(spark, settings):

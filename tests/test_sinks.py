@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from uuid import uuid4
@@ -73,6 +74,30 @@ def test_two_jobs_can_write_their_own_fields_at_once(spark, tmp_path):
     assert sorted(rows_of(stored)) == [(str(number), 1, 2) for number in range(5)]
 
 
+def test_a_slow_writer_is_not_lost_behind_a_fast_one(spark, tmp_path):
+    started, overtaken = tmp_path / "started", tmp_path / "overtaken"
+
+    def dawdle(batches):
+        started.touch()
+        while not overtaken.exists():
+            time.sleep(0.05)
+        yield from batches
+
+    slow, fast = vehicle_store(spark, str(tmp_path)), vehicle_store(spark, str(tmp_path))
+    rows = records(spark, ("slow", 1.0, 1.0)).mapInArrow(dawdle, VEHICLE_RECORD)
+    with ThreadPoolExecutor() as pool:
+        slow_write = pool.submit(slow.upsert, rows)
+        try:
+            while not (started.exists() or slow_write.done()):
+                time.sleep(0.05)
+            for number in range(3):
+                fast.replace(records(spark, ("fast", float(number), None)))
+        finally:
+            overtaken.touch()
+        slow_write.result()
+    assert sorted(rows_of(fast.read())) == [("fast", 2, None), ("slow", 1, 1)]
+
+
 def test_a_table_takes_each_write_once_and_reads_as_plain_parquet(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "fixes"), FIX)
     assert table.read().isEmpty()

@@ -37,7 +37,8 @@ def inbox(spark, tmp_path):
 @pytest.fixture
 def resume(spark, tmp_path, inbox):
     """Deliver messages, run a job from where it last stopped, and return all its output."""
-    data_dir = write_tables(tmp_path, locations=[("yard", 48.0, 2.0, 1.0), ("town", 48.0, 2.0, 50.0)])
+    locations = [("yard", 48.0, 2.0, 1.0), ("town", 48.0, 2.0, 50.0)]
+    data_dir = write_tables(tmp_path, locations=locations)
 
     def run(job, *messages, arrived=None):
         if messages:
@@ -75,8 +76,10 @@ def test_stops_and_a_repeated_batch_do_not_change_the_result(
 
 def test_counts_fall_to_zero_and_late_messages_move_nobody_back(resume):
     job = consumer.stream_location_counts
-    assert resume(job, fix_message("a", 10), fix_message("b", 10, 48.1)) == [("town", 2), ("yard", 1)]
-    assert resume(job, fix_message("a", 20, 10.0), fix_message("b", 5)) == [("town", 1), ("yard", 0)]
+    both_in_town = [fix_message("a", 10), fix_message("b", 10, 48.1)]
+    assert resume(job, *both_in_town) == [("town", 2), ("yard", 1)]
+    departure, stale = fix_message("a", 20, 10.0), fix_message("b", 5)
+    assert resume(job, departure, stale) == [("town", 1), ("yard", 0)]
 
 
 def test_sliding_windows_take_late_messages_for_five_minutes(resume):
@@ -93,7 +96,8 @@ def test_a_closed_minute_is_announced_once_and_never_corrected(resume):
     job = windows.stream_fastest_closed_minutes
     assert resume(job, driving("b", 10, 20.0), driving("c", 359.999, 1.0)) == []
     assert resume(job, driving("a", 59, 20.0), driving("c", 360, 1.0)) == [(0, "a", 20)]
-    assert resume(job, driving("c", 30, 99.0), driving("c", 660, 1.0)) == [(0, "a", 20), (300, "c", 1)]
+    too_late = driving("c", 30, 99.0)
+    assert resume(job, too_late, driving("c", 660, 1.0)) == [(0, "a", 20), (300, "c", 1)]
 
 
 def test_a_late_message_joins_open_sessions_but_not_finished_ones(resume):

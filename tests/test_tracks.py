@@ -15,7 +15,7 @@ from tests.comparing import run_sql
 
 
 def by_trip(rows):
-    """Ordered (ts, latitude, longitude) by vehicle and trip start, with times as UTC wall clocks."""
+    """Ordered (ts, latitude, longitude) by vehicle and trip start, in UTC wall-clock time."""
     trips = defaultdict(list)
     for row in sorted(rows, key=lambda row: row["ts"]):
         start, ts = (row[name].replace(tzinfo=None) for name in ("trip_start", "ts"))
