@@ -74,10 +74,14 @@ def wrap_longitude(degrees: Column) -> Column:
 
 
 def cartesian_km(place: Position = HERE) -> tuple[Column, Column, Column]:
-    """Earth-centred x, y and z, which have no seam at the poles or the 180th meridian."""
+    """Earth-centred ``x``, ``y`` and ``z``, which have no seam at a pole or the 180th meridian."""
     north, east = _in_radians(place)
     from_axis = EARTH_RADIUS_KM * F.cos(north)
-    return from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_KM * F.sin(north)
+    return (
+        (from_axis * F.cos(east)).alias("x"),
+        (from_axis * F.sin(east)).alias("y"),
+        (EARTH_RADIUS_KM * F.sin(north)).alias("z"),
+    )
 
 
 def from_cartesian(x: Column, y: Column, z: Column) -> Position:

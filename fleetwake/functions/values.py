@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -20,6 +20,15 @@ def as_column(value: ColumnOrName | float) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
+def evaluated(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``rows`` with the costly columns ``names``, now last, computed once before any filter.
+
+    The optimizer copies a column's expression into every filter on it, but not through a generator.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+
+
 def none_null(names: Sequence[str]) -> Column:
     """True if all the columns are filled. Unlike ``dropna``, this lets NaN pass."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))

@@ -2,20 +2,23 @@
 
 The grid cuts the space around the earth's centre, not the map, so the poles and the 180th
 meridian are places like any other. A chord is never longer than its arc: the cubes that a ball
-touches hold every point within that distance, and the exact haversine test does the rest.
+touches hold every point within that distance, and an exact test does the rest.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import AXES, cartesian_km
+from fleetwake.functions.geo import AXES, EARTH_RADIUS_KM, cartesian_km
 
+# Far more than the rounding error of any distance computed here.
 _SLACK_KM = 1e-6
 
 
 def with_axes(rows: DataFrame) -> DataFrame:
     """Add the earth-centred ``x``, ``y`` and ``z`` that the other functions here work on."""
-    return rows.withColumns(dict(zip(AXES, cartesian_km(), strict=True)))
+    return rows.select("*", *cartesian_km())
 
 
 def own_cube(edge_km: Column | float) -> Column:
@@ -33,7 +36,14 @@ def touched_cubes(rows: DataFrame, radius_km: Column | float, edge_km: Column |
     return cubes.select(*rows.columns, F.xxhash64("edge", *steps).alias("cube"))
 
 
-def is_chord_within(prefix: str, radius_km: Column | float) -> Column:
-    """A test without trigonometry, against the point whose axes are named with ``prefix``."""
-    squares = " + ".join(f"pow({axis} - {prefix}{axis}, 2)" for axis in AXES)
-    return F.expr(f"sqrt({squares})") <= radius_km + _SLACK_KM
+def chord_km(one: str, other: str) -> Column:
+    """The straight line through the earth between two points, given the prefixes of their axes."""
+    differences = [f"({one}{axis} - {other}{axis})" for axis in AXES]
+    return F.sqrt(F.expr(" + ".join(f"{each} * {each}" for each in differences)))
+
+
+def rim_chord_km(radius_km: Column | float) -> Column:
+    """The chord from a circle's centre to its rim, or more than any if it covers the earth."""
+    diameter = 2 * EARTH_RADIUS_KM
+    half_angle = F.lit(radius_km) / diameter
+    return F.when(half_angle <= math.pi / 2, diameter * F.sin(half_angle)).otherwise(diameter + 1)

@@ -1,45 +1,32 @@
-"""The most frequent values of a column in bounded memory (Misra and Gries, 1982)."""
+"""The most frequent values of a column, in one pass and bounded memory."""
 
-from collections.abc import Iterator
-from functools import partial
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.schemas import WHOLE, record
+# The sketches of all tasks are merged in this many groups before they meet in one.
+_MERGE_GROUPS = 256
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, counters: int) -> DataFrame:
-    """``value``, ``estimate`` and ``total`` for the non-null values that may reach ``share``.
+    """``value``, ``estimate`` and ``total`` for the non-null texts that may reach ``share``.
 
-    ``total`` counts all non-null values exactly. An estimate is never too high, and too low by
-    less than ``total / counters``; every value that truly reaches ``share`` is reported. Each
-    task shuffles at most ``counters`` rows, however many different values it reads.
+    ``total`` counts all non-null values exactly. An estimate is never too low, and too high by
+    less than ``3 * total / counters``. Each task shuffles one sketch of that many counters,
+    however many different values it reads.
     """
-    values = rows.select(F.col(column).alias("value")).where(F.isnotnull("value"))
-    total = values.count()
-    summary = record(value=values.schema["value"].dataType, estimate=WHOLE)
+    sketch = F.call_function("approx_top_k_accumulate", column, F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
+    largest = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / share)))
     return (
-        values.mapInArrow(partial(_summarize, counters=counters), summary)
-        .groupBy("value")
-        .agg(F.sum("estimate").alias("estimate"))
-        .where(F.col("estimate") >= total * (share - 1 / counters))
-        .withColumn("total", F.lit(total).cast("long"))
+        rows.where(F.isnotnull(column))
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
+        .where(F.col("total") > 0)
+        .select(F.inline(largest), "total")
+        .toDF("value", "estimate", "total")
+        .where(F.col("estimate") >= F.col("total") * share)
     )
-
-
-def _summarize(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
-    """Count a task's values; whenever there are too many, lower all counts until they fit."""
-    kept = []
-    for batch in batches:
-        fresh = pa.table({"value": batch["value"], "estimate": np.ones(batch.num_rows, np.int64)})
-        groups = pa.concat_tables([*kept, fresh]).group_by("value", use_threads=False)
-        sums = groups.aggregate([("estimate", "sum")])
-        counts = sums["estimate_sum"].to_numpy()
-        if len(counts) > counters:
-            counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
-        kept = [pa.table({"value": sums["value"], "estimate": counts}).filter(counts > 0)]
-    for summary in kept:
-        yield from summary.to_batches()

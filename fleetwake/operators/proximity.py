@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import AXES, HERE, haversine_km, position
-from fleetwake.operators.cubes import is_chord_within, own_cube, touched_cubes, with_axes
+from fleetwake.operators.cubes import chord_km, own_cube, rim_chord_km, touched_cubes, with_axes
 from fleetwake.operators.joins import join_lookup
 from fleetwake.workspace import checkpointed
 
@@ -42,14 +42,14 @@ def close_pairs(
     return (
         visitors.join(residents.hint("merge"), [*_CUBE_KEY, "share"])
         .where((F.col("cube") != F.col("home")) | (ids[0] < ids[1]))
-        .where(is_chord_within("other_", radius_km) & (F.col("party") != F.col("other_party")))
+        .where(chord_km("", "other_") < rim_chord_km(radius_km))
+        .where(F.col("party") != F.col("other_party"))
         .select(
             "slot",
             F.least(*ids).alias("vehicle_a"),
             F.greatest(*ids).alias("vehicle_b"),
             haversine_km(HERE, position("other_")).alias("distance_km"),
         )
-        .where(F.col("distance_km") < radius_km)
     )
 
 

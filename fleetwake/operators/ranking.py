@@ -17,8 +17,7 @@ INSTANT_KEY = ("ts", "vehicle_id")
 
 def smallest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``keys`` and ``columns`` of each key's smallest row, comparing column by column."""
-    smallest = rows.groupBy(*keys).agg(F.min(F.struct(*columns)).alias("smallest"))
-    return smallest.select(*keys, "smallest.*")
+    return top_per_group(rows.select(*keys, *columns), keys, columns, 1).drop("place")
 
 
 def top_per_group(

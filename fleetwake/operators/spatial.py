@@ -1,7 +1,8 @@
 """Joining points to the watched locations that contain them, as an equi-join on cubes.
 
 Circles range from a car park to a country, so each is filed on the grid that suits its radius,
-and a point looks up its own cube on every grid.
+and a point looks up its own cube on every grid. A chord grows with its arc, so a radius is turned
+into a chord once, and testing a point against a circle takes no trigonometry.
 """
 
 from collections.abc import Sequence
@@ -14,14 +15,12 @@ from fleetwake.functions.geo import (
     EARTH_RADIUS_KM,
     HERE,
     IS_IN_RANGE_SQL,
-    Position,
-    haversine_km,
     haversine_sql,
     is_in_range,
     position,
 )
 from fleetwake.functions.values import is_finite
-from fleetwake.operators.cubes import is_chord_within, own_cube, touched_cubes, with_axes
+from fleetwake.operators.cubes import chord_km, own_cube, rim_chord_km, touched_cubes, with_axes
 from fleetwake.operators.joins import JoinType, join_lookup
 
 CUBE_EDGES_KM = (1.0, 16.0, 256.0, 4096.0)
@@ -29,20 +28,23 @@ CUBE_EDGES_KM = (1.0, 16.0, 256.0, 4096.0)
 CENTRE = position("centre_")
 
 
-def is_inside(place: Position) -> Column:
-    """On rows from :func:`join_containing_locations`: whether the location contains ``place``."""
-    return haversine_km(CENTRE, place) < F.col("radius_km")
+def is_inside(prefix: str = "") -> Column:
+    """On rows from :func:`join_containing_locations`: whether the location contains a point.
+
+    The point's earth-centred axes are the columns, or struct fields, named with ``prefix``.
+    """
+    return chord_km(prefix, "centre_") < F.col("rim_km")
 
 
 def _location_cubes(locations: DataFrame) -> DataFrame:
     """Each usable circle under the cubes it touches, on the finest grid that it spans few of."""
-    radius = F.least("radius_km", F.lit(2 * EARTH_RADIUS_KM))
+    radius, rim = F.col("radius_km"), F.col("rim_km")
     edge = F.coalesce(
-        *[F.when(radius <= 2 * edge, edge) for edge in CUBE_EDGES_KM], F.lit(CUBE_EDGES_KM[-1])
+        *[F.when(rim <= 2 * edge, edge) for edge in CUBE_EDGES_KM], F.lit(CUBE_EDGES_KM[-1])
     )
-    usable = locations.where(is_in_range() & is_finite("radius_km") & (F.col("radius_km") > 0))
-    circles = with_axes(usable.select("location_name", *HERE, "radius_km"))
-    return touched_cubes(circles, radius, edge).withColumnsRenamed(
+    usable = locations.where(is_in_range() & is_finite(radius) & (radius > 0))
+    circles = usable.select("location_name", *HERE, rim_chord_km(radius).alias("rim_km"))
+    return touched_cubes(with_axes(circles), rim, edge).withColumnsRenamed(
         {name: f"centre_{name}" for name in (*HERE, *AXES)}
     )
 
@@ -53,18 +55,18 @@ def _probe_locations(points: DataFrame, locations: DataFrame, how: JoinType) ->
         .withColumn("edge_km", F.explode(F.lit(list(CUBE_EDGES_KM))))
         .withColumn("cube", own_cube(F.col("edge_km")))
     )
-    contains = [is_chord_within("centre_", F.col("radius_km")), is_inside(HERE)]
-    return join_lookup(probes, _location_cubes(locations), ["cube"], how, contains)
+    return join_lookup(probes, _location_cubes(locations), ["cube"], how, [is_inside()])
 
 
 def join_containing_locations(points: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per point and location that holds it strictly within ``radius_km``.
 
-    Adds ``location_name``, ``centre_latitude``, ``centre_longitude`` and ``radius_km``. A location
+    Adds ``location_name``, the :data:`CENTRE`, and what :func:`is_inside` needs. A location
     without coordinates in range and a finite radius contains nothing.
     """
+    circle = [*CENTRE, *[f"centre_{axis}" for axis in AXES], "rim_km"]
     matches = _probe_locations(points, locations, "inner")
-    return matches.select(*points.columns, "location_name", *CENTRE, "radius_km")
+    return matches.select(*points.columns, "location_name", *circle)
 
 
 def containing_names(points: DataFrame, locations: DataFrame, keys: Sequence[str]) -> DataFrame:

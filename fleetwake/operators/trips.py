@@ -81,8 +81,10 @@ def with_trip(track: DataFrame) -> DataFrame:
         *SLICE_KEY, "trip_start", fixes_before.alias("fixes_before")
     )
     in_slice = Window.partitionBy(SLICE_KEY).orderBy("ts")
+    # Every fix has a match. An inner join would add a null test to one branch only, and the two
+    # would no longer share one scan of the track.
     return (
-        sliced.join(slices, SLICE_KEY)
+        sliced.join(slices, SLICE_KEY, "left")
         .withColumn("fix_number", F.col("fixes_before") + F.row_number().over(in_slice) - 1)
         .drop("slice", "fixes_before")
     )

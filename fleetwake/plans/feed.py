@@ -26,7 +26,7 @@ from fleetwake.workspace import written
 
 CANDIDATE_WAITS_S = (2, 5, 10, 30, 60, 300, 900, 3600)
 FLOODING_SHARE = 0.001
-SENDER_COUNTERS = 20_000
+SENDER_COUNTERS = 30_000
 # Brokers stamp whole milliseconds, so a slice has at most 600,000 arrival times at any volume.
 ARRIVAL_SLICE_S = 600
 
@@ -177,14 +177,12 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the keys with a thousandth of the raw topic or more, which skew its partitions.
 
-    Counts are too low by less than 0.005% of ``total_messages``, and never too high.
+    Counts are too high by less than 0.01% of ``total_messages``, and never too low.
     """
     messages = read_table(spark, data_dir, "location_messages")
-    return frequent_values(messages, "msg_key", FLOODING_SHARE, SENDER_COUNTERS).select(
-        F.col("value").cast("string").alias("sender"),
-        F.col("estimate").alias("messages"),
-        F.col("total").alias("total_messages"),
-    )
+    senders = messages.select(F.col("msg_key").cast("string").alias("sender"))
+    heavy = frequent_values(senders, "sender", FLOODING_SHARE, SENDER_COUNTERS)
+    return heavy.toDF("sender", "messages", "total_messages")
 
 
 PARSED_MESSAGES_SQL = f"""

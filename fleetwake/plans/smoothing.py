@@ -6,98 +6,35 @@ Jitter is then averaged out by fitting steady motion to the trusted fixes around
 All of it works in earth-centred coordinates, so the 180th meridian needs no care.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import AXES, HERE, from_cartesian, haversine_km
-from fleetwake.functions.times import HOUR, MICROS, clock_phase, utc_date
-from fleetwake.functions.values import MAX_PLAUSIBLE_SPEED, is_plausible_speed
-from fleetwake.operators.cubes import with_axes
+from fleetwake.functions.times import clock_phase, time_slot, utc_date
+from fleetwake.functions.values import is_plausible_speed
 from fleetwake.operators.joins import join_lookup
-from fleetwake.operators.sequences import into_slices
-from fleetwake.plans.cleaning import clean_track
-from fleetwake.plans.quality import find_shared_ids
+from fleetwake.operators.line_fits import fit_motion
+from fleetwake.plans.cleaning import clean_track, valid_fixes
 from fleetwake.sources.tables import read_table
 from fleetwake.workspace import checkpointed
 
-NEIGHBOURS_PER_SIDE = 3
-NEIGHBOUR_REACH_S = 15
-# A neighbour this far away in time has half the weight of the fix itself.
-HALF_WEIGHT_S = 2.0
-MAX_STEP_S = 60
-# A tracker has at most one fix per second, so an hour of this many stays under 400,000 rows.
-TRACKERS_PER_GROUP = 100
-
-_FITTED = """
-    vehicle_id string, tracker bigint, micros bigint, latitude double, longitude double,
-    x double, y double, z double, speed double, distance_km double, is_outlier boolean
-"""
-
 
 def _with_tracker(fixes: DataFrame) -> DataFrame:
     """The clean track with ``tracker``: the clock phase on days when the id is shared, else 0."""
-    shared = checkpointed(find_shared_ids(fixes).select("vehicle_id", "fix_date", "max_trackers"))
-    tracker = F.when(F.isnotnull("max_trackers"), clock_phase("ts")).otherwise(0)
+    shared_days = checkpointed(
+        valid_fixes(fixes)
+        .groupBy("vehicle_id", time_slot("ts", 1))
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        .where(F.col("first") < F.col("last"))
+        .select("vehicle_id", utc_date("first").alias("fix_date"), F.lit(True).alias("is_shared"))
+        .distinct()
+    )
     dated = clean_track(fixes).withColumn("fix_date", utc_date("ts"))
-    marked = join_lookup(dated, shared, ["vehicle_id", "fix_date"], "left")
+    marked = join_lookup(dated, shared_days, ["vehicle_id", "fix_date"], "left")
+    tracker = F.when(F.col("is_shared"), clock_phase("ts")).otherwise(0)
     return marked.select("vehicle_id", tracker.alias("tracker"), "ts", *HERE)
 
 
-def _is_drivable(km: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-    return km * HOUR <= MAX_PLAUSIBLE_SPEED * np.abs(seconds)
-
-
-def _fit_lines(
-    seconds: np.ndarray, shifts: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per fix, the offset and velocity of the weighted least-squares line through its neighbours.
-
-    The offset is NaN without any weighted neighbour, and the velocity with fewer than two.
-    """
-    total = weights.sum(1, keepdims=True)
-    shares = weights / np.where(total > 0, total, np.nan)
-    mean_time = (shares * seconds).sum(1, keepdims=True)
-    spread = (shares * (seconds - mean_time) ** 2).sum(1, keepdims=True)
-    leverage = shares * (seconds - mean_time) / np.where(spread > 1e-9, spread, np.nan)
-    velocity = np.einsum("fn,fna->fa", leverage, shifts)
-    return np.einsum("fn,fna->fa", shares, shifts) - np.nan_to_num(velocity) * mean_time, velocity
-
-
-def _fit_group(fixes: pa.Table) -> pa.Table:
-    """Smooth one slice of a few trackers. Arrays have a row per fix and a column per neighbour."""
-    fixes = fixes.sort_by([("tracker", "ascending"), ("micros", "ascending")])
-    tracker, micros = fixes["tracker"].to_numpy(), fixes["micros"].to_numpy()
-    points = np.column_stack([fixes[axis] for axis in AXES])
-
-    wanted = np.arange(len(fixes))[:, None] + range(-NEIGHBOURS_PER_SIDE, NEIGHBOURS_PER_SIDE + 1)
-    around = wanted.clip(0, len(fixes) - 1)
-    is_same_tracker = (around == wanted) & (tracker[around] == tracker[:, None])
-    seconds, shifts = (micros[around] - micros[:, None]) / MICROS, points[around] - points[:, None]
-    is_near = is_same_tracker & (np.abs(seconds) <= NEIGHBOUR_REACH_S)
-
-    votes = np.where(_is_drivable(np.linalg.norm(shifts, axis=2), seconds), 1, -1)
-    is_outlier = (votes * (is_near & (seconds != 0))).sum(1) < 0
-    weights = (is_near & ~is_outlier[around]) / (1 + (seconds / HALF_WEIGHT_S) ** 4)
-    offset, velocity = _fit_lines(seconds, shifts, weights)
-    fitted = points + offset
-
-    previous = NEIGHBOURS_PER_SIDE - 1
-    step_km = np.linalg.norm(fitted - fitted[around[:, previous]], axis=1)
-    step_s = np.where(is_same_tracker[:, previous], -seconds[:, previous], np.inf)
-    is_driven = (step_s <= MAX_STEP_S) & _is_drivable(step_km, step_s)
-    estimates = {
-        **dict(zip(AXES, fitted.T, strict=True)),
-        "speed": np.linalg.norm(velocity, axis=1) * HOUR,
-        "distance_km": np.where(is_driven, step_km, np.nan),
-        "is_outlier": is_outlier,
-    }
-    columns = {name: fixes[name] for name in ("vehicle_id", "tracker", "micros", *HERE)}
-    columns |= {name: pa.array(values, from_pandas=True) for name, values in estimates.items()}
-    return pa.table(columns).filter(~fixes["lent"].to_numpy())
-
-
 def smooth(fixes: DataFrame) -> DataFrame:
     """One row per vehicle and instant with the estimated position and ``speed``.
 
@@ -105,20 +42,11 @@ def smooth(fixes: DataFrame) -> DataFrame:
     minute or a leap no vehicle can make. ``correction_km`` is the way from the raw fix. The
     estimate is null for an outlier with no trusted fix nearby, and the speed for a lone fix.
     """
-    margin_s = 2 * NEIGHBOUR_REACH_S
-    fitted = (
-        with_axes(into_slices(_with_tracker(fixes), HOUR, MAX_STEP_S + margin_s, margin_s))
-        .withColumn("micros", F.unix_micros("ts"))
-        .drop("ts")
-        .withColumn("group", F.floor(F.col("tracker") / TRACKERS_PER_GROUP))
-        .groupBy("slice", "vehicle_id", "group")
-        .applyInArrow(_fit_group, _FITTED)
-    )
     estimate = from_cartesian(*map(F.col, AXES))
-    return fitted.select(
+    return fit_motion(_with_tracker(fixes)).select(
         "vehicle_id",
         "tracker",
-        F.timestamp_micros("micros").alias("ts"),
+        "ts",
         estimate.latitude.alias("latitude"),
         estimate.longitude.alias("longitude"),
         F.when(is_plausible_speed(), F.col("speed")).alias("speed"),

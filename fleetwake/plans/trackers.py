@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import HERE, haversine_km, haversine_sql, map_cell, position, speed_kmh
 from fleetwake.functions.times import seconds_between, seconds_between_sql, utc_date
-from fleetwake.functions.values import is_plausible_speed, is_standing
+from fleetwake.functions.values import evaluated, is_plausible_speed, is_standing
 from fleetwake.operators.joins import join_lookup
 from fleetwake.operators.pairing import PARTNER_WAIT_S
 from fleetwake.operators.sequences import with_previous
@@ -49,14 +49,14 @@ def find_dead_zones(
 
     ``missed_km`` is the straight-line distance across them, which the enricher never counts.
     """
-    outages = (
+    gaps = (
         with_previous(track, HERE, TRIP_GAP_S)
         .withColumn("outage_s", seconds_between("previous.ts", "ts"))
         .where(F.col("outage_s") >= min_outage_s)
         .withColumn("missed_km", haversine_km(position("previous."), HERE))
-        .withColumn("speed", speed_kmh("missed_km", "outage_s"))
-        .where(is_plausible_speed() & ~is_standing())
     )
+    speed = speed_kmh("missed_km", "outage_s")
+    outages = evaluated(gaps, ["missed_km"]).where(is_plausible_speed(speed) & ~is_standing(speed))
     return outages.groupBy(*map_cell(cells_per_degree, position("previous."))).agg(
         F.count("*").alias("outages"),
         F.count_distinct("vehicle_id").alias("vehicles"),

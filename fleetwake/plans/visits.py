@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import HERE, position
+from fleetwake.functions.geo import HERE, cartesian_km, position
 from fleetwake.functions.times import (
     HOUR,
     floor_time,
@@ -12,7 +12,13 @@ from fleetwake.functions.times import (
     time_slot,
     utc_date,
 )
-from fleetwake.operators.sequences import slice_seconds, so_far, summarize_runs, with_previous
+from fleetwake.operators.sequences import (
+    SLICE_KEY,
+    slice_seconds,
+    so_far,
+    summarize_runs,
+    with_previous,
+)
 from fleetwake.operators.spatial import (
     containing_locations_sql,
     is_inside,
@@ -29,11 +35,27 @@ from fleetwake.sources.tables import read_table
 
 
 def find_visits(track: DataFrame, locations: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
-    """The unbroken runs of a vehicle's fixes inside a location; overlapping ones count apart."""
+    """The unbroken runs of a vehicle's fixes inside a location; overlapping ones count apart.
+
+    Only the fixes at which a run begins or ends within a slice are kept after the join. Their
+    numbers in the slice tell how many fixes lie between them.
+    """
+    in_slice = Window.partitionBy(SLICE_KEY).orderBy("ts")
+    next_unless_gap = F.lead(F.when(F.isnotnull("previous"), F.struct(*HERE))).over(in_slice)
+    linked = (
+        with_previous(track, HERE, max_gap_s)
+        .withColumns({"number": F.row_number().over(in_slice), "next": next_unless_gap})
+        .withColumn("previous", F.struct(*cartesian_km(position("previous."))))
+        .withColumn("next", F.struct(*cartesian_km(position("next."))))
+    )
+    begins, ends = (~F.coalesce(is_inside(side), F.lit(False)) for side in ("previous.", "next."))
+    number = F.col("number")
+    fixes = F.when(ends, number).otherwise(0) - F.when(begins, number - 1).otherwise(0)
     visits = summarize_runs(
-        join_containing_locations(with_previous(track, HERE, max_gap_s), locations),
+        join_containing_locations(linked, locations).where(begins | ends),
         ["vehicle_id", "location_name"],
-        continues=is_inside(position("previous.")),
+        continues=~begins,
+        measures={"fix_count": (F.sum, fixes)},
     )
     return visits.select(
         "location_name",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from fleetwake.functions.values import finite_or_null
+from fleetwake.functions.values import evaluated, finite_or_null
 from fleetwake.schemas import ENRICHED_VALUE, INSTANT, NUMBER, RAW_VALUE, STAGED_FIX, TEXT
 
 _DOCUMENT = "string(msg_value)"
@@ -86,9 +86,7 @@ def decode(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) ->
     as_list = f"'[' || {_DOCUMENT} || ',null]'"
     items = f"from_json({as_list}, 'array<struct<{tokens}>>', {_READ_OPTIONS}) AS _items"
     fields = messages.selectExpr("*", items).selectExpr(*keep, *map(_read_field, schema))
-    # A filter on the fields cannot be pushed through a generator, so each message is parsed once
-    # and not once more for every field that is tested.
-    return fields.select(*keep, F.inline(F.array(F.struct(*schema.names))))
+    return evaluated(fields, schema.names)
 
 
 def raw_fixes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from fleetwake.functions.geo import HERE, position
 from fleetwake.functions.times import MICROS
 from fleetwake.operators.pairing import PARTNER_WAIT_S, TICK_S, pair_with_earlier, with_motion
-from fleetwake.operators.ranking import INSTANT_KEY
+from fleetwake.operators.ranking import INSTANT_KEY, top_per_group
 from fleetwake.schemas import ARRIVAL_ORDER, FIX, STAGED_FIX, WHOLE, record
 from fleetwake.sinks.tables import WriteId
 from fleetwake.streaming.runner import BatchHandler, Progress, start_job
@@ -35,14 +35,12 @@ RepeatRule = Callable[[DataFrame], DataFrame]
 _WAITING_FIX = StructType([*FIX, *record(old_copies=WHOLE)])
 
 
-def _old_copies() -> Column:
-    return F.zeroifnull(F.sum("old_copies")).alias("old_copies")
-
-
 def every_copy(fixes: DataFrame) -> DataFrame:
     """The rule under which a repeated fix forms its pairs once for each time that it was sent."""
-    copies = F.sum(F.coalesce("old_copies", F.lit(1))).alias("copies")
-    return fixes.groupBy(*INSTANT_KEY, *HERE).agg(copies, _old_copies())
+    return fixes.groupBy(*INSTANT_KEY, *HERE).agg(
+        F.sum(F.coalesce("old_copies", F.lit(1))).alias("copies"),
+        F.zeroifnull(F.sum("old_copies")).alias("old_copies"),
+    )
 
 
 def first_arrival(fixes: DataFrame) -> DataFrame:
@@ -50,10 +48,9 @@ def first_arrival(fixes: DataFrame) -> DataFrame:
 
     New fixes need the columns of their arrival. Waiting fixes have none, so they sort first.
     """
-    first = F.min(F.struct(*ARRIVAL_ORDER, *HERE))
-    return fixes.groupBy(*INSTANT_KEY).agg(
-        *[first[name].alias(name) for name in HERE], F.lit(1).alias("copies"), _old_copies()
-    )
+    firsts = top_per_group(fixes, INSTANT_KEY, [*ARRIVAL_ORDER, *HERE], 1)
+    old_copies = F.zeroifnull("old_copies").alias("old_copies")
+    return firsts.select(*FIX.names, F.lit(1).alias("copies"), old_copies)
 
 
 def _new_pairs(fixes: DataFrame) -> DataFrame:

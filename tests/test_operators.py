@@ -217,11 +217,12 @@ def test_least_costs_follow_paths_in_and_out_of_tiles(spark, dice):
     assert sorted(rows_of(found)) == sorted((*cell, cost) for cell, cost in expected.items())
 
 
-def test_frequent_values_keep_their_bound_when_counters_overflow(spark, settings, dice):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
+def test_frequent_values_keep_their_bound_when_counters_overflow(spark, dice):
     values = [str(int(dice.paretovariate(0.25))) for _ in range(20_000)]
     table = frame(spark, [(value,) for value in [*values, None]], record(key=TEXT))
     found, truth = rows_of(frequent_values(table, "key", share=0.03, counters=100)), Counter(values)
     assert {value for value, _, _ in found} >= {value for value, n in truth.items() if n >= 600}
-    assert all(0 < truth[value] - estimate < 200 for value, estimate, _ in found)
+    assert len(truth) > 1000
+    errors = [estimate - truth[value] for value, estimate, _ in found]
+    assert min(errors) >= 0 and max(errors) < 200
     assert {total for _, _, total in found} == {20_000}

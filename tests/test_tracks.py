@@ -11,7 +11,7 @@ from fleetwake.operators.trips import with_trip_sql
 from fleetwake.plans import smoothing, tracks
 from fleetwake.plans.cleaning import CLEAN_TRACK_SQL, read_track
 from tests.building import KM_PER_DEGREE, at, distance_km, frame
-from tests.comparing import run_sql
+from tests.comparing import assert_same_tables, run_sql
 
 
 def by_trip(rows):
@@ -114,6 +114,14 @@ def test_smoothing_recovers_a_noisy_path_with_jumps(spark):
     assert (alone.latitude, alone.longitude) == pytest.approx((1, 2)) and alone.speed is None
 
 
+def test_smoothing_does_not_depend_on_how_tasks_cut_their_batches(spark, settings, awkward_dir):
+    whole = smoothing.track_smoothing(spark, awkward_dir).toArrow()
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    assert_same_tables(smoothing.track_smoothing(spark, awkward_dir).toArrow(), whole)
+    instants = run_sql(f"SELECT vehicle_id, ts FROM {CLEAN_TRACK_SQL}", awkward_dir)
+    assert_same_tables(whole.select(["vehicle_id", "ts"]), instants)
+
+
 def test_smoothing_keeps_the_trackers_of_a_shared_id_apart(spark):
     fixes = [
         ("default", *true_position(second, east), at(second + phase))
