@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import EARTH_RADIUS_KM, HERE, haversine_km, map_cell, position
+from fleetwake.operators.joins import join_salted
 from fleetwake.operators.ranking import top_per_group
 from fleetwake.operators.sequences import so_far
 from fleetwake.workspace import written
@@ -37,11 +38,12 @@ def nearest_targets(
     placed_targets = written(contenders.withColumn("cell", finest_cell))
     placed_seekers = written(seekers.withColumn("cell", finest_cell))
 
-    candidates = _promising_cell_pairs(placed_seekers, placed_targets, count).join(
+    candidates = join_salted(
         placed_targets.withColumnsRenamed({c: f"target_{c}" for c in ("cell", *HERE)}),
-        "target_cell",
+        _promising_cell_pairs(placed_seekers, placed_targets, count),
+        ["target_cell"],
     )
-    measured = placed_seekers.join(candidates, "cell").select(
+    measured = join_salted(placed_seekers, candidates, ["cell"]).select(
         *seekers.columns, name, haversine_km(HERE, position("target_")).alias("distance_km")
     )
     return top_per_group(measured, seeker_keys, ["distance_km", name], count)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import (
     AXES,
-    EARTH_RADIUS_KM,
     HERE,
     IS_IN_RANGE_SQL,
     haversine_sql,

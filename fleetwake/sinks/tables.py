@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from fleetwake.schemas import STAGED_FIX, TEXT, record
 from fleetwake.sinks.files import Folder
 
+DELTA_FORMAT = "delta"
+
 
 class WriteId(NamedTuple):
     """Names one write, so that a sink can recognise it when it is offered again.
@@ -46,7 +48,7 @@ class AppendTable:
         rows = rows.select(self.schema.names)
         if self.format == "delta":
             transaction = {"txnAppId": write.writer, "txnVersion": write.number}
-            rows.write.save(self.path, format="delta", mode="append", **transaction)
+            rows.write.save(self.path, format=DELTA_FORMAT, mode="append", **transaction)
             return
         folder, name = Folder(self.spark, self.path), f"batch={write.writer}-{write.number}"
         if not folder.has(name):
@@ -55,7 +57,7 @@ class AppendTable:
     def read(self) -> DataFrame:
         """All rows of the table."""
         if self.format == "delta":
-            return self.spark.read.load(self.path, format="delta")
+            return self.spark.read.load(self.path, format=DELTA_FORMAT)
         return self.read_by_batch().drop("batch")
 
     def read_by_batch(self) -> DataFrame:

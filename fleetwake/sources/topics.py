@@ -13,6 +13,8 @@ from fleetwake.schemas import MESSAGE
 from fleetwake.sinks.tables import AppendTable, WriteId
 from fleetwake.sources.tables import spread_small_file
 
+KAFKA_FORMAT = "kafka"
+
 # monotonically_increasing_id counts the rows of a task in its lowest 33 bits.
 _OFFSETS_PER_WRITE = 2**33
 
@@ -74,14 +76,14 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def stream(self) -> DataFrame:
-        records = self.spark.readStream.load(format="kafka", subscribe=self.name, **self.connection)
-        return records.select("offset", "partition", "key", "value", "timestamp").toDF(
-            *MESSAGE.names
-        )
+        reader = self.spark.readStream.format(KAFKA_FORMAT).options(**self.connection)
+        records = reader.load(subscribe=self.name)
+        envelope = records.select("offset", "partition", "key", "value", "timestamp")
+        return envelope.toDF(*MESSAGE.names)
 
     def publish(self, messages: DataFrame, write: WriteId) -> None:
         records = messages.select("msg_key", "msg_value").toDF("key", "value")
-        records.write.save(format="kafka", mode="append", topic=self.name, **self.connection)
+        records.write.save(format=KAFKA_FORMAT, mode="append", topic=self.name, **self.connection)
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

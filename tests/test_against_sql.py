@@ -29,6 +29,7 @@ from fleetwake.streaming import (
     geofence,
     quarantine,
     radius_history,
+    recent_speed,
     sessions,
     silence,
     windows,
@@ -53,6 +54,7 @@ JOB_SQL = {
     windows.stream_fastest_closed_minutes: windows.CLOSED_MINUTES_SQL,
     fleet_minutes.stream_fleet_by_minute: fleet_minutes.FLEET_MINUTES_SQL,
     radius_history.stream_radius_by_batch: radius_history.RADIUS_HISTORY_SQL,
+    recent_speed.stream_recent_speed: recent_speed.RECENT_SPEEDS_SQL,
     sessions.stream_driving_sessions: sessions.SESSIONS_SQL,
     geofence.stream_geofence_alerts: geofence.GEOFENCE_EVENTS_SQL,
     silence.stream_silence_alerts: silence.SILENCES_SQL,

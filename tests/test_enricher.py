@@ -124,6 +124,22 @@ def test_a_crash_between_the_two_outputs_loses_and_repeats_nothing(
     assert sorted(rows_of(enriched_fixes(topic.read()))) == sorted(rows_of(stage.read()))
 
 
+def test_losing_all_cached_rows_in_the_middle_of_a_batch_changes_nothing(spark, tmp_path, inbox):
+    stage, topic = stage_table(spark, str(tmp_path)), output_topic(spark, str(tmp_path), "out")
+
+    class TopicAfterLoss:
+        def publish(self, messages, write):
+            spark.catalog.clearCache()
+            topic.publish(messages, write)
+
+    progress = Progress(str(tmp_path / "progress"))
+    for seconds in [(1, 2), (2, 3), (4,)]:
+        inbox.send(*ticks("a", *seconds))
+        wait_for(enricher.start_enricher(inbox.topic, stage, TopicAfterLoss(), progress))
+    assert sorted(rows_of(stage.read(), "ts")) == [(2,), (2,), (3,), (3,), (4,)]
+    assert sorted(rows_of(enriched_fixes(topic.read()))) == sorted(rows_of(stage.read()))
+
+
 def test_published_messages_hold_the_stage_rows_keyed_by_vehicle(spark, awkward_dir):
     messages = enricher.enricher_topic_messages(spark, awkward_dir)
     assert messages.where("msg_key IS DISTINCT FROM vehicle_id").isEmpty()

@@ -10,6 +10,7 @@ from fleetwake.streaming import (
     fleet_minutes,
     geofence,
     radius_history,
+    recent_speed,
     sessions,
     silence,
     windows,
@@ -25,6 +26,7 @@ BATCHING_DOES_NOT_MATTER = {
     consumer.stream_latest_position: ("enriched_messages", consumer.LATEST_POSITIONS_SQL),
     consumer.stream_location_counts: ("enriched_messages", consumer.LOCATION_COUNTS_SQL),
     radius_history.stream_radius_by_batch: ("enriched_messages", radius_history.RADIUS_HISTORY_SQL),
+    recent_speed.stream_recent_speed: ("enriched_messages", recent_speed.RECENT_SPEEDS_SQL),
     silence.stream_silence_alerts: ("location_messages", silence.SILENCES_SQL),
 }
 
@@ -92,6 +94,14 @@ def test_sliding_windows_take_late_messages_for_five_minutes(resume):
     assert first_window(driving("a", 20, 90.0)) == [(2, 15)]
 
 
+def test_the_recent_speed_follows_each_vehicles_own_clock(resume):
+    job, parked = recent_speed.stream_recent_speed, ("b", None, 5)
+    assert resume(job, driving("a", 0, 10.0), driving("b", 0, 5.0)) == [("a", None, 10), parked]
+    assert resume(job, driving("a", 299.9, 30.0)) == [("a", None, 20), parked]
+    too_old = driving("a", 0.5, 99.0)
+    assert resume(job, driving("a", 300, 50.0), too_old) == [("a", None, 40), parked]
+
+
 def test_a_closed_minute_is_announced_once_and_never_corrected(resume):
     job = windows.stream_fastest_closed_minutes
     assert resume(job, driving("b", 10, 20.0), driving("c", 359.999, 1.0)) == []
