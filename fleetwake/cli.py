@@ -55,8 +55,8 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 def _list(args: argparse.Namespace) -> None:
     """List the jobs that `run` accepts."""
-    for name, job in find_jobs().items():
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in find_jobs().items()}
+    print("\n".join(f"{name:30} {summary}" for name, summary in summaries.items()))
 
 
 def _job_parameters(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:

@@ -2,7 +2,8 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,16 @@ def speed_profiles(staged: DataFrame, min_fixes: int = 60) -> DataFrame:
     )
 
 
+def _tightest_clustering(points: DataFrame, styles: int) -> KMeansModel:
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct profiles than styles.
+        return KMeans(k=styles, maxIter=40, tol=0.01, solver="row", seed=seed).fit(points)
+
+    with ThreadPoolExecutor() as pool:
+        return min(pool.map(fit, SEEDS), key=lambda model: model.summary.trainingCost)
+
+
 def assign_styles(profiles: DataFrame, styles: int = 3) -> DataFrame:
     """Add ``style``, numbered from 0 for the slowest cluster of standardised profiles."""
     profiles = checkpointed(profiles)
@@ -40,11 +51,7 @@ def assign_styles(profiles: DataFrame, styles: int = 3) -> DataFrame:
         return profiles.withColumn("style", F.lit(0))
     vector = array_to_vector(F.array(standard_scores(profiles, PROFILE)))
     points = profiles.withColumn("features", vector)
-    # The block solver fails when there are fewer distinct profiles than styles.
-    kmeans = KMeans(k=styles, maxIter=40, tol=0.01, solver="row")
-    with ThreadPoolExecutor() as pool:
-        fits = list(pool.map(lambda seed: kmeans.fit(points, {kmeans.seed: seed}), SEEDS))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    best = _tightest_clustering(points, styles)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     style = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]
     return best.transform(points).select(*profiles.columns, style.alias("style"))

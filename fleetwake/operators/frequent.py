@@ -24,8 +24,9 @@ def frequent_values(rows: DataFrame, column: str, share: float, counters: int) -
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Without a key, Spark 4.1 fails to merge sketches in a task that has no rows.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
         .select(F.inline(largest), "total")
         .toDF("value", "estimate", "total")
         .where(F.col("estimate") >= F.col("total") * share)

@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType
 
 from fleetwake.functions.geo import AXES, HERE
 from fleetwake.functions.times import HOUR, MICROS
-from fleetwake.functions.values import MAX_PLAUSIBLE_SPEED
+from fleetwake.functions.values import MAX_PLAUSIBLE_SPEED, MOVING_SPEED
 from fleetwake.operators.cubes import with_axes
 from fleetwake.operators.sequences import into_slices
 from fleetwake.schemas import NUMBER, TEXT, WHOLE, record
@@ -85,16 +85,17 @@ def _fit(fixes: pa.RecordBatch, stretch: np.ndarray) -> pa.RecordBatch:
     is_outlier = (votes * (is_near & (seconds != 0))).sum(1) < 0
     weights = (is_near & ~is_outlier[around]) / (1 + (seconds / HALF_WEIGHT_S) ** 4)
     offset, velocity = _fit_lines(seconds, shifts, weights)
-    fitted = points + offset
+    fitted, speed = points + offset, np.linalg.norm(velocity, axis=1) * HOUR
 
     previous = NEIGHBOURS_PER_SIDE - 1
     step_km = np.linalg.norm(fitted - fitted[around[:, previous]], axis=1)
     step_s = np.where(is_same_stretch[:, previous], -seconds[:, previous], np.inf)
     is_driven = (step_s <= MAX_STEP_S) & _is_drivable(step_km, step_s)
+    is_parked = (speed < MOVING_SPEED) & (step_km * HOUR < MOVING_SPEED * step_s)
     estimates = {
         **dict(zip(AXES, fitted.T, strict=True)),
-        "speed": np.linalg.norm(velocity, axis=1) * HOUR,
-        "distance_km": np.where(is_driven, step_km, np.nan),
+        "speed": speed,
+        "distance_km": np.select([~is_driven, is_parked], [np.nan, 0.0], step_km),
         "is_outlier": is_outlier,
     }
     columns = {name: fixes[name] for name in _FITTED.names if name not in estimates}

@@ -12,6 +12,8 @@ from fleetwake.operators.joins import join_lookup
 from fleetwake.workspace import checkpointed
 
 POINTS_PER_SHARE = 256
+# Larger cubes mean more comparisons but fewer rows to shuffle: here about two visits per point.
+RADII_PER_EDGE = 4.0
 
 _CUBE_KEY = ["cube", "slot"]
 
@@ -28,7 +30,7 @@ def close_pairs(
     default every vehicle is a party of its own; ``party`` may name another text column. A crowded
     cube is dealt into shares that different tasks compare. ``points`` are read several times.
     """
-    edge = 2.0 * radius_km
+    edge = RADII_PER_EDGE * radius_km
     placed = with_axes(points.select("slot", "vehicle_id", *HERE, F.col(party).alias("party")))
     residents = placed.withColumn("cube", own_cube(edge))
     visitors = touched_cubes(placed.withColumn("home", own_cube(edge)), radius_km, edge)

@@ -54,6 +54,18 @@ def slice_seconds(spark: SparkSession) -> int:
     return SLICE_SECONDS.read(spark) or max(fitting, default=min(SLICE_WIDTHS_S))
 
 
+def gather_slices(track: DataFrame) -> DataFrame:
+    """Bring each slice of a vehicle into one task, if the session's shuffles are wide.
+
+    Cleaning scatters a track over all partitions. Among thousands of them an aggregation by place
+    finds nothing to combine, and would shuffle every row as often as it has fanned out.
+    """
+    width = slice_seconds(track.sparkSession)
+    if width >= max(SLICE_WIDTHS_S):
+        return track
+    return track.repartition(time_slot("ts", width), "vehicle_id")
+
+
 def into_slices(rows: DataFrame, width_s: int, before_s: int = 0, after_s: int = 0) -> DataFrame:
     """Add ``slice`` so that each row shares one with all rows ``before_s`` and ``after_s`` away.
 

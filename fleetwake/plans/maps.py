@@ -11,6 +11,7 @@ from fleetwake.functions.times import HOUR, slot_start, time_slot, utc_date
 from fleetwake.functions.values import is_plausible_speed, is_standing
 from fleetwake.operators.components import connected_components, with_component_totals
 from fleetwake.operators.percentiles import exact_percentile
+from fleetwake.operators.sequences import gather_slices
 from fleetwake.plans.cleaning import PLAUSIBLE_FIXES_SQL, plausible_fixes, valid_fixes
 from fleetwake.sinks.tables import read_back, write_days
 from fleetwake.sources.tables import read_table
@@ -32,7 +33,8 @@ def heatmap(fixes: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) -> DataF
         F.struct(F.lit(zoom).alias("cells_per_degree"), *map_cell(zoom)) for zoom in zoom_levels
     ]
     return (
-        fixes.select("*", F.inline(F.array(cells)))
+        gather_slices(fixes)
+        .select("*", F.inline(F.array(cells)))
         .groupBy("cells_per_degree", *_CELL)
         .agg(
             F.count("*").alias("fixes"),

@@ -38,9 +38,10 @@ def _with_tracker(fixes: DataFrame) -> DataFrame:
 def smooth(fixes: DataFrame) -> DataFrame:
     """One row per vehicle and instant with the estimated position and ``speed``.
 
-    ``distance_km`` is the way from the tracker's previous estimate; it is null after a gap over a
-    minute or a leap no vehicle can make. ``correction_km`` is the way from the raw fix. The
-    estimate is null for an outlier with no trusted fix nearby, and the speed for a lone fix.
+    ``distance_km`` is the way from the tracker's previous estimate: 0 while it stands, and null
+    after a gap over a minute or a leap no vehicle can make. ``correction_km`` is the way from the
+    raw fix. The estimate is null for an outlier with no trusted fix nearby, and the speed for a
+    lone fix.
     """
     estimate = from_cartesian(*map(F.col, AXES))
     return fit_motion(_with_tracker(fixes)).select(

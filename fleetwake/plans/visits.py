@@ -14,6 +14,7 @@ from fleetwake.functions.times import (
 )
 from fleetwake.operators.sequences import (
     SLICE_KEY,
+    gather_slices,
     slice_seconds,
     so_far,
     summarize_runs,
@@ -115,7 +116,7 @@ def location_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_traffic(fixes: DataFrame, locations: DataFrame) -> DataFrame:
     """Per location and UTC hour, the fixes inside it, their distinct vehicles and mean speed."""
     return (
-        join_containing_locations(fixes, locations)
+        join_containing_locations(gather_slices(fixes), locations)
         .groupBy("location_name", floor_time("ts", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("fixes"),

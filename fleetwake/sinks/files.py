@@ -69,19 +69,23 @@ class Folder:
         if the content ``is_outdated`` by the time it is written.
         """
         draft = f"_draft-{uuid4().hex}"
-        rows.write.parquet(join(self.path, draft))
-        for note, text in (notes or {}).items():
-            self._write_text(join(draft, note), text)
-        is_wanted = not (self.has(name) or is_outdated())
-        renamed = is_wanted and self._files.rename(self._entry(draft), self._entry(name))
-        if is_wanted and not self.has(name):
+        try:
+            rows.write.parquet(join(self.path, draft))
+            for note, text in (notes or {}).items():
+                self._write_text(join(draft, note), text)
+            if is_outdated() or not self._rename_if_free(draft, name):
+                return None
+            return PublishedFolder(self.spark, join(self.path, name))
+        finally:
+            self._files.delete(self._entry(draft), True)
+
+    def _rename_if_free(self, draft: str, name: str) -> bool:
+        renamed = not self.has(name) and self._files.rename(self._entry(draft), self._entry(name))
+        if not self.has(name):
             raise OSError(f"could not rename {draft} to {name} in {self.path}")
         # Renaming onto a folder that has just appeared moves the draft into that folder.
-        leftover = join(name, draft) if renamed else draft
-        if self.has(leftover):
-            self._files.delete(self._entry(leftover), True)
-            return None
-        return PublishedFolder(self.spark, join(self.path, name))
+        misplaced = self._files.delete(self._entry(join(name, draft)), True)
+        return renamed and not misplaced
 
 
 class PublishedFolder(Folder):

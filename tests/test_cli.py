@@ -3,7 +3,7 @@
 import pytest
 
 from fleetwake.cli import find_jobs, main
-from fleetwake.plans import enrichment, positions
+from fleetwake.plans import enrichment, positions, speeds
 from fleetwake.sinks.stores import location_store, vehicle_store
 from fleetwake.streaming.end_to_end import END_TO_END_TOTALS_SQL
 from tests.building import at, rows_of, write_tables
@@ -75,15 +75,16 @@ def test_enrich_and_consume_work_together(spark, fleet_dir, tmp_path):
     assert location_store(spark, str(tmp_path)).read().count() > 1
 
 
-def test_a_replay_reaches_the_enricher_once(spark, tmp_path):
+def test_a_replay_reaches_the_enricher_once_and_then_the_reports(spark, tmp_path):
     write_tables(tmp_path, gps_fixes=[("a", 48.0, 2.0, at(s)) for s in (0.000001, 1.000001, 2)])
     for _ in range(2):
         command(f"replay --fixes {tmp_path}/gps_fixes.parquet --raw {tmp_path}/raw --name march")
     command(
-        f"enrich --raw {tmp_path}/raw --enriched {tmp_path}/topic --stage {tmp_path}/stage"
-        f" --checkpoint {tmp_path}/enricher --state-store --wait 600"
+        f"enrich --raw {tmp_path}/raw --enriched {tmp_path}/topic --state-store --wait 600"
+        f" --stage {tmp_path}/new/staged_fixes.parquet --checkpoint {tmp_path}/enricher"
     )
-    assert rows_of(spark.read.parquet(f"{tmp_path}/stage"), "ts") == [(1.000001,)]
+    report = speeds.avg_speed_trailing(spark, f"{tmp_path}/new")
+    assert rows_of(report, "vehicle_id", "ts", "fix_count") == [("a", 1.000001, 1)]
 
 
 def test_backfill_takes_the_days_to_process(spark, fleet_dir, tmp_path):

@@ -226,3 +226,10 @@ def test_frequent_values_keep_their_bound_when_counters_overflow(spark, dice):
     errors = [estimate - truth[value] for value, estimate, _ in found]
     assert min(errors) >= 0 and max(errors) < 200
     assert {total for _, _, total in found} == {20_000}
+
+
+@pytest.mark.parametrize(("value", "expected"), [("a", [("a", 1, 1)]), (None, [])])
+def test_frequent_values_cope_with_empty_tasks(spark, settings, value, expected):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    table = frame(spark, [(value,)], record(key=TEXT)).repartition(3)
+    assert rows_of(frequent_values(table, "key", share=0.5, counters=100)) == expected

@@ -57,6 +57,7 @@ def test_a_failed_write_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         store.upsert(rows.withColumn("total_distance_km", crash), write)
     assert store.read().isEmpty() and not store.includes(write)
+    assert not list(tmp_path.glob("vehicles/version=*"))
     store.upsert(rows, write)
     assert store.read().count() == 20
 

@@ -1,5 +1,6 @@
 """Exported, thinned and smoothed tracks against brute force and known true paths."""
 
+import itertools
 import json
 import math
 import random
@@ -114,6 +115,14 @@ def test_smoothing_recovers_a_noisy_path_with_jumps(spark):
     assert (alone.latitude, alone.longitude) == pytest.approx((1, 2)) and alone.speed is None
 
 
+def test_the_jitter_of_a_parked_tracker_adds_next_to_no_distance(spark):
+    dice = random.Random(6)
+    places = [[dice.gauss(0, 0.001 / KM_PER_DEGREE) for _ in range(2)] for _ in range(1000)]
+    fixes = frame(spark, [("a", *place, at(second)) for second, place in enumerate(places)])
+    raw_km = sum(itertools.starmap(distance_km, itertools.pairwise(places)))
+    assert smoothing.smooth(fixes).groupBy().sum("distance_km").first()[0] < 0.05 * raw_km
+
+
 def test_smoothing_does_not_depend_on_how_tasks_cut_their_batches(spark, settings, awkward_dir):
     whole = smoothing.track_smoothing(spark, awkward_dir).toArrow()
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
