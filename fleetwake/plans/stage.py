@@ -18,7 +18,7 @@ from fleetwake.schemas import ARRIVAL_ORDER, STAGED_FIX
 from fleetwake.sinks.tables import AppendTable, WriteId, read_back, stage_table, write_days
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
 from fleetwake.sources.tables import STAGED_FIXES_SQL, read_table
-from fleetwake.workspace import cached, job_folder
+from fleetwake.workspace import job_folder, written
 
 CATCH_UP_WRITER = "catch-up"
 
@@ -64,10 +64,10 @@ def missing_fixes(staged: DataFrame, messages: DataFrame) -> DataFrame:
 
 def catch_up(stage: AppendTable, messages: DataFrame) -> int:
     """Insert the fixes that ``stage`` lacks in one atomic write, and return their number."""
-    with cached(missing_fixes(stage.read(), messages)) as missing:
-        inserted = missing.count()
-        if inserted:
-            stage.append(missing, WriteId(f"{CATCH_UP_WRITER}-{uuid4().hex}"))
+    missing = written(missing_fixes(stage.read(), messages))
+    inserted = missing.count()
+    if inserted:
+        stage.append(missing, WriteId(f"{CATCH_UP_WRITER}-{uuid4().hex}"))
     return inserted
 
 

@@ -19,7 +19,7 @@ from fleetwake.sources.topics import Topic
 from fleetwake.streaming import metrics
 from fleetwake.streaming.metrics import Metric
 from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, start_job, wait_for
-from fleetwake.workspace import cached, job_folder
+from fleetwake.workspace import cached, job_folder, written
 
 
 def aggregate_metrics(messages: DataFrame, kept: Sequence[Metric]) -> DataFrame:
@@ -96,7 +96,7 @@ def consume_archived_messages(
     folder = job_folder(spark, output_dir)
     kept = standard_metrics(spark, folder)
     results = aggregate_metrics(read_table(spark, data_dir, "enriched_messages"), kept)
-    publish_metrics(kept, results, write=None)
+    publish_metrics(kept, written(results), write=None)
     return all_records(spark, folder)
 
 
