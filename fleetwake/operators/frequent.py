@@ -12,9 +12,9 @@ _MERGE_GROUPS = 256
 def frequent_values(rows: DataFrame, column: str, share: float, counters: int) -> DataFrame:
     """``value``, ``estimate`` and ``total`` for the non-null texts that may reach ``share``.
 
-    ``total`` counts all non-null values exactly. An estimate is never too low, and too high by
-    less than ``3 * total / counters``. Each task shuffles one sketch of that many counters,
-    however many different values it reads.
+    ``total`` counts all non-null values exactly. An estimate is off by less than
+    ``3 * total / counters``, as a rule upwards, and every value that truly reaches ``share`` is
+    reported. Each task shuffles one sketch, however many different values it reads.
     """
     sketch = F.call_function("approx_top_k_accumulate", column, F.lit(counters))
     merged = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
@@ -29,5 +29,5 @@ def frequent_values(rows: DataFrame, column: str, share: float, counters: int) -
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(largest), "total")
         .toDF("value", "estimate", "total")
-        .where(F.col("estimate") >= F.col("total") * share)
+        .where(F.col("estimate") >= F.col("total") * (share - 1 / counters))
     )

@@ -177,7 +177,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the keys with a thousandth of the raw topic or more, which skew its partitions.
 
-    Counts are too high by less than 0.01% of ``total_messages``, and never too low.
+    Counts are off by less than 0.01% of ``total_messages``.
     """
     messages = read_table(spark, data_dir, "location_messages")
     senders = messages.select(F.col("msg_key").cast("string").alias("sender"))

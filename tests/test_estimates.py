@@ -69,3 +69,19 @@ def test_heavy_senders(spark, data_dir):
     for sender, messages, total_messages in found:
         assert truth[sender] >= 0.0008 * total and total_messages == total
         assert messages == pytest.approx(truth[sender], abs=0.0002 * total)
+
+
+def test_heavy_senders_among_far_more_keys_than_counters(spark, tmp_path):
+    place = F.col("id") % 100_000
+    key = (
+        F.when(place < 33_000, "default")
+        .when(place < 33_100, "")
+        .when(place < 33_179, "just too quiet")
+        .otherwise(F.col("id").cast("string"))
+    )
+    keyed = spark.range(2_000_000).select("id", key.cast("binary")).toDF("msg_offset", "msg_key")
+    keyed.write.parquet(f"{tmp_path}/location_messages.parquet")
+    assert sorted(rows_of(feed.approx_heavy_senders(spark, str(tmp_path)))) == [
+        ("", pytest.approx(2_000, abs=200), 2_000_000),
+        ("default", pytest.approx(660_000, abs=200), 2_000_000),
+    ]
