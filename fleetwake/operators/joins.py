@@ -9,7 +9,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from fleetwake.settings import BROADCAST_LIMIT_BYTES, ROWS_PER_SHARE
 
@@ -19,6 +19,34 @@ JoinType = Literal["inner", "left"]
 # a ten-thousandth of the rows.
 _MOST_HOT_KEYS = _MOST_SHARES = 10_000
 _BYTES_PER_FIELD = 16
+_VARYING_TYPES = ArrayType | BinaryType | StringType | StructType
+
+
+class Lookup:
+    """A table with few rows per key, measured once for any number of joins.
+
+    The planner's size estimate misses the growth from ``explode``, so the table is measured with
+    one aggregate. It should therefore be cheap to read again.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._table, self._bytes = table, _measured_bytes(table)
+
+    def join(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: JoinType = "inner",
+        conditions: Sequence[Column] = (),
+        names: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Join ``rows`` on ``keys`` and ``conditions``; ``names`` rename the table's columns."""
+        table = self._table.toDF(*names) if names else self._table
+        if self._bytes > BROADCAST_LIMIT_BYTES.read(rows.sparkSession):
+            return join_salted(rows, table.hint("merge"), keys, how, conditions)
+        # Knowing that a side is empty, the optimizer drops the join altogether.
+        small = F.broadcast(table) if self._bytes else table.limit(0)
+        return _join(rows, small, keys, how, conditions)
 
 
 def join_lookup(
@@ -28,16 +56,8 @@ def join_lookup(
     how: JoinType = "inner",
     conditions: Sequence[Column] = (),
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` table with few rows per key, on ``keys`` and ``conditions``.
-
-    The planner's size estimate misses the growth from ``explode``, so ``lookup`` is measured with
-    one aggregate. It should therefore be cheap to read twice.
-    """
-    size = _measured_bytes(lookup)
-    if size > BROADCAST_LIMIT_BYTES.read(rows.sparkSession):
-        return join_salted(rows, lookup.hint("merge"), keys, how, conditions)
-    # Knowing that a side is empty, the optimizer drops the join altogether.
-    return _join(rows, F.broadcast(lookup) if size else lookup.limit(0), keys, how, conditions)
+    """Join ``rows`` to a :class:`Lookup` table that is needed only once."""
+    return Lookup(lookup).join(rows, keys, how, conditions)
 
 
 def join_salted(
@@ -80,7 +100,7 @@ def _join(
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    varying = [f.name for f in rows.schema if isinstance(f.dataType, StringType | StructType)]
+    varying = [field.name for field in rows.schema if isinstance(field.dataType, _VARYING_TYPES)]
     lengths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying]
     row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
