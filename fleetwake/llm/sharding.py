@@ -7,11 +7,12 @@ goes to the requests that gain most. Documents without links take no part, and f
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm.numbering import numbered
-from fleetwake.operators.joins import join_lookup
+from fleetwake.operators.joins import Lookup, join_lookup
 from fleetwake.workspace import written
 
 # The passes stop once they mend less than this share of the links that are still cut.
@@ -89,31 +90,37 @@ def _propagate(
     for source, target, count in movers.groupBy("shard", "target").count().collect():
         requests[source, target] = count
     granted = grant_quotas(requests, capacity - _loads(placed, len(capacity)))
+    if not granted.any():
+        return placed, 0.0
     if (granted < requests).any():
-        quotas = placed.sparkSession.createDataFrame(
-            [(*map(int, pair), int(granted[*pair])) for pair in np.argwhere(granted)],
-            "shard int, target int, quota long",
-        )
-        queued = numbered(movers.withColumn("loss", -F.col("gain")), "place", quotas.columns[:2], ["loss"])
-        movers = join_lookup(queued, quotas, ["shard", "target"]).where("place < quota")
+        movers = _within_quotas(movers, granted)
     moved = placed.join(movers.select("doc_id", "target"), "doc_id", "left")
     moved = moved.select("doc_id", F.coalesce("target", "shard").alias("shard"))
     return written(moved), granted.sum() / n_cut
 
 
+def _within_quotas(movers: DataFrame, granted: np.ndarray) -> DataFrame:
+    """Of the movers between each two shards, as many as are ``granted``, highest gain first."""
+    route = ["shard", "target"]
+    quotas = np.vstack([*np.nonzero(granted), granted[granted > 0]])
+    quotas = movers.sparkSession.createDataFrame(pa.table(list(quotas), names=[*route, "quota"]))
+    queued = numbered(movers.withColumn("loss", -F.col("gain")), "place", route, ["loss"])
+    return join_lookup(queued, quotas, route).where("place < quota")
+
+
 def _edges(links: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc_id`` and ``neighbour``: each usable link once in either direction."""
-    known = links.select("a", "b").where("a != b")
+    known, documents = links.select("a", "b").where("a != b"), Lookup(ids)
     for end in "ab":
-        known = join_lookup(known, ids.toDF(end), [end])
+        known = documents.join(known, [end], names=[end])
     both_ways = known.selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)")
     return both_ways.distinct()
 
 
 def _with_shards(edges: DataFrame, placed: DataFrame) -> DataFrame:
     """Add the document's ``shard`` and, as ``target``, its neighbour's."""
-    own = join_lookup(edges, placed, ["doc_id"])
-    return join_lookup(own, placed.toDF("neighbour", "target"), ["neighbour"])
+    shards = Lookup(placed)
+    return shards.join(shards.join(edges, ["doc_id"]), ["neighbour"], names=["neighbour", "target"])
 
 
 def _requests(sides: DataFrame, seed: int) -> DataFrame:
@@ -134,9 +141,9 @@ def _without_chasers(requests: DataFrame, sides: DataFrame) -> DataFrame:
 
     Otherwise two linked documents would trade places for ever.
     """
-    following = join_lookup(sides.drop("shard"), requests, ["doc_id", "target"])
-    leaving = requests.selectExpr("doc_id AS neighbour", "gain AS its_gain", "lot AS its_lot")
-    chasers = join_lookup(following, leaving, ["neighbour"])
+    asked, its = Lookup(requests), [f"its_{name}" for name in requests.columns[1:]]
+    following = asked.join(sides.drop("shard"), ["doc_id", "target"])
+    chasers = asked.join(following, ["neighbour"], names=["neighbour", *its])
     chasers = chasers.where("its_gain > gain OR its_gain = gain AND its_lot > lot")
     return requests.join(chasers.select("doc_id").distinct(), "doc_id", "anti")
 

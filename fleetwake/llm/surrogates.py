@@ -209,6 +209,7 @@ def _with_iban_digits(iban: Column) -> Column:
 def _in_layout_of_mention() -> Column:
     """The ``surrogate`` with the separators and the capitals of the ``mention``."""
     mention, surrogate = F.col("mention"), F.col("surrogate")
+    is_shouted = mention == F.upper(mention)
 
     def spaced(character: Column, place: Column) -> Column:
         used = F.regexp_count(F.left(mention, place + 1), F.lit("[+A-Z0-9]"))
@@ -216,7 +217,7 @@ def _in_layout_of_mention() -> Column:
         return F.when(character.rlike("[+A-Z0-9]"), new).otherwise(character)
 
     def cased(new: Column, old: Column) -> Column:
-        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+        return F.when(is_shouted | (old != F.lower(old)), F.upper(new)).otherwise(new)
 
     growth = F.substr(surrogate, F.length("value") + 1)
     letters = F.array_join(F.zip_with(F.split(surrogate, ""), F.split(mention, ""), cased), "")
