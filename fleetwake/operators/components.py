@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.operators.joins import join_salted
 from fleetwake.schemas import WHOLE, record
-from fleetwake.workspace import checkpointed
+from fleetwake.workspace import checkpointed, written_compactly
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,8 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     members = None
     for seed in count():
-        offers = checkpointed(_offers(links, seed))
-        choices = checkpointed(
+        offers = written_compactly(_offers(links, seed))
+        choices = written_compactly(
             offers.groupBy("vertex").agg(
                 F.min_by("leader", "rank").alias("component"),
                 (F.min("leader") != F.max("leader")).alias("is_contested"),

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.sinks.files import Folder
 
+_PARTITIONS_PER_FILE = 20
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in one local process rather than on a cluster."""
@@ -53,6 +55,17 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def written_compactly(rows: DataFrame) -> DataFrame:
+    """:func:`written` for ids, counts and the like, which are far smaller than the data itself.
+
+    Shuffles are sized for the data, so each of their partitions would give a tiny file. Here one
+    task works through several partitions in turn, while there are still tasks for all cores.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_FILE
+    return written(rows.coalesce(max(tasks, spark.sparkContext.defaultParallelism)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
