@@ -26,7 +26,7 @@ from fleetwake.llm.batches import map_texts, places_in_runs, row_key, whole_text
 from fleetwake.llm.odds import fewest_successes
 from fleetwake.llm.words import plain_words, shingle_set
 from fleetwake.operators.joins import join_lookup
-from fleetwake.workspace import written
+from fleetwake.workspace import written, written_compactly
 
 _SEGMENT_PER_ITEM_SHINGLE = 2
 _INDEX_BYTES_PER_COORDINATE = 12
@@ -81,7 +81,7 @@ def find_contamination(
         .agg(F.count("*").alias("n"), best.alias("item_id"), F.max("containment").alias("most"))
     )
     rows = docs.select(row_key().alias("row"))
-    return join_lookup(rows, written(summary), ["row"], "left").select(
+    return join_lookup(rows, written_compactly(summary), ["row"], "left").select(
         "row.doc_id",
         F.col("n").isNotNull().alias("contaminated"),
         F.zeroifnull("n").alias("n_items"),
@@ -96,7 +96,7 @@ def drop_contaminated(
     """The rows of ``docs``, with all their columns, that :func:`find_contamination` finds clean."""
     found = contained_items(docs, benchmark, containment).groupBy("row").count()
     rows = docs.select(row_key().alias("row"), F.struct("*").alias("columns"))
-    marked = join_lookup(rows, written(found), ["row"], "left")
+    marked = join_lookup(rows, written_compactly(found), ["row"], "left")
     return marked.where(F.col("count").isNull()).select("columns.*")
 
 

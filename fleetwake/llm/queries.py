@@ -20,7 +20,7 @@ from fleetwake.llm.toxicity import learn_lexicon, score_toxicity
 from fleetwake.llm.vector_search import quantise, top_inner_products
 from fleetwake.operators.joins import join_lookup
 from fleetwake.sources.tables import table_path
-from fleetwake.workspace import written
+from fleetwake.workspace import written_compactly
 
 # Spark hides the value of a setting with "secret" in its name from its logs.
 SURROGATE_KEY_SETTING = "spark.fleetwake.surrogateSecret"
@@ -154,7 +154,7 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
         F.unhex(F.sha2(content, 256)).alias("digest"),
     )
     by_id = read_corpus_table(spark, data_dir, "documents").select("doc_id", facts.alias("facts"))
-    docs = written(by_id.groupBy("doc_id").agg(F.min("facts").alias("f")).select("doc_id", "f.*"))
+    docs = written_compactly(by_id.groupBy("doc_id").agg(F.min("facts").alias("f")).select("doc_id", "f.*"))
     shards = assign_shards(docs, links_between_equals(docs, "digest"), n_shards)
     shards = shards.withColumnRenamed("doc_id", "placed_id")
     return docs.join(shards, F.col("doc_id").eqNullSafe(F.col("placed_id"))).select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.operators.joins import join_lookup
-from fleetwake.workspace import written
+from fleetwake.workspace import written_compactly
 
 _DRAWS = 2**40
 # More rows are drawn than needed, as some turn out to be copies.
@@ -19,7 +19,7 @@ def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
     are thinned before they are shuffled. Those without label or text are never drawn.
     """
     labelled = rows.select("label", F.col("text").cast("string")).where(F.col("label").isNotNull())
-    sizes = written(labelled.groupBy("label").agg(F.count("*").alias("n_rows")))
+    sizes = written_compactly(labelled.groupBy("label").agg(F.count("*").alias("n_rows")))
     quota = max_rows // max(sizes.count(), 1)
     drawn = (
         join_lookup(labelled.where(F.col("text") != ""), sizes, ["label"])
@@ -28,7 +28,7 @@ def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
         .select("label", "text", "draw")
         .distinct()
     )
-    drawn = written(drawn)
+    drawn = written_compactly(drawn)
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     chosen = drawn.select("label", "draw", place.alias("place")).where(F.col("place") <= quota)
     return drawn.join(F.broadcast(chosen), ["label", "draw"], "semi")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.llm.batches import map_texts, row_key
 from fleetwake.operators.joins import join_lookup
-from fleetwake.workspace import written
+from fleetwake.workspace import written, written_compactly
 
 # For each kind of candidate: a pattern whose one group is the value, and the value's least length.
 KINDS = {
@@ -80,13 +80,13 @@ def scan_secrets(
         "start", "end", "kind", "n_owners", "n_repositories", verdict.alias("verdict")
     )
     findings = (
-        join_lookup(candidates, written(ownership(candidates)), ["value_sha256"])
+        join_lookup(candidates, written_compactly(ownership(candidates)), ["value_sha256"])
         .select("row", finding.alias("finding"))
         .distinct()
         .groupBy("row")
         .agg(F.sort_array(F.collect_list("finding")).alias("findings"))
     )
-    return join_lookup(scanned.select("row"), written(findings), ["row"], "left").select(
+    return join_lookup(scanned.select("row"), written_compactly(findings), ["row"], "left").select(
         "row.doc_id", F.coalesce("findings", F.array()).alias("findings")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.llm.numbering import numbered
 from fleetwake.operators.joins import Lookup, join_lookup
-from fleetwake.workspace import written
+from fleetwake.workspace import written_compactly
 
 # The passes stop once they mend less than this share of the links that are still cut.
 _LEAST_PROGRESS = 0.01
@@ -34,26 +34,26 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    ids = written(docs.select("doc_id").distinct())
+    ids = written_compactly(docs.select("doc_id").distinct())
     capacity = _even_parts(ids.count(), n_shards)
-    edges = written(_edges(links, ids))
-    linked = written(edges.select("doc_id").distinct())
+    edges = written_compactly(_edges(links, ids))
+    linked = written_compactly(edges.select("doc_id").distinct())
 
-    placed = written(_fill(linked, _even_parts(linked.count(), n_shards)))
+    placed = written_compactly(_fill(linked, _even_parts(linked.count(), n_shards)))
     for number in range(max_passes):
         placed, progress = _propagate(placed, edges, capacity, number)
         if progress < _LEAST_PROGRESS:
             break
 
-    unlinked = written(ids.join(linked, "doc_id", "anti"))
-    everyone = written(placed.union(_fill(unlinked, capacity - _loads(placed, n_shards))))
+    unlinked = written_compactly(ids.join(linked, "doc_id", "anti"))
+    everyone = written_compactly(placed.union(_fill(unlinked, capacity - _loads(placed, n_shards))))
     return numbered(everyone, "slot", ["shard"])
 
 
 def links_between_equals(rows: DataFrame, column: str) -> DataFrame:
     """Links ``a``, ``b`` from each document to the first one with the same value in ``column``."""
     hubs = rows.groupBy(column).agg(F.min("doc_id").alias("b"), F.count("*").alias("n_rows"))
-    hubs = written(hubs.where("n_rows > 1").select(column, "b"))
+    hubs = written_compactly(hubs.where("n_rows > 1").select(column, "b"))
     spokes = join_lookup(rows.select(F.col("doc_id").alias("a"), column), hubs, [column])
     return spokes.where("a != b").select("a", "b")
 
@@ -81,11 +81,11 @@ def _propagate(
     placed: DataFrame, edges: DataFrame, capacity: np.ndarray, seed: int
 ) -> tuple[DataFrame, float]:
     """One pass: the new placement, and the moves made for each link that was cut."""
-    sides = written(_with_shards(edges, placed))
+    sides = written_compactly(_with_shards(edges, placed))
     n_cut = sides.where("shard != target").count() // 2
     if n_cut == 0:
         return placed, 0.0
-    movers = written(_without_chasers(written(_requests(sides, seed)), sides))
+    movers = written_compactly(_without_chasers(written_compactly(_requests(sides, seed)), sides))
     requests = np.zeros((len(capacity), len(capacity)), np.int64)
     for source, target, count in movers.groupBy("shard", "target").count().collect():
         requests[source, target] = count
@@ -96,7 +96,7 @@ def _propagate(
         movers = _within_quotas(movers, granted)
     moved = placed.join(movers.select("doc_id", "target"), "doc_id", "left")
     moved = moved.select("doc_id", F.coalesce("target", "shard").alias("shard"))
-    return written(moved), granted.sum() / n_cut
+    return written_compactly(moved), granted.sum() / n_cut
 
 
 def _within_quotas(movers: DataFrame, granted: np.ndarray) -> DataFrame:

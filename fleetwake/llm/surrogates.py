@@ -25,7 +25,7 @@ from fleetwake.llm.entities import (
     mention_pattern,
 )
 from fleetwake.operators.joins import join_lookup
-from fleetwake.workspace import written
+from fleetwake.workspace import written, written_compactly
 
 _NUMBERS = ["iban", "ssn", "card", "phone"]
 _ENTITY = ["kind", "value"]
@@ -59,7 +59,7 @@ def replace_personal_data(
     text = F.col("text").cast("string")
     rows = docs.select(row_key().alias("row"), F.struct(*kept).alias("kept"), text.alias("text"))
     mentions = written(_mentions(rows))
-    surrogates = _assign(written(mentions.select(_ENTITY).distinct()), key)
+    surrogates = _assign(written_compactly(mentions.select(_ENTITY).distinct()), key)
     replacement = F.struct("place", "kind", _in_layout_of_mention().alias("replacement"))
     by_row = (
         join_lookup(mentions, surrogates, _ENTITY)
@@ -71,7 +71,7 @@ def replace_personal_data(
     gaps = F.split("text", mention_pattern(F.col("text")), F.lit(-1))
     woven = F.zip_with(gaps, "found.replacement", lambda gap, new: F.concat_ws("", gap, new))
     listed = F.transform("found", lambda each: each.dropFields("place"))
-    return join_lookup(rows, written(by_row), ["row"], "left").select(
+    return join_lookup(rows, written_compactly(by_row), ["row"], "left").select(
         "kept.*",
         F.when(F.col("found").isNull(), text).otherwise(F.array_join(woven, "")).alias("text"),
         F.coalesce(listed, F.array()).alias("surrogates"),
@@ -98,14 +98,14 @@ def _assign(entities: DataFrame, key: bytes) -> DataFrame:
     waiting, draws = entities.where(~is_given), range(1)
     for first_draw in count(1, _DRAWS_AFTER_COLLISION):
         offers = _drawn(waiting, draws, key).join(taken, ["kind", "surrogate"], "anti")
-        granted = written(
+        granted = written_compactly(
             offers.groupBy("kind", "surrogate")
             .agg(F.min(F.struct("draw", "value")).alias("claim"))
             .groupBy("kind", F.col("claim.value").alias("value"))
             .agg(F.min_by("surrogate", "claim.draw").alias("surrogate"))
         )
         settled.append(granted)
-        waiting = written(waiting.join(granted, _ENTITY, "anti"))
+        waiting = written_compactly(waiting.join(granted, _ENTITY, "anti"))
         if waiting.isEmpty():
             return reduce(DataFrame.union, settled)
         taken = taken.union(granted.select("kind", "surrogate"))

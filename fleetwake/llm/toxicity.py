@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetwake.llm.batches import map_texts
 from fleetwake.llm.folding import fold, reads_as, skeleton
 from fleetwake.llm.sampling import sample_per_label
-from fleetwake.workspace import written
+from fleetwake.workspace import written_compactly
 
 
 class Lexicon(NamedTuple):
@@ -112,7 +112,7 @@ def learn_lexicon(
     return Lexicon({term: weight for term, weight in weights.items() if weight}, start.exceptions)
 
 
-class Folder:
+class TextFolding:
     """Folds texts word by word, remembering a bounded number of words."""
 
     def __init__(self):
@@ -123,7 +123,7 @@ class Folder:
         return " " + "".join(map(self._fold, text.split()))
 
 
-class Matcher(Folder):
+class Matcher(TextFolding):
     """Finds terms and exception phrases in one pass over the skeleton of a folded text."""
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str]):
@@ -173,8 +173,8 @@ def _typical_terms(sample: DataFrame, max_terms: int) -> list[str]:
     """
 
     def prepare():
-        folder = Folder()
-        return lambda texts: [[list({*folder.folded(t).split()}) for t in texts.to_pylist()]]
+        folding = TextFolding()
+        return lambda texts: [[list({*folding.folded(t).split()}) for t in texts.to_pylist()]]
 
     is_toxic, word = F.col("label"), F.col("word")
     vote = F.when(is_toxic, F.floor(F.try_divide(F.lit(10**9), F.size("words")))).otherwise(0)
@@ -182,7 +182,7 @@ def _typical_terms(sample: DataFrame, max_terms: int) -> list[str]:
         is_toxic, vote.alias("vote"), F.explode("words").alias("word")
     )
     sums = {"toxic": F.count_if(is_toxic), "clean": F.count_if(~is_toxic), "votes": F.sum("vote")}
-    words = written(uses.groupBy("word").agg(*(each.alias(name) for name, each in sums.items())))
+    words = written_compactly(uses.groupBy("word").agg(*(each.alias(name) for name, each in sums.items())))
     totals = [F.sum(name).alias(name) for name in sums]
     overall = words.agg(*totals).first()
     if not overall.toxic or not overall.clean:
