@@ -51,7 +51,8 @@ _REMEMBERED_WORDS = 2**18
 _STEM_LENGTHS = range(4, 9)
 _LEAST_TOXIC_TEXTS = 2
 _LEAST_LIFT = 8
-_PENALTY = 1.0
+# The slope of the penalty on a weight w is the first of these plus w times the second.
+_PENALTY_BASE, _PENALTY_GROWTH = 0.1, 1.0
 _UPDATES = 300
 
 
@@ -191,9 +192,13 @@ def _typical_terms(sample: DataFrame, max_terms: int) -> list[str]:
     stems = [F.when(F.length(word) >= n, F.concat(word[1:n], F.lit("*"))) for n in _STEM_LENGTHS]
     terms = words.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
     lift = F.col("toxic") / overall.toxic / ((F.col("clean") + 1) / overall.clean)
-    typical = terms.groupBy("term").agg(*totals)
+    first_word = F.min(F.when(F.col("toxic") > 0, word)).alias("first_word")
+    typical = terms.groupBy("term").agg(*totals, first_word)
     typical = typical.where((F.col("toxic") >= _LEAST_TOXIC_TEXTS) & (lift >= _LEAST_LIFT))
-    best = typical.orderBy(F.desc("votes"), "term").limit(max_terms)
+    # Of terms that match the very same toxic uses, the narrowest is the safest.
+    narrowest = F.max(F.struct(~F.col("term").endswith("*"), F.length("term"), "term"))["term"]
+    distinct = typical.groupBy("first_word", "toxic", "votes")
+    best = distinct.agg(narrowest.alias("term")).orderBy(F.desc("votes"), "term").limit(max_terms)
     return best.toArrow()["term"].to_pylist()
 
 
@@ -209,10 +214,10 @@ def _fit_weights(matched: pa.Table) -> dict[int, float]:
     numbers, term = np.unique(found.flatten().field("term").to_numpy(), return_inverse=True)
     density = found.flatten().field("density").to_numpy()
     is_toxic = matched["label"].to_numpy()[text]
-    resistance = _PENALTY + np.bincount(term, density * ~is_toxic)
+    resistance = _PENALTY_BASE + np.bincount(term, density * ~is_toxic)
     weights = np.full(len(numbers), 0.1)
     for _ in range(_UPDATES):
         loads = np.clip(np.bincount(text, weights[term] * density), 1e-9, 50)
         pull = np.bincount(term, density * is_toxic / np.expm1(loads)[text])
-        weights *= np.clip(np.sqrt(pull / resistance), 0.8, 1.25)
+        weights *= np.clip(np.sqrt(pull / (resistance + _PENALTY_GROWTH * weights)), 0.8, 1.25)
     return dict(zip(numbers.tolist(), weights.round(3).tolist()))
