@@ -64,7 +64,8 @@ def encode_texts(
 
         return encode
 
-    return map_texts(docs, keep, "token_ids array<int>, n_tokens long, round_trips boolean", prepare)
+    results = "token_ids array<int>, n_tokens long, round_trips boolean"
+    return map_texts(docs, keep, results, prepare)
 
 
 def decode_tokens(
@@ -181,4 +182,5 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), cuts.searchsorted(starts)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words, cuts.searchsorted(starts)

@@ -9,8 +9,8 @@ GIVEN_NAMES = {
         Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria
         María Marie Mary Nancy Olivia Patricia Priya Sandra Sarah Sophie Susan Ursula""".split(),
     ("Latin", "male"): """Ahmed Andrew Antonio Bob Brian Carlos Charles Daniel David Edward François
-        George Hans Henry Jacques James John José Joseph Juan Kevin Klaus Luis Matthew Michael Miguel
-        Paul Peter Pierre Richard Robert Stefan Steven Thomas William""".split(),
+        George Hans Henry Jacques James John José Joseph Juan Kevin Klaus Luis Matthew Michael
+        Miguel Paul Peter Pierre Richard Robert Stefan Steven Thomas William""".split(),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
     ("Greek", "female"): "Αγγελική Βασιλική Ελένη Κατερίνα Μαρία Σοφία".split(),
@@ -77,7 +77,7 @@ def mention_pattern(text: Column) -> Column:
     """
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME)), " ")
     words = F.array_distinct(F.regexp_extract_all(full_names, F.lit(_NAME_WORD), 0))
-    spellings = F.transform(words, lambda word: F.concat(F.lit("|"), word, F.lit("|"), F.upper(word)))
+    spellings = F.transform(words, lambda word: F.concat_ws("|", F.lit(""), word, F.upper(word)))
     # The group of names opens with an alternative that never matches, as there may be none.
     opening = rf"{_WORD_START}(?:{'|'.join(FORMATS.values())}|(?=\p{{Lu}})(?:(?!)"
     return F.concat(F.lit(opening), F.array_join(spellings, ""), F.lit(f"){_WORD_END})"))

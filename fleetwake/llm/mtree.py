@@ -34,7 +34,7 @@ class MTree:
         self.length = np.sqrt(squares.max())
         self._points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
         self.pages: list[Page] = []
-        # The root has no routing vector above it; the origin, at the same distance from all, serves.
+        # The origin, which is equally far from all points, stands in for the root's parent.
         waiting = deque([(np.arange(len(ids)), np.full(len(ids), self.length))])
         while waiting:
             rows, parent_distances = waiting.popleft()

@@ -93,7 +93,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
 
     def span(finding: Column, kind: Column) -> Column:
-        place, label = F.array_position(F.lit(kinds), kind), F.concat_ws(":", kind, finding.start, finding.end)
+        place = F.array_position(F.lit(kinds), kind)
+        label = F.concat_ws(":", kind, finding.start, finding.end)
         return F.struct(finding.start.alias("start"), place.alias("place"), label.alias("label"))
 
     def joined(spans: Column) -> Column:
@@ -154,7 +155,8 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
         F.unhex(F.sha2(content, 256)).alias("digest"),
     )
     by_id = read_corpus_table(spark, data_dir, "documents").select("doc_id", facts.alias("facts"))
-    docs = written_compactly(by_id.groupBy("doc_id").agg(F.min("facts").alias("f")).select("doc_id", "f.*"))
+    by_id = by_id.groupBy("doc_id").agg(F.min("facts").alias("facts"))
+    docs = written_compactly(by_id.select("doc_id", "facts.*"))
     shards = assign_shards(docs, links_between_equals(docs, "digest"), n_shards)
     shards = shards.withColumnRenamed("doc_id", "placed_id")
     return docs.join(shards, F.col("doc_id").eqNullSafe(F.col("placed_id"))).select(

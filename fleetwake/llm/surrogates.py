@@ -41,7 +41,7 @@ def replace_personal_data(
 ) -> DataFrame:
     """For every row: the columns ``keep``, the new ``text``, and its ``surrogates`` in order.
 
-    Each of ``surrogates`` has the ``kind`` and the ``replacement`` of one mention. E-mail addresses,
+    Each of ``surrogates`` has the ``kind`` and ``replacement`` of one mention. E-mail addresses,
     IBANs, IPv4 addresses, social security, card and phone numbers keep their punctuation, length
     and country; check digits are made valid. Letters keep their script and case. A family name
     keeps an ending that shows gender. A listed given name becomes another of its script and gender,
@@ -116,17 +116,19 @@ def _next_given_name(key: bytes) -> Column:
     """The name after ``value`` when each list of given names is laid in a ring in keyed order."""
     successors = {}
     for names in GIVEN_NAMES.values():
-        ring = sorted(map(str.lower, names), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+        lots = {name.lower(): hmac.digest(key, name.encode(), "sha256") for name in names}
+        ring = sorted(lots, key=lots.get)
         successors |= zip(ring, ring[1:] + ring[:1])
     listed = [F.split(F.lit(" ".join(names)), " ") for names in (successors, successors.values())]
     return F.map_from_arrays(*listed)[F.col("value")]
 
 
 def _drawn(entities: DataFrame, draws: range, key: bytes) -> DataFrame:
-    """``kind``, ``value``, ``draw`` and a ``surrogate`` of the same format for each of ``draws``."""
+    """``kind``, ``value``, ``draw`` and a ``surrogate`` of the same format, for each draw."""
     value, kind, draw, drawn = (F.col(name) for name in ("value", "kind", "draw", "drawn"))
     start, end = (_kept_part(patterns) for patterns in (_KEPT_START, _KEPT_END))
-    middle = F.substring(value, F.length(start) + 1, F.length(value) - F.length(F.concat(start, end)))
+    n_kept = F.length(start) + F.length(end)
+    middle = F.substring(value, F.length(start) + 1, F.length(value) - n_kept)
     growth = F.repeat(F.when(kind.isin(_NUMBERS), "0").otherwise("x"), draw - _DRAWS_IN_FORMAT + 1)
     surrogate = (
         F.when(kind == "ip", _address_like(value))
@@ -170,15 +172,16 @@ def _respell(text: Column, change: Callable[[Column, Column], Column]) -> Column
 
 def _like(character: Column, place: Column) -> Column:
     """A random character of the same alphabet; punctuation stays."""
-    choices = [
-        F.when(character.rlike(members), F.substring(F.lit(pool), _random_below(len(pool), place) + 1, 1))
-        for members, pool in ALPHABETS.items()
-    ]
+
+    def one_of(pool: str) -> Column:
+        return F.substring(F.lit(pool), _random_below(len(pool), place) + 1, 1)
+
+    choices = [F.when(character.rlike(group), one_of(pool)) for group, pool in ALPHABETS.items()]
     return F.coalesce(*choices, character)
 
 
 def _address_like(address: Column) -> Column:
-    """An IPv4 address with as many digits in each part; past that format, with ever larger parts."""
+    """An IPv4 address with as many digits in each part; once those run out, with larger parts."""
 
     def part(old: Column, place: Column) -> Column:
         least, choices = (F.lit(each)[F.length(old) - 1] for each in ([1, 10, 100], [9, 90, 155]))

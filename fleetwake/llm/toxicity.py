@@ -183,7 +183,8 @@ def _typical_terms(sample: DataFrame, max_terms: int) -> list[str]:
         is_toxic, vote.alias("vote"), F.explode("words").alias("word")
     )
     sums = {"toxic": F.count_if(is_toxic), "clean": F.count_if(~is_toxic), "votes": F.sum("vote")}
-    words = written_compactly(uses.groupBy("word").agg(*(each.alias(name) for name, each in sums.items())))
+    words = uses.groupBy("word").agg(*(each.alias(name) for name, each in sums.items()))
+    words = written_compactly(words)
     totals = [F.sum(name).alias(name) for name in sums]
     overall = words.agg(*totals).first()
     if not overall.toxic or not overall.clean:

@@ -49,8 +49,8 @@ def top_inner_products(
     to the smaller ``vec_id``. A shorter vector counts as padded with zeros. If either table is
     empty there are no rows. Other columns are ignored.
 
-    A task holds about ``shard_rows`` vectors and ``block_rows`` queries. Each table is shuffled once
-    for every part of the other, so make both as large as memory allows.
+    A task holds about ``shard_rows`` vectors and ``block_rows`` queries. Each table is shuffled
+    once for every part of the other, so make both as large as memory allows.
     """
     if k < 1 or page_size < 2:
         raise ValueError("k must be at least 1, and a page must hold at least 2 entries")

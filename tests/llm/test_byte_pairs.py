@@ -74,7 +74,8 @@ def test_odd_rows_round_trip(spark, ranks, encoders):
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):
-    rows = table(spark, enumerate([None, [10**6], [-1], [64, None]]), "doc_id long, token_ids array<int>")
+    lists = [None, [10**6], [-1], [64, None]]
+    rows = table(spark, enumerate(lists), "doc_id long, token_ids array<int>")
     assert rows_of(decode_tokens(rows, ranks), "decoded") == [(b"",), (None,), (None,), (None,)]
 
 

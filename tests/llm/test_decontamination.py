@@ -78,7 +78,8 @@ def test_odd_rows(request, session):
     assert Counter(found) == Counter((row[0], *expected[row]) for row in rows)
     clean = drop_contaminated(docs, items)
     assert clean.columns == docs.columns
-    assert Counter(rows_of(clean, "doc_id", "text")) == Counter(r for r in rows if not expected[r][0])
+    unmatched = [row for row in rows if not expected[row][0]]
+    assert Counter(rows_of(clean, "doc_id", "text")) == Counter(unmatched)
 
 
 def test_empty_tables(spark):

@@ -16,7 +16,8 @@ SYLLABLES = {"north": "ka lo mi nu pe", "south": "ka lo mi nu zo", "east": "да
 
 
 def labelled(spark, dice, n_words):
-    rows = [(n, prose(dice, n_words, SYLLABLES[lang]), lang) for n in range(300) for lang in SYLLABLES]
+    langs = enumerate([*SYLLABLES] * 300)
+    rows = [(number, prose(dice, n_words, SYLLABLES[lang]), lang) for number, lang in langs]
     return table(spark, rows, "doc_id long, text string, lang string")
 
 
@@ -35,7 +36,8 @@ def test_held_out_documents_are_named_and_kept(spark, fleet_dir):
 
 def test_scores_are_calibrated_and_rejection_removes_the_errors(spark, model):
     short = identify_languages(labelled(spark, random.Random(2), 2), model, keep=["lang"])
-    right, score, rejected = np.transpose(rows_of(short.selectExpr("lang = lang_pred", "score", "rejected")))
+    outcomes = rows_of(short.selectExpr("lang = lang_pred", "score", "rejected"))
+    right, score, rejected = np.transpose(outcomes)
     assert right.mean() < 0.95 and score.mean() == pytest.approx(right.mean(), abs=0.06)
     assert right[rejected == 0].mean() > right.mean()
 
@@ -53,7 +55,8 @@ def test_odd_rows(spark, model):
     docs = with_clashing_columns(texts(spark, [*rows, (5, "ποτέ δεν είδε αυτή τη γλώσσα " * 50)]))
     *found, foreign = rows_of(identify_languages(docs, model, keep=["doc_id", "score"]))
     sure = ("east", pytest.approx(1, abs=0.05), False)
-    assert found == [*((n, "und", 0, True) for n in (1, 2, 3)), *((n, *sure) for n in (None, None, 4))]
+    assert found[:3] == [(number, "und", 0, True) for number in (1, 2, 3)]
+    assert found[3:] == [(number, *sure) for number in (None, None, 4)]
     assert foreign[1] in SYLLABLES and foreign[3]
     assert rows_of(identify_languages(docs.limit(0), model)) == []
     assert rows_of(identify_languages(texts(spark, [None]), model)) == [(0, "und", 0, True)]

@@ -95,7 +95,8 @@ def test_a_large_family_and_a_common_passage_cost_few_pairs(spark, monkeypatch):
 def test_odd_rows(spark):
     long = prose(random.Random(3), 400_000)
     docs = [
-        *enumerate([None, None, "", " \t\n", "Two Words", "two\x0bwords ", "É", "é", "two\xa0words"]),
+        *enumerate([None, None, "", " \t\n", "Two Words", "two\x0bwords ", "É", "é"]),
+        (8, "two\xa0words"),
         *[(10, "a b c d e f g"), (11, "a b c d e f g h"), (12, "a b c d e f g x y")],
         *[(20, long), (21, long + " tail")],
     ]

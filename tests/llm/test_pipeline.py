@@ -14,7 +14,7 @@ ADDRESS = "someone@example.com"
 
 def data_folder(spark, folder, docs, items):
     table(spark, docs, DOCUMENT).write.parquet(str(folder / "documents.parquet"))
-    table(spark, items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

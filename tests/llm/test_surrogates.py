@@ -92,7 +92,7 @@ def test_entities_stay_distinct_even_when_their_format_runs_out(large_scale_spar
 
 
 def test_odd_rows(spark):
-    harmless = "Version 1.2.3.4.5 of 2025-03-01 is 3.1415926535897932 or ab1234567890123456cd. Mary."
+    harmless = "Mary. Version 1.2.3.4.5 of 2025-03-01: 3.1415926535897932 or ab1234567890123456cd"
     long = "x" * 1_000_000 + " Long words." * 100_000
     unchanged = [(1, None), (2, ""), (3, harmless), (None, "plain")]
     rows = [*unchanged, *[(None, "10.0.0.1")] * 2, (3, "10.0.0.1"), (4, f"{long} 10.0.0.1")]

@@ -42,7 +42,8 @@ def test_odd_rows(spark):
     scored = score_toxicity(docs, Lexicon({"rude": 0.5, "rud*": 0.25}), keep=["doc_id", "score"])
     dense, diluted = (pytest.approx(1 - math.exp(-load)) for load in (1.5, 0.000075))
     both = ["rud*", "rude"]
-    assert rows_of(scored) == [(1, 0, []), (2, 0, []), *[(None, dense, both)] * 2, (3, diluted, both)]
+    expected = [(1, 0, []), (2, 0, []), *[(None, dense, both)] * 2, (3, diluted, both)]
+    assert rows_of(scored) == expected
     assert rows_of(score_toxicity(docs.limit(0))) == []
     assert rows_of(score_toxicity(texts(spark, ["idiot"]), Lexicon({}))) == [(0, 0, [])]
 
@@ -50,7 +51,8 @@ def test_odd_rows(spark):
 def test_labels_teach_new_terms_and_unlearn_harmless_ones(spark):
     dice = random.Random(9)
     rows = [(f"{prose(dice, 60)} grubnik{dice.choice('aeiou')}", 1) for _ in range(40)]
-    rows += [(f"{prose(dice, 60)} jerk", 0) for _ in range(200)] + [(None, 1), ("...", 1), ("x", None)]
+    rows += [(f"{prose(dice, 60)} jerk", 0) for _ in range(200)]
+    rows += [(None, 1), ("...", 1), ("x", None)]
     lexicon = learn_lexicon(with_clashing_columns(table(spark, rows, LABELLED)))
     samples = [f"{prose(dice, 60)} {word}" for word in ("GRUBN1KY", "moron", "jerk", "")]
     scores = rows_of(score_toxicity(texts(spark, samples), lexicon), "score")

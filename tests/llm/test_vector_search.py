@@ -22,7 +22,7 @@ def best_of_all(vectors, queries, k):
 
 
 @pytest.mark.parametrize("page_size", [2, 7, 64])
-@pytest.mark.parametrize(("dimensions", "largest"), [(1, 5), (3, 2), (3, 200), (40, 60), (4, 10**9)])
+@pytest.mark.parametrize("dimensions, largest", [(1, 5), (3, 2), (3, 200), (40, 60), (4, 10**9)])
 def test_a_tree_finds_the_exact_best_with_ties_to_the_smaller_id(page_size, dimensions, largest):
     dice = np.random.default_rng(dimensions)
     ids, vectors = dice.permutation(400), dice.integers(-largest, largest, (400, dimensions))
@@ -70,7 +70,8 @@ def test_odd_rows(spark):
     vectors = with_clashing_columns(quantise(embeddings))
     expected = {1: [256, -1], 2: [128], 3: [], 4: [0, 512, 256]}
     assert dict(rows_of(vectors, "vec_id", "vector")) == expected
-    assert sorted(rows_of(top_inner_products(vectors, vectors, 5))) == best_of_all(expected, expected, 5)
+    found = top_inner_products(vectors, vectors, 5)
+    assert sorted(rows_of(found)) == best_of_all(expected, expected, 5)
     alone, none = vectors.where("vec_id = 3"), vectors.limit(0)
     for queries, candidates in [(alone, alone), (none, vectors), (vectors, none)]:
         assert rows_of(top_inner_products(queries, candidates, 5)) == []
