@@ -13,18 +13,23 @@ from fleetwake import models, plans, streaming
 from fleetwake.operators.pairing import PARTNER_WAIT_S
 from fleetwake.plans.enrichment import backfill
 from fleetwake.plans.replay import replay
-from fleetwake.schemas import FIX, LOCATION, STAGED_FIX
+from fleetwake.plans.retention import erase_vehicles, expire, history_at
+from fleetwake.plans.stage import merge_batches
+from fleetwake.schemas import FIX, LOCATION, record
 from fleetwake.sinks import stores
+from fleetwake.sinks.files import MARKERS, Folder
 from fleetwake.sinks.redis_hashes import RedisHashes
-from fleetwake.sinks.tables import AppendTable
+from fleetwake.sinks.tables import Table, stage_at
 from fleetwake.sources.topics import open_topic
 from fleetwake.streaming import metrics
 from fleetwake.streaming.consumer import start_consumer
 from fleetwake.streaming.enricher import start_enricher, start_joining_enricher
 from fleetwake.streaming.runner import Feed, Progress, wait_for
+from fleetwake.streaming.stage_report import report_days
 
 _TOPIC_HELP = "kafka://host:port/name or a folder, optionally followed by ?option=value"
 _EVERY_HELP = 'follow a live feed at this interval, such as "5 seconds"; default: drain and stop'
+_SAVE_HELP = "write the result to this new Parquet folder; default: show a few rows"
 _PARAMETER_READERS = {
     int: int,
     date: date.fromisoformat,
@@ -93,9 +98,12 @@ def _run(args: argparse.Namespace) -> None:
     feed = Feed(open_topic(spark, args.topic) if args.topic else None, args.every)
     offered = {"output_dir": args.output_dir, "feed": feed}
     parameters |= {name: value for name, value in offered.items() if name in accepted}
-    result = job(spark, args.data_dir, **parameters)
-    if args.save:
-        result.write.parquet(args.save)
+    _deliver(job(spark, args.data_dir, **parameters), args.save)
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
     else:
         result.show()
 
@@ -106,7 +114,7 @@ def _enrich(args: argparse.Namespace) -> None:
         raise SystemExit("--state-store keeps every copy of a fix; it excludes --deduplicate")
     spark = _session(args)
     raw, enriched = open_topic(spark, args.raw), open_topic(spark, args.enriched)
-    stage = AppendTable(spark, args.stage, STAGED_FIX, args.stage_format)
+    stage = stage_at(spark, args.stage, args.stage_format)
     progress = Progress(args.checkpoint, args.every)
     if args.state_store:
         wait_for(start_joining_enricher(raw, stage, enriched, progress, args.wait))
@@ -136,6 +144,8 @@ def _consume(args: argparse.Namespace) -> None:
 
 def _backfill(args: argparse.Namespace) -> None:
     """Enrich archived fixes into a table laid out by day."""
+    if bool(args.days) == args.whole_table:
+        raise SystemExit("say what to replace: either --days or --whole-table")
     backfill(_session(args).read.schema(FIX).parquet(args.fixes), args.stage, args.days)
 
 
@@ -145,6 +155,48 @@ def _replay(args: argparse.Namespace) -> None:
     replay(spark.read.schema(FIX).parquet(args.fixes), open_topic(spark, args.raw), args.name)
 
 
+def _report(args: argparse.Namespace) -> None:
+    """Report each vehicle's distance and speed over a range of days of a stage table."""
+    _deliver(report_days(_session(args), args.stage, args.first, args.last), args.save)
+
+
+def _merge(args: argparse.Namespace) -> None:
+    """Rewrite the small batches of some days of a stage table as few files."""
+    merge_batches(stage_at(_session(args), args.stage), args.days)
+
+
+def _expire(args: argparse.Namespace) -> None:
+    """Move a stage table's old days into a history by vehicle and minute."""
+    spark = _session(args)
+    expire(stage_at(spark, args.stage), history_at(spark, args.history), args.before)
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Erase vehicles from a stage table and the stores, and name the old files that remain."""
+    spark = _session(args)
+    others = [stores.vehicle_store(spark, args.stores), stores.position_store(spark, args.stores)]
+    others += [history_at(spark, args.history)] if args.history else []
+    stage, fastest = stage_at(spark, args.stage), stores.fastest_store(spark, args.stores)
+    if remaining := erase_vehicles(spark.read.parquet(args.ids), stage, fastest, others):
+        print(*remaining, sep="\n")
+        raise SystemExit("the erasure is complete only once the paths listed have been removed")
+
+
+def _unused(args: argparse.Namespace) -> None:
+    """List the folders of a table or store that are read no more; run it while no job writes."""
+    spark = _session(args)
+    folder = Folder(spark, args.path)
+    layouts = {name.partition("=")[0] for name in folder.names("*=")}
+    if "version" in layouts:
+        paths = stores.KeyedStore(spark, args.path, record(), []).unused()
+    elif folder.names(f"{MARKERS}/*-"):
+        period = min(layouts - {"batch"}, default=None)
+        paths = Table(spark, args.path, record(), by=period).unused()
+    else:
+        raise SystemExit(f"{args.path} is neither a table nor a store")
+    print(*paths, sep="\n")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetwake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -160,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=find_jobs(), metavar="JOB", help="a name from the list command")
     add("--data-dir", required=True, help="folder of the input tables")
     add("--output-dir", help="where the job keeps its tables and progress; default: temporary")
-    add("--save", help="write the result to this new Parquet folder; default: show a few rows")
+    add("--save", help=_SAVE_HELP)
     add("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     add("--topic", help=f"for streaming jobs, in place of the archive: {_TOPIC_HELP}")
     add("--every", help=_EVERY_HELP)
@@ -187,12 +239,37 @@ def _parser() -> argparse.ArgumentParser:
     add = command("backfill", _backfill)
     add("--fixes", required=True, help="Parquet table of archived fixes")
     add("--stage", required=True, help="path of the table to write")
-    add("--days", nargs="+", type=date.fromisoformat, help="UTC days to replace; default: all")
+    add("--days", nargs="+", type=date.fromisoformat, help="UTC days to replace in the table")
+    add("--whole-table", action="store_true", help="enrich all days, and drop any others")
 
     add = command("replay", _replay)
     add("--fixes", required=True, help="Parquet table of archived fixes")
     add("--raw", required=True, help=_TOPIC_HELP)
     add("--name", required=True, help="of this replay; a folder topic takes each name once")
+
+    add = command("report", _report)
+    add("--stage", required=True, help="path of the stage table, in any format")
+    add("--first", type=date.fromisoformat, help="first UTC day; default: the earliest")
+    add("--last", type=date.fromisoformat, help="last UTC day; default: the latest")
+    add("--save", help=_SAVE_HELP)
+
+    add = command("merge", _merge)
+    add("--stage", required=True, help="path of the Parquet stage table")
+    add("--days", required=True, nargs="+", type=date.fromisoformat, help="UTC days to rewrite")
+
+    add = command("expire", _expire)
+    add("--stage", required=True, help="path of the Parquet stage table")
+    add("--history", required=True, help="path of the history table")
+    add("--before", required=True, type=date.fromisoformat, help="first UTC day to keep in detail")
+
+    add = command("erase", _erase)
+    add("--ids", required=True, help="Parquet table of the vehicle_id values to erase")
+    add("--stage", required=True, help="path of the Parquet stage table")
+    add("--stores", required=True, help="folder of the Parquet stores")
+    add("--history", help="path of the history table, if there is one")
+
+    add = command("unused", _unused)
+    add("path", help="of a table or store")
     return parser
 
 

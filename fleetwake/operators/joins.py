@@ -9,7 +9,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from fleetwake.settings import BROADCAST_LIMIT_BYTES, ROWS_PER_SHARE
 
@@ -19,7 +19,7 @@ JoinType = Literal["inner", "left"]
 # a ten-thousandth of the rows.
 _MOST_HOT_KEYS = _MOST_SHARES = 10_000
 _BYTES_PER_FIELD = 16
-_VARYING_TYPES = ArrayType | BinaryType | StringType | StructType
+_VARYING_TYPES = ArrayType | BinaryType | MapType | StringType | StructType
 
 
 class Lookup:

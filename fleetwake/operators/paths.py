@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetwake.workspace import checkpointed, written
 
-TILE_CELLS = 128
+# About 9 by 6 km in central Europe, so that one city is shared by a dozen tasks.
+TILE_CELLS = 16
 
 _TILE_KEY = ["tile_y", "tile_x"]
 _REACHED = "cell_y bigint, cell_x bigint, cost double, pending boolean"

@@ -1,43 +1,67 @@
 """Exact percentiles of groups of any size.
 
-Spark's ``percentile`` gathers all values of a group in one task. Here each group instead keeps a
-range of values known to hold the wanted rank, and every pass narrows it with a histogram. Only
-bin counts are shuffled, and no task sees more than a few thousand bins of one group.
+Spark's ``percentile`` gathers all values of a group in one task. That settles ordinary groups with
+one shuffle. An oversized group instead keeps a range of values known to hold the wanted rank, and
+every pass narrows it with a histogram. Only its bin counts are shuffled, and no task sees more than
+a few thousand of them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.operators.joins import join_lookup
 from fleetwake.operators.sequences import so_far
+from fleetwake.settings import ROWS_PER_SHARE
 from fleetwake.workspace import checkpointed
 
 BINS = 8192
 
 
 def exact_percentile(
-    rows: DataFrame, keys: Sequence[str], column: str, fraction: Column | float, bins: int = BINS
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    fraction: float,
+    least_size: int = 1,
+    bins: int = BINS,
 ) -> DataFrame:
-    """Per group, its ``size`` and the linearly interpolated ``percentile`` of a finite column.
+    """The ``size`` and interpolated ``percentile`` of each group of ``least_size`` rows or more.
 
-    Keys must not be null, and ``fraction`` may depend on them. ``rows`` are scanned once per
-    pass, so they should be cheap to read: a group of up to ``bins`` rows takes one pass, and a
-    billion well-spread values take three.
+    The column must be finite, and keys must not be null. ``rows`` are scanned once per pass, so
+    they should be cheap to read: a billion well-spread values in one group take three passes.
     """
     values = rows.select(*keys, F.col(column).alias("value"))
-    searches = checkpointed(
+    size, is_wanted = F.count("*").alias("size"), F.col("size") >= least_size
+
+    def gathered(ordinary: DataFrame) -> DataFrame:
+        percentile = F.percentile("value", fraction).alias("percentile")
+        return ordinary.repartition(*keys).groupBy(*keys).agg(size, percentile).where(is_wanted)
+
+    oversized = checkpointed(
         values.groupBy(*keys)
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumns(
-            {
-                "rank": (F.col("size") - 1) * fraction,
-                "below": F.lit(0).cast("long"),
-                "within": F.col("size"),
-                "next_above": F.col("high"),
-            }
-        )
+        .agg(size, F.min("value").alias("low"), F.max("value").alias("high"))
+        .where(F.col("size") > ROWS_PER_SHARE.read(rows.sparkSession))
+    )
+    if oversized.isEmpty():
+        return gathered(values)
+    others = join_lookup(values, oversized, keys, "left").where("size IS NULL")
+    narrowed = _narrowed(values, keys, oversized.where(is_wanted), fraction, bins)
+    return gathered(others.select(values.columns)).unionByName(narrowed)
+
+
+def _narrowed(
+    values: DataFrame, keys: Sequence[str], groups: DataFrame, fraction: float, bins: int
+) -> DataFrame:
+    """The percentile of ``groups``, which have their ``size`` and range ``low`` to ``high``."""
+    searches = groups.withColumns(
+        {
+            "rank": (F.col("size") - 1) * fraction,
+            "below": F.lit(0).cast("long"),
+            "within": F.col("size"),
+            "next_above": F.col("high"),
+        }
     )
     is_open = F.col("low") < F.col("high")
     settled = searches.where(~is_open)

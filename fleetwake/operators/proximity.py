@@ -3,7 +3,7 @@
 All functions take ``points`` with one position per ``slot`` and ``vehicle_id``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import AXES, HERE, haversine_km, position
@@ -89,20 +89,37 @@ def _deal_crowded_cubes(
     return with_share(residents, own), with_share(visitors, F.explode(called_on))
 
 
-def crowd_pairs(points: DataFrame, radius_km: float, crowd: int = POINTS_PER_SHARE) -> DataFrame:
-    """A part of :func:`close_pairs` that ties every crowd together at one pair per vehicle.
+def in_crowds(points: DataFrame, radius_km: float, crowd: int = POINTS_PER_SHARE) -> DataFrame:
+    """The points whose cube in :func:`close_pairs` holds more than ``crowd``, and its ``size``."""
+    placed = with_axes(points).withColumn("cube", own_cube(RADII_PER_EDGE * radius_km))
+    sizes = placed.groupBy(_CUBE_KEY).agg(F.count("*").alias("size"))
+    crowded = checkpointed(sizes.where(F.col("size") > crowd))
+    return join_lookup(placed, crowded, _CUBE_KEY).select(*points.columns, "size")
 
-    A crowd is more than ``crowd`` vehicles in a cube so small that all of them are close. Its
-    smallest id is the ``vehicle_a`` of all the others.
+
+def sure_companions(points: DataFrame, radius_km: float, n_slots: int, period: str) -> DataFrame:
+    """``vehicle_a`` and ``vehicle_b`` that are sure to be close in ``n_slots`` of a ``period``.
+
+    Cubes here are so small that all points in one are close. Vehicles whose lists of slots and
+    cubes have a run of that length in common are each paired with the smallest of them. That ties a
+    crowd together at a few pairs per vehicle, however its members come and go. Of four staggered
+    grids, one has a tight crowd within a single cube.
     """
-    placed = with_axes(points).select("slot", "vehicle_id", own_cube(radius_km / 2).alias("cube"))
-    leaders = checkpointed(
-        placed.groupBy(_CUBE_KEY)
-        .agg(F.min("vehicle_id").alias("vehicle_a"), F.count("*").alias("vehicles"))
-        .where(F.col("vehicles") > crowd)
+    edge = radius_km / 2
+    steps = [F.floor(F.col(axis) / edge + F.col("stagger")) for axis in AXES]
+    cube = F.xxhash64("slot", "stagger", *steps)
+    ahead = Window.partitionBy(period, "vehicle_id", "stagger").orderBy("slot")
+    runs = (
+        with_axes(points.repartition(period, "vehicle_id"))
+        .withColumn("stagger", F.explode(F.lit([0.0, 0.25, 0.5, 0.75])))
+        .withColumn("cubes", F.collect_list(cube).over(ahead.rowsBetween(0, n_slots - 1)))
+        .where(F.size("cubes") == n_slots)
+        .select(period, F.xxhash64("cubes").alias("run"), F.col("vehicle_id").alias("vehicle_b"))
     )
+    shared = runs.groupBy("run").agg(F.min("vehicle_b").alias("vehicle_a"), F.count("*").alias("n"))
     return (
-        join_lookup(placed, leaders, _CUBE_KEY)
-        .where(F.col("vehicle_a") < F.col("vehicle_id"))
-        .select("slot", "vehicle_a", F.col("vehicle_id").alias("vehicle_b"))
+        join_lookup(runs, checkpointed(shared.where("n > 1")), ["run"])
+        .where("vehicle_a < vehicle_b")
+        .select(period, "vehicle_a", "vehicle_b")
+        .distinct()
     )

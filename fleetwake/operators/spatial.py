@@ -1,11 +1,11 @@
 """Joining points to the watched locations that contain them, as an equi-join on cubes.
 
 Circles range from a car park to a country, so each is filed on the grid that suits its radius,
-and a point looks up its own cube on every grid. A chord grows with its arc, so a radius is turned
-into a chord once, and testing a point against a circle takes no trigonometry.
+and a point looks up its own cube on every grid in use. A chord grows with its arc, so a radius is
+turned into a chord once, and testing a point against a circle takes no trigonometry.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from fleetwake.functions.geo import (
 )
 from fleetwake.functions.values import is_finite
 from fleetwake.operators.cubes import chord_km, own_cube, rim_chord_km, touched_cubes, with_axes
-from fleetwake.operators.joins import JoinType, join_lookup
+from fleetwake.operators.joins import JoinType, Lookup
 
 CUBE_EDGES_KM = (1.0, 16.0, 256.0, 4096.0)
 
@@ -35,26 +35,38 @@ def is_inside(prefix: str = "") -> Column:
     return chord_km(prefix, "centre_") < F.col("rim_km")
 
 
-def _location_cubes(locations: DataFrame) -> DataFrame:
-    """Each usable circle under the cubes it touches, on the finest grid that it spans few of."""
-    radius, rim = F.col("radius_km"), F.col("rim_km")
-    edge = F.coalesce(
-        *[F.when(rim <= 2 * edge, edge) for edge in CUBE_EDGES_KM], F.lit(CUBE_EDGES_KM[-1])
-    )
-    usable = locations.where(is_in_range() & is_finite(radius) & (radius > 0))
-    circles = usable.select("location_name", *HERE, rim_chord_km(radius).alias("rim_km"))
-    return touched_cubes(with_axes(circles), rim, edge).withColumnsRenamed(
-        {name: f"centre_{name}" for name in (*HERE, *AXES)}
-    )
+class LocationIndex:
+    """Each usable circle under the cubes it touches, on the finest grid that it spans few of.
 
+    A job that probes the index many times passes a ``keep`` that computes it once and stores it.
+    """
 
-def _probe_locations(points: DataFrame, locations: DataFrame, how: JoinType) -> DataFrame:
-    probes = (
-        with_axes(points)
-        .withColumn("edge_km", F.explode(F.lit(list(CUBE_EDGES_KM))))
-        .withColumn("cube", own_cube(F.col("edge_km")))
-    )
-    return join_lookup(probes, _location_cubes(locations), ["cube"], how, [is_inside()])
+    def __init__(self, locations: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None):
+        radius, rim = F.col("radius_km"), F.col("rim_km")
+        edge = F.coalesce(
+            *[F.when(rim <= 2 * edge, edge) for edge in CUBE_EDGES_KM], F.lit(CUBE_EDGES_KM[-1])
+        )
+        usable = locations.where(is_in_range() & is_finite(radius) & (radius > 0))
+        circles = usable.select("location_name", *HERE, rim_chord_km(radius).alias("rim_km"))
+        cubes = touched_cubes(with_axes(circles), rim, edge).withColumnsRenamed(
+            {name: f"centre_{name}" for name in (*HERE, *AXES)}
+        )
+        self._edges = sorted(circles.agg(F.collect_set(edge)).first()[0] or CUBE_EDGES_KM[:1])
+        self._cubes = Lookup(keep(cubes) if keep else cubes)
+
+    def probe(self, points: DataFrame, how: JoinType) -> DataFrame:
+        """Join ``points`` to the circles that contain them."""
+        probes = (
+            with_axes(points)
+            .withColumn("edge_km", F.explode(F.lit(self._edges)))
+            .withColumn("cube", own_cube(F.col("edge_km")))
+        )
+        return self._cubes.join(probes, ["cube"], how, [is_inside()])
+
+    def containing_names(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For the one point of every key, ``inside``: the names of the locations containing it."""
+        matches = self.probe(points, "left")
+        return matches.groupBy(*keys).agg(F.collect_list("location_name").alias("inside"))
 
 
 def join_containing_locations(points: DataFrame, locations: DataFrame) -> DataFrame:
@@ -64,16 +76,10 @@ def join_containing_locations(points: DataFrame, locations: DataFrame) -> DataFr
     without coordinates in range and a finite radius contains nothing.
     """
     circle = [*CENTRE, *[f"centre_{axis}" for axis in AXES], "rim_km"]
-    matches = _probe_locations(points, locations, "inner")
+    matches = LocationIndex(locations).probe(points, "inner")
     return matches.select(*points.columns, "location_name", *circle)
 
 
-def containing_names(points: DataFrame, locations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For the one point of every key, ``inside``: the names of the locations that contain it."""
-    matches = _probe_locations(points, locations, "left")
-    return matches.groupBy(*keys).agg(F.collect_list("location_name").alias("inside"))
-
-
 def vehicles_per_location(positions: DataFrame, locations: DataFrame) -> DataFrame:
     """``vehicles_count`` for every location, 0 included, given one position per vehicle."""
     present = join_containing_locations(positions, locations).select("location_name", F.lit(1))

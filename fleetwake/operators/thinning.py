@@ -1,63 +1,137 @@
-"""Douglas-Peucker thinning in time and space, over a whole Arrow batch of track pieces at once."""
+"""Douglas-Peucker thinning in time and space, for trips of any length.
+
+An *anchor* is a fix that is retained, and a *stretch* runs from one anchor to the next. The first
+anchors are the ends of trips and the fixes that no thinning could drop, as they lie too far off the
+line between their own neighbours. Then every stretch is split at its worst fix until none is too
+bad. Spark splits a stretch that is too long for a task, and numpy the others, by the same rule.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import EARTH_RADIUS_KM
+from fleetwake.functions.geo import EARTH_RADIUS_KM, HERE, Position, haversine_km, wrap_longitude
+from fleetwake.functions.times import seconds_between
+from fleetwake.operators.joins import join_lookup
+from fleetwake.operators.sequences import SLICE_KEY, so_far, strictly_before
+from fleetwake.operators.trips import with_trip_neighbours
+from fleetwake.workspace import written
+
+# A dropped fix and its neighbours all lie within the tolerance of one line, and so within twice
+# the tolerance of the line between those neighbours. The rest allows for the earth's curvature.
+_TOLERANCES_TO_ANCHOR = 2.5
+_ROUNDING_MARGIN = 1e-6
 
-# Splitting at the worst fix can peel off one fix at a time. Past this depth, stretches that still
-# miss the tolerance are halved as well, which bounds the work at n log n.
-_HALVE_FROM_DEPTH = 24
+# A stretch is named by the time of its first fix. Its last fix is the ``next`` of its last row.
+_STRETCH_KEY = ["since", "vehicle_id"]
 
 
-def thin_pieces(pieces: DataFrame, tolerance_km: float) -> DataFrame:
-    """Drop from each row's ordered ``points`` the fixes that interpolation can restore.
+def thin_track(track: DataFrame, tolerance_km: float, fixes_per_task: int) -> DataFrame:
+    """``vehicle_id``, ``trip_start``, ``ts`` and position of the fixes that have to be retained.
 
     A dropped fix lies within ``tolerance_km`` of the position that is linear in time between the
-    fixes retained around it. The first and last fix of a piece are always retained.
+    fixes retained around it. No stretch of more than ``fixes_per_task`` is ever gathered; that
+    limit does not change the result.
     """
+    limit_km = tolerance_km * (1 - _ROUNDING_MARGIN)
+    fixes = _shortened(_in_stretches(track, tolerance_km), limit_km, fixes_per_task)
+    points = F.array_append(F.sort_array(F.collect_list(_point())), F.max("next"))
+    stretches = fixes.groupBy(*_STRETCH_KEY, "trip_start").agg(points.alias("points"))
 
-    @F.arrow_udf(pieces.schema["points"].dataType)
-    def thin(lists: pa.Array) -> pa.Array:
-        points = lists.flatten()
-        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        keep = np.zeros(len(points), bool)
-        keep[offsets[:-1]] = keep[offsets[1:] - 1] = True
-        micros = points.field("ts").cast(pa.int64()).to_numpy()
-        north, east = (np.radians(points.field(name)) for name in ("latitude", "longitude"))
-        _retain_until_close(keep, micros, north, east, tolerance_km)
-        kept_before = np.concatenate([[0], np.cumsum(keep)])
-        return pa.ListArray.from_arrays(kept_before[offsets], points.filter(keep))
-
-    return pieces.withColumn("points", thin("points"))
-
-
-def _retain_until_close(
-    keep: np.ndarray, micros: np.ndarray, north: np.ndarray, east: np.ndarray, tolerance_km: float
-) -> None:
-    """Mark in ``keep`` the worst fix of every stretch between kept fixes until none is too bad."""
-    limit = np.sin(tolerance_km / (2 * EARTH_RADIUS_KM)) ** 2 * (1 - 1e-6)
-    doubtful, depth = np.flatnonzero(~keep), 0
-    while len(doubtful):
-        kept = np.flatnonzero(keep)
-        following = np.searchsorted(kept, doubtful)
-        left, right = kept[following - 1], kept[following]
-        part = (micros[doubtful] - micros[left]) / (micros[right] - micros[left])
-        turn = (east[right] - east[left] + np.pi) % (2 * np.pi) - np.pi
-        guess_north = north[left] + part * (north[right] - north[left])
-        error = (
-            np.sin((north[doubtful] - guess_north) / 2) ** 2
-            + np.cos(north[doubtful])
-            * np.cos(guess_north)
-            * np.sin((east[doubtful] - east[left] - part * turn) / 2) ** 2
+    @F.arrow_udf(stretches.schema["points"].dataType)
+    def thinned(lists: pa.Array) -> pa.Array:
+        return _thin_stretches(lists, limit_km)
+
+    return stretches.select("vehicle_id", "trip_start", F.inline(thinned("points")))
+
+
+def _point() -> Column:
+    return F.struct("ts", *HERE)
+
+
+def _error_km(left: Column, right: Column) -> Column:
+    """How far a row's fix lies from where it would be, between two others."""
+    part = F.try_divide(seconds_between(left.ts, "ts"), seconds_between(left.ts, right.ts))
+    north, east = right.latitude - left.latitude, wrap_longitude(right.longitude - left.longitude)
+    return haversine_km(Position(left.latitude + part * north, left.longitude + part * east), HERE)
+
+
+def _in_stretches(track: DataFrame, tolerance_km: float) -> DataFrame:
+    """Every fix with its ``trip_start``, its ``next`` fix or else itself, and its stretch."""
+    off_line_km = _error_km(F.col("previous"), F.col("next"))
+    is_near_line = off_line_km <= _TOLERANCES_TO_ANCHOR * tolerance_km
+    anchor = F.when(is_near_line, None).otherwise(F.col("ts"))
+    in_slice = so_far(Window.partitionBy(SLICE_KEY).orderBy("ts"))
+    fixes = written(
+        with_trip_neighbours(track)
+        .withColumn("since", F.max(anchor).over(in_slice))
+        .withColumn("next", F.coalesce("next", _point()))
+        .drop("previous")
+    )
+    earlier_slices = strictly_before(Window.partitionBy("vehicle_id").orderBy("slice"))
+    carried = F.max(F.max("since")).over(earlier_slices).alias("carried")
+    slices = written(fixes.groupBy(SLICE_KEY).agg(carried))
+    joined = join_lookup(fixes, slices, SLICE_KEY)
+    return joined.withColumn("since", F.coalesce("since", "carried")).drop("carried", "slice")
+
+
+def _shortened(fixes: DataFrame, limit_km: float, fixes_per_task: int) -> DataFrame:
+    """Split each overlong stretch at its worst fix or, if that is good enough, drop its inside."""
+    settled, is_too_bad = fixes.limit(0), F.col("error_km") > limit_km
+    while True:
+        ends = [F.count("*").alias("size"), F.min(_point()).alias("a"), F.max("next").alias("b")]
+        sizes = fixes.groupBy(_STRETCH_KEY).agg(*ends)
+        if sizes.where(F.col("size") > fixes_per_task).isEmpty():
+            return settled.unionByName(fixes)
+        overlong = written(sizes.where(F.col("size") > fixes_per_task))
+        marked = join_lookup(fixes, overlong, _STRETCH_KEY, "left")
+        settled = settled.unionByName(marked.where("size IS NULL").select(fixes.columns))
+        first_worst = F.max_by("ts", F.struct("error_km", -F.unix_micros("ts")))
+        worst = written(
+            marked.where("size IS NOT NULL AND ts > since")
+            .withColumn("error_km", _error_km(F.col("a"), F.col("b")))
+            .groupBy(_STRETCH_KEY)
+            .agg(first_worst.alias("split"), F.max("error_km").alias("error_km"))
+        )
+        is_beyond = is_too_bad & (F.col("ts") >= F.col("split"))
+        fixes = written(
+            join_lookup(fixes, worst, _STRETCH_KEY)
+            .where(is_too_bad | (F.col("ts") == F.col("since")))
+            .withColumn("since", F.when(is_beyond, F.col("split")).otherwise(F.col("since")))
+            .select(fixes.columns)
         )
-        worst = np.zeros(len(kept))
-        np.maximum.at(worst, following, error)
-        too_bad = worst[following] > limit
-        ties = too_bad & (error == worst[following])
-        keep[doubtful[ties][np.unique(following[ties], return_index=True)[1]]] = True
-        if depth >= _HALVE_FROM_DEPTH:
-            keep[(left[too_bad] + right[too_bad]) // 2] = True
-        doubtful, depth = doubtful[too_bad & ~keep[doubtful]], depth + 1
+
+
+def _thin_stretches(lists: pa.Array, limit_km: float) -> pa.Array:
+    """The anchors of each list of points, without the last, which begins the next stretch."""
+    points = lists.flatten()
+    offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    micros = points.field("ts").cast(pa.int64()).to_numpy()
+    north, east = (np.radians(points.field(name)) for name in HERE)
+    limit = np.sin(limit_km / (2 * EARTH_RADIUS_KM)) ** 2
+
+    keep = np.zeros(len(points), bool)
+    lefts, rights = offsets[:-1], offsets[1:] - 1
+    keep[lefts] = True
+    while (has_inside := rights - lefts > 1).any():
+        lefts, rights = lefts[has_inside], rights[has_inside]
+        sizes = rights - lefts - 1
+        starts = np.cumsum(sizes) - sizes
+        left, right = np.repeat(lefts, sizes), np.repeat(rights, sizes)
+        inner = left + 1 + np.arange(len(left)) - np.repeat(starts, sizes)
+
+        part = (micros[inner] - micros[left]) / (micros[right] - micros[left])
+        turn = (east[right] - east[left] + np.pi) % (2 * np.pi) - np.pi
+        guess = north[left] + part * (north[right] - north[left])
+        across = np.sin((east[inner] - east[left] - part * turn) / 2) ** 2
+        along = np.sin((north[inner] - guess) / 2) ** 2
+        error = along + np.cos(north[inner]) * np.cos(guess) * across
+
+        worst = np.maximum.reduceat(error, starts)
+        is_worst, is_too_bad = error == np.repeat(worst, sizes), worst > limit
+        splits = np.minimum.reduceat(np.where(is_worst, inner, right), starts)[is_too_bad]
+        keep[splits] = True
+        lefts, rights = np.append(lefts[is_too_bad], splits), np.append(splits, rights[is_too_bad])
+    kept_before = np.concatenate([[0], np.cumsum(keep)])
+    return pa.ListArray.from_arrays(kept_before[offsets], points.filter(keep))

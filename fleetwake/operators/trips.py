@@ -90,6 +90,24 @@ def with_trip(track: DataFrame) -> DataFrame:
     )
 
 
+def with_trip_neighbours(track: DataFrame) -> DataFrame:
+    """Add to every fix its ``slice``, ``trip_start``, and the trip's ``previous`` and ``next``."""
+    sliced, fix = _sliced(track), F.struct("ts", *HERE)
+    in_trip = Window.partitionBy("vehicle_id", "trip_start").orderBy("slice")
+    slices = _chained_slices(sliced, F.min(fix).alias("first"), F.max(fix).alias("last")).select(
+        *SLICE_KEY,
+        "trip_start",
+        F.lag("last").over(in_trip).alias("previous"),
+        F.lead("first").over(in_trip).alias("next"),
+    )
+    in_slice = Window.partitionBy(SLICE_KEY).orderBy("ts")
+    neighbours = {
+        "previous": F.coalesce(F.lag(fix).over(in_slice), "previous"),
+        "next": F.coalesce(F.lead(fix).over(in_slice), "next"),
+    }
+    return sliced.join(slices, SLICE_KEY, "left").withColumns(neighbours)
+
+
 def trip_pieces(track: DataFrame, fixes_per_piece: int) -> DataFrame:
     """Each trip in pieces of bounded size: ``piece``, counted from 1, and ordered ``points``."""
     piece = (F.floor(F.col("fix_number") / fixes_per_piece) + 1).cast("int")

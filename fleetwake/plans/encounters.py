@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import HERE, haversine_sql, position
+from fleetwake.functions.geo import HERE, Position, haversine_km, haversine_sql, position
 from fleetwake.functions.times import slot_start, time_slot, utc_date
 from fleetwake.operators.components import connected_components, with_component_totals
-from fleetwake.operators.proximity import POINTS_PER_SHARE, close_pairs, crowd_pairs
-from fleetwake.operators.ranking import smallest_per_key
+from fleetwake.operators.joins import Lookup, join_lookup
+from fleetwake.operators.proximity import POINTS_PER_SHARE, close_pairs, in_crowds, sure_companions
+from fleetwake.operators.ranking import smallest_per_key, top_per_group
 from fleetwake.plans.cleaning import CLEAN_TRACK_SQL, valid_fixes
 from fleetwake.sources.tables import read_table
 from fleetwake.workspace import checkpointed, written
@@ -16,6 +17,8 @@ SLOT_S = 10
 MEETING_KM = 0.1
 MEETINGS_PER_LINK = 6
 
+_VEHICLE_DAY = ["fix_date", "vehicle_id"]
+
 
 def slot_positions(fixes: DataFrame) -> DataFrame:
     """Each vehicle's earliest valid position in every 10-second ``slot``."""
@@ -46,31 +49,65 @@ def _slot_date() -> Column:
     return utc_date(slot_start("slot", SLOT_S)).alias("fix_date")
 
 
-def _daily_links(pairs: DataFrame) -> DataFrame:
-    """The pairs that met often enough on a date, as vertices ``a`` and ``b`` of date and id."""
-    ends = [
-        F.struct("fix_date", F.col(f"vehicle_{end}").alias("vehicle_id")).alias(end) for end in "ab"
-    ]
-    meetings = pairs.groupBy(_slot_date(), "vehicle_a", "vehicle_b").count()
-    return meetings.where(F.col("count") >= MEETINGS_PER_LINK).select(ends)
+def _daily_meetings(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(_slot_date(), "vehicle_a", "vehicle_b").agg(F.count("*").alias("meetings"))
+
+
+def _as_links(pairs: DataFrame) -> DataFrame:
+    """Pairs of vehicles on a date, as vertices ``a`` and ``b`` of date and id."""
+    ids = {end: F.col(f"vehicle_{end}").alias("vehicle_id") for end in "ab"}
+    return pairs.select([F.struct("fix_date", vehicle).alias(end) for end, vehicle in ids.items()])
 
 
 def _connecting_links(positions: DataFrame, crowd: int) -> DataFrame:
     """Enough of the links to connect all that they connect.
 
-    In a full depot every vehicle is linked to every other. Such crowds are tied into parties
-    first, at one link per vehicle, and only links between different parties are sought after.
+    Two kinds of crowd would make pairs by the square. In a full depot every vehicle is linked to
+    every other: these are tied into parties first, and only links between parties are sought after.
+    At a spot such as 0, 0, many vehicles turn up briefly: see :func:`_meetings_between`.
     """
-    sure = checkpointed(_daily_links(crowd_pairs(positions, MEETING_KM, crowd)))
-    if sure.isEmpty():
-        return _daily_links(close_pairs(positions, MEETING_KM, crowd))
+    is_link = F.col("meetings") >= MEETINGS_PER_LINK
+    dated = positions.select("*", _slot_date())
+    crowded = in_crowds(dated, MEETING_KM, crowd)
+    if crowded.isEmpty():
+        return _as_links(_daily_meetings(close_pairs(positions, MEETING_KM, crowd)).where(is_link))
+    companions = sure_companions(crowded, MEETING_KM, MEETINGS_PER_LINK, "fix_date")
+    sure = checkpointed(_as_links(companions))
     parties = connected_components(sure).selectExpr("vertex.*", "component.vehicle_id AS party")
-    labelled = written(
-        positions.select("*", _slot_date())
-        .join(parties, ["fix_date", "vehicle_id"], "left")
-        .withColumn("party", F.coalesce("party", "vehicle_id"))
-    )
-    return sure.unionByName(_daily_links(close_pairs(labelled, MEETING_KM, crowd, "party")))
+    seen_enough = dated.groupBy(_VEHICLE_DAY).agg(F.count("*").alias("meetings")).where(is_link)
+    eligible = written(seen_enough.select(_VEHICLE_DAY).join(parties, _VEHICLE_DAY, "left"))
+    meetings = _meetings_between(join_lookup(dated, eligible, _VEHICLE_DAY), crowd)
+    return sure.unionByName(_as_links(meetings.where(is_link)))
+
+
+def _meetings_between(positions: DataFrame, crowd: int) -> DataFrame:
+    """The daily ``meetings`` of all pairs that could be linked and are not of one ``party``.
+
+    A vehicle without a party is *passing* in its five most crowded slots of the day, and passing
+    vehicles are not paired. A link takes six meetings, so its pair is still formed in some slot.
+    The meetings in passing are then added for just the pairs that were formed.
+    """
+    strangers = in_crowds(positions.where("party IS NULL"), MEETING_KM, crowd)
+    most_crowded = [F.desc("size"), "slot"]
+    passing = top_per_group(strangers, _VEHICLE_DAY, most_crowded, MEETINGS_PER_LINK - 1)
+    spots = F.map_from_entries(F.collect_list(F.struct("slot", F.struct(*HERE))))
+    passages = Lookup(written(passing.groupBy(_VEHICLE_DAY).agg(spots.alias("spots"))))
+
+    own_party = F.concat(F.lit("of "), F.coalesce("party", "vehicle_id"))
+    party = F.when(F.isnull(F.col("spots")[F.col("slot")]), own_party).otherwise("passing")
+    labelled = passages.join(positions, _VEHICLE_DAY, "left").withColumn("party", party)
+    labelled = written(labelled.drop("spots"))
+    pairs = _daily_meetings(close_pairs(labelled, MEETING_KM, crowd, "party"))
+    for end in "ab":
+        key = ["fix_date", f"vehicle_{end}"]
+        pairs = passages.join(pairs, key, "left", names=[*key, f"spots_{end}"])
+
+    def is_meeting(slot: Column, spot: Column) -> Column:
+        both = [Position(each.latitude, each.longitude) for each in (spot, F.col("spots_b")[slot])]
+        return haversine_km(*both) < MEETING_KM
+
+    in_passing = F.array_size(F.map_keys(F.map_filter("spots_a", is_meeting)))
+    return pairs.withColumn("meetings", F.col("meetings") + F.zeroifnull(in_passing))
 
 
 def find_convoys(positions: DataFrame, crowd: int = POINTS_PER_SHARE) -> DataFrame:

@@ -21,7 +21,7 @@ from fleetwake.operators.copies import count_copies, expand_copies
 from fleetwake.operators.pairing import TICK_S, enrich, enrich_counted, enrich_sql, with_motion
 from fleetwake.operators.sequences import with_previous
 from fleetwake.plans.cleaning import CLEAN_TRACK_SQL, clean_track, complete_fixes, read_track
-from fleetwake.sinks.tables import read_back, write_days
+from fleetwake.sinks.tables import Table
 from fleetwake.sources.messages import COMPLETE_RAW_FIXES_SQL, raw_fixes
 from fleetwake.sources.tables import read_table
 from fleetwake.workspace import job_folder
@@ -65,11 +65,13 @@ def enrich_days(fixes: DataFrame, days: Sequence[date] | None = None) -> DataFra
 def backfill(fixes: DataFrame, path: str, days: Sequence[date] | None = None) -> DataFrame:
     """Enrich ``days`` into the table at ``path`` and return the whole table.
 
-    A day is replaced if ``fixes`` give it any row. All other days stay as they are.
+    Exactly those days are replaced, also any that ``fixes`` now leave empty. Without ``days``, the
+    whole table is.
     """
     enriched = enrich_days(fixes, days)
-    write_days(enriched, path, "fix_date")
-    return read_back(enriched, path)
+    table = Table(fixes.sparkSession, path, enriched.schema, by="fix_date")
+    table.replace(enriched, days)
+    return table.read()
 
 
 def enrich_backfill(

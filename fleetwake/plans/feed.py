@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import (
+    HOUR,
     MICROS,
     MINUTE,
     floor_time,
@@ -143,20 +144,22 @@ def enricher_wait_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_offset_gaps(messages: DataFrame) -> DataFrame:
-    """The stretches of offsets that are missing between two messages of a partition.
+    """The stretches of offsets that are missing before a message, and when that ``arrived_at``.
 
     Offsets are put in order within blocks. Only the first and the last of every block go through
     the window that spans a whole partition.
     """
     block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS).alias("block")
-    offsets = messages.select(*_LOG_PLACE, block)
+    message = [*_LOG_PLACE, "arrived_at"]
+    offsets = messages.select(*message, block)
     in_block = Window.partitionBy("msg_partition", "block").orderBy("msg_offset")
-    within_blocks = offsets.select(*_LOG_PLACE, F.lag("msg_offset").over(in_block).alias("before"))
+    within_blocks = offsets.select(*message, F.lag("msg_offset").over(in_block).alias("before"))
     in_partition = Window.partitionBy("msg_partition").orderBy("block")
     across_blocks = (
         offsets.groupBy("msg_partition", "block")
-        .agg(F.min("msg_offset").alias("msg_offset"), F.max("msg_offset").alias("last"))
-        .select(*_LOG_PLACE, F.lag("last").over(in_partition).alias("before"))
+        .agg(F.min(F.struct(*message)).alias("first"), F.max("msg_offset").alias("last"))
+        .withColumn("before", F.lag("last").over(in_partition))
+        .select("first.*", "before")
     )
     return (
         within_blocks.unionByName(across_blocks)
@@ -164,14 +167,26 @@ def find_offset_gaps(messages: DataFrame) -> DataFrame:
             "msg_partition",
             (F.col("before") + 1).alias("first_missing"),
             (F.col("msg_offset") - F.col("before") - 1).alias("missing"),
+            "arrived_at",
         )
         .where(F.col("missing") > 0)
     )
 
 
+def gaps_by_hour(messages: DataFrame) -> DataFrame:
+    """Per partition and hour of arrival: its ``gaps``, the offsets ``missing``, and the longest."""
+    longest = F.max_by("first_missing", F.struct("missing", -F.col("first_missing")))
+    return (
+        find_offset_gaps(messages)
+        .groupBy("msg_partition", floor_time("arrived_at", HOUR))
+        .agg(F.count("*"), F.sum("missing"), F.max("missing"), longest)
+        .toDF("msg_partition", "hour_start", "gaps", "missing", "longest_gap", "longest_from")
+    )
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offsets that the raw archive lacks, to fetch them while the broker has them."""
-    return find_offset_gaps(read_table(spark, data_dir, "location_messages"))
+    """Show by partition and hour how many offsets the raw archive lacks, to spot a loss."""
+    return gaps_by_hour(read_table(spark, data_dir, "location_messages"))
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,10 +227,13 @@ WINDOW earlier AS (ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDI
 LATE_FIXES_SQL = f"SELECT * FROM {_LATENESS_SQL} WHERE behind_s >= 10"
 
 OFFSET_GAPS_SQL = """
-SELECT msg_partition, msg_offset + 1 AS first_missing,
-       lead(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) - msg_offset - 1
-           AS missing
-FROM location_messages QUALIFY missing > 0
+SELECT msg_partition, date_trunc('hour', make_timestamp(epoch_us(arrived_at))) AS hour_start,
+       count(*) AS gaps, sum(gap)::BIGINT AS missing, max(gap) AS longest_gap,
+       first(msg_offset - gap ORDER BY gap DESC, msg_offset) AS longest_from
+FROM (SELECT *, msg_offset - 1
+                - lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS gap
+      FROM location_messages)
+WHERE gap > 0 GROUP BY ALL
 """
 
 LOSSES_BY_WAIT_SQL = f"""

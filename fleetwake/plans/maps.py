@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import IS_IN_RANGE_SQL, is_in_range, map_cell
-from fleetwake.functions.times import HOUR, slot_start, time_slot, utc_date
+from fleetwake.functions.times import HOUR, floor_time, utc_date
 from fleetwake.functions.values import is_plausible_speed, is_standing
 from fleetwake.operators.components import connected_components, with_component_totals
 from fleetwake.operators.percentiles import exact_percentile
 from fleetwake.operators.sequences import gather_slices
 from fleetwake.plans.cleaning import PLAUSIBLE_FIXES_SQL, plausible_fixes, valid_fixes
-from fleetwake.sinks.tables import read_back, write_days
+from fleetwake.sinks.tables import Table
 from fleetwake.sources.tables import read_table
 from fleetwake.workspace import checkpointed, job_folder, written
 
@@ -53,25 +53,13 @@ def speed_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_congestion(
     fixes: DataFrame, cells_per_degree: int = 100, min_fixes: int = 30
 ) -> DataFrame:
-    """The cells and hours whose median speed is under half the cell's 85th percentile.
-
-    A fix counts for its hour and for all hours, so the same passes find both percentiles.
-    """
-    is_hourly, hour = F.col("is_hourly"), time_slot("ts", HOUR).alias("hour")
-    speeds = (
-        written(fixes.select(*map_cell(cells_per_degree), hour, "speed"))
-        .withColumn("is_hourly", F.explode(F.lit([True, False])))
-        .withColumn("hour", F.when(is_hourly, F.col("hour")).otherwise(0))
-    )
-    fraction = F.when(is_hourly, 0.5).otherwise(FREE_FLOW_PERCENTILE)
-    found = exact_percentile(speeds, [*_CELL, "is_hourly", "hour"], "speed", fraction)
-    medians = found.where(is_hourly & (F.col("size") >= min_fixes)).select(
-        *_CELL,
-        slot_start("hour", HOUR).alias("hour_start"),
-        F.col("size").alias("fixes"),
-        F.col("percentile").alias("median_speed"),
-    )
-    free_flow = found.where(~is_hourly).select(*_CELL, F.col("percentile").alias("free_speed"))
+    """The cells and hours whose median speed is under half the cell's 85th percentile."""
+    hour = floor_time("ts", HOUR).alias("hour_start")
+    speeds = written(fixes.select(*map_cell(cells_per_degree), hour, "speed"))
+    medians = exact_percentile(speeds, [*_CELL, "hour_start"], "speed", 0.5, least_size=min_fixes)
+    medians = medians.withColumnsRenamed({"size": "fixes", "percentile": "median_speed"})
+    free_flow = exact_percentile(speeds, _CELL, "speed", FREE_FLOW_PERCENTILE)
+    free_flow = free_flow.select(*_CELL, F.col("percentile").alias("free_speed"))
     return medians.join(free_flow, _CELL).where(F.col("median_speed") < F.col("free_speed") / 2)
 
 
@@ -106,8 +94,9 @@ def approx_vehicles_by_cell(
     """Estimate distinct vehicles per map cell from small daily summaries that can be combined."""
     sketches = daily_sketches(valid_fixes(read_table(spark, data_dir, "gps_fixes")))
     path = join(job_folder(spark, output_dir), "cell_sketches")
-    write_days(sketches, path, "fix_date")
-    return estimate_vehicles(read_back(sketches, path))
+    table = Table(spark, path, sketches.schema, by="fix_date")
+    table.replace(sketches)
+    return estimate_vehicles(table.read())
 
 
 def find_stop_areas(

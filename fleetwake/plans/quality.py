@@ -26,7 +26,7 @@ from fleetwake.operators.pairing import TICK_S
 from fleetwake.operators.sequences import with_neighbours
 from fleetwake.plans.cleaning import CLEAN_TRACK_SQL, read_track
 from fleetwake.schemas import FIX
-from fleetwake.sinks.tables import read_back
+from fleetwake.sinks.tables import Table
 from fleetwake.sources.tables import GPS_FIXES_SQL, read_table
 from fleetwake.workspace import job_folder
 
@@ -54,14 +54,17 @@ def split_valid(fixes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def validate_fixes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split archived fixes into two new tables, valid and rejected, and return both together."""
+    """Split archived fixes into a valid and a rejected table, replacing any earlier ones."""
     folder = job_folder(spark, output_dir)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        table = Table(spark, join(folder, name), rows.schema)
+        table.replace(rows)
+        return table.read()
+
     valid, rejected = split_valid(read_table(spark, data_dir, "gps_fixes"))
-    valid_path, rejected_path = join(folder, "valid_fixes"), join(folder, "rejected_fixes")
-    valid.write.parquet(valid_path)
-    rejected.write.parquet(rejected_path)
-    accepted = read_back(valid, valid_path).withColumn("verdict", F.lit(VALID))
-    return accepted.unionByName(read_back(rejected, rejected_path))
+    accepted = stored(valid, "valid_fixes").withColumn("verdict", F.lit(VALID))
+    return accepted.unionByName(stored(rejected, "rejected_fixes"))
 
 
 def pairing_coverage(fixes: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from fleetwake.workspace import job_folder
 def replay(fixes: DataFrame, raw: Topic, name: str) -> None:
     """Publish every complete fix as a raw message. A folder topic takes each ``name`` only once.
 
-    The messages are in no particular order, so a job should read them as one backlog.
+    Each vehicle's messages lie in one partition, in order of time. In a folder topic they also
+    arrive at that time; a Kafka broker stamps them with its own.
     """
-    raw.publish(raw_messages(complete_fixes(fixes)), WriteId(f"replay-{name}"))
+    sent = complete_fixes(fixes).withColumn("sent_at", F.col("ts"))
+    raw.publish(raw_messages(sent, keep=["sent_at"]), WriteId(f"replay-{name}"))
 
 
 def replay_archived_fixes(

@@ -3,6 +3,8 @@
 The topic keeps times only to the millisecond, so that is how a fix is recognised on both sides.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from posixpath import join
 from uuid import uuid4
 
@@ -15,7 +17,7 @@ from fleetwake.functions.values import is_finite, is_plausible_speed
 from fleetwake.operators.pairing import TICK_S
 from fleetwake.operators.ranking import INSTANT_KEY, smallest_per_key
 from fleetwake.schemas import ARRIVAL_ORDER, STAGED_FIX
-from fleetwake.sinks.tables import AppendTable, WriteId, read_back, stage_table, write_days
+from fleetwake.sinks.tables import Table, WriteId, stage_table
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
 from fleetwake.sources.tables import STAGED_FIXES_SQL, read_table
 from fleetwake.workspace import job_folder, written
@@ -62,7 +64,7 @@ def missing_fixes(staged: DataFrame, messages: DataFrame) -> DataFrame:
     return firsts.join(present, _FIX_KEY, "left_anti").select(STAGED_FIX.names)
 
 
-def catch_up(stage: AppendTable, messages: DataFrame) -> int:
+def catch_up(stage: Table, messages: DataFrame) -> int:
     """Insert the fixes that ``stage`` lacks in one atomic write, and return their number."""
     missing = written(missing_fixes(stage.read(), messages))
     inserted = missing.count()
@@ -77,7 +79,7 @@ def stage_catch_up(spark: SparkSession, data_dir: str, output_dir: str | None =
     stage.append(read_table(spark, data_dir, "staged_fixes"), WriteId("archive"))
     catch_up(stage, read_table(spark, data_dir, "enriched_messages"))
     inserted = F.col("batch").startswith(CATCH_UP_WRITER)
-    return stage.read_by_batch().withColumn("inserted", inserted).drop("batch")
+    return stage.rows_of(stage.parts()).withColumn("inserted", inserted).drop("batch")
 
 
 def compact(staged: DataFrame) -> DataFrame:
@@ -97,8 +99,15 @@ def stage_compaction(
     """Rewrite the stage table by day, in few files and without the rows that repeats multiplied."""
     compacted = compact(read_table(spark, data_dir, "staged_fixes"))
     path = join(job_folder(spark, output_dir), "stage_compacted")
-    write_days(compacted, path, "fix_date")
-    return read_back(compacted, path)
+    table = Table(spark, path, compacted.schema, by="fix_date")
+    table.replace(compacted)
+    return table.read()
+
+
+def merge_batches(stage: Table, days: Sequence[date]) -> None:
+    """Rewrite the many small batches of each of ``days`` as few files, keeping every row."""
+    parts = stage.parts(days)
+    stage.swap(parts, stage.rows_of(parts))
 
 
 def explain_distance(staged: DataFrame) -> DataFrame:

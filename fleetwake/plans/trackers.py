@@ -1,6 +1,6 @@
 """Faults of the trackers themselves: wrong clocks, lost signal, and one device under two ids."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import HERE, haversine_km, haversine_sql, map_cell, position, speed_kmh
@@ -70,29 +70,33 @@ def signal_dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_dead_zones(read_track(spark, data_dir))
 
 
-def find_mirrored_ids(fixes: DataFrame, min_fixes: int = 10) -> DataFrame:
+def find_mirrored_ids(fixes: DataFrame, min_fixes: int = 10, min_share: float = 0.5) -> DataFrame:
     """The ids that report ``min_fixes`` of the very same fixes as a smaller id, ``same_as``.
 
-    Each fix is credited to its smallest id only, so many ids on one device form no pairs.
+    Those must be a ``share`` of at least ``min_share`` of the id's own fixes. The position 0, 0,
+    which any tracker sends without a signal, does not count. Each fix is credited to its smallest
+    id only, so many ids on one device form no pairs.
     """
     fix_key = ["ts", *HERE]
-    valid = valid_fixes(fixes)
+    valid = valid_fixes(fixes).where("latitude != 0 OR longitude != 0")
     shared = written(
         valid.groupBy(fix_key)
         .agg(F.min("vehicle_id").alias("same_as"), F.max("vehicle_id").alias("greatest_id"))
         .where(F.col("same_as") < F.col("greatest_id"))
         .drop("greatest_id")
     )
+    own_fixes = F.sum("shared_fixes").over(Window.partitionBy("vehicle_id"))
     return (
-        join_lookup(valid, shared, fix_key)
-        .where(F.col("same_as") < F.col("vehicle_id"))
+        join_lookup(valid, shared, fix_key, "left")
         .groupBy("vehicle_id", "same_as")
         .agg(
             F.count_distinct(*fix_key).alias("shared_fixes"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
-        .where(F.col("shared_fixes") >= min_fixes)
+        .withColumn("share", F.col("shared_fixes") / own_fixes)
+        .where(F.col("same_as") < F.col("vehicle_id"))
+        .where((F.col("shared_fixes") >= min_fixes) & (F.col("share") >= min_share))
     )
 
 
@@ -122,8 +126,10 @@ WHERE gap BETWEEN 10 AND 300 AND km / gap * 3600 BETWEEN 3 AND 300 GROUP BY ALL
 """
 
 MIRRORED_IDS_SQL = f"""
-SELECT vehicle_id, same_as, count(*) AS shared_fixes, min(ts) AS first_ts, max(ts) AS last_ts
-FROM (SELECT DISTINCT *, min(vehicle_id) OVER (PARTITION BY ts, latitude, longitude) AS same_as
-      FROM {VALID_FIXES_SQL})
-WHERE vehicle_id <> same_as GROUP BY ALL HAVING shared_fixes >= 10
+SELECT vehicle_id, same_as, count(*) AS shared_fixes, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) / max(own_fixes) AS share
+FROM (SELECT *, min(vehicle_id) OVER (PARTITION BY ts, latitude, longitude) AS same_as,
+             count(*) OVER (PARTITION BY vehicle_id) AS own_fixes
+      FROM (SELECT DISTINCT * FROM {VALID_FIXES_SQL} WHERE latitude <> 0 OR longitude <> 0))
+WHERE vehicle_id <> same_as GROUP BY ALL HAVING shared_fixes >= 10 AND share >= 0.5
 """

@@ -15,15 +15,14 @@ from fleetwake.functions.times import (
     utc_date,
 )
 from fleetwake.operators.sequences import with_previous
-from fleetwake.operators.thinning import thin_pieces
+from fleetwake.operators.thinning import thin_track
 from fleetwake.operators.trips import trip_pieces
 from fleetwake.plans.cleaning import CLEAN_TRACK_SQL, read_track
-from fleetwake.sinks.tables import write_days
+from fleetwake.schemas import CALENDAR_DAY, TEXT, record
+from fleetwake.sinks.tables import Table
 from fleetwake.workspace import job_folder
 
 FIXES_PER_LINE = 1000
-# Longer trips are thinned in pieces, at the price of two extra retained fixes per seam.
-FIXES_THINNED_TOGETHER = 50_000
 
 _FEATURE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _FEATURE_SCHEMA = """
@@ -69,12 +68,11 @@ def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simplify(
-    track: DataFrame, tolerance_km: float = 0.025, fixes_per_piece: int = FIXES_THINNED_TOGETHER
+    track: DataFrame, tolerance_km: float = 0.025, fixes_per_task: int = 50_000
 ) -> DataFrame:
     """The fixes from which interpolation in time restores all others to ``tolerance_km``."""
-    thinned = thin_pieces(trip_pieces(track, fixes_per_piece), tolerance_km)
-    fixes = thinned.select("vehicle_id", "trip_start", F.inline("points"))
-    return fixes.select("vehicle_id", "ts", "trip_start", *HERE)
+    retained = thin_track(track, tolerance_km, fixes_per_task)
+    return retained.select("vehicle_id", "ts", "trip_start", *HERE)
 
 
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +88,14 @@ def _geometry(points: Column) -> Column:
     return F.when(F.size(points) > 1, shape("LineString", line)).otherwise(shape("Point", line[0]))
 
 
+def _export_at(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, record(value=TEXT, trip_date=CALENDAR_DAY), "text", by="trip_date")
+
+
 def export_trips(track: DataFrame, path: str, fixes_per_line: int = FIXES_PER_LINE) -> None:
     """Write a GeoJSON feature per piece of a trip, one to a line, in folders by starting date.
 
-    Exporting again replaces the dates that ``track`` covers.
+    Exporting again replaces the whole export.
     """
     count = F.size("points").alias("point_count")
     properties = F.to_json(F.struct("vehicle_id", "trip_start", "piece", count), _FEATURE_OPTIONS)
@@ -103,13 +105,14 @@ def export_trips(track: DataFrame, path: str, fixes_per_line: int = FIXES_PER_LI
     lines = trip_pieces(track, fixes_per_line).select(
         feature.alias("value"), utc_date("trip_start").alias("trip_date")
     )
-    write_days(lines, path, "trip_date", format="text")
+    _export_at(track.sparkSession, path).replace(lines)
 
 
 def read_exported_trips(spark: SparkSession, path: str) -> DataFrame:
     """The pieces written by :func:`export_trips`, each with its ``geometry`` as text."""
-    features = spark.read.schema(_FEATURE_SCHEMA).options(**_FEATURE_OPTIONS).json(path)
-    return features.select("properties.*", "geometry")
+    feature = F.from_json("value", _FEATURE_SCHEMA, _FEATURE_OPTIONS).alias("feature")
+    features = _export_at(spark, path).read().select(feature)
+    return features.select("feature.properties.*", "feature.geometry")
 
 
 def trip_tracks_export(

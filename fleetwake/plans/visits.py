@@ -1,14 +1,16 @@
 """Traffic through the watched locations."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import HERE, cartesian_km, position
 from fleetwake.functions.times import (
+    DAY,
     HOUR,
     floor_time,
     seconds_between,
     seconds_between_sql,
+    slot_start,
     time_slot,
     utc_date,
 )
@@ -74,13 +76,20 @@ def location_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_occupancy(visits: DataFrame) -> DataFrame:
-    """Per location and day, the ``visits`` begun and the most vehicles inside as one began.
+    """Per location and day, the ``visits`` begun and the most vehicles inside at once.
 
-    Occupancy is a running sum of arrivals and departures. It is taken within slices of time, and
-    just one row per slice goes through the window that spans a whole location.
+    Occupancy is a running sum of arrivals and departures, read at each arrival and at each midnight
+    within a visit. It is taken within slices of time, and just one row per slice goes through the
+    window that spans a whole location.
     """
+
+    def step(ts: Column, change: int) -> Column:
+        return F.struct(ts.alias("ts"), F.lit(change).alias("change"))
+
     gone_at = F.timestamp_micros(F.unix_micros("last_ts") + 1)
-    changes = F.create_map("first_ts", F.lit(1), gone_at, F.lit(-1))
+    days = F.sequence(time_slot("first_ts", DAY), time_slot("last_ts", DAY))
+    readings = F.transform(days, lambda day: step(F.greatest("first_ts", slot_start(day, DAY)), 0))
+    steps = F.concat(F.array(step(F.col("first_ts"), 1), step(gone_at, -1)), readings)
     slice_key = ["location_name", "visit_date", "slice"]
     in_slice = so_far(Window.partitionBy(slice_key).orderBy("ts"))
     over_slices = so_far(Window.partitionBy("location_name").orderBy("visit_date", "slice"))
@@ -90,19 +99,23 @@ def peak_occupancy(visits: DataFrame) -> DataFrame:
         F.max_by("peak_at", F.struct("peak_vehicles", -F.unix_micros("peak_at"))).alias("peak_at"),
     ]
     slices = (
-        visits.select("location_name", F.explode(changes).alias("ts", "change"))
+        visits.select("location_name", F.inline(steps))
         .groupBy("location_name", "ts")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("visits"))
+        .agg(
+            F.count_if(F.col("change") > 0).alias("visits"),
+            F.bool_or(F.col("change") == 0).alias("is_read"),
+            F.sum("change").alias("change"),
+        )
         .withColumn("slice", time_slot("ts", slice_seconds(visits.sparkSession)))
         .withColumns({"visit_date": utc_date("ts"), "peak_at": F.col("ts")})
-        .withColumn("peak_vehicles", F.when(F.col("visits") > 0, F.sum("change").over(in_slice)))
+        .withColumn("peak_vehicles", F.when(F.col("is_read"), F.sum("change").over(in_slice)))
         .groupBy(slice_key)
         .agg(*totals, F.sum("change").alias("change"))
     )
     carried_in = F.sum("change").over(over_slices) - F.col("change")
     return (
         slices.withColumn("peak_vehicles", F.col("peak_vehicles") + carried_in)
-        .where(F.col("visits") > 0)
+        .where(F.isnotnull("peak_vehicles"))
         .groupBy("location_name", "visit_date")
         .agg(*totals)
     )
@@ -145,13 +158,17 @@ GROUP BY location_name, vehicle_id, trip_start, run
 """
 
 PEAK_OCCUPANCY_SQL = f"""
-WITH visits AS MATERIALIZED ({VISITS_SQL})
-SELECT location_name, first_ts::DATE AS visit_date, count(*) AS visits,
-       max(present) AS peak_vehicles, first(first_ts ORDER BY present DESC, first_ts) AS peak_at
-FROM (SELECT v.location_name, v.vehicle_id, v.first_ts, count(*) AS present
-      FROM visits v JOIN visits other
-        ON other.location_name = v.location_name
-       AND v.first_ts BETWEEN other.first_ts AND other.last_ts
+WITH visits AS MATERIALIZED ({VISITS_SQL}),
+readings AS (
+    SELECT location_name, greatest(first_ts, day) AS ts, count(*) FILTER (day <= first_ts) AS begun
+    FROM (SELECT *, unnest(generate_series(first_ts::DATE::TIMESTAMP, last_ts, to_days(1))) AS day
+          FROM visits)
+    GROUP BY ALL)
+SELECT location_name, ts::DATE AS visit_date, sum(begun)::BIGINT AS visits,
+       max(present) AS peak_vehicles, first(ts ORDER BY present DESC, ts) AS peak_at
+FROM (SELECT r.*, count(*) AS present
+      FROM readings r JOIN visits v
+        ON v.location_name = r.location_name AND r.ts BETWEEN v.first_ts AND v.last_ts
       GROUP BY ALL)
 GROUP BY ALL
 """

@@ -7,6 +7,7 @@ The time of a fix is called ``timestamp`` in messages and ``ts`` in tables.
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -20,6 +21,7 @@ TEXT = StringType()
 NUMBER = DoubleType()
 WHOLE = LongType()
 INSTANT = TimestampType()
+CALENDAR_DAY = DateType()
 
 
 def record(**fields: DataType) -> StructType:

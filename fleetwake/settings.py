@@ -22,3 +22,5 @@ BROADCAST_LIMIT_BYTES = Setting("spark.fleetwake.broadcastLimitBytes", 64 * 2**2
 ROWS_PER_SHARE = Setting("spark.fleetwake.rowsPerShare", 100_000)
 # The length of the time slices that tracks are cut into; 0 derives it from the cluster's size.
 SLICE_SECONDS = Setting("spark.fleetwake.sliceSeconds", 0)
+# A folder topic larger than this is read in batches of this size.
+BATCH_BYTES = Setting("spark.fleetwake.batchBytes", 32 * 2**30)

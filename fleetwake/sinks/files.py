@@ -1,14 +1,26 @@
-"""Folder operations on any file system that the Spark session can reach."""
+"""Folders and commit markers on any file system that the Spark session can reach.
 
-from collections.abc import Callable
+On object storage a single file appears whole, but writing or moving a folder can stop halfway. So
+data counts only once a *marker*, one small file written last, names it.
+
+The library removes only what the running process has made. What earlier runs left behind is
+superseded by markers and reported, so that its owner can remove it.
+"""
+
+import json
 from posixpath import join
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+MARKERS = "_commits"
+
+_MARKER_FILE = "marker.json"
+_made_by_this_run: set[str] = set()
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system."""
+    """A folder on a Hadoop-compatible file system. Entries are named relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -24,29 +36,13 @@ class Folder:
         return self._files.exists(self._entry(name))
 
     def names(self, prefix: str) -> list[str]:
-        """Names of the entries that begin with ``prefix``; none if the folder is missing."""
+        """The last parts of the names that begin with ``prefix``; none if the folder is missing."""
         found = self._files.globStatus(self._entry(f"{prefix}*"))
-        return [status.getPath().getName() for status in found or []]
-
-    def file_size(self, name: str) -> int | None:
-        """The bytes in a file; None for a folder or a missing entry."""
-        entry = self._entry(name)
-        return self._files.getFileStatus(entry).getLen() if self._files.isFile(entry) else None
-
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._files.open(self._entry(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return sorted(status.getPath().getName() for status in found or [])
 
-    def _write_text(self, name: str, text: str) -> None:
-        stream = self._files.create(self._entry(name), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def size(self) -> int:
+        """The bytes in all files at or under this path."""
+        return self._files.getContentSummary(self._handle).getLength() if self.has("") else 0
 
     def make_temporary(self, label: str) -> str:
         """Make a new subfolder that is removed when the Spark application ends."""
@@ -55,42 +51,105 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return join(self.path, name)
 
-    def publish(
-        self,
-        name: str,
-        rows: DataFrame,
-        notes: dict[str, str] | None = None,
-        is_outdated: Callable[[], bool] = lambda: False,
-    ) -> "PublishedFolder | None":
-        """Add a subfolder of Parquet files and small ``notes`` files, wholly or not at all.
-
-        Everything is written under a hidden name and then renamed, so neither a reader nor a
-        restarted job ever sees half of it. Returns None if another writer took the name first, or
-        if the content ``is_outdated`` by the time it is written.
-        """
-        draft = f"_draft-{uuid4().hex}"
+    def new_name(self, label: str) -> str:
+        """A name that no entry has yet, for something that this run is about to write."""
+        name = f"{label}.{uuid4().hex}"
+        _made_by_this_run.add(join(self.path, name))
+        return name
+
+    def move(self, name: str, target: str) -> None:
+        """Move an entry to a free name. On object storage this can stop halfway."""
+        self._files.mkdirs(self._entry(target).getParent())
+        if not self._files.rename(self._entry(name), self._entry(target)):
+            raise OSError(f"could not move {name} to {target} in {self.path}")
+        if join(self.path, name.split("/")[0]) in _made_by_this_run:
+            _made_by_this_run.add(join(self.path, target))
+
+    def discard(self, name: str) -> bool:
+        """Remove an entry if this run made it, and say whether it did."""
+        if join(self.path, name) not in _made_by_this_run:
+            return False
+        self._files.delete(self._entry(name), True)
+        _made_by_this_run.discard(join(self.path, name))
+        return True
+
+    def marker(self, name: str) -> dict | None:
+        """The content of a marker; None if it has not been set."""
+        file = join(MARKERS, name, _MARKER_FILE)
+        if not self.has(file):
+            return None
+        stream = self._files.open(self._entry(file))
         try:
-            rows.write.parquet(join(self.path, draft))
-            for note, text in (notes or {}).items():
-                self._write_text(join(draft, note), text)
-            if is_outdated() or not self._rename_if_free(draft, name):
-                return None
-            return PublishedFolder(self.spark, join(self.path, name))
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
-            self._files.delete(self._entry(draft), True)
+            stream.close()
 
-    def _rename_if_free(self, draft: str, name: str) -> bool:
-        renamed = not self.has(name) and self._files.rename(self._entry(draft), self._entry(name))
-        if not self.has(name):
-            raise OSError(f"could not rename {draft} to {name} in {self.path}")
-        # Renaming onto a folder that has just appeared moves the draft into that folder.
-        misplaced = self._files.delete(self._entry(join(name, draft)), True)
-        return renamed and not misplaced
+    def set_marker(self, name: str, content: dict) -> bool:
+        """Set a marker unless another writer has, and say whether it has this ``content``.
 
+        The file is moved inside a folder of its own, since moving a file may replace another.
+        """
+        draft, target, text = self.new_name("_draft"), join(MARKERS, name), json.dumps(content)
+        try:
+            self.write_text(join(draft, _MARKER_FILE), text)
+            self._files.mkdirs(self._entry(MARKERS))
+            if not self.has(target):
+                self._files.rename(self._entry(draft), self._entry(target))
+            elif not self.has(join(target, _MARKER_FILE)):
+                self.move(join(draft, _MARKER_FILE), join(target, _MARKER_FILE))
+        finally:
+            self.discard(draft)
+            # Renaming onto a folder that has just appeared moves the draft into that folder.
+            self._files.delete(self._entry(join(target, draft)), True)
+        found = self.marker(name)
+        if found is None:
+            raise OSError(f"could not set the marker {name} in {self.path}")
+        if found != json.loads(text):
+            return False
+        _made_by_this_run.add(join(self.path, target))
+        return True
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file."""
+        stream = self._files.create(self._entry(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
-class PublishedFolder(Folder):
-    """A folder made by :meth:`Folder.publish` in this process, which may therefore remove it."""
 
-    def discard(self) -> None:
-        """Remove the folder and its files."""
-        self._files.delete(self._handle, True)
+class Ledger:
+    """A small state that a folder's writers change in turn, kept in numbered markers.
+
+    Of two writers that race for a number only one wins, provided that renaming is atomic. Object
+    storage cannot decide such a race, so there a folder must have one writer at a time.
+    """
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def numbers(self) -> list[int]:
+        """The numbers of the markers that are there, the latest last."""
+        return [int(name) for name in self._folder.names(join(MARKERS, "0"))]
+
+    def latest(self) -> tuple[int, dict]:
+        """The number of changes so far, and the state after them."""
+        while True:
+            numbers = self.numbers()
+            states = ((number, self._folder.marker(self.name(number))) for number in numbers[::-1])
+            number, state = next((each for each in states if each[1] is not None), (0, {}))
+            # The last marker may be unfinished, or have been superseded since it was listed.
+            if number == max(numbers, default=0) or numbers == self.numbers():
+                return number, state
+
+    def advance(self, number: int, state: dict) -> bool:
+        """Make ``state`` follow change ``number``, unless another writer has got there first."""
+        if self.latest()[0] != number or not self._folder.set_marker(self.name(number + 1), state):
+            return False
+        self._folder.discard(join(MARKERS, self.name(number - 2)))
+        return True
+
+    @staticmethod
+    def name(number: int) -> str:
+        """The name of a numbered marker; names sort like their numbers."""
+        return f"{number:012d}"

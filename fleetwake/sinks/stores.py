@@ -1,7 +1,6 @@
 """Keyed records in Parquet, updated field by field."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from posixpath import join
 from typing import NamedTuple, Protocol
@@ -11,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake import schemas
-from fleetwake.sinks.files import Folder, PublishedFolder
+from fleetwake.operators.joins import join_lookup
+from fleetwake.sinks.files import MARKERS, Folder, Ledger
 from fleetwake.sinks.tables import WriteId, no_rows
 
 FOLD_EVERY = 8
-_CONTENTS_FILE = "_contents.json"
 
 
 class RecordSink(Protocol):
@@ -26,10 +25,22 @@ class RecordSink(Protocol):
 
 
 class _Contents(NamedTuple):
-    """What a store consists of: its version folders, and the last write of every writer."""
+    """What a store consists of.
 
-    versions: list[int]
-    applied: dict[str, int]
+    ``layers`` are its folders with their versions, oldest first; ``absorbed`` those that the last
+    fold made needless. ``applied`` has the last write of every writer, and ``fields`` every field
+    that any of them has written.
+    """
+
+    layers: dict[str, int] = {}
+    absorbed: list[str] = []
+    applied: dict[str, int] = {}
+    fields: dict[str, dict] = {}
+    notes: dict = {}
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson({"fields": list(self.fields.values())})
 
     def includes(self, write: WriteId | None) -> bool:
         return write is not None and self.applied.get(write.writer, -1) >= write.number
@@ -41,8 +52,8 @@ class KeyedStore:
     A write adds one ``version=N`` folder with just the changed records, so its cost follows the
     batch and not the store. A read takes each field from the newest version that has it. Every
     8th write absorbs the 7 before it, every 64th the 63 before it, and so on, which keeps reads
-    to a few dozen folders. The list of applied writes lies in the same folder as the rows, so a
-    write and the record of it become visible together.
+    to a few dozen folders. A marker set last lists the folders and the applied writes, so a write
+    and the record of it become visible together, and half a write never does.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
@@ -50,97 +61,126 @@ class KeyedStore:
         self.schema = schema
         self.keys = list(keys)
         self._folder = Folder(spark, path)
-        self._own_folders: dict[int, PublishedFolder] = {}
+        self._ledger = Ledger(self._folder)
 
-    def read(self) -> DataFrame:
-        """The records as they stand now."""
-        return self._newest_fields([self._rows_of(v) for v in self._contents().versions])
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The records as they stand now; if ``only`` has values of key columns, just theirs."""
+        layers = self._rows_of(self._contents().layers, self.schema)
+        return self._newest_fields(layers, self.schema, only)
+
+    def with_all_fields(self) -> "KeyedStore":
+        """This store with the fields that other writers have added to it."""
+        schema = _Contents(fields=_fields(self.schema) | self._contents().fields).schema
+        return KeyedStore(self.spark, self._folder.path, schema, self.keys)
 
     def includes(self, write: WriteId) -> bool:
         """Whether ``write`` has been applied."""
         return self._contents().includes(write)
 
+    def notes(self) -> dict:
+        """The ``notes`` of the last replacement."""
+        return self._contents().notes
+
     def upsert(self, rows: DataFrame, write: WriteId | None = None) -> None:
         """Set the non-null fields of ``rows``, which hold each key at most once.
 
         A ``write`` that the store already includes is skipped.
         """
-        self._add_version(rows, write, keep_stored=True)
+        self._add_version(rows, write, base=None)
 
-    def replace(self, rows: DataFrame, write: WriteId | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, write: WriteId | None = None, notes: dict | None = None
+    ) -> None:
         """Make ``rows`` the whole store. Writes applied earlier still count as applied."""
-        self._add_version(rows, write, keep_stored=False)
+        self._add_version(rows, write, base=_Contents(notes=notes or {}))
 
     def seed(self, rows: DataFrame) -> None:
         """Fill the store with ``rows`` if it has never been written."""
-        if not self._contents().versions:
+        if not self._contents().layers:
             self.replace(rows)
 
+    def discard_older_versions(self) -> None:
+        """Remove the absorbed versions that this run wrote, without waiting for their readers."""
+        for name in self._contents().absorbed:
+            self._folder.discard(name)
+
+    def unused(self) -> list[str]:
+        """The paths of absorbed and unfinished versions. With no job at work, they can go."""
+        latest, state = self._ledger.latest()
+        versions = set(self._folder.names("version=")) - set(_Contents(**state).layers)
+        markers = [join(MARKERS, Ledger.name(n)) for n in self._ledger.numbers() if n < latest - 2]
+        return [join(self._folder.path, name) for name in (*sorted(versions), *markers)]
+
     def _contents(self) -> _Contents:
-        names = self._folder.names("version=")
-        if not names:
-            return _Contents([], {})
-        return _Contents(**json.loads(self._folder.read_text(join(max(names), _CONTENTS_FILE))))
+        return _Contents(**self._ledger.latest()[1])
 
-    def _rows_of(self, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(join(self._folder.path, _name(version)))
+    def _rows_of(self, folders: Iterable[str], schema: StructType) -> list[DataFrame]:
+        return [self.spark.read.schema(schema).parquet(join(self._folder.path, f)) for f in folders]
 
-    def _newest_fields(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) <= 1:
-            return layers[0] if layers else no_rows(self.spark, self.schema)
+    def _newest_fields(
+        self, layers: list[DataFrame], schema: StructType, only: DataFrame | None = None
+    ) -> DataFrame:
+        if not layers:
+            return no_rows(self.spark, schema)
         numbered = [rows.withColumn("_layer", F.lit(layer)) for layer, rows in enumerate(layers)]
-        newest = [
-            F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_layer"))).alias(name)
-            for name in self.schema.names
-            if name not in self.keys
-        ]
         stacked = reduce(DataFrame.unionByName, numbered)
-        return stacked.groupBy(self.keys).agg(*newest).select(self.schema.names)
-
-    def _add_version(self, rows: DataFrame, write: WriteId | None, keep_stored: bool) -> None:
-        changes = rows.select(
-            [
-                (F.col(field.name) if field.name in rows.columns else F.lit(None))
-                .cast(field.dataType)
-                .alias(field.name)
-                for field in self.schema
+        if only is not None:
+            stacked = join_lookup(stacked, only.distinct(), only.columns)
+        if len(layers) > 1:
+            newest = [
+                F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_layer"))).alias(name)
+                for name in schema.names
+                if name not in self.keys
             ]
-        )
+            stacked = stacked.groupBy(self.keys).agg(*newest)
+        return stacked.select(schema.names)
+
+    def _add_version(self, rows: DataFrame, write: WriteId | None, base: _Contents | None) -> None:
+        """Lay ``rows`` over ``base``, by default over what the store holds."""
+        changes = rows.select([name for name in self.schema.names if name in rows.columns])
         # Jobs that own different fields may share a store; the loser of a race tries again.
         while not (before := self._contents()).includes(write):
-            if self._try_version(changes, before, write, keep_stored):
+            if self._try_version(changes, write, before, base or before):
                 return
 
     def _try_version(
-        self, changes: DataFrame, before: _Contents, write: WriteId | None, keep_stored: bool
+        self, changes: DataFrame, write: WriteId | None, before: _Contents, base: _Contents
     ) -> bool:
-        """Publish the version after ``before``, unless another writer gets there first."""
-        version = max(before.versions, default=0) + 1
-        stored = before.versions if keep_stored else []
-        kept = [v for v in stored if v <= version - _reach(version)]
-        absorbed = [self._rows_of(v) for v in stored if v not in kept]
-        after = _Contents([*kept, version], before.applied | dict([write] if write else []))
-        published = self._folder.publish(
-            _name(version),
-            self._newest_fields([*absorbed, changes]),
-            notes={_CONTENTS_FILE: json.dumps(after._asdict())},
-            is_outdated=lambda: self._contents() != before,
+        """Commit the version after ``before``, unless another writer gets there first."""
+        version = max(before.layers.values(), default=0) + 1
+        kept = {name: v for name, v in base.layers.items() if v <= version - _reach(version)}
+        dropped = [name for name in before.layers if name not in kept]
+        folder = self._folder.new_name(f"version={Ledger.name(version)}")
+        after = _Contents(
+            kept | {folder: version},
+            dropped or before.absorbed,
+            before.applied | dict([write] if write else []),
+            base.fields | _fields(self.schema),
+            base.notes,
         )
-        if published is None:
+        absorbed = self._rows_of((name for name in base.layers if name not in kept), after.schema)
+        merged = self._newest_fields([*absorbed, _widened(changes, after.schema)], after.schema)
+        try:
+            merged.write.parquet(join(self._folder.path, folder))
+        except BaseException:
+            self._folder.discard(folder)
+            raise
+        if not self._ledger.advance(version - 1, after._asdict()):
+            self._folder.discard(folder)
             return False
-        if kept != before.versions:
-            self._discard_own_folders_except(before.versions)
-        self._own_folders[version] = published
+        # Versions absorbed just now stay until the next fold, for readers that are under way.
+        for name in before.absorbed if dropped else ():
+            self._folder.discard(name)
         return True
 
-    def _discard_own_folders_except(self, needed: list[int]) -> None:
-        """Versions absorbed just now stay until the next fold, for readers that are under way."""
-        for version in self._own_folders.keys() - needed:
-            self._own_folders.pop(version).discard()
+
+def _fields(schema: StructType) -> dict[str, dict]:
+    return {field.name: field.jsonValue() for field in schema}
 
 
-def _name(version: int) -> str:
-    return f"version={version:012d}"
+def _widened(rows: DataFrame, schema: StructType) -> DataFrame:
+    missing = {name: F.lit(None) for name in schema.names if name not in rows.columns}
+    return rows.withColumns(missing).select([F.col(f.name).cast(f.dataType) for f in schema])
 
 
 def _reach(version: int) -> int:

@@ -1,13 +1,19 @@
-"""Append-only tables, and tables laid out by day."""
+"""Tables that take each write wholly and once, also on object storage."""
 
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import cache
 from posixpath import join
 from typing import Literal, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetwake.functions.times import utc_date
 from fleetwake.schemas import STAGED_FIX, TEXT, record
 from fleetwake.sinks.files import Folder
 
@@ -23,6 +29,20 @@ class WriteId(NamedTuple):
     writer: str
     number: int = 0
 
+    @property
+    def name(self) -> str:
+        """The id in characters that are safe in a path."""
+        return re.sub(r"[^\w-]", lambda odd: f"~{ord(odd[0]):x}~", f"{self.writer}-{self.number}")
+
+
+class Part(NamedTuple):
+    """The ``folder`` of one finished write in one ``period``, and the folders that it ``hides``."""
+
+    folder: str
+    period: str
+    notes: dict
+    hides: list[str]
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -31,60 +51,148 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table that takes each write exactly once.
+class Table:
+    """Files under ``<by>=<period>/batch=<write>``, of which readers see only finished writes.
+
+    ``by`` is a column of the schema, or else a name for the UTC date of ``ts``; without it there
+    are no periods. Every attempt at a write gets new folders, and a marker set last names them and
+    the folders that they replace. So a write that dies is never read, and can be made again. A
+    reader needs only the folders and markers of its own periods.
 
-    As Parquet, every write is one ``batch=...`` folder that appears atomically. As Delta, which
-    needs the Delta Lake jars, the table's own transaction log recognises repeated writes.
+    As Delta, which needs the Delta Lake jars, the table's own log does all this. Such a table is
+    only appended to and read here.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    format: Literal["parquet", "delta"] = "parquet"
+    format: Literal["parquet", "text", "delta"] = "parquet"
+    by: str | None = None
 
-    def append(self, rows: DataFrame, write: WriteId) -> None:
-        """Add ``rows`` unless ``write`` is in the table already."""
-        rows = rows.select(self.schema.names)
+    def append(self, rows: DataFrame, write: WriteId, notes: dict | None = None) -> None:
+        """Add ``rows`` unless ``write`` is in the table already. Its parts carry the ``notes``."""
         if self.format == "delta":
-            transaction = {"txnAppId": write.writer, "txnVersion": write.number}
-            rows.write.save(self.path, format=DELTA_FORMAT, mode="append", **transaction)
-            return
-        folder, name = Folder(self.spark, self.path), f"batch={write.writer}-{write.number}"
-        if not folder.has(name):
-            folder.publish(name, rows)
-
-    def read(self) -> DataFrame:
-        """All rows of the table."""
+            options = {"txnAppId": write.writer, "txnVersion": write.number, "partitionBy": self.by}
+            self._stored(rows).write.save(self.path, format=DELTA_FORMAT, mode="append", **options)
+        elif not self.includes(write):
+            self._commit(rows, write, [], notes)
+
+    def includes(self, write: WriteId) -> bool:
+        """Whether ``write`` has finished."""
+        return self._folder().marker(write.name) is not None
+
+    def replace(self, rows: DataFrame, periods: Iterable[object] | None = None) -> None:
+        """Make ``rows`` the whole table, or all that it holds in ``periods``, in one step."""
+        self.swap(self.parts(periods), rows)
+
+    def swap(self, parts: Sequence[Part], rows: DataFrame, notes: dict | None = None) -> None:
+        """Put ``rows`` in the place of ``parts`` in one step. Appends meanwhile are not touched.
+
+        A quiet period gets one file, and a busy one as many as it needs. Swap one job at a time.
+        """
+        rows = self._stored(rows)
+        rows = rows.hint("rebalance", self.by) if self.by else rows
+        write, folder = WriteId(f"rewrite-{uuid4().hex}"), self._folder()
+        self._commit(rows, write, parts, notes)
+        for part in parts:
+            folder.discard(part.folder)
+        for name, use in self._standing({part.period for part in parts}).items():
+            if write.name in name and not use:
+                folder.discard(name)
+
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """All rows or, in a table by day, those from the day ``first`` to the day ``last``."""
         if self.format == "delta":
-            return self.spark.read.load(self.path, format=DELTA_FORMAT)
-        return self.read_by_batch().drop("batch")
-
-    def read_by_batch(self) -> DataFrame:
-        """All rows of a Parquet table, each with the ``batch`` that brought it."""
+            rows = self.spark.read.load(self.path, format=DELTA_FORMAT)
+            rows = rows.where(F.col(self.by) >= first) if first else rows
+            rows = rows.where(F.col(self.by) <= last) if last else rows
+        else:
+            rows = self.rows_of(self.parts(self.periods(first, last)))
+        return rows.select(self.schema.names)
+
+    def rows_of(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of ``parts``, each with the ``batch`` that brought it."""
         schema = StructType([*self.schema, *record(batch=TEXT)])
-        if not Folder(self.spark, self.path).has(""):
+        if not parts:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
-
-
-def stage_table(spark: SparkSession, folder: str) -> AppendTable:
-    """The Parquet table of enriched fixes in a job's folder."""
-    return AppendTable(spark, join(folder, "stage"), STAGED_FIX)
-
+        paths = [join(self.path, part.folder) for part in parts]
+        rows = self.spark.read.load(paths, self.format, schema, basePath=self.path)
+        return rows.select(schema.names)
+
+    def periods(self, first: date | None = None, last: date | None = None) -> list[str]:
+        """The periods that have a folder or, in a table by day, those within the given days."""
+        if self.by is None:
+            return [""]
+        found = [name.partition("=")[2] for name in self._folder().names(f"{self.by}=")]
+        return [each for each in found if str(first or each) <= each <= str(last or each)]
+
+    def parts(self, periods: Iterable[object] | None = None) -> list[Part]:
+        """What the table consists of now, in all or the given periods."""
+        return [part for part in self._standing(periods).values() if isinstance(part, Part)]
+
+    def unused(self) -> list[str]:
+        """The paths of replaced and unfinished writes. With no writer at work, they can go."""
+        return [join(self.path, name) for name, use in self._standing().items() if not use]
+
+    def _standing(self, periods: Iterable[object] | None = None) -> dict[str, Part | bool]:
+        """For each folder, its part; else whether it is still needed to hide other folders."""
+        folder, standing = self._folder(), {}
+        marker_of = cache(folder.marker)
+        for period in self.periods() if periods is None else map(str, periods):
+            batches = folder.names(self._name(period, "batch="))
+            here, hidden = dict.fromkeys((self._name(period, b) for b in batches), False), []
+            for batch in batches:
+                marker = marker_of(batch.removeprefix("batch=").rpartition(".")[0])
+                if marker and marker["batch"] == batch:
+                    hides = [name for name in marker["replaces"] if name in here]
+                    part = Part(self._name(period, batch), period, marker["notes"], hides)
+                    here[part.folder] = part if period in marker["filled"] else bool(hides)
+                    hidden += hides
+            standing |= here | dict.fromkeys(hidden, False)
+        return standing
+
+    def _commit(
+        self, rows: DataFrame, write: WriteId, replaced: Sequence[Part], notes: dict | None
+    ) -> None:
+        folder = self._folder()
+        draft, batch = folder.new_name("_draft"), f"batch={write.name}.{uuid4().hex}"
+        try:
+            self._stored(rows).write.save(join(self.path, draft), self.format, partitionBy=self.by)
+            filled = Table(self.spark, join(self.path, draft), self.schema, by=self.by).periods()
+            emptied = sorted({part.period for part in replaced}.difference(filled))
+            for period in emptied:
+                folder.write_text(join(draft, self._name(period, "_emptied")), "")
+            self._put_in_place(draft, [*filled, *emptied], batch)
+        finally:
+            folder.discard(draft)
+        replaces = [name for part in replaced for name in (part.folder, *part.hides)]
+        marker = {"batch": batch, "filled": filled, "replaces": replaces, "notes": notes or {}}
+        folder.set_marker(write.name, marker)
+
+    def _put_in_place(self, draft: str, periods: Sequence[str], batch: str) -> None:
+        folder = self._folder()
+        for period in periods:
+            folder.move(join(draft, self._name(period, "")), self._name(period, batch))
+
+    def _name(self, period: str, entry: str) -> str:
+        return f"{self.by}={period}/{entry}" if self.by else entry
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        if self.by in (None, *self.schema.names):
+            return rows.select(self.schema.names)
+        return rows.select(*self.schema.names, utc_date("ts").alias(self.by))
+
+    def _folder(self) -> Folder:
+        if self.format == "delta":
+            raise ValueError("a Delta table is changed with Delta Lake's own commands")
+        return Folder(self.spark, self.path)
 
-def write_days(rows: DataFrame, path: str, day_column: str, format: str = "parquet") -> None:
-    """Write one folder per day, replacing the days found in ``rows`` and no others.
 
-    Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
-    """
-    (
-        rows.hint("rebalance", day_column)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .save(path, format=format, mode="overwrite", partitionBy=day_column)
-    )
+def stage_at(spark: SparkSession, path: str, format: str = "parquet") -> Table:
+    """The table of enriched fixes at ``path``, laid out by their UTC date."""
+    return Table(spark, path, STAGED_FIX, format, by="fix_date")
 
 
-def read_back(rows: DataFrame, path: str) -> DataFrame:
-    """The Parquet table at ``path``, with the columns and types of the ``rows`` written to it."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+def stage_table(spark: SparkSession, folder: str) -> Table:
+    """The Parquet stage table in a job's folder."""
+    return stage_at(spark, join(folder, "stage"))

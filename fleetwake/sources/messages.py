@@ -5,6 +5,7 @@ field is null and spoils nothing else, while a value that is not exactly one com
 has no fields at all. Field names are case-sensitive and extra fields are ignored.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from fleetwake.functions.values import evaluated, finite_or_null
 from fleetwake.schemas import ENRICHED_VALUE, INSTANT, NUMBER, RAW_VALUE, STAGED_FIX, TEXT
 
 _DOCUMENT = "string(msg_value)"
+_SEAL = "xxhash64(msg_value)"
 _READ_OPTIONS = "map('allowSingleQuotes', 'false')"
 # How each topic spells the time of a fix.
 _RAW_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -26,6 +28,7 @@ _LOCAL_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
 _LOCAL_TIME = rf"{_LOCAL_MINUTE}:\d\d(?:\.\d+)?"
 _ZONED_TIME = _LOCAL_TIME + _ZONE
 _WHOLE_NUMBER = r"-?\d{1,12}"
+_RESPELLED_NUMBER = r'(?:0|-?\d+\.\d+(?:E-?\d+)?|"(?:-?Infinity|NaN)")'
 # Epoch seconds of the first and the last second of the years 1 to 9999.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
@@ -40,10 +43,28 @@ def _was_quoted(name: str) -> str:
     return f"schema_of_variant({value}) = 'STRING'"
 
 
+def _as_written(name: str) -> str:
+    """A field's text once its number has been put in quotes. This too parses again."""
+    quoted = rf"""regexp_replace({_DOCUMENT}, r'("{name}"\s*:\s*)([\w.+-]+)', '$1"$2"')"""
+    return f"from_json({quoted}, '`{name}` string', {_READ_OPTIONS}).`{name}`"
+
+
 def _read_text(token: str, name: str) -> str:
-    """A string, or a number as its text. Spark would also render booleans, lists and objects."""
+    """A string, or a number as its text.
+
+    Spark would also render booleans, lists and objects, and spells all but whole numbers anew.
+    """
     doubtful = f"{token} IN ('true', 'false') OR left({token}, 1) IN ('{{', '[')"
-    return f"CASE WHEN NOT ({doubtful}) OR {_was_quoted(name)} THEN {token} END"
+    return f"""CASE
+        WHEN {token} < 'A' AND {_matches(token, _RESPELLED_NUMBER)} THEN {_as_written(name)}
+        WHEN NOT ({doubtful}) OR {_was_quoted(name)} THEN {token}
+    END"""
+
+
+def _read_number(number: str, name: str) -> str:
+    """A number, or NaN. Spark would also read texts such as "+INF" as infinite."""
+    is_text = f"abs({number}) = double('inf') AND {_was_quoted(name)}"
+    return f"CASE WHEN {is_text} THEN NULL ELSE {number} END"
 
 
 def _read_instant(token: str, name: str) -> str:
@@ -63,28 +84,27 @@ def _read_instant(token: str, name: str) -> str:
     END"""
 
 
-# Spark SQL for the types that from_json reads too leniently. They are taken as text tokens first.
-_READERS = {TEXT: _read_text, INSTANT: _read_instant}
+# Spark SQL that makes up for what from_json reads too leniently. It takes times as text first.
+_READERS = {TEXT: _read_text, NUMBER: _read_number, INSTANT: _read_instant}
 
 
 def _token_type(field: StructField) -> str:
-    return (TEXT if field.dataType in _READERS else field.dataType).simpleString()
+    return (TEXT if field.dataType == INSTANT else field.dataType).simpleString()
 
 
 def _read_field(field: StructField) -> str:
-    value = f"get(_items, 0).`{field.name}`"
-    if field.dataType in _READERS:
-        value = _READERS[field.dataType](value, field.name)
-    return f"CASE WHEN size(_items) = 2 THEN {value} END AS `{field.name}`"
+    value = _READERS[field.dataType](f"get(_items, 0).`{field.name}`", field.name)
+    return f"CASE WHEN get(_items, 1)._seal = {_SEAL} THEN {value} END AS `{field.name}`"
 
 
 def decode(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One row per message: the columns in ``keep``, then the fields of its ``msg_value``."""
     tokens = ", ".join(f"`{field.name}` {_token_type(field)}" for field in schema)
-    # from_json ignores whatever follows the first object. As the first of exactly two list
-    # items, the object has to end where the message ends.
-    as_list = f"'[' || {_DOCUMENT} || ',null]'"
-    items = f"from_json({as_list}, 'array<struct<{tokens}>>', {_READ_OPTIONS}) AS _items"
+    # from_json ignores whatever follows the first value. So the message is put first in a list,
+    # before a seal that it cannot contain. The seal is the second item only after one whole value.
+    as_list = f"""'[' || {_DOCUMENT} || ',{{"_seal":' || {_SEAL} || '}}]'"""
+    item = f"struct<{tokens}, _seal bigint>"
+    items = f"from_json({as_list}, 'array<{item}>', {_READ_OPTIONS}) AS _items"
     fields = messages.selectExpr("*", items).selectExpr(*keep, *map(_read_field, schema))
     return evaluated(fields, schema.names)
 
@@ -104,16 +124,23 @@ def enriched_fixes(
     return decode(messages, StructType(fields), keep).select(*keep, *values).toDF(*keep, *columns)
 
 
-def _encode(fixes: DataFrame, schema: StructType, time_format: str) -> DataFrame:
+def _encode(
+    fixes: DataFrame, schema: StructType, time_format: str, keep: Sequence[str] = ()
+) -> DataFrame:
     value = F.to_json(F.struct(*schema.names), {"timeZone": "UTC", "timestampFormat": time_format})
-    return fixes.withColumnRenamed("ts", "timestamp").select(
-        F.col("vehicle_id").cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")
-    )
-
-
-def raw_messages(fixes: DataFrame) -> DataFrame:
-    """One message per fix, keyed by vehicle, as a tracker sends it."""
-    return _encode(fixes, RAW_VALUE, _RAW_TIME_FORMAT)
+    # Spark writes infinity as a text, which no reader takes for a number.
+    numbers = [field.name for field in schema if field.dataType == NUMBER]
+    as_text = f'("(?:{"|".join(numbers)})":)"(-?)Infinity"'
+    as_number = F.regexp_replace(value, as_text, r"$1$2\1e999")
+    value = F.when(F.lit(math.inf).isin(*map(F.abs, numbers)), as_number).otherwise(value)
+    key = F.col("vehicle_id").cast("binary").alias("msg_key")
+    sent = fixes.withColumnRenamed("ts", "timestamp")
+    return sent.select(key, value.cast("binary").alias("msg_value"), *keep)
+
+
+def raw_messages(fixes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One message per fix, keyed by vehicle, as a tracker sends it; then the columns ``keep``."""
+    return _encode(fixes, RAW_VALUE, _RAW_TIME_FORMAT, keep)
 
 
 def enriched_messages(staged: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
-"""The Parquet tables of a data folder, each a file or a folder called ``<name>.parquet``."""
+"""The tables of a data folder, each a file or a folder called ``<name>.parquet``."""
 
-from posixpath import join, split
+from datetime import date
+from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetwake.schemas import MESSAGE, TABLES
-from fleetwake.sinks.files import Folder
-
-# Spark cuts no file into pieces under 4 MB, but 128 KB of compressed JSON is worth a task.
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_A_TASK = 128 * 2**10
+from fleetwake.functions.times import DAY, midnight, shift_time
+from fleetwake.schemas import STAGED_FIX, TABLES
+from fleetwake.sinks.files import MARKERS, Folder
+from fleetwake.sinks.tables import stage_at
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,21 +20,27 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
     schema, path = TABLES[name], table_path(data_dir, name)
-    rows = spark.read.schema(schema).parquet(path).select(schema.names)
-    return spread_small_file(rows, path) if schema == MESSAGE else rows
+    if schema == STAGED_FIX:
+        return read_stage(spark, path)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def spread_small_file(messages: DataFrame, path: str) -> DataFrame:
-    """Deal out ``messages`` if they come from one file too small to keep all cores parsing.
+def read_stage(
+    spark: SparkSession, path: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The rows of a stage table, optionally just from the UTC day ``first`` to the day ``last``.
 
-    Folders and large files are split by the scan, and their messages are never shuffled.
+    It may be the enricher's own table in either format, even while the enricher writes to it, or
+    plain Parquet.
     """
-    spark, (parent, name) = messages.sparkSession, split(path)
-    size, cores = Folder(spark, parent).file_size(name) or 0, spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _WORTH_A_TASK)
-    if tasks < 2 * (size // _SMALLEST_SPLIT + 1):
-        return messages
-    return messages.repartition(tasks, "msg_offset")
+    folder = Folder(spark, path)
+    if folder.has("_delta_log"):
+        return stage_at(spark, path, "delta").read(first, last)
+    if folder.has(MARKERS) or folder.names("fix_date=*/batch="):
+        return stage_at(spark, path).read(first, last)
+    rows = spark.read.schema(STAGED_FIX).parquet(path).select(STAGED_FIX.names)
+    rows = rows.where(F.col("ts") >= midnight(first)) if first else rows
+    return rows.where(F.col("ts") < shift_time(midnight(last), DAY)) if last else rows
 
 
 # The two tables of fixes in DuckDB SQL, with ``ts`` as a UTC wall clock.

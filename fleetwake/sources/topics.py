@@ -1,7 +1,7 @@
 """Message topics: Kafka, or a folder of Parquet files that stands for a topic."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from posixpath import join, split
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
@@ -10,30 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.schemas import MESSAGE
-from fleetwake.sinks.tables import AppendTable, WriteId
-from fleetwake.sources.tables import spread_small_file
+from fleetwake.settings import BATCH_BYTES
+from fleetwake.sinks.files import Folder, Ledger
+from fleetwake.sinks.tables import WriteId, no_rows
 
 KAFKA_FORMAT = "kafka"
+FOLDER_PARTITIONS = 10
 
 # monotonically_increasing_id counts the rows of a task in its lowest 33 bits.
-_OFFSETS_PER_WRITE = 2**33
+_OFFSETS_PER_TASK = 2**33
+_PACING_OPTIONS = {"maxbytespertrigger", "maxfilespertrigger", "maxoffsetspertrigger"}
 
 
 class Topic(Protocol):
-    """A log of keyed messages."""
+    """A log of keyed messages. Its ``options`` go to Spark's source."""
+
+    options: Mapping[str, str]
 
     def stream(self) -> DataFrame:
         """The messages as a stream with the columns of :data:`fleetwake.schemas.MESSAGE`."""
 
     def publish(self, messages: DataFrame, write: WriteId) -> None:
-        """Add rows of ``msg_key`` and ``msg_value`` to the log."""
+        """Add rows of ``msg_key`` and ``msg_value``; if they have ``sent_at``, in that order."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """Messages in one Parquet file or in a folder of them. Publishing is exactly-once.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger``, for one, paces a backlog.
+    A streaming reader takes every file that it sees. So a write is finished under a hidden name
+    and committed first, and its files are moved into view after that, if need be by the next run.
+    A message arrives at its ``sent_at`` if it has one. Offsets rise, with gaps.
     """
 
     spark: SparkSession
@@ -44,21 +51,52 @@ class FolderTopic:
         # As a one-choice pattern the path may be a single file, or not exist yet.
         parent, name = split(self.path.rstrip("/"))
         reader = self.spark.readStream.schema(MESSAGE).options(**self.options)
-        messages = reader.parquet(join(parent, "{" + name + "}"), recursiveFileLookup=True)
-        return spread_small_file(messages, join(parent, name))
+        return reader.parquet(join(parent, "{" + name + "}"), recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, write: WriteId) -> None:
-        place_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_WRITE
-        envelope = {
-            "msg_partition": F.spark_partition_id(),
-            "msg_offset": place_in_task + write.number * _OFFSETS_PER_WRITE,
-            "arrived_at": F.current_timestamp(),
-        }
-        AppendTable(self.spark, self.path, MESSAGE).append(messages.withColumns(envelope), write)
+        folder = Folder(self.spark, self.path)
+        ledger = Ledger(folder)
+        while True:
+            number, state = ledger.latest()
+            applied, first_offset = state.get("applied", {}), state.get("next_offset", 0)
+            if state:
+                _reveal(folder, state["draft"], f"batch={Ledger.name(number)}")
+            if applied.get(write.writer, -1) >= write.number:
+                return
+            draft = folder.new_name("_draft")
+            _enveloped(messages, first_offset).write.parquet(join(self.path, draft))
+            tasks = [int(file.split("-")[1]) + 1 for file in folder.names(join(draft, "part-"))]
+            next_offset = first_offset + max(tasks, default=0) * _OFFSETS_PER_TASK
+            after = {"draft": draft, "applied": applied | dict([write]), "next_offset": next_offset}
+            if not ledger.advance(number, after):
+                folder.discard(draft)
 
     def read(self) -> DataFrame:
         """Everything published so far, as a table."""
-        return AppendTable(self.spark, self.path, MESSAGE).read()
+        if not Folder(self.spark, self.path).has(""):
+            return no_rows(self.spark, MESSAGE)
+        return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+
+
+def _enveloped(messages: DataFrame, first_offset: int) -> DataFrame:
+    """Rows of a topic. Sorting by time alone puts each key in order and gives none its own task."""
+    arrived_at = F.current_timestamp()
+    if "sent_at" in messages.columns:
+        messages, arrived_at = messages.orderBy("sent_at", "msg_value"), F.col("sent_at")
+    return messages.select(
+        F.monotonically_increasing_id() + first_offset,
+        F.pmod(F.hash("msg_key"), F.lit(FOLDER_PARTITIONS)),
+        *("msg_key", "msg_value"),
+        F.timestamp_millis(F.unix_millis(arrived_at)),
+    ).toDF(*MESSAGE.names)
+
+
+def _reveal(folder: Folder, draft: str, batch: str) -> None:
+    """Move into view those files of a committed write that are not there yet."""
+    for file in folder.names(join(draft, "part-")):
+        if not folder.has(join(batch, file)):
+            folder.move(join(draft, file), join(batch, file))
+    folder.discard(draft)
 
 
 @dataclass(frozen=True)
@@ -82,17 +120,39 @@ class KafkaTopic:
         return envelope.toDF(*MESSAGE.names)
 
     def publish(self, messages: DataFrame, write: WriteId) -> None:
+        if "sent_at" in messages.columns:
+            # A broker keeps only the order of one sender, so each key must leave from one task.
+            messages = messages.repartition("msg_key").sortWithinPartitions("sent_at")
         records = messages.select("msg_key", "msg_value").toDF("key", "value")
         records.write.save(format=KAFKA_FORMAT, mode="append", topic=self.name, **self.connection)
 
 
+def is_paced(topic: Topic) -> bool:
+    """Whether a backlog of the topic may be cut into several batches."""
+    return any(name.lower() in _PACING_OPTIONS for name in topic.options)
+
+
+def unpaced(topic: Topic) -> Topic:
+    """The same topic, giving all that is there as one batch."""
+    options = {k: v for k, v in topic.options.items() if k.lower() not in _PACING_OPTIONS}
+    return replace(topic, options=options)
+
+
+def folder_topic(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> Topic:
+    """The topic at a path. Unless ``options`` pace it, a large one is read in bounded batches."""
+    topic, limit = FolderTopic(spark, path, options or {}), BATCH_BYTES.read(spark)
+    if is_paced(topic) or Folder(spark, path).size() <= limit:
+        return topic
+    return replace(topic, options={**topic.options, "maxBytesPerTrigger": str(limit)})
+
+
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://host:port/name`` or at a path; ``?option=value`` may follow either."""
     location, _, query = address.partition("?")
     options, parts = dict(parse_qsl(query)), urlsplit(location)
     if parts.scheme == "kafka":
         return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), options)
-    return FolderTopic(spark, location, options)
+    return folder_topic(spark, location, options)
 
 
 def output_topic(spark: SparkSession, folder: str, name: str) -> FolderTopic:

@@ -11,8 +11,8 @@ from fleetwake.operators.copies import count_copies, expand_copies
 from fleetwake.operators.pairing import PARTNER_WAIT_S, enrich_counted, enrich_sql
 from fleetwake.operators.ranking import INSTANT_KEY
 from fleetwake.plans.cleaning import complete_fixes, valid_fixes
-from fleetwake.schemas import ARRIVAL_ORDER, ENRICHED_VALUE, STAGED_FIX
-from fleetwake.sinks.tables import AppendTable, WriteId, stage_table
+from fleetwake.schemas import ENRICHED_VALUE
+from fleetwake.sinks.tables import Table, WriteId, stage_at, stage_table
 from fleetwake.sources.messages import (
     COMPLETE_RAW_FIXES_SQL,
     decode,
@@ -20,6 +20,7 @@ from fleetwake.sources.messages import (
     raw_fixes,
 )
 from fleetwake.sources.topics import Topic, output_topic
+from fleetwake.streaming.lateness import start_watermarked, true_time
 from fleetwake.streaming.pairs import every_copy, first_arrival, start_pairing
 from fleetwake.streaming.runner import (
     ARCHIVE,
@@ -33,7 +34,7 @@ from fleetwake.streaming.runner import (
 from fleetwake.workspace import cached, job_folder
 
 
-def _delivery(stage: AppendTable, enriched: Topic | None) -> BatchHandler:
+def _delivery(stage: Table, enriched: Topic | None) -> BatchHandler:
     """A handler that writes out counted pairs, each as often as it has ``copies``."""
 
     def deliver(pairs: DataFrame, write: WriteId) -> None:
@@ -52,7 +53,7 @@ def _delivery(stage: AppendTable, enriched: Topic | None) -> BatchHandler:
 
 def start_enricher(
     raw: Topic,
-    stage: AppendTable,
+    stage: Table,
     enriched: Topic | None,
     progress: Progress,
     deduplicate: bool = False,
@@ -62,19 +63,19 @@ def start_enricher(
 
     One query feeds both outputs, so they share their state and progress and get the same rows.
     By default only fixes with a null field are dropped and repeated fixes multiply. With
-    ``deduplicate``, coordinates must be in range and a resent fix changes nothing. A fix waits
-    ``wait_s`` of event time for a partner that is out of order.
+    ``deduplicate``, coordinates must be in range and a resent fix changes nothing. On a live feed
+    a fix waits ``wait_s`` of event time for a partner that is out of order; a backlog loses none.
     """
-    if deduplicate:
-        fixes, rule = valid_fixes(raw_fixes(raw.stream(), keep=ARRIVAL_ORDER)), first_arrival
-    else:
-        fixes, rule = complete_fixes(raw_fixes(raw.stream())), every_copy
-    return start_pairing(fixes, _delivery(stage, enriched), progress, rule, wait_s)
+    usable, rule = (valid_fixes, first_arrival) if deduplicate else (complete_fixes, every_copy)
+    deliver = _delivery(stage, enriched)
+    return start_pairing(
+        raw, usable, lambda pairs, write, _: deliver(pairs, write), progress, rule, wait_s
+    )
 
 
 def start_joining_enricher(
     raw: Topic,
-    stage: AppendTable,
+    stage: Table,
     enriched: Topic | None,
     progress: Progress,
     wait_s: int = PARTNER_WAIT_S,
@@ -84,12 +85,17 @@ def start_joining_enricher(
     The default enricher writes all waiting fixes anew after each batch. The state store costs
     more per fix but is only ever added to, which pays when a fix waits for minutes or hours.
     """
-    fixes = count_copies(complete_fixes(raw_fixes(raw.stream())))
-    # One side of the join needs this shuffle anyway. The other side reuses it, so the topic is
-    # read and parsed once.
-    shuffled = fixes.withWatermark("ts", f"{wait_s} seconds").repartition(*INSTANT_KEY)
-    pairs = enrich_counted(shuffled)
-    return start_job(pairs, _delivery(stage, enriched), progress, settings=ROCKSDB_STATE)
+
+    def counted(messages: DataFrame) -> DataFrame:
+        return count_copies(complete_fixes(raw_fixes(messages)))
+
+    def start(fixes: DataFrame, progress: Progress) -> StreamingQuery:
+        # One side of the join needs this shuffle anyway. The other side reuses it, so the topic
+        # is read and parsed once.
+        pairs = enrich_counted(fixes.repartition(*INSTANT_KEY)).withColumn("ts", true_time("ts"))
+        return start_job(pairs, _delivery(stage, enriched), progress, settings=ROCKSDB_STATE)
+
+    return start_watermarked(raw, counted, start, progress, wait_s)
 
 
 def enricher_job(
@@ -119,7 +125,7 @@ def stream_enrich_dedup(
 ) -> DataFrame:
     """Enrich the raw stream with strict validation, so that resent fixes add no distance."""
     folder = job_folder(spark, output_dir)
-    stage = AppendTable(spark, join(folder, "strict_stage"), STAGED_FIX)
+    stage = stage_at(spark, join(folder, "strict_stage"))
     progress = feed.progress(folder, "strict_enricher")
     wait_for(start_enricher(feed.raw(spark, data_dir), stage, None, progress, deduplicate=True))
     timestamp = F.col("ts").alias("timestamp")
@@ -135,7 +141,7 @@ def stream_enrich_long_wait(
 ) -> DataFrame:
     """Enrich the raw stream with an hour's wait, for trackers that upload after a dead zone."""
     folder = job_folder(spark, output_dir)
-    stage = AppendTable(spark, join(folder, "long_wait_stage"), STAGED_FIX)
+    stage = stage_at(spark, join(folder, "long_wait_stage"))
     progress = feed.progress(folder, "long_wait_enricher")
     wait_for(start_joining_enricher(feed.raw(spark, data_dir), stage, None, progress, wait_s))
     return stage.read().withColumnRenamed("ts", "timestamp")

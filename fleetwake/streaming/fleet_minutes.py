@@ -5,7 +5,6 @@ still report open minutes. So each micro-batch is summed per minute and vehicle
 sums carried over for the minutes that a timely fix can still change, and then totalled per minute.
 """
 
-import math
 from posixpath import join
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +18,9 @@ from fleetwake.plans.cleaning import valid_fixes
 from fleetwake.schemas import INSTANT, NUMBER, TEXT, WHOLE, record
 from fleetwake.sinks.stores import KeyedStore, RecordSink
 from fleetwake.sinks.tables import WriteId
-from fleetwake.sources.messages import COMPLETE_RAW_FIXES_SQL, raw_fixes
+from fleetwake.sources.messages import COMPLETE_RAW_FIXES_SQL
 from fleetwake.sources.topics import Topic
+from fleetwake.streaming.lateness import Front
 from fleetwake.streaming.pairs import start_pairing
 from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, wait_for
 from fleetwake.workspace import cached, job_folder
@@ -43,8 +43,6 @@ _SUMS = record(
     speed_sum=NUMBER,
     max_speed=NUMBER,
 )
-# How many minutes before the newest one a fix can lie without being late.
-_MINUTES_STILL_OPEN = math.ceil(PARTNER_WAIT_S / MINUTE)
 
 
 def _as_sums(pairs: DataFrame) -> DataFrame:
@@ -74,21 +72,18 @@ def _minute_totals(vehicle_sums: DataFrame) -> DataFrame:
 
 def start_fleet_minutes(raw: Topic, totals: RecordSink, progress: Progress) -> StreamingQuery:
     """Pair raw fixes and total the pairs by the minute of their later fix, in one query."""
-    fixes = valid_fixes(raw_fixes(raw.stream()))
-    open_sums = progress.memory(fixes.sparkSession, "open_minutes", _SUMS, _SUMS_KEY)
 
-    def add(pairs: DataFrame, write: WriteId) -> None:
+    def add(pairs: DataFrame, write: WriteId, front: Front) -> None:
+        open_sums = progress.memory(pairs.sparkSession, "open_minutes", _SUMS, _SUMS_KEY)
         if open_sums.includes(write):
             return
         parts = _as_sums(pairs).unionByName(open_sums.read())
         with cached(parts.groupBy(_SUMS_KEY).agg(*_added_up())) as sums:
-            newest = sums.agg(F.max("minute")).first()[0]
-            if newest is None:
-                return
             totals.upsert(_minute_totals(sums), write)
-            open_sums.replace(sums.where(F.col("minute") >= newest - _MINUTES_STILL_OPEN), write)
+            is_closed = front.is_past(slot_start("minute", MINUTE), MINUTE + PARTNER_WAIT_S)
+            open_sums.replace(sums.where(~is_closed), write)
 
-    return start_pairing(fixes, add, progress)
+    return start_pairing(raw, valid_fixes, add, progress)
 
 
 def stream_fleet_by_minute(

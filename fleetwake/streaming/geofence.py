@@ -5,6 +5,7 @@ followed in time slices like any table, and a keyed store carries one row per ve
 batch: the time of its last fix and the locations that fix was in.
 """
 
+import logging
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,33 +15,39 @@ from pyspark.sql.types import ArrayType
 
 from fleetwake.functions.geo import HERE, IS_IN_RANGE_SQL
 from fleetwake.operators.joins import join_lookup
+from fleetwake.operators.pairing import PARTNER_WAIT_S
 from fleetwake.operators.ranking import INSTANT_KEY
 from fleetwake.operators.sequences import with_neighbours
-from fleetwake.operators.spatial import containing_locations_sql, containing_names
-from fleetwake.plans.cleaning import clean_track
+from fleetwake.operators.spatial import LocationIndex, containing_locations_sql
+from fleetwake.plans.cleaning import clean_track, valid_fixes
 from fleetwake.schemas import FIX, INSTANT, TEXT, record
-from fleetwake.sinks.tables import AppendTable, WriteId
+from fleetwake.sinks.tables import Table, WriteId
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.topics import Topic
-from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, start_job, wait_for
-from fleetwake.workspace import cached, job_folder
+from fleetwake.streaming.lateness import Front, is_credible, newest_credible, start_in_time_order
+from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, wait_for
+from fleetwake.workspace import cached, job_folder, written
+
+logger = logging.getLogger(__name__)
 
 GEOFENCE_EVENT = record(vehicle_id=TEXT, location_name=TEXT, timestamp=INSTANT, event=TEXT)
 
 _WHEREABOUTS = record(vehicle_id=TEXT, ts=INSTANT, inside=ArrayType(TEXT))
 
 
-def _crossings(fixes: DataFrame, known: DataFrame, locations: DataFrame) -> DataFrame:
-    """The new fixes that ``enter`` or ``exit`` a location, and each vehicle's last one.
-
-    A fix no newer than what is ``known`` of its vehicle is ignored: its time has been judged.
-    """
+def _unjudged(fixes: DataFrame, known: DataFrame, write: WriteId) -> DataFrame:
+    """The fixes newer than what is ``known`` of their vehicle. Older ones are logged."""
     judged = known.select("vehicle_id", F.col("ts").alias("judged_until"))
-    fresh = join_lookup(fixes, judged, ["vehicle_id"], "left").where(
-        F.isnull("judged_until") | (F.col("ts") > F.col("judged_until"))
-    )
-    placed = containing_names(clean_track(fresh), locations, INSTANT_KEY)
+    compared = join_lookup(fixes, judged, ["vehicle_id"], "left")
+    if ignored := compared.where("ts < judged_until").count():
+        logger.warning("batch %d: ignored %d late fixes", write.number, ignored)
+    return compared.where("judged_until IS NULL OR ts > judged_until")
+
+
+def _crossings(fixes: DataFrame, known: DataFrame, index: LocationIndex) -> DataFrame:
+    """The ``fixes`` that ``enter`` or ``exit`` a location, and each vehicle's last one."""
+    placed = index.containing_names(clean_track(fixes), INSTANT_KEY)
     track = placed.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
     before = F.coalesce("previous.inside", F.array())
     return (
@@ -66,18 +73,43 @@ def _events(crossings: DataFrame) -> DataFrame:
 
 
 def start_geofence(
-    enriched: Topic, locations: DataFrame, events: AppendTable, progress: Progress
+    enriched: Topic,
+    locations: DataFrame,
+    events: Table,
+    progress: Progress,
+    wait_s: int = PARTNER_WAIT_S,
 ) -> StreamingQuery:
-    """Append an ``enter`` or ``exit`` event whenever a vehicle's containment changes."""
-    spark = locations.sparkSession
+    """Append an ``enter`` or ``exit`` event whenever a vehicle's containment changes.
+
+    On a live feed a fix is judged only when the feed is ``wait_s`` beyond it, so that slightly late
+    fixes still fall into place. A backlog is judged to its end.
+    """
+    spark, index = locations.sparkSession, LocationIndex(locations, keep=written)
     whereabouts = progress.memory(spark, "whereabouts", _WHEREABOUTS, ["vehicle_id"])
+    waiting = progress.memory(spark, "waiting_fixes", FIX, FIX.names)
 
-    def follow(batch: DataFrame, write: WriteId) -> None:
-        with cached(_crossings(batch, whereabouts.read(), locations)) as crossings:
+    def judge(fixes: DataFrame, write: WriteId) -> None:
+        with (
+            cached(whereabouts.read(only=fixes.select("vehicle_id"))) as known,
+            cached(_crossings(_unjudged(fixes, known, write), known, index)) as crossings,
+        ):
             events.append(_events(crossings), write)
             whereabouts.upsert(crossings.where("is_last"), write)
 
-    return start_job(enriched_fixes(enriched.stream(), FIX.names), follow, progress)
+    def follow(batch: DataFrame, write: WriteId) -> None:
+        if waiting.includes(write):
+            return
+        with cached(batch.unionByName(waiting.read(), allowMissingColumns=True)) as fixes:
+            front = Front.noted_in(waiting).advanced(fixes.agg(newest_credible()).first()[0])
+            is_due = front.is_past("ts", wait_s) if progress.every else F.lit(True)
+            judge(fixes.where(is_due), write)
+            waiting.replace(fixes.where(~is_due), write, front.notes)
+
+    def decode(messages: DataFrame) -> DataFrame:
+        fixes = valid_fixes(enriched_fixes(messages, FIX.names, keep=["arrived_at"]))
+        return fixes.select(*FIX.names, is_credible())
+
+    return start_in_time_order(enriched, decode, follow, progress)
 
 
 def stream_geofence_alerts(
@@ -85,7 +117,7 @@ def stream_geofence_alerts(
 ) -> DataFrame:
     """Raise an event whenever a vehicle enters or leaves the radius of a watched location."""
     folder = job_folder(spark, output_dir)
-    events = AppendTable(spark, join(folder, "geofence_events"), GEOFENCE_EVENT)
+    events = Table(spark, join(folder, "geofence_events"), GEOFENCE_EVENT)
     locations = read_table(spark, data_dir, "locations")
     progress = feed.progress(folder, "geofence")
     wait_for(start_geofence(feed.enriched(spark, data_dir), locations, events, progress))

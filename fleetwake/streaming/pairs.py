@@ -5,25 +5,28 @@ table, together with the fixes still waiting from earlier batches, and only its
 saved for the next one. A stream-stream join gives the same pairs, but puts every fix into the
 state store twice and evicts it again, which on a large batch costs far more than the join.
 
-Lateness works like a watermark. The *front* is the newest fix of all earlier batches; a fix that
-is the whole wait or more behind it is ignored, and one that no timely fix can match is forgotten.
+Lateness works like a watermark. A fix that is the whole wait or more behind the front of the
+earlier batches is ignored, and one that no timely fix can match is forgotten. A fix dated after its
+own arrival is paired like any other, but does not move the front.
 """
 
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetwake.functions.geo import HERE, position
-from fleetwake.functions.times import MICROS
 from fleetwake.operators.pairing import PARTNER_WAIT_S, TICK_S, pair_with_earlier, with_motion
 from fleetwake.operators.ranking import INSTANT_KEY, top_per_group
 from fleetwake.schemas import ARRIVAL_ORDER, FIX, STAGED_FIX, WHOLE, record
 from fleetwake.sinks.tables import WriteId
-from fleetwake.streaming.runner import BatchHandler, Progress, start_job
+from fleetwake.sources.messages import raw_fixes
+from fleetwake.sources.topics import Topic
+from fleetwake.streaming.lateness import Front, is_credible, newest_credible, start_in_time_order
+from fleetwake.streaming.runner import Progress
 from fleetwake.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -40,17 +43,18 @@ def every_copy(fixes: DataFrame) -> DataFrame:
     return fixes.groupBy(*INSTANT_KEY, *HERE).agg(
         F.sum(F.coalesce("old_copies", F.lit(1))).alias("copies"),
         F.zeroifnull(F.sum("old_copies")).alias("old_copies"),
+        F.max(is_credible()).alias("is_credible"),
     )
 
 
 def first_arrival(fixes: DataFrame) -> DataFrame:
     """The rule under which only the first message of a vehicle and instant counts.
 
-    New fixes need the columns of their arrival. Waiting fixes have none, so they sort first.
+    Waiting fixes have no columns of their arrival, so they sort first.
     """
     firsts = top_per_group(fixes, INSTANT_KEY, [*ARRIVAL_ORDER, *HERE], 1)
     old_copies = F.zeroifnull("old_copies").alias("old_copies")
-    return firsts.select(*FIX.names, F.lit(1).alias("copies"), old_copies)
+    return firsts.select(*FIX.names, F.lit(1).alias("copies"), old_copies, is_credible())
 
 
 def _new_pairs(fixes: DataFrame) -> DataFrame:
@@ -61,37 +65,38 @@ def _new_pairs(fixes: DataFrame) -> DataFrame:
     return moved.select(*STAGED_FIX.names, (total - old).alias("copies"))
 
 
-def _is_behind(front_micros: int | None, seconds: int) -> Column:
-    if front_micros is None:
-        return F.lit(False)
-    return F.unix_micros("ts") <= front_micros - seconds * MICROS
-
-
 def start_pairing(
-    fixes: DataFrame,
-    handle: BatchHandler,
+    raw: Topic,
+    usable: Callable[[DataFrame], DataFrame],
+    handle: Callable[[DataFrame, WriteId, Front], None],
     progress: Progress,
     rule: RepeatRule = every_copy,
     wait_s: int = PARTNER_WAIT_S,
 ) -> StreamingQuery:
-    """Give ``handle`` the pairs that each micro-batch completes, as stage rows with ``copies``."""
-    waiting = progress.memory(fixes.sparkSession, "waiting_fixes", _WAITING_FIX, FIX.names)
-    newest = F.max(F.unix_micros("ts"))
+    """Give ``handle`` the pairs of ``usable`` fixes that each batch completes, and the new front.
+
+    The pairs are stage rows with ``copies``.
+    """
 
     def pair(batch: DataFrame, write: WriteId) -> None:
+        waiting = progress.memory(batch.sparkSession, "waiting_fixes", _WAITING_FIX, FIX.names)
         if waiting.includes(write):
             return
-        held = waiting.read()
-        is_late = _is_behind(held.agg(newest).first()[0], wait_s)
-        with cached(rule(batch.unionByName(held, allowMissingColumns=True))) as known:
+        front = Front.noted_in(waiting)
+        is_late = front.is_past("ts", wait_s)
+        with cached(rule(batch.unionByName(waiting.read(), allowMissingColumns=True))) as known:
             late_copies = F.sum(F.when(is_late, F.col("copies") - F.col("old_copies")))
-            front, ignored = known.agg(newest, late_copies).first()
+            newest, ignored = known.agg(newest_credible(), late_copies).first()
             if ignored:
                 logger.warning("batch %d: ignored %d late fixes", write.number, ignored)
             timely_copies = F.when(is_late, F.col("old_copies")).otherwise(F.col("copies"))
             timely = known.withColumn("copies", timely_copies).where(F.col("copies") > 0)
-            handle(_new_pairs(timely), write)
-            recent = timely.where(~_is_behind(front, wait_s + TICK_S))
-            waiting.replace(recent.withColumn("old_copies", F.col("copies")), write)
+            front = front.advanced(newest)
+            handle(_new_pairs(timely), write, front)
+            recent = timely.where(~front.is_past("ts", wait_s + TICK_S))
+            waiting.replace(recent.withColumn("old_copies", F.col("copies")), write, front.notes)
+
+    def decode(messages: DataFrame) -> DataFrame:
+        return usable(raw_fixes(messages, keep=ARRIVAL_ORDER))
 
-    return start_job(fixes, pair, progress)
+    return start_in_time_order(raw, decode, pair, progress)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
 from fleetwake.schemas import FIX, INSTANT, MESSAGE, RAW_VALUE, TEXT, WHOLE, record
-from fleetwake.sinks.tables import AppendTable, WriteId
+from fleetwake.sinks.tables import Table, WriteId
 from fleetwake.sources.messages import RAW_FIXES_SQL, decode
 from fleetwake.sources.topics import Topic, output_topic
 from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, computed_once, start_job, wait_for
@@ -31,7 +31,7 @@ def with_bad_fields(messages: DataFrame) -> DataFrame:
 
 
 def start_quarantine(
-    raw: Topic, valid: AppendTable, quarantine: AppendTable, rejects: Topic, progress: Progress
+    raw: Topic, valid: Table, quarantine: Table, rejects: Topic, progress: Progress
 ) -> StreamingQuery:
     """Send each message either to the ``valid`` fixes, or to ``quarantine`` and ``rejects``."""
     is_bad = F.col("bad_fields") != ""
@@ -50,11 +50,11 @@ def start_quarantine(
     return start_job(judged, route, progress)
 
 
-def quarantine_tables(spark: SparkSession, folder: str) -> tuple[AppendTable, AppendTable]:
+def quarantine_tables(spark: SparkSession, folder: str) -> tuple[Table, Table]:
     """The tables of valid fixes and of quarantined messages under ``folder``."""
     return (
-        AppendTable(spark, join(folder, "complete_fixes"), FIX),
-        AppendTable(spark, join(folder, "quarantine"), QUARANTINED),
+        Table(spark, join(folder, "complete_fixes"), FIX),
+        Table(spark, join(folder, "quarantine"), QUARANTINED),
     )
 
 

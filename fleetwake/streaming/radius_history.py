@@ -1,7 +1,8 @@
 """The history of the radius check: for every minute of arrival, who was heard and who was near.
 
 A minute may be spread over any number of micro-batches, in any order. So the job also keeps a
-table of each vehicle's latest report per minute, and recounts the minutes that a batch touches.
+table of each batch's latest report per vehicle and minute, laid out by hour and never rewritten.
+It recounts the minutes that a batch touches, from just the earlier batches that overlap them.
 """
 
 from posixpath import join
@@ -13,11 +14,11 @@ from pyspark.sql.types import StructType
 
 from fleetwake.functions.aggregates import latest_fix
 from fleetwake.functions.geo import HERE, IS_NEAR_START_SQL, is_near_start
-from fleetwake.functions.times import MINUTE, slot_start, time_slot
+from fleetwake.functions.times import HOUR, MINUTE, slot_start, time_slot
 from fleetwake.operators.joins import join_lookup
 from fleetwake.schemas import FIX, INSTANT, WHOLE, record
 from fleetwake.sinks.stores import KeyedStore, RecordSink
-from fleetwake.sinks.tables import WriteId
+from fleetwake.sinks.tables import Table, WriteId
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
 from fleetwake.sources.topics import Topic
 from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, start_job, wait_for
@@ -25,8 +26,8 @@ from fleetwake.workspace import cached, job_folder
 
 RADIUS_MINUTE = record(batch_minute=INSTANT, vehicles_seen=WHOLE, vehicles_count=WHOLE)
 
-_REPORT = StructType([*record(minute=WHOLE), *FIX])
-_REPORT_KEY = ["minute", "vehicle_id"]
+_REPORT = StructType([*record(hour=WHOLE, minute=WHOLE), *FIX])
+_REPORT_KEY = ["hour", "minute", "vehicle_id"]
 
 
 def _latest_reports(reports: DataFrame) -> DataFrame:
@@ -44,24 +45,28 @@ def start_radius_history(
 ) -> StreamingQuery:
     """Per minute of arrival, count the vehicles heard and those that ended it near the start."""
     fixes = enriched_fixes(enriched.stream(), FIX.names, keep=["arrived_at"]).dropna()
-    reports = progress.memory(fixes.sparkSession, "latest_reports", _REPORT, _REPORT_KEY)
+    reports = Table(fixes.sparkSession, join(progress.checkpoint, "reports"), _REPORT, by="hour")
 
     def recount(batch: DataFrame, write: WriteId) -> None:
         if reports.includes(write):
             return
         with cached(_latest_reports(batch)) as fresh:
-            first, last = fresh.agg(F.min("minute"), F.max("minute")).first()
-            if first is None:
+            span = fresh.agg(F.min("minute"), F.max("minute"), F.collect_set("hour"))
+            first, last, hours = span.first()
+            if not hours:
                 return
-            # The range reaches the scan, which then skips the files of older minutes.
-            recent = reports.read().where(F.col("minute").between(first, last))
-            stored = join_lookup(recent, fresh.select("minute").distinct(), ["minute"])
-            with cached(_latest_reports(fresh.unionByName(stored))) as merged:
-                history.upsert(_minute_counts(merged), write)
-                reports.upsert(merged, write)
-
-    minute = time_slot("arrived_at", MINUTE).alias("minute")
-    return start_job(fixes.select(minute, *FIX.names), recount, progress)
+            overlapping = [
+                part
+                for part in reports.parts(hours)
+                if part.notes["first"] <= last and first <= part.notes["last"]
+            ]
+            earlier = reports.rows_of(overlapping).drop("batch")
+            stored = join_lookup(earlier, fresh.select("minute").distinct(), ["minute"])
+            history.upsert(_minute_counts(_latest_reports(fresh.unionByName(stored))), write)
+            reports.append(fresh.hint("rebalance", "hour"), write, {"first": first, "last": last})
+
+    slots = {"hour": time_slot("arrived_at", HOUR), "minute": time_slot("arrived_at", MINUTE)}
+    return start_job(fixes.withColumns(slots).select(_REPORT.names), recount, progress)
 
 
 def stream_radius_by_batch(

@@ -1,70 +1,70 @@
 """Each vehicle's average speed in its own last five minutes, kept current in the vehicle store.
 
-The window is the 300 whole seconds up to the vehicle's newest fix. It follows the vehicle's clock
-and not the stream's, which no built-in window does, so the state is a sum for each such second.
-Tasks reduce their messages to those sums first, and a busy id reaches its state as few rows.
+The window ends at the vehicle's newest fix and holds the fixes less than 300 seconds before it, to
+the microsecond. It follows the vehicle's clock and not the stream's, which no built-in window does.
+So the job remembers a ring of seconds for each vehicle, in which a new second takes the place of
+one that has left the window. A batch reads only its vehicles, and writes only its seconds.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
-from fleetwake.functions.times import time_slot
+from fleetwake.functions.times import seconds_between, time_slot
 from fleetwake.functions.values import AVERAGE_WINDOW_S
-from fleetwake.schemas import NUMBER, TEXT, WHOLE, record
+from fleetwake.operators.joins import join_lookup
+from fleetwake.operators.ranking import INSTANT_KEY
+from fleetwake.schemas import INSTANT, NUMBER, TEXT, WHOLE, record
 from fleetwake.sinks.stores import RecordSink, vehicle_store
+from fleetwake.sinks.tables import WriteId
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.topics import Topic
 from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, computed_once, start_job, wait_for
-from fleetwake.workspace import job_folder
+from fleetwake.workspace import cached, job_folder
 
-_SUMS = {"second": WHOLE, "speed_count": WHOLE, "speed_sum": NUMBER}
-_STATE = record(**{name: ArrayType(data_type) for name, data_type in _SUMS.items()})
-_AVERAGE = record(vehicle_id=TEXT, speed_5m_average=NUMBER)
+_INSTANT = record(ts=INSTANT, speed_count=WHOLE, speed_sum=NUMBER)
+_RING = record(place=WHOLE, vehicle_id=TEXT, instants=ArrayType(_INSTANT))
+_RING_KEY = ["place", "vehicle_id"]
 
 
-def _sum_recent_seconds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        seconds = pa.table(batch).group_by(["vehicle_id", "second"], use_threads=False)
-        sums = seconds.aggregate([("speed", "count"), ("speed", "sum")])
-        newest = sums.group_by("vehicle_id", use_threads=False).aggregate([("second", "max")])
-        is_recent = pc.field("second") > pc.field("second_max") - AVERAGE_WINDOW_S
-        recent = sums.join(newest, "vehicle_id", use_threads=False).filter(is_recent)
-        yield from recent.select(["vehicle_id", *_SUMS]).to_batches()
+def _windows(speeds: DataFrame, ring: DataFrame) -> DataFrame:
+    """The sums of each instant in its vehicle's window, and whether any of them ``is_new``."""
+    fresh = speeds.selectExpr("*", "1L AS speed_count", "speed AS speed_sum")
+    both = fresh.unionByName(ring.select("vehicle_id", F.inline("instants")), True)
+    newest = both.groupBy("vehicle_id").agg(F.max("ts").alias("newest"))
+    sums = [F.sum(name).alias(name) for name in ("speed_count", "speed_sum")]
+    return (
+        join_lookup(both, newest, ["vehicle_id"])
+        .where(seconds_between("ts", "newest") < AVERAGE_WINDOW_S)
+        .groupBy(*INSTANT_KEY)
+        .agg(*sums, (F.count("speed") > 0).alias("is_new"))
+    )
 
 
-def _slide_window(
-    key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    window = pd.DataFrame(dict(zip(_SUMS, state.get, strict=True))) if state.exists else None
-    for sums in arrivals:
-        merged = pd.concat([window, sums[list(_SUMS)]]).groupby("second", as_index=False).sum()
-        window = merged[merged["second"] > merged["second"].max() - AVERAGE_WINDOW_S]
-    state.update(tuple(window[name].tolist() for name in _SUMS))
-    average = window["speed_sum"].sum() / window["speed_count"].sum()
-    yield pd.DataFrame([(*key, average)], columns=_AVERAGE.names)
+def _changed_seconds(windows: DataFrame) -> DataFrame:
+    place = F.pmod(time_slot("ts", 1), F.lit(AVERAGE_WINDOW_S + 1)).alias("place")
+    instants = F.collect_list(F.struct(*_INSTANT.names)).alias("instants")
+    seconds = windows.groupBy(place, "vehicle_id").agg(instants, F.max("is_new").alias("is_new"))
+    return seconds.where("is_new")
 
 
 def start_recent_speed(enriched: Topic, store: RecordSink, progress: Progress) -> StreamingQuery:
     """After each batch, upsert ``speed_5m_average`` for the vehicles that it heard."""
-    averages = (
-        enriched_fixes(enriched.stream(), ["vehicle_id", "ts", "speed"])
-        .dropna()
-        .select("vehicle_id", time_slot("ts", 1).alias("second"), "speed")
-        .mapInArrow(_sum_recent_seconds, record(vehicle_id=TEXT, **_SUMS))
-        .groupBy("vehicle_id")
-        .applyInPandasWithState(
-            _slide_window, _AVERAGE, _STATE, "update", GroupStateTimeout.NoTimeout
-        )
-    )
-    return start_job(averages, computed_once(store.upsert), progress, mode="update")
+    speeds = enriched_fixes(enriched.stream(), ["vehicle_id", "ts", "speed"]).dropna()
+    rings = progress.memory(speeds.sparkSession, "recent_seconds", _RING, _RING_KEY)
+    average = (F.sum("speed_sum") / F.sum("speed_count")).alias("speed_5m_average")
+
+    @computed_once
+    def slide(batch: DataFrame, write: WriteId) -> None:
+        if rings.includes(write):
+            return
+        with cached(_windows(batch, rings.read(only=batch.select("vehicle_id")))) as windows:
+            store.upsert(windows.groupBy("vehicle_id").agg(average), write)
+            rings.upsert(_changed_seconds(windows), write)
+
+    return start_job(speeds, slide, progress)
 
 
 def stream_recent_speed(
@@ -81,9 +81,8 @@ def stream_recent_speed(
 
 RECENT_SPEEDS_SQL = f"""
 WITH recent AS (
-    SELECT vehicle_id, speed, date_trunc('second', ts) AS whole_second
-    FROM {enriched_fixes_sql("ts", "speed")}
-    QUALIFY whole_second > max(whole_second) OVER (PARTITION BY vehicle_id) - INTERVAL 5 MINUTES)
+    SELECT vehicle_id, speed FROM {enriched_fixes_sql("ts", "speed")}
+    QUALIFY ts > max(ts) OVER (PARTITION BY vehicle_id) - INTERVAL 5 MINUTES)
 SELECT vehicle_id, total_distance_km, coalesce(average, speed_5m_average) AS speed_5m_average
 FROM vehicle_store
 FULL JOIN (SELECT vehicle_id, avg(speed) AS average FROM recent GROUP BY ALL) USING (vehicle_id)

@@ -14,13 +14,11 @@ from pyspark.sql.types import StructType
 from fleetwake.sinks.stores import KeyedStore
 from fleetwake.sinks.tables import WriteId
 from fleetwake.sources.tables import table_path
-from fleetwake.sources.topics import FolderTopic, Topic
+from fleetwake.sources.topics import Topic, folder_topic
 from fleetwake.workspace import cached, is_single_machine
 
 BatchHandler = Callable[[DataFrame, WriteId], None]
 
-ALLOWED_LATENESS = "5 minutes"
-
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -73,11 +71,11 @@ class Feed:
 
     def raw(self, spark: SparkSession, data_dir: str) -> Topic:
         """The source of a job that reads raw messages."""
-        return self.topic or FolderTopic(spark, table_path(data_dir, "location_messages"))
+        return self.topic or folder_topic(spark, table_path(data_dir, "location_messages"))
 
     def enriched(self, spark: SparkSession, data_dir: str) -> Topic:
         """The source of a job that reads enriched messages."""
-        return self.topic or FolderTopic(spark, table_path(data_dir, "enriched_messages"))
+        return self.topic or folder_topic(spark, table_path(data_dir, "enriched_messages"))
 
     def progress(self, folder: str, job: str) -> Progress:
         """Progress kept next to a job's outputs in ``folder``."""

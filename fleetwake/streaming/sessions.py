@@ -11,18 +11,11 @@ from fleetwake.operators.trips import TRIP_GAP_S, with_trip_sql
 from fleetwake.schemas import INSTANT, NUMBER, TEXT, WHOLE, record
 from fleetwake.sinks.files import Folder
 from fleetwake.sinks.stores import KeyedStore
-from fleetwake.sinks.tables import AppendTable, no_rows
+from fleetwake.sinks.tables import Table, no_rows
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
 from fleetwake.sources.topics import Topic
-from fleetwake.streaming.runner import (
-    ALLOWED_LATENESS,
-    ARCHIVE,
-    Feed,
-    Progress,
-    computed_once,
-    start_job,
-    wait_for,
-)
+from fleetwake.streaming.lateness import start_watermarked, true_time
+from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, computed_once, start_job, wait_for
 from fleetwake.workspace import job_folder
 
 SESSION = record(
@@ -51,26 +44,30 @@ _MERGE_BEFORE_SHUFFLE = {
 def _as_sessions(sums: DataFrame) -> DataFrame:
     return sums.select(
         "vehicle_id",
-        F.col("session_window.start").alias("start_ts"),
-        shift_time("session_window.end", -TRIP_GAP_S).alias("end_ts"),
+        true_time("session_window.start").alias("start_ts"),
+        shift_time(true_time("session_window.end"), -TRIP_GAP_S).alias("end_ts"),
         "fix_count",
         "total_distance_km",
         (F.col("speed_sum") / F.col("fix_count")).alias("avg_speed"),
     )
 
 
-def start_sessions(enriched: Topic, finished: AppendTable, progress: Progress) -> StreamingQuery:
+def start_sessions(enriched: Topic, finished: Table, progress: Progress) -> StreamingQuery:
     """Append each session to ``finished`` when no accepted message can extend it, and forget it."""
-    sums = (
-        enriched_fixes(enriched.stream(), ["vehicle_id", "ts", "distance_km", "speed"])
-        .dropna()
-        .withWatermark("ts", ALLOWED_LATENESS)
-        .groupBy("vehicle_id", F.session_window("ts", f"{TRIP_GAP_S} seconds"))
-        .agg(F.count("*"), F.sum("distance_km"), F.sum("speed"))
-        .toDF(*_SESSION_SUMS.names)
-    )
-    append = computed_once(finished.append)
-    return start_job(_as_sessions(sums), append, progress, settings=_MERGE_BEFORE_SHUFFLE)
+
+    def decode(messages: DataFrame) -> DataFrame:
+        return enriched_fixes(messages, ["vehicle_id", "ts", "distance_km", "speed"]).dropna()
+
+    def start(fixes: DataFrame, progress: Progress) -> StreamingQuery:
+        sums = (
+            fixes.groupBy("vehicle_id", F.session_window("ts", f"{TRIP_GAP_S} seconds"))
+            .agg(F.count("*"), F.sum("distance_km"), F.sum("speed"))
+            .toDF(*_SESSION_SUMS.names)
+        )
+        append = computed_once(finished.append)
+        return start_job(_as_sessions(sums), append, progress, settings=_MERGE_BEFORE_SHUFFLE)
+
+    return start_watermarked(enriched, decode, start, progress)
 
 
 def open_sessions(spark: SparkSession, progress: Progress) -> DataFrame:
@@ -89,7 +86,7 @@ def stream_driving_sessions(
     Open sessions may still grow or merge, so their table is replaced at the end of each run.
     """
     folder = job_folder(spark, output_dir)
-    finished = AppendTable(spark, join(folder, "finished_sessions"), SESSION)
+    finished = Table(spark, join(folder, "finished_sessions"), SESSION)
     ongoing = KeyedStore(spark, join(folder, "open_sessions"), SESSION, ["start_ts", "vehicle_id"])
     progress = feed.progress(folder, "sessions")
     wait_for(start_sessions(feed.enriched(spark, data_dir), finished, progress))

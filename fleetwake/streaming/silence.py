@@ -19,7 +19,8 @@ from fleetwake.sinks.stores import KeyedStore
 from fleetwake.sinks.tables import WriteId
 from fleetwake.sources.messages import RAW_FIXES_SQL, decode
 from fleetwake.sources.topics import Topic
-from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, start_job, wait_for
+from fleetwake.streaming.lateness import start_in_time_order
+from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, wait_for
 from fleetwake.workspace import cached, job_folder
 
 SILENCE_S = 60
@@ -72,8 +73,10 @@ def start_silence_alerts(raw: Topic, alerts: KeyedStore, progress: Progress) ->
             changed = pauses.where(~has_ended & is_news)
             heard.upsert(changed.withColumn("alerted", is_overdue), write)
 
-    arrivals = decode(raw.stream(), record(vehicle_id=TEXT), keep=["arrived_at"]).dropna()
-    return start_job(arrivals, listen, progress)
+    def arrivals(messages: DataFrame) -> DataFrame:
+        return decode(messages, record(vehicle_id=TEXT), keep=["arrived_at"]).dropna()
+
+    return start_in_time_order(raw, arrivals, listen, progress, time="arrived_at")
 
 
 def read_alerts(alerts: KeyedStore, progress: Progress) -> DataFrame:

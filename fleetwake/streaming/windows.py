@@ -10,18 +10,11 @@ from fleetwake.functions.aggregates import fastest_vehicle
 from fleetwake.functions.values import AVERAGE_WINDOW_S
 from fleetwake.schemas import INSTANT, NUMBER, TEXT, WHOLE, record
 from fleetwake.sinks.stores import KeyedStore, RecordSink
-from fleetwake.sinks.tables import AppendTable
+from fleetwake.sinks.tables import Table
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
 from fleetwake.sources.topics import Topic
-from fleetwake.streaming.runner import (
-    ALLOWED_LATENESS,
-    ARCHIVE,
-    Feed,
-    Progress,
-    computed_once,
-    start_job,
-    wait_for,
-)
+from fleetwake.streaming.lateness import start_watermarked, true_time
+from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, computed_once, start_job, wait_for
 from fleetwake.workspace import job_folder
 
 SLIDING_AVERAGE = record(
@@ -30,9 +23,8 @@ SLIDING_AVERAGE = record(
 MINUTE_WINNER = record(minute_start=INSTANT, vehicle_id=TEXT, max_speed=NUMBER)
 
 
-def _speeds(enriched: Topic) -> DataFrame:
-    speeds = enriched_fixes(enriched.stream(), ["vehicle_id", "ts", "speed"]).dropna()
-    return speeds.withWatermark("ts", ALLOWED_LATENESS)
+def _speeds(messages: DataFrame) -> DataFrame:
+    return enriched_fixes(messages, ["vehicle_id", "ts", "speed"]).dropna()
 
 
 def sliding_averages(speeds: DataFrame) -> DataFrame:
@@ -49,8 +41,13 @@ def start_sliding_averages(
     enriched: Topic, store: RecordSink, progress: Progress
 ) -> StreamingQuery:
     """Upsert a window whenever it changes, so that open windows are visible too."""
-    averages = sliding_averages(_speeds(enriched))
-    return start_job(averages, computed_once(store.upsert), progress, mode="update")
+
+    def start(speeds: DataFrame, progress: Progress) -> StreamingQuery:
+        edges = {name: true_time(name) for name in ("window_start", "window_end")}
+        averages = sliding_averages(speeds).withColumns(edges)
+        return start_job(averages, computed_once(store.upsert), progress, mode="update")
+
+    return start_watermarked(enriched, _speeds, start, progress)
 
 
 def stream_avg_speed_sliding(
@@ -74,10 +71,14 @@ def minute_winners(speeds: DataFrame) -> DataFrame:
     )
 
 
-def start_closed_minutes(enriched: Topic, table: AppendTable, progress: Progress) -> StreamingQuery:
+def start_closed_minutes(enriched: Topic, table: Table, progress: Progress) -> StreamingQuery:
     """Append a minute's winner once the watermark has passed it, and ignore that minute after."""
-    winners = minute_winners(_speeds(enriched))
-    return start_job(winners, computed_once(table.append), progress)
+
+    def start(speeds: DataFrame, progress: Progress) -> StreamingQuery:
+        winners = minute_winners(speeds).withColumn("minute_start", true_time("minute_start"))
+        return start_job(winners, computed_once(table.append), progress)
+
+    return start_watermarked(enriched, _speeds, start, progress)
 
 
 def stream_fastest_closed_minutes(
@@ -85,7 +86,7 @@ def stream_fastest_closed_minutes(
 ) -> DataFrame:
     """Announce each minute's fastest vehicle once and for good when the minute closes."""
     folder = job_folder(spark, output_dir)
-    table = AppendTable(spark, join(folder, "closed_minutes"), MINUTE_WINNER)
+    table = Table(spark, join(folder, "closed_minutes"), MINUTE_WINNER)
     progress = feed.progress(folder, "closed_minutes")
     wait_for(start_closed_minutes(feed.enriched(spark, data_dir), table, progress))
     return table.read()
