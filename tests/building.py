@@ -88,11 +88,12 @@ class Inbox:
         self.sent = 0
 
     def send(self, *values: dict | bytes | None, arrived: float | None = None) -> None:
-        """Deliver messages in one file. By default each arrives a second after the one before."""
+        """Deliver messages in one file. By default they arrive a day after noon, a second apart."""
         messages = []
         for offset, value in enumerate(values, self.sent):
             body = json.dumps(value).encode() if isinstance(value, dict) else value
-            messages.append((offset, 0, b"key", body, at(offset if arrived is None else arrived)))
+            arrival = at(86_400 + offset if arrived is None else arrived)
+            messages.append((offset, 0, b"key", body, arrival))
         self.deliver(arrow_table(messages, MESSAGE))
 
     def deliver(self, messages: pa.Table) -> None:

@@ -13,14 +13,14 @@ JOBS_AT_ONCE = 4
 
 @contextmanager
 def results_ahead(
-    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str, options: dict | None = None
 ) -> Iterator[dict[Callable, Future[pa.Table]]]:
     """Start every ``job`` that a selected test of the requesting module has as its parameter."""
     cases = [item for item in request.session.items if item.module is request.module]
     jobs = [case.callspec.params["job"] for case in cases if "job" in case.fixturenames]
 
     def run(job: Callable) -> pa.Table:
-        return job(spark, data_dir).toArrow()
+        return job(spark, data_dir, **(options[job] if options else {})).toArrow()
 
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     try:

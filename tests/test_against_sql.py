@@ -12,6 +12,7 @@ from fleetwake.plans import (
     positions,
     quality,
     replay,
+    retention,
     routes,
     speeds,
     stage,
@@ -32,6 +33,7 @@ from fleetwake.streaming import (
     recent_speed,
     sessions,
     silence,
+    stage_report,
     windows,
 )
 from tests.comparing import assert_same_tables, run_sql
@@ -108,6 +110,9 @@ JOB_SQL = {
     replay.replay_archived_fixes: replay.REPLAYED_SQL,
     feed.topic_offset_gaps: feed.OFFSET_GAPS_SQL,
     stage.distance_inflation: stage.EXPLAINED_DISTANCE_SQL,
+    stage_report.live_stage_report: stage_report.RANGE_TOTALS_SQL,
+    retention.stage_retention: retention.MINUTE_TIERS_SQL,
+    retention.vehicle_erasure: retention.REMAINING_RECORDS_SQL,
 }
 
 SETUPS = {

@@ -6,16 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from fleetwake.plans import enrichment, feed, maps, stage, store_upkeep, tracks
+from fleetwake.plans import enrichment, feed, maps, quality, stage, store_upkeep, tracks
 from fleetwake.schemas import MESSAGE, VEHICLE_RECORD
 from fleetwake.sinks.stores import fastest_store, vehicle_store
 from fleetwake.sinks.tables import stage_table
 from fleetwake.sources.tables import read_table
-from tests.building import at, frame, rows_of
+from tests.building import at, frame, rows_of, write_tables
 from tests.comparing import assert_same_tables
 
 REPEATABLE = [
     enrichment.enrich_backfill,
+    quality.validate_fixes,
     stage.stage_catch_up,
     stage.stage_compaction,
     store_upkeep.upsert_summary_fields,
@@ -24,6 +25,27 @@ REPEATABLE = [
     tracks.trip_tracks_export,
     maps.approx_vehicles_by_cell,
 ]
+REPLACING = [
+    enrichment.enrich_backfill,
+    maps.approx_vehicles_by_cell,
+    quality.validate_fixes,
+    stage.stage_compaction,
+    tracks.trip_tracks_export,
+]
+
+
+@pytest.mark.parametrize("job", REPLACING, ids=lambda job: job.__name__)
+def test_a_rerun_on_changed_input_leaves_nothing_of_the_first_run(spark, tmp_path_factory, job):
+    def data_dir(latitude, *seconds):
+        fixes = [("a", latitude, 2.0, at(second)) for second in seconds]
+        staged = [(*fix, 0.0, 0.0) for fix in fixes]
+        return write_tables(tmp_path_factory.mktemp("in"), gps_fixes=fixes, staged_fixes=staged)
+
+    two_days, one_day = data_dir(48.0, 0, 1, 86_400, 86_401), data_dir(49.0, 0, 1)
+    output = str(tmp_path_factory.mktemp("out"))
+    job(spark, two_days, output)
+    assert_same_tables(job(spark, one_day, output).toArrow(), job(spark, one_day).toArrow())
+    assert job(spark, data_dir(0.0), output).isEmpty()
 
 
 @pytest.mark.parametrize("job", REPEATABLE, ids=lambda job: job.__name__)
@@ -45,11 +67,13 @@ def test_a_backfill_replaces_only_the_days_asked_for(spark, tmp_path):
         (43_200, date(2025, 3, 2), 49),
         (129_600, date(2025, 3, 3), 48),
     ]
+    emptied = enrichment.backfill(fixes(91.0), path, [date(2025, 3, 3)])
+    assert sorted(rows_of(emptied, "ts")) == [(43_199,), (43_200,)]
 
 
 def test_compaction_leaves_one_file_for_each_small_day(spark, fleet_dir):
     files = stage.stage_compaction(spark, fleet_dir).inputFiles()
-    per_day = Counter(Path(file).parent.name for file in files)
+    per_day = Counter(Path(file).parents[1].name for file in files)
     assert set(per_day.values()) == {1} and all(name.startswith("fix_date=") for name in per_day)
 
 
@@ -64,7 +88,7 @@ def test_offset_gaps_are_found_within_and_across_blocks(spark):
     block = 2**20
     places = [(0, 5), (0, 7), (0, block - 1), (0, block), (0, 9 * block), (1, 6)]
     messages = frame(spark, [(offset, part, None, None, at(0)) for part, offset in places], MESSAGE)
-    assert sorted(rows_of(feed.find_offset_gaps(messages))) == [
+    assert sorted(rows_of(feed.find_offset_gaps(messages).drop("arrived_at"))) == [
         (0, 6, 1),
         (0, 8, block - 9),
         (0, block + 1, 8 * block - 1),

@@ -90,5 +90,5 @@ def test_a_replay_reaches_the_enricher_once_and_then_the_reports(spark, tmp_path
 def test_backfill_takes_the_days_to_process(spark, fleet_dir, tmp_path):
     command(f"backfill --fixes {fleet_dir}/gps_fixes.parquet --stage {tmp_path} --days 2025-02-28")
     expected = f"SELECT * EXCLUDE (fix_date) FROM ({enrichment.BACKFILLED_SQL})"
-    written = spark.read.parquet(str(tmp_path)).drop("fix_date")
+    written = spark.read.parquet(str(tmp_path)).drop("fix_date", "batch")
     assert_matches_sql(written, f"{expected} WHERE fix_date = '2025-02-28'", fleet_dir)

@@ -16,7 +16,7 @@ from pyspark.sql.datasource import (
 )
 
 from fleetwake.schemas import FIX
-from fleetwake.sinks.tables import AppendTable, WriteId
+from fleetwake.sinks.tables import Table, WriteId
 from fleetwake.sources import topics
 from fleetwake.sources.messages import raw_messages
 from fleetwake.streaming.runner import Progress, start_job, wait_for
@@ -95,7 +95,7 @@ def test_messages_become_kafka_records(spark, writes):
 
 
 def test_a_delta_append_names_its_transaction(spark, tmp_path, writes):
-    table = AppendTable(spark, str(tmp_path / "stage"), FIX, "delta")
+    table = Table(spark, str(tmp_path / "stage"), FIX, "delta")
     table.append(frame(spark, [("a", 1.0, 2.0, NOON)]), WriteId("job", 4))
     [(options, row)] = writes()
     assert options == {"path": table.path, "txnappid": "job", "txnversion": "4"}

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwake.operators.proximity import close_pairs, crowd_pairs
+from fleetwake.operators.proximity import close_pairs, sure_companions
 from fleetwake.plans import encounters
 from fleetwake.sources.tables import read_table
 from tests.building import KM_PER_DEGREE, at, frame, write_tables
@@ -35,8 +35,41 @@ def test_depots_and_their_visitors_form_the_same_convoys_at_any_crowd_size(spark
     assert tuple(convoys.agg(F.count_distinct("group_id"), F.count("*")).first()) == (2, 62)
 
 
+def test_vehicles_that_drop_in_and_out_of_crowds_form_the_same_convoys(spark, tmp_path):
+    dice, fixes = random.Random(2), []
+    for number in range(150):
+        for slot in dice.sample(range(16), dice.randint(4, 10)):
+            fixes += standing(f"v{number}", dice.choice([0.0, 0.0, 0.0, 0.15, number]), [slot])
+    data_dir = write_tables(tmp_path, gps_fixes=fixes)
+    positions = encounters.slot_positions(read_table(spark, data_dir, "gps_fixes"))
+    convoys = encounters.find_convoys(positions, crowd=5)
+    assert_matches_sql(convoys, encounters.CONVOYS_SQL, data_dir)
+    assert not convoys.isEmpty()
+
+
 def test_a_crowd_is_tied_together_without_forming_its_pairs(spark):
     fixes = frame(spark, [(f"v{number}", 0.5, 0.5, at(0)) for number in range(20_000)])
     points = encounters.slot_positions(fixes).withColumn("depot", F.lit("one"))
-    assert crowd_pairs(points, 0.1).count() == 19_999
+    assert sure_companions(points, 0.1, 1, "depot").count() == 19_999
     assert close_pairs(points, 0.1, party="depot").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("slot", "latitude", "members"),
+    [
+        ("step", "if(step = id % 8, 0, 1 + id / 300)", 0),
+        ("id div 500 + step", "id % 7 / 1e5", 12_000),
+    ],
+    ids=["all pass through 0, 0", "a depot whose smallest id leaves in every slot"],
+)
+def test_crowds_that_change_form_few_pairs(spark, monkeypatch, slot, latitude, members):
+    def counted_pairs(*arguments):
+        pairs = close_pairs(*arguments)
+        assert pairs.count() < 12_000
+        return pairs
+
+    monkeypatch.setattr(encounters, "close_pairs", counted_pairs)
+    steps = spark.range(12_000).selectExpr("id", "explode(sequence(0L, 7L)) AS step")
+    positions = steps.selectExpr(slot, "format_string('%05d', id)", f"double({latitude})", "0d")
+    convoys = encounters.find_convoys(positions.toDF("slot", "vehicle_id", "latitude", "longitude"))
+    assert convoys.count() == convoys.where(F.col("group_size") == members).count() == members

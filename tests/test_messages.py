@@ -23,6 +23,16 @@ READINGS = {
     b'{"vehicle_id": true, "latitude": 1e999}': (None, math.inf, None, None),
     b'{"vehicle_id": ["a"], "latitude": [1], "longitude": 3}': (None, None, 3.0, None),
     b'{"vehicle_id": {"a": 1}, "latitude": 1}': (None, 1.0, None, None),
+    b'{"latitude": "Infinity", "longitude": "-Infinity"}': NOTHING,
+    b'{"latitude": "+INF", "longitude": -1e999}': (None, None, -math.inf, None),
+    b'{"vehicle_id": 12345678.5}': ("12345678.5", None, None, None),
+    b'{"more": {"vehicle_id": 2.0}, "vehicle_id" :\n1.50}': ("1.50", None, None, None),
+    b'{"vehicle_id": -0}': ("-0", None, None, None),
+    b'{"vehicle_id": 1e999}': ("1e999", None, None, None),
+    b'{"vehicle_id": "1.50"}': ("1.50", None, None, None),
+    b'{"vehicle_id":"a","latitude":1},{}] junk': NOTHING,
+    b'{"vehicle_id":"a"},{"_seal":0}]': NOTHING,
+    b'{"vehicle_id": "a", "_seal": "an extra field"}': ("a", None, None, None),
     b'{"vehicle_id": "true"}': ("true", None, None, None),
     b'{"vehicle_id": "[a]"}': ("[a]", None, None, None),
     b'{"Vehicle_ID": "a", "latitude": 1}': (None, 1.0, None, None),

@@ -169,7 +169,9 @@ def test_nearest_targets_are_exact_at_any_distance(spark, dice, targets, count):
 
 
 @pytest.mark.parametrize("fraction", [0.0, 0.5, 0.85, 1.0])
-def test_percentiles_are_exact_after_several_passes(spark, dice, fraction):
+@pytest.mark.parametrize("session", ["spark", "large_scale_spark"])
+def test_percentiles_are_exact_in_one_shuffle_or_several_passes(request, session, dice, fraction):
+    spark = request.getfixturevalue(session)
     groups = {
         "spread": [dice.uniform(0, 300) for _ in range(1000)],
         "mostly standing": [0.0] * 600 + [dice.expovariate(1e3) for _ in range(400)] + [300.0],

@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,10 +11,12 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwake.schemas import FIX, VEHICLE_RECORD
+from fleetwake.schemas import FIX, SUMMARY_RECORD, VEHICLE_RECORD
+from fleetwake.sinks import files
 from fleetwake.sinks.redis_hashes import RedisHashes
-from fleetwake.sinks.stores import vehicle_store
-from fleetwake.sinks.tables import AppendTable, WriteId
+from fleetwake.sinks.stores import summary_store, vehicle_store
+from fleetwake.sinks.tables import Table, WriteId
+from fleetwake.sources.messages import raw_messages
 from fleetwake.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.building import at, frame, rows_of
 
@@ -41,13 +44,66 @@ def test_a_store_remembers_its_writes_across_folds_replacements_and_processes(sp
     reopened = vehicle_store(spark, str(tmp_path))
     reopened.upsert(records(spark, ("a", -1.0, -1.0)), WriteId("job", 2))
     assert sorted(rows_of(reopened.read())) == sorted(expected.values())
-    versions = {int(Path(file).parent.name[-12:]) for file in reopened.read().inputFiles()}
+    versions = {int(Path(file).parent.stem[-12:]) for file in reopened.read().inputFiles()}
     assert versions == {8, 16, 17, 18}
-    assert len(list((tmp_path / "vehicles").iterdir())) == 18 - 7
+    assert len(list(tmp_path.glob("vehicles/version=*"))) == 18 - 7
 
     reopened.replace(records(spark, ("z", 1.0, 1.0)))
     assert rows_of(store.read()) == [("z", 1, 1)] and store.includes(WriteId("job", 17))
-    assert len(list((tmp_path / "vehicles").iterdir())) == 19 - 7
+    assert len(list(tmp_path.glob("vehicles/version=*"))) == 19 - 14
+
+
+def test_a_fold_keeps_the_fields_that_only_another_writer_knows(spark, tmp_path):
+    summaries = summary_store(spark, str(tmp_path))
+    summaries.replace(frame(spark, [("a", 1.0, 2.0, at(3))], SUMMARY_RECORD))
+    for number in range(16):
+        vehicle_store(spark, str(tmp_path)).upsert(records(spark, ("b", float(number), None)))
+    assert sorted(rows_of(summaries.read())) == [("a", 1, 2, 3), ("b", 15, None, None)]
+
+
+def test_a_run_removes_its_own_old_versions_and_lists_the_rest(spark, tmp_path, monkeypatch):
+    def write(times):
+        for number in range(times):
+            vehicle_store(spark, str(tmp_path)).replace(records(spark, ("a", float(number), None)))
+        return {str(path) for path in tmp_path.glob("vehicles/version=*")}
+
+    earlier = write(12)
+    assert len(earlier) == 2 and len(list(tmp_path.glob("vehicles/_commits/*"))) == 3
+    monkeypatch.setattr(files, "_made_by_this_run", set())
+    assert earlier < write(3)
+    store = vehicle_store(spark, str(tmp_path))
+    assert earlier < set(store.unused())
+    for path in store.unused():
+        shutil.rmtree(path)
+    assert rows_of(store.read()) == [("a", 2, None)]
+
+
+def test_a_version_without_its_marker_is_ignored_and_written_again(spark, tmp_path):
+    store, write = vehicle_store(spark, str(tmp_path)), WriteId("load")
+    store.upsert(records(spark, ("a", 1.0, 1.0)))
+    store.upsert(records(spark, ("half", 2.0, 2.0)), write)
+    max(tmp_path.glob("vehicles/_commits/*/marker.json")).unlink()
+    assert rows_of(store.read()) == [("a", 1, 1)]
+    store.upsert(records(spark, ("whole", 2.0, 2.0)), write)
+    assert sorted(rows_of(store.read())) == [("a", 1, 1), ("whole", 2, 2)]
+
+
+def test_a_topic_finishes_a_write_that_died_while_moving_its_files(spark, tmp_path, monkeypatch):
+    topic, move = FolderTopic(spark, str(tmp_path)), files.Folder.move
+    fixes = frame(spark, [(str(number), 1.0, 2.0, at(0)) for number in range(9)])
+    messages = raw_messages(fixes).repartition(3)
+
+    def move_and_die(*arguments):
+        move(*arguments)
+        raise OSError("lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(files.Folder, "move", move_and_die)
+        topic.publish(messages, WriteId("job"))
+    seen = set(topic.read().inputFiles())
+    topic.publish(messages, WriteId("job"))
+    assert len(seen) == 1 and seen < set(topic.read().inputFiles())
+    assert sorted(rows_of(topic.read(), "msg_key", "msg_value")) == sorted(rows_of(messages))
 
 
 def test_a_failed_write_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
@@ -100,7 +156,7 @@ def test_a_slow_writer_is_not_lost_behind_a_fast_one(spark, tmp_path):
 
 
 def test_a_table_takes_each_write_once_and_reads_as_plain_parquet(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "fixes"), FIX)
+    table = Table(spark, str(tmp_path / "fixes"), FIX)
     assert table.read().isEmpty()
     for write in [WriteId("one", 0), WriteId("one", 1), WriteId("one", 0), WriteId("other", 0)]:
         table.append(frame(spark, [("a", 1.0, 2.0, at(0))]), write)

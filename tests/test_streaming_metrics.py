@@ -5,6 +5,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from fleetwake.schemas import LOCATION
+from fleetwake.sinks.tables import Table
 from fleetwake.streaming import (
     consumer,
     fleet_minutes,
@@ -16,7 +18,7 @@ from fleetwake.streaming import (
     windows,
 )
 from fleetwake.streaming.runner import Progress, start_job, wait_for
-from tests.building import Inbox, fix_message, rows_of, write_tables
+from tests.building import Inbox, fix_message, frame, rows_of, write_tables
 from tests.comparing import assert_matches_sql
 
 BATCHING_DOES_NOT_MATTER = {
@@ -98,8 +100,10 @@ def test_the_recent_speed_follows_each_vehicles_own_clock(resume):
     job, parked = recent_speed.stream_recent_speed, ("b", None, 5)
     assert resume(job, driving("a", 0, 10.0), driving("b", 0, 5.0)) == [("a", None, 10), parked]
     assert resume(job, driving("a", 299.9, 30.0)) == [("a", None, 20), parked]
-    too_old = driving("a", 0.5, 99.0)
-    assert resume(job, driving("a", 300, 50.0), too_old) == [("a", None, 40), parked]
+    too_old, just_inside = driving("a", 0.25, 99.0), driving("a", 0.250001, 70.0)
+    assert resume(job, driving("a", 300.25, 50.0), too_old) == [("a", None, 40), parked]
+    assert resume(job, just_inside) == [("a", None, 50), parked]
+    assert resume(job, driving("a", 301, 10.0)) == [("a", None, 30), parked]
 
 
 def test_a_closed_minute_is_announced_once_and_never_corrected(resume):
@@ -133,6 +137,21 @@ def test_geofence_events_alternate_across_batches(resume, tmp_path):
     ]
 
 
+def test_a_live_geofence_waits_for_slightly_late_fixes(spark, tmp_path, inbox, caplog):
+    events = Table(spark, str(tmp_path / "events"), geofence.GEOFENCE_EVENT)
+    yard = frame(spark, [("yard", 48.0, 2.0, 1.0)], LOCATION)
+    live = Progress(str(tmp_path / "progress"), every="100 milliseconds")
+    query = geofence.start_geofence(inbox.topic, yard, events, live)
+    try:
+        for delivery in [(1, 10.0), (3, 10.0)], [(2, 48.0), (13, 10.0)], [(0, 48.0)]:
+            inbox.send(*(fix_message("a", *fix) for fix in delivery))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(rows_of(events.read())) == [("a", "yard", 2, "enter"), ("a", "yard", 3, "exit")]
+    assert "ignored 1 late fixes" in caplog.text
+
+
 def test_a_silence_is_reported_while_it_lasts_and_completed_after(resume):
     job, a, b = silence.stream_silence_alerts, {"vehicle_id": "a"}, {"vehicle_id": "b"}
     assert resume(job, a, b, arrived=0) == []

@@ -11,6 +11,7 @@ import pytest
 from fleetwake.operators.trips import with_trip_sql
 from fleetwake.plans import smoothing, tracks
 from fleetwake.plans.cleaning import CLEAN_TRACK_SQL, read_track
+from fleetwake.schemas import FIX
 from tests.building import KM_PER_DEGREE, at, distance_km, frame
 from tests.comparing import assert_same_tables, run_sql
 
@@ -68,9 +69,33 @@ def test_thinned_tracks_are_recoverable_and_small(spark, request, tables):
     assert len(retained) <= 1.1 * sum(map(douglas_peucker_size, trips.values()))
 
 
-def test_trips_thinned_in_pieces_are_recoverable(spark, awkward_dir):
-    retained = tracks.simplify(read_track(spark, awkward_dir), fixes_per_piece=37)
-    assert_recoverable(by_trip(retained.toArrow().to_pylist()), true_trips(awkward_dir))
+def test_the_size_of_a_task_does_not_change_what_is_retained(large_scale_spark):
+    dice, latitude, fixes = random.Random(4), 48.0, []
+    for second in range(1500):
+        latitude += dice.gauss(0, 0.005) / KM_PER_DEGREE
+        fixes.append(("a", latitude, (359.95 + second * 1e-4) % 360 - 180, at(second)))
+    track = frame(large_scale_spark, fixes)
+    whole, in_pieces = (tracks.simplify(track, fixes_per_task=n).toArrow() for n in (1500, 400))
+    assert_same_tables(in_pieces, whole)
+    assert_thinned_within_bounds(in_pieces, fixes)
+
+
+def test_a_tracker_parked_for_days_keeps_only_its_ends(spark):
+    columns = ["'a' AS vehicle_id", "48d AS latitude", "2d AS longitude", "timestamp(id) AS ts"]
+    assert tracks.simplify(spark.range(150_001).selectExpr(columns)).count() == 2
+
+
+def test_a_trip_that_splits_off_one_leg_at_a_time_stays_small(spark):
+    turns = [48 + (-1) ** leg * (0.05 + leg / 100) / KM_PER_DEGREE for leg in range(120)]
+    north = [a + (b - a) * step / 30 for a, b in itertools.pairwise(turns) for step in range(30)]
+    fixes = [("a", latitude, 2.0, at(second)) for second, latitude in enumerate(north)]
+    assert_thinned_within_bounds(tracks.simplify(frame(spark, fixes)).toArrow(), fixes)
+
+
+def assert_thinned_within_bounds(retained, fixes):
+    trips = by_trip([dict(zip(FIX.names, fix, strict=True), trip_start=at(0)) for fix in fixes])
+    assert_recoverable(by_trip(retained.to_pylist()), trips)
+    assert retained.num_rows <= 1.1 * sum(map(douglas_peucker_size, trips.values()))
 
 
 def test_exported_lines_hold_every_fix_once_and_in_order(spark, awkward_dir, tmp_path):
