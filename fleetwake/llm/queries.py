@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -183,3 +184,54 @@ def _labelled(docs: DataFrame, data_dir: str, label: str) -> DataFrame:
 
 def _predicted(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")
+
+
+def _shingles_sql(table: str, key: str, words: str) -> str:
+    """DuckDB SQL for each ``id`` with each distinct ``shingle`` and the ``size`` of its set."""
+    return f"""(
+    SELECT id, unnest(shingles) AS shingle, len(shingles) AS size
+    FROM (SELECT id, list_distinct([array_to_string(words[i:i + 4], ' ')
+                                    FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingles
+          FROM (SELECT {key} AS id, {words} AS words FROM {table}) WHERE len(words) > 0))"""
+
+
+_ASCII_WORDS_SQL = rf"""regexp_extract_all(
+    translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+')"""
+_PLAIN_WORDS_SQL = r"""regexp_extract_all(
+    regexp_replace(lower(text), '[^\pL\pM\pN\pZ\x09-\x0D]+', '', 'g'), '[\pL\pM\pN]+')"""
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE sets AS MATERIALIZED {_shingles_sql("documents", "doc_id", _ASCII_WORDS_SQL)},
+links AS MATERIALIZED (
+    SELECT a.id AS a, b.id AS b FROM sets a JOIN sets b USING (shingle)
+    GROUP BY a.id, b.id HAVING 100 * count(*) >= 75 * (max(a.size + b.size) - count(*))),
+reach(doc_id, member) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, b FROM reach JOIN links ON a = member)
+SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(member) AS component_id,
+       doc_id = component_id AS kept
+FROM reach LEFT JOIN (SELECT DISTINCT id, size FROM sets) ON id = doc_id GROUP BY doc_id
+"""
+
+BENCHMARK_LEAKS_SQL = f"""
+WITH matches AS (
+    SELECT held.id AS doc_id, item.id AS item, count(*) / max(item.size) AS share
+    FROM {_shingles_sql("documents", "doc_id", _PLAIN_WORDS_SQL)} held
+    JOIN {_shingles_sql("benchmark", "item_id", _PLAIN_WORDS_SQL)} item USING (shingle)
+    GROUP BY ALL HAVING share >= 0.75)
+SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
+       first(item ORDER BY share DESC, item) AS item_id, coalesce(max(share), 0) AS containment
+FROM documents LEFT JOIN matches USING (doc_id) GROUP BY doc_id
+"""
+
+BEST_MATCHES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM (SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+      FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 50 = 0)
+QUALIFY rank <= 5
+"""
