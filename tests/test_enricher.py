@@ -1,5 +1,6 @@
 """The enricher and the quarantine on a feed that arrives piece by piece, with stops between."""
 
+import json
 import random
 import time
 from collections import Counter
@@ -191,3 +192,11 @@ def test_every_message_goes_to_exactly_one_side_of_the_quarantine(spark, tmp_pat
     rejects = output_topic(spark, str(tmp_path), "rejects").read()
     republished = Counter(rows_of(rejects, "msg_key", "msg_value"))
     assert republished.total() == 3 and {(b"key", b"\xffcut"), (b"key", None)} < set(republished)
+
+
+def test_a_quoted_infinity_and_trailing_text_are_quarantined(resume):
+    # The damaged values are made up for the test.
+    trailing = json.dumps(fix_message("a", 2)).encode() + b",{}] junk"
+    table = resume(quarantine.enricher_quarantine, fix_message("a", 1, "+INF"), trailing)
+    everything = "vehicle_id,latitude,longitude,timestamp"
+    assert sorted(rows_of(table, "msg_offset", "bad_fields")) == [(0, "latitude"), (1, everything)]

@@ -12,7 +12,7 @@ from fleetwake.plans.retention import erase_vehicles, expire, history_at
 from fleetwake.schemas import FASTEST_RECORD, STAGED_FIX, SUMMARY_RECORD, TEXT, record
 from fleetwake.sinks import files
 from fleetwake.sinks.stores import fastest_store, summary_store, vehicle_store
-from fleetwake.sinks.tables import Table, WriteId, stage_table
+from fleetwake.sinks.tables import Table, WriteId, stage_at, stage_table
 from fleetwake.sources.tables import read_stage
 from fleetwake.streaming.stage_report import report_days
 from tests.building import at, frame, rows_of
@@ -65,6 +65,18 @@ def test_plain_parquet_is_reported_by_range_too(spark, stage, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [("a", 2, 2, 10.5)]
 
 
+def test_a_delta_stage_is_read_through_its_connector_and_pruned(spark, stage, monkeypatch, capsys):
+    # Plain Parquet stands in for the connector.
+    monkeypatch.setattr("fleetwake.sinks.tables.DELTA_FORMAT", "parquet")
+    delta = stage_at(spark, f"{stage.path}_delta", "delta")
+    delta.append(stage.read(), WriteId("copy"))
+    Path(delta.path, "_delta_log").mkdir()
+    report = report_days(spark, delta.path, MARCH[2], MARCH[2])
+    report.explain("formatted")
+    assert "PartitionFilters: [isnotnull(fix_date" in capsys.readouterr().out
+    assert rows_of(report) == [("a", 1, 1, 11)]
+
+
 def test_files_of_earlier_runs_are_hidden_and_listed_but_left(stage, monkeypatch, capsys):
     before = sorted(rows_of(stage.read()))
     monkeypatch.setattr(files, "_made_by_this_run", set())
