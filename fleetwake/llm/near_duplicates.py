@@ -21,13 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwake.functions.values import evaluated
 from fleetwake.llm.batches import as_lists, map_texts, offsets_of, whole_text
 from fleetwake.llm.circulant_minhash import CirculantMinHash
 from fleetwake.llm.odds import fewest_successes
 from fleetwake.llm.words import Words, shingle_set
 from fleetwake.operators.components import connected_components
-from fleetwake.operators.joins import join_lookup, join_salted
-from fleetwake.workspace import written
+from fleetwake.operators.joins import Lookup, join_lookup, join_salted
+from fleetwake.workspace import written, written_compactly
 
 # A pair is dropped unchecked if a linked pair would agree in so few coordinates this rarely.
 _SCREENING_MISS = 1e-9
@@ -80,7 +81,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     ``doc_id`` belong to no group and all stay.
     """
     groups = _grouped(docs, similarity)
-    affected = written(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept", "digest"))
+    affected = groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept", "digest")
+    affected = written_compactly(affected)
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     untouched = join_lookup(rows, affected.drop("digest"), ["doc_id"], "left").where("kept IS NULL")
     repeated = _rows_of(rows, affected.where("kept")).groupBy("doc_id")
@@ -92,19 +94,19 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The result of :func:`find_near_duplicates`, with each id's ``digest`` and ``n_rows``."""
     named = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     sketches = written(_sketches(named, similarity))
-    documents = written(
+    documents = written_compactly(
         sketches.groupBy("doc_id")
         .agg(F.min(F.struct("digest", "size")).alias("text"), F.count("*").alias("n_rows"))
         .select("doc_id", "text.*", "n_rows")
     )
     first_ids = documents.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    originals = written(sketches.drop("doc_id").dropDuplicates(["digest"]).join(first_ids, "digest"))
+    distinct = sketches.drop("doc_id").dropDuplicates(["digest"])
+    originals = written_compactly(distinct.join(first_ids, "digest"))
 
-    components = _components(named, originals, similarity)
-    by_text = originals.join(components, "doc_id", "left").select(
-        "digest", F.coalesce("component", "doc_id").alias("component")
-    )
-    component_id = F.coalesce("component", "doc_id")
+    linked, component_id = _components(named, originals, similarity), F.coalesce("first", "doc_id")
+    firsts = written_compactly(linked.groupBy("component").agg(F.min("doc_id").alias("first")))
+    by_text = originals.join(join_lookup(linked, firsts, ["component"]), "doc_id", "left")
+    by_text = by_text.select("digest", component_id.alias("first"))
     return join_salted(documents, by_text, ["digest"], "left").withColumns(
         {
             "n_shingles": F.col("size"),
@@ -115,24 +117,25 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(docs: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id`` and ``component`` of the originals that have a link."""
-    banded = written(_band_buckets(originals, similarity))
+    """``doc_id`` and ``component``, one of its members, of the originals that have a link."""
+    banded = written_compactly(_band_buckets(originals, similarity))
     suspects = banded.groupBy("doc_id").agg(F.max("is_crowded").alias("is_crowded"))
-    suspects = written(suspects.join(originals.select("doc_id", "digest"), "doc_id"))
-    texts = written(_rows_of(docs, suspects).select("doc_id", "is_crowded", "text").distinct())
-    members = written(
+    suspects = written_compactly(suspects.join(originals, "doc_id"))
+    texts = _rows_of(docs, suspects.select("doc_id", "digest", "is_crowded"))
+    texts = written_compactly(texts.select("doc_id", "is_crowded", "text").distinct())
+    members = written_compactly(
         banded.where("NOT is_crowded")
         .drop("is_crowded")
         .unionByName(_rare_shingle_buckets(texts.where("is_crowded"), similarity))
     )
-    members = written(_with_leaders(members))
+    members = written_compactly(_with_leaders(members))
 
-    graph = _LinkGraph(texts, similarity)
-    led = written(_screened(_leader_pairs(members), originals, similarity))
+    graph, signatures = _LinkGraph(texts, similarity), Lookup(suspects["doc_id", "signature"])
+    led = written_compactly(_screened(_leader_pairs(members), signatures, similarity))
     graph.check(led.groupBy("a").agg(F.max(F.struct("agreement", "b"))["b"].alias("b")))
-    graph.check(graph.still_open(led))
-    others = graph.still_open(_unconnected_pairs(members, graph))
-    graph.check(_screened(others, originals, similarity))
+    graph.check(graph.unchecked(graph.unconnected(led)))
+    others = _screened(_unconnected_pairs(members, graph), signatures, similarity)
+    graph.check(graph.unchecked(others))
     return graph.components
 
 
@@ -142,31 +145,45 @@ class _LinkGraph:
     def __init__(self, texts: DataFrame, similarity: Similarity):
         self._texts = texts.select("doc_id", whole_text().cast("binary").alias("text"))
         self._similarity = similarity
-        nothing = texts.limit(0)
-        self._checked = nothing.selectExpr("doc_id AS a", "doc_id AS b", "true AS is_link")
-        self.components = nothing.selectExpr("doc_id", "doc_id AS component")
+        self._failed = texts.limit(0).selectExpr("doc_id AS a", "doc_id AS b")
+        self.components = self._failed.toDF("doc_id", "component")
+        self._lookup = Lookup(self.components)
 
     def check(self, pairs: DataFrame) -> None:
         """Compare the full shingle sets of ``pairs``, and join the components of those linked."""
-        pairs = written(pairs.select("a", "b"))
+        pairs = written_compactly(pairs.select("a", "b"))
         if pairs.isEmpty():
             return
-        checked = written(_compared(pairs, self._texts, self._similarity))
-        self._checked = self._checked.union(checked)
+        checked = written_compactly(_compared(pairs, self._texts, self._similarity))
+        failed = checked.where("NOT is_link").selectExpr("stack(2, a, b, b, a)")
+        self._failed = self._failed.union(failed)
         if not checked.where("is_link").isEmpty():
-            self.components = written(_smallest_reachable(self._checked.where("is_link")))
+            self._connect(checked.where("is_link"))
 
     def with_component(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add, as ``name``, the component of the document in ``column``."""
-        known = join_lookup(rows, self.components.toDF(column, name), [column], "left")
+        known = self._lookup.join(rows, [column], "left", names=[column, name])
         return known.withColumn(name, F.coalesce(name, column))
 
-    def still_open(self, pairs: DataFrame) -> DataFrame:
-        """The ``pairs`` that are neither connected nor checked yet."""
+    def unconnected(self, pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` whose components, ``of_a`` and ``of_b``, differ."""
         placed = self.with_component(self.with_component(pairs, "a", "of_a"), "b", "of_b")
-        failed = self._checked.where("NOT is_link")
-        both_ways = failed.select("a", "b").union(failed.select("b", "a"))
-        return placed.where("of_a != of_b").select("a", "b").join(both_ways, ["a", "b"], "anti")
+        return placed.where("of_a != of_b")
+
+    def unchecked(self, pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` that have not failed a check yet."""
+        return pairs.join(self._failed, ["a", "b"], "anti")
+
+    def _connect(self, links: DataFrame) -> None:
+        """Merge whole components, so that the links of earlier waves are not followed again."""
+        ends = [F.struct(F.col(f"of_{end}").alias("id")).alias(end) for end in "ab"]
+        merged = connected_components(self.unconnected(links).select(ends))
+        moves = written_compactly(merged["vertex.id", "component.id"].toDF("component", "merged"))
+        known = join_lookup(self.components, moves, ["component"], "left")
+        others = known.where("doc_id != component OR merged IS NULL")
+        others = others.select("doc_id", F.coalesce("merged", "component").alias("component"))
+        self.components = written_compactly(others.union(moves))
+        self._lookup = Lookup(self.components)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,7 +233,7 @@ def _band_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
     shared = members.groupBy("bucket").count().where("count > 1")
     shared = shared.select("bucket", (F.col("count") > similarity.crowd).alias("is_crowded"))
     reach = similarity.reach(F.col("size"))
-    return join_lookup(members, written(shared), ["bucket"]).withColumn("reach", reach)
+    return join_lookup(members, written_compactly(shared), ["bucket"]).withColumn("reach", reach)
 
 
 def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -233,7 +250,7 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
 
     sets = map_texts(texts, ["doc_id"], "size long, shingles array<long>", lambda: shingles)
     holders = sets.select(F.explode("shingles").alias("bucket"), "doc_id", "size")
-    shared = written(holders.groupBy("bucket").count().where("count > 1"))
+    shared = written_compactly(holders.groupBy("bucket").count().where("count > 1"))
     from_common = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("bucket"))
     return (
         join_lookup(holders, shared, ["bucket"])
@@ -257,7 +274,7 @@ def _with_leaders(members: DataFrame) -> DataFrame:
         .select("bucket", "n_members", "best.doc_id", "best.size", "best.reach")
         .toDF("bucket", "n_members", "leader", "leader_size", "leader_reach")
     )
-    return join_lookup(members, written(buckets), ["bucket"])
+    return join_lookup(members, written_compactly(buckets), ["bucket"])
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
@@ -275,7 +292,7 @@ def _unconnected_pairs(members: DataFrame, graph: _LinkGraph) -> DataFrame:
     placed = graph.with_component(members, "doc_id", "component")
     placed = graph.with_component(placed, "leader", "of_leader")
     placed = placed.withColumn("is_insider", F.col("component") == F.col("of_leader"))
-    unsettled = written(placed.where("NOT is_insider").select("bucket").distinct())
+    unsettled = written_compactly(placed.where("NOT is_insider").select("bucket").distinct())
     placed = join_lookup(placed, unsettled, ["bucket"])
 
     member = F.struct("size", "doc_id", "reach", "component")
@@ -302,19 +319,15 @@ def _unconnected_pairs(members: DataFrame, graph: _LinkGraph) -> DataFrame:
     )
 
 
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``of_a`` and ``of_b`` from a table of ``doc_id`` and one value; leaders are salted."""
-    with_a = join_salted(pairs, values.toDF("a", "of_a"), ["a"])
-    return join_salted(with_a, values.toDF("b", "of_b"), ["b"])
-
-
-def _screened(pairs: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
+def _screened(pairs: DataFrame, signatures: Lookup, similarity: Similarity) -> DataFrame:
     """The pairs whose signatures show enough ``agreement`` for their texts to be fetched."""
     length = similarity.bands * similarity.band_rows
     least = fewest_successes(length, similarity.percent / 100, _SCREENING_MISS)
     agreement = F.size(F.array_remove(F.zip_with("of_a", "of_b", lambda a, b: a == b), False))
-    signed = _with_both(written(pairs), originals.select("doc_id", "signature"))
-    return signed.select("a", "b", agreement.alias("agreement")).where(F.col("agreement") >= least)
+    for end in "ab":
+        pairs = signatures.join(pairs, [end], names=[end, f"of_{end}"])
+    scored = evaluated(pairs.select("a", "b", agreement.alias("agreement")), ["agreement"])
+    return scored.where(F.col("agreement") >= least)
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -334,14 +347,9 @@ def _compared(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             verdicts = pa.array(map(is_link, batch["of_a"], batch["of_b"]), pa.bool_())
             yield batch.select(["a", "b"]).append_column("is_link", verdicts)
 
-    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    with_texts = _with_both(pairs, join_lookup(texts, ids, ["doc_id"]))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = join_lookup(texts, written_compactly(ids), ["doc_id"])
+    # Leaders, who have the most partners, are on the side of b.
+    with_texts = join_salted(pairs, needed.toDF("b", "of_b"), ["b"])
+    with_texts = with_texts.join(needed.toDF("a", "of_a"), "a")
     return with_texts.mapInArrow(compare, pairs.withColumn("is_link", F.lit(True)).schema)
-
-
-def _smallest_reachable(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component``, the smallest id connected with it, for the ends of links."""
-    found = connected_components(links.select(*(F.struct(F.col(e).alias("id")).alias(e) for e in "ab")))
-    found = written(found.selectExpr("vertex.id AS doc_id", "component.id AS root"))
-    smallest = found.groupBy("root").agg(F.min("doc_id").alias("component"))
-    return join_salted(found, smallest, ["root"]).select("doc_id", "component")
