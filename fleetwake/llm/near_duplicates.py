@@ -77,8 +77,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each group of :func:`find_near_duplicates`.
 
-    Of rows that share the kept ``doc_id`` and text, the smallest stays. Rows with a null
-    ``doc_id`` belong to no group and all stay.
+    Of rows that share the kept ``doc_id`` and text, the first in print order stays. Rows with a
+    null ``doc_id`` belong to no group and all stay.
     """
     groups = _grouped(docs, similarity)
     affected = groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept", "digest")
@@ -86,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     untouched = join_lookup(rows, affected.drop("digest"), ["doc_id"], "left").where("kept IS NULL")
     repeated = _rows_of(rows, affected.where("kept")).groupBy("doc_id")
-    once = repeated.agg(F.min("row").alias("row"))
+    once = repeated.agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     return untouched.select("row.*").union(once.select("row.*"))
 
 
