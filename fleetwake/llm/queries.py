@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.llm.batches import map_texts, whole_text
-from fleetwake.llm.byte_pairs import Decoder, Encoder, read_ranks
+from fleetwake.llm.batches import map_slices, whole_text
+from fleetwake.llm.byte_pairs import Decoder, encode_texts, read_ranks
 from fleetwake.llm.decontamination import find_contamination
 from fleetwake.llm.language_id import identify_languages, train_language_model
 from fleetwake.llm.near_duplicates import find_near_duplicates
@@ -57,29 +57,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Encode and decode every document, and give checksums of its token ids and decoded bytes.
-
-    Both steps run in one pass, so that the ids themselves never leave the task.
-    """
+    """Encode every document, and give checksums of its token ids and of their decoded bytes."""
     ranks = read_ranks(rank_file)
 
     def prepare():
-        encoder, decoder = Encoder(ranks), Decoder(ranks)
+        decoder = Decoder(ranks)
 
-        def digests(texts: pa.Array):
-            encoded = encoder.encode(texts)
-            ids = encoded.to_numpy(zero_copy_only=False)
-            return (
-                [len(each) for each in ids],
-                [hashlib.sha256(each.astype("<u4")).hexdigest() for each in ids],
-                [hashlib.sha256(each).hexdigest() for each in decoder.decode(encoded).to_pylist()],
-            )
+        def digests(token_ids: pa.Array):
+            packed = [ids.astype("<u4") for ids in token_ids.to_numpy(zero_copy_only=False)]
+            contents = packed, decoder.decode(token_ids).to_pylist()
+            return [[hashlib.sha256(each).hexdigest() for each in column] for column in contents]
 
         return digests
 
-    docs = read_corpus_table(spark, data_dir, "documents")
-    results = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_texts(docs, ["doc_id"], results, prepare)
+    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), ranks)
+    results = "ids_sha256 string, decoded_sha256 string"
+    return map_slices(encoded, F.col("token_ids"), ["doc_id", "n_tokens"], results, prepare)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,3 +37,17 @@ def test_held_out_labels_change_no_score(spark, fleet_dir, tmp_path, name, n_fol
         rows.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
     results = [JOBS[name](spark, folder).toArrow() for folder in (fleet_dir, str(tmp_path))]
     assert_same_tables(*results)
+
+
+@pytest.fixture(scope="module")
+def empty_corpus(spark, fleet_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty_corpus")
+    for table in ("documents", "labels", "benchmark", "embeddings"):
+        rows = queries.read_corpus_table(spark, fleet_dir, table)
+        rows.limit(0).write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables_give_no_rows(spark, empty_corpus, name):
+    assert JOBS[name](spark, empty_corpus).toArrow().num_rows == 0
