@@ -11,7 +11,7 @@ import base64
 import os
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from struct import pack
 
 import ahocorasick
@@ -30,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _REMEMBERED_WORDS = 2**18
 _REMEMBERED_PAIRS = 2**17
+_REMEMBERED_CHARACTERS = 2**16
+_LETTER_OR_NUMBER = regex.compile(r"[\p{L}\p{N}]")
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -109,11 +111,18 @@ class Encoder:
 
     def _encode_word(self, word: bytes) -> bytes:
         tokens = []
-        for match in self._split(word.decode()):
+        for match in self._pieces(word.decode()):
             piece = match.encode().decode("latin-1")
             tokens += [piece] if piece in self._ranks else self._backtrack(piece)
         return pack(f"<{len(tokens)}i", *map(self._ranks.get, tokens))
 
+    def _pieces(self, word: str) -> list[str]:
+        """The matches of ``SPLIT_PATTERN``, which together make up the word."""
+        if word.isascii() or word.isprintable():
+            return self._split(word)
+        lengths = map(len, self._split("".join(map(_sign_if_too_new, word))))
+        return [word[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
+
     def _backtrack(self, piece: str) -> list[str]:
         """The only way to cut ``piece`` into tokens of which all neighbours are compatible."""
         longest = [""] * len(piece)
@@ -166,6 +175,16 @@ class Decoder:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
 
 
+@lru_cache(_REMEMBERED_CHARACTERS)
+def _sign_if_too_new(character: str) -> str:
+    """A sign in place of a letter or number that ``regex`` knows but tiktoken does not yet.
+
+    Arrow is asked in tiktoken's stead, as both follow Unicode 16.
+    """
+    is_too_new = _LETTER_OR_NUMBER.match(character) and not pc.utf8_is_printable(character).as_py()
+    return "?" if is_too_new else character
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut where ``SPLIT_PATTERN`` is sure to cut, and each text's offset in the parts.
 

@@ -3,10 +3,12 @@
 import hashlib
 import random
 import struct
+import sys
 import time
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +43,15 @@ def test_any_text_gets_the_published_ids(encoders, samples):
     assert found == [theirs.encode_ordinary(sample) for sample in samples]
 
 
+def test_the_newest_letters_and_numbers_of_unicode_get_the_published_ids(encoders):
+    ours, theirs = encoders
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode))))
+    # The apostrophe joins a sign before it, but not a letter or a number.
+    samples = [f"é{character}'s\n" for character in known if not character.isprintable()]
+    found = ours.encode(pa.array(samples, pa.string())).to_pylist()
+    assert found == [theirs.encode_ordinary(sample) for sample in samples]
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_shuffled_ranks_and_unreachable_tokens_give_the_same_merges(seed):
     dice = random.Random(seed)
