@@ -21,6 +21,12 @@ TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Seño
 # Endings that show the gender of a family name.
 GENDERED_ENDINGS = """dóttir ev eva ov ova ová ska ski son
     ев ева ин ина ов ова ская ский ης ος ου""".split()
+# Words that mark a street: after its name, as the end of its name, or before its name.
+STREET_WORDS = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street".split()
+STREET_ENDINGS = "allee gasse platz strasse straße weg".split()
+STREET_OPENERS = "allée avenida avenue boulevard calle chemin impasse paseo plaza quai rue".split()
+# Small words between such an opener and the name.
+PARTICLES = "de del des du la las los".split()
 # Characters that may stand in for each other: digits, and each script's vowels and consonants.
 ALPHABETS = {
     r"\p{N}": "0123456789",
@@ -45,23 +51,39 @@ _WORD_END = r"(?![\p{Ll}\p{Lu}\d])"
 _NUMBER_START = r"(?<!\d[.,-])"
 _NUMBER_END = rf"{_WORD_END}(?![.-]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = r"\p{XDigit}"
+_HEX_GROUP = rf"(?::{_HEX}{{1,4}})"
+_HEX_END = rf"{_WORD_END}(?!::?{_HEX}|\.\d)"
+_NAME_WORD = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}{1,30}"
+_HOUSE = rf"(?=\d){_NUMBER_START}\d{{1,5}}[A-Fa-f]?{_NUMBER_END}"
+_OPENED_STREET = (
+    rf"(?i:{'|'.join(STREET_OPENERS)})(?: (?:{'|'.join(PARTICLES)})){{0,2}}"
+    rf"(?:[ -]{_NAME_WORD}){{1,3}}{_WORD_END}"
+)
 
 # The entities that have a fixed format. Where two match at the same place, the earlier one wins.
 FORMATS = {
     "email": r"(?<![\p{L}._%+-])[\p{L}\d._%+-]++@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}",
     "iban": rf"[A-Z]{{2}}\d\d ?[A-Z\d]{{4}}(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?{_WORD_END}",
     "ip": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}{_WORD_END}(?!\.\d)",
+    # Only global and local addresses, which source code such as a::b or x[2000::2] is not.
+    "ipv6": rf"(?=[23Ff])(?i:[23]{_HEX}{{3}}(?=:{_HEX})|f[cd]{_HEX}{{2}}|fe80)"
+    rf"(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}}){_HEX_END}",
+    "mac": rf"(?={_HEX}{{2}}:)(?<!\b{_HEX}{{2}}:){_HEX}{{2}}(?::{_HEX}{{2}}){{5}}{_HEX_END}",
     "ssn": rf"(?=\d){_NUMBER_START}\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}",
     "card": rf"(?=\d){_NUMBER_START}"
     rf"(?:\d{{4}}(?:[ -]?\d{{4}}){{3}}|3[47]\d\d[ -]?\d{{6}}[ -]?\d{{5}}){_NUMBER_END}",
     "phone": rf"(?=[+(\d]){_NUMBER_START}"
     r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
     rf"|\+\d{{1,3}}(?: ?\(\d{{1,4}}\))?(?:[ .-]?\d){{7,11}}){_NUMBER_END}",
+    "street": rf"{_HOUSE}(?: {_NAME_WORD}){{1,3}} (?:{'|'.join(STREET_WORDS)}){_WORD_END}"
+    rf"|{_HOUSE},? {_OPENED_STREET}"
+    rf"|(?=\p{{Lu}})(?:{_OPENED_STREET},?|.\p{{Ll}}{{5,40}}+(?= \d)"
+    rf"(?<={'|'.join(STREET_ENDINGS)})) {_HOUSE}",
 }
 KINDS = [*FORMATS, "given_name", "family_name"]
 
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
-_NAME_WORD = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}{1,30}"
 _FULL_NAME = (
     rf"(?=\p{{Lu}}){_WORD_START}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
     rf"|(?=(?:{'|'.join(_ALL_GIVEN_NAMES)})[ -]\p{{Lu}}))"

@@ -21,6 +21,10 @@ from fleetwake.llm.entities import (
     ALPHABETS,
     GENDERED_ENDINGS,
     GIVEN_NAMES,
+    PARTICLES,
+    STREET_ENDINGS,
+    STREET_OPENERS,
+    STREET_WORDS,
     kind_of,
     mention_pattern,
 )
@@ -30,8 +34,24 @@ from fleetwake.workspace import written, written_compactly
 _NUMBERS = ["iban", "ssn", "card", "phone"]
 _ENTITY = ["kind", "value"]
 # The parts of a value that say what it is rather than whose it is, and therefore stay.
-_KEPT_START = {"iban": "^....", "card": "^.", "phone": r"^\+(?:[17]|\d\d)"}
+_KEPT_START = {
+    "iban": "^....",
+    "ipv6": "^....",
+    "mac": "^..:..:..",
+    "card": "^.",
+    "phone": r"^\+(?:[17]|\d\d)",
+}
 _KEPT_END = {"email": r"\.[^.]+$", "family_name": f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"}
+_KEPT_IN_STREET = (
+    f"(?i)^(?:{'|'.join([*STREET_WORDS, *STREET_OPENERS, *PARTICLES])})$"
+    f"|(?:{'|'.join(STREET_ENDINGS)})$"
+)
+# The kinds in which some characters have fewer stand-ins than their alphabet offers.
+_NARROW_ALPHABETS = {
+    "ipv6": ("[a-z]", "abcdef"),
+    "mac": ("[a-z]", "abcdef"),
+    "street": ("[0-9]", "123456789"),
+}
 _DRAWS_AFTER_COLLISION = 8
 _DRAWS_IN_FORMAT = 17
 
@@ -41,12 +61,13 @@ def replace_personal_data(
 ) -> DataFrame:
     """For every row: the columns ``keep``, the new ``text``, and its ``surrogates`` in order.
 
-    Each of ``surrogates`` has the ``kind`` and ``replacement`` of one mention. E-mail addresses,
-    IBANs, IPv4 addresses, social security, card and phone numbers keep their punctuation, length
-    and country; check digits are made valid. Letters keep their script and case. A family name
-    keeps an ending that shows gender. A listed given name becomes another of its script and gender,
-    by a keyed rotation that cannot collide. Should a format run out of free values, the surrogate
-    grows longer. Spark shows derivatives of ``key`` in query plans, so guard the event logs too.
+    Each of ``surrogates`` has the ``kind`` and ``replacement`` of one mention. E-mail, IP and MAC
+    addresses, IBANs, social security, card and phone numbers keep their punctuation, length and
+    country; check digits are made valid. A street address keeps words such as "Road" or "rue de".
+    Letters keep their script and case. A family name keeps an ending that shows gender. A listed
+    given name becomes another of its script and gender, by a keyed rotation that cannot collide.
+    Should a format run out of free values, the surrogate grows longer. Spark shows derivatives of
+    ``key`` in query plans, so guard the event logs too.
 
     A text without personal data, a null or an empty one is returned as it is; a long one is
     processed whole. If two entities draw the same surrogate, the smaller value gets it. Repeated
@@ -134,6 +155,7 @@ def _drawn(entities: DataFrame, draws: range, key: bytes) -> DataFrame:
         F.when(kind == "ip", _address_like(value))
         .when(kind == "card", _with_luhn_digit(drawn))
         .when(kind == "iban", _with_iban_digits(drawn))
+        .when(kind == "street", _with_street_words(drawn, value))
         .otherwise(drawn)
     )
     return (
@@ -176,8 +198,22 @@ def _like(character: Column, place: Column) -> Column:
     def one_of(pool: str) -> Column:
         return F.substring(F.lit(pool), _random_below(len(pool), place) + 1, 1)
 
-    choices = [F.when(character.rlike(group), one_of(pool)) for group, pool in ALPHABETS.items()]
-    return F.coalesce(*choices, character)
+    narrow = [
+        F.when((F.col("kind") == kind) & character.rlike(group), one_of(pool))
+        for kind, (group, pool) in _NARROW_ALPHABETS.items()
+    ]
+    usual = [F.when(character.rlike(group), one_of(pool)) for group, pool in ALPHABETS.items()]
+    return F.coalesce(*narrow, *usual, character)
+
+
+def _with_street_words(drawn: Column, street: Column) -> Column:
+    """``drawn`` with those words and endings of ``street`` that mark it as one."""
+
+    def restored(new: Column, old: Column) -> Column:
+        mark = F.regexp_extract(old, _KEPT_IN_STREET, 0)
+        return F.concat(F.left(new, F.length(new) - F.length(mark)), mark)
+
+    return F.array_join(F.zip_with(F.split(drawn, " "), F.split(street, " "), restored), " ")
 
 
 def _address_like(address: Column) -> Column:

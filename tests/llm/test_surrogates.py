@@ -22,6 +22,11 @@ MENTIONS = {
     "иван@пример.рф": "email",
     "DE00 1234 5678 9012 3456 78": "iban",
     "203.0.113.77": "ip",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "2001:0DB8:0000:0000:0000:FF00:0042:8329": "ipv6",
+    "fe80::1ff:fe23": "ipv6",
+    "00:00:5e:00:53:af": "mac",
+    "417 Quill Pen Road": "street",
     "000-12-3456": "ssn",
     "4000 1234 5678 9010": "card",
     "4000123456789010": "card",
@@ -54,6 +59,30 @@ def test_surrogates_keep_kind_and_format(spark):
     assert sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(card[::-1])) % 10 == 0
     assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
     assert ipaddress.ip_address(new["203.0.113.77"]) and new["+44 20 7946 0958"][:3] == "+44"
+    for address in (mention for mention, kind in MENTIONS.items() if kind == "ipv6"):
+        assert ipaddress.IPv6Address(new[address]) and new[address][:4] == address[:4]
+    assert re.fullmatch("00:00:5e(:[0-9a-f]{2}){3}", new["00:00:5e:00:53:af"])
+
+
+def test_streets_keep_only_the_words_that_mark_them(spark):
+    forms = {
+        "417 Quillpen Road": r"[1-9]{3} (?!Quillpen)[A-Z][a-z]{7} Road",
+        "12, rue de la Plumette": r"[1-9]{2}, rue de la (?!Plumette)[A-Z][a-z]{7}",
+        "Federkielstraße 7a": r"(?!Federkiel)[A-Z][a-z]{8}straße [1-9][a-z]",
+        "Calle del Plumero, 30": r"Calle del (?!Plumero)[A-Z][a-z]{6}, [1-9]{2}",
+    }
+    new = replaced(spark, [f"at {street}; again {street}." for street in forms])
+    for text, form in zip(new, forms.values(), strict=True):
+        assert re.fullmatch(rf"at ({form}); again \1\.", text)
+
+
+def test_code_times_and_counts_are_no_addresses(spark):
+    harmless = [
+        "std::vector, feed::add, a::b and x[2000::2]",
+        "at 2025:03:01 12:30:45, or 01:02:03:04:05:06:07",
+        "12 Angry Men, 3 Wide Streets, the Road 66 and Platz 1",
+    ]
+    assert replaced(spark, harmless) == harmless
 
 
 def test_names_keep_gender_script_and_coreference(spark):
