@@ -20,7 +20,7 @@ from fleetwake.sources.messages import (
     raw_fixes,
 )
 from fleetwake.sources.topics import Topic, output_topic
-from fleetwake.streaming.lateness import start_watermarked, true_time
+from fleetwake.streaming.lateness import start_watermarked, true_time, with_credibility
 from fleetwake.streaming.pairs import every_copy, first_arrival, start_pairing
 from fleetwake.streaming.runner import (
     ARCHIVE,
@@ -87,7 +87,7 @@ def start_joining_enricher(
     """
 
     def counted(messages: DataFrame) -> DataFrame:
-        return count_copies(complete_fixes(raw_fixes(messages)))
+        return count_copies(with_credibility(complete_fixes(raw_fixes(messages, ["arrived_at"]))))
 
     def start(fixes: DataFrame, progress: Progress) -> StreamingQuery:
         # One side of the join needs this shuffle anyway. The other side reuses it, so the topic

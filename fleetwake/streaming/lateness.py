@@ -69,6 +69,11 @@ def is_credible() -> Column:
     return (F.col("ts") <= shift_time("arrived_at", CLOCK_TOLERANCE_S)).alias("is_credible")
 
 
+def with_credibility(fixes: DataFrame) -> DataFrame:
+    """``fixes`` with ``is_credible`` in place of ``arrived_at``."""
+    return fixes.select("*", is_credible()).drop("arrived_at")
+
+
 def newest_credible() -> Column:
     """The aggregate that :meth:`Front.advanced` takes."""
     return F.max(F.when(F.col("is_credible"), F.unix_micros("ts")))
@@ -133,9 +138,13 @@ def start_watermarked(
     start: Callable[[DataFrame, Progress], StreamingQuery],
     progress: Progress,
     wait_s: int = ALLOWED_LATENESS_S,
+    trust_clocks: bool = False,
 ) -> StreamingQuery:
     """Let ``start`` run a stateful query over fixes that have a watermark of ``wait_s`` on ``ts``.
 
+    ``decode`` gives fixes :func:`with_credibility`. All of them are passed on, but unless
+    ``trust_clocks`` is set, only the credible ones move the watermark.
+
     Their times are moved into the future; :func:`true_time` moves results back. During a paced
     backlog the watermark stands still. A *tick* with the backlog's newest time, which only the
     watermark sees, then lets it catch up.
@@ -145,15 +154,20 @@ def start_watermarked(
         fixes = decode(source.stream()).withColumn("ts", shift_time("ts", _SHIFT_S))
         reader = fixes.sparkSession.readStream.schema("newest string")
         ticks = reader.json(join(progress.checkpoint, "ticks", MARKERS, "*")).selectExpr(
-            "'' AS vehicle_id", "timestamp(newest) AS ts", "timestamp(newest) AS tick"
+            *("'' AS vehicle_id", "true AS is_credible"),
+            *("timestamp(newest) AS ts", "timestamp(newest) AS tick"),
         )
+        front = F.when(F.col("is_credible") | F.lit(trust_clocks), F.col("ts"))
         # A filter on the watermarked column itself is not pushed below the watermark.
-        return (
+        watched = (
             fixes.unionByName(ticks, allowMissingColumns=True)
-            .withWatermark("ts", f"{delay_s} seconds")
-            .where(~F.col("ts").eqNullSafe(F.col("tick")))
-            .drop("tick")
+            .withColumn("front", front.otherwise(F.timestamp_seconds(F.lit(0))))
+            .withWatermark("front", f"{delay_s} seconds")
+            .where(~F.col("front").eqNullSafe(F.col("tick")))
         )
+        # Stateful operators apply the watermark to the column that carries its metadata.
+        marked = watched.withMetadata("ts", watched.schema["front"].metadata)
+        return marked.drop("front", "tick", "is_credible")
 
     if is_paced(topic):
         backlog = timed(topic, _LONGER_THAN_ALL_TIME_S)

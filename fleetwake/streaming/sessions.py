@@ -14,7 +14,7 @@ from fleetwake.sinks.stores import KeyedStore
 from fleetwake.sinks.tables import Table, no_rows
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
 from fleetwake.sources.topics import Topic
-from fleetwake.streaming.lateness import start_watermarked, true_time
+from fleetwake.streaming.lateness import start_watermarked, true_time, with_credibility
 from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, computed_once, start_job, wait_for
 from fleetwake.workspace import job_folder
 
@@ -56,7 +56,8 @@ def start_sessions(enriched: Topic, finished: Table, progress: Progress) -> Stre
     """Append each session to ``finished`` when no accepted message can extend it, and forget it."""
 
     def decode(messages: DataFrame) -> DataFrame:
-        return enriched_fixes(messages, ["vehicle_id", "ts", "distance_km", "speed"]).dropna()
+        used = ["vehicle_id", "ts", "distance_km", "speed"]
+        return with_credibility(enriched_fixes(messages, used, ["arrived_at"]).dropna(subset=used))
 
     def start(fixes: DataFrame, progress: Progress) -> StreamingQuery:
         sums = (

@@ -13,7 +13,7 @@ from fleetwake.sinks.stores import KeyedStore, RecordSink
 from fleetwake.sinks.tables import Table
 from fleetwake.sources.messages import enriched_fixes, enriched_fixes_sql
 from fleetwake.sources.topics import Topic
-from fleetwake.streaming.lateness import start_watermarked, true_time
+from fleetwake.streaming.lateness import start_watermarked, true_time, with_credibility
 from fleetwake.streaming.runner import ARCHIVE, Feed, Progress, computed_once, start_job, wait_for
 from fleetwake.workspace import job_folder
 
@@ -24,7 +24,8 @@ MINUTE_WINNER = record(minute_start=INSTANT, vehicle_id=TEXT, max_speed=NUMBER)
 
 
 def _speeds(messages: DataFrame) -> DataFrame:
-    return enriched_fixes(messages, ["vehicle_id", "ts", "speed"]).dropna()
+    used = ["vehicle_id", "ts", "speed"]
+    return with_credibility(enriched_fixes(messages, used, ["arrived_at"]).dropna(subset=used))
 
 
 def sliding_averages(speeds: DataFrame) -> DataFrame:
@@ -72,13 +73,17 @@ def minute_winners(speeds: DataFrame) -> DataFrame:
 
 
 def start_closed_minutes(enriched: Topic, table: Table, progress: Progress) -> StreamingQuery:
-    """Append a minute's winner once the watermark has passed it, and ignore that minute after."""
+    """Append a minute's winner once the watermark has passed it, and ignore that minute after.
+
+    A backlog is closed up to five minutes before its greatest time. On a live feed, a fix dated
+    after its own arrival closes no minute.
+    """
 
     def start(speeds: DataFrame, progress: Progress) -> StreamingQuery:
         winners = minute_winners(speeds).withColumn("minute_start", true_time("minute_start"))
         return start_job(winners, computed_once(table.append), progress)
 
-    return start_watermarked(enriched, _speeds, start, progress)
+    return start_watermarked(enriched, _speeds, start, progress, trust_clocks=not progress.every)
 
 
 def stream_fastest_closed_minutes(

@@ -90,10 +90,11 @@ def test_only_the_last_seconds_are_saved_and_late_fixes_are_logged(spark, resume
     assert sorted(saved) == [*[("a", second) for second in range(89, 100)], ("b", 90)]
 
 
-def test_a_fix_from_the_future_is_paired_but_makes_no_other_late(resume):
+@pytest.mark.parametrize("run", [enricher.enricher_job, enricher.stream_enrich_long_wait])
+def test_a_fix_from_the_future_is_paired_but_makes_no_other_late(resume, run):
     year = 365 * 86_400
-    resume(enricher.enricher_job, *ticks("wrong clock", year), *ticks("a", 0))
-    found = pairs(resume(enricher.enricher_job, *ticks("a", 1, 2), *ticks("wrong clock", year + 1)))
+    resume(run, *ticks("wrong clock", year), *ticks("a", 0))
+    found = pairs(resume(run, *ticks("a", 1, 2), *ticks("wrong clock", year + 1)))
     assert found == [("a", 1), ("a", 2), ("wrong clock", year + 1)]
 
 

@@ -21,6 +21,7 @@ from fleetwake.streaming.runner import Progress, start_job, wait_for
 from tests.building import Inbox, fix_message, frame, rows_of, write_tables
 from tests.comparing import assert_matches_sql
 
+YEAR = 365 * 86_400
 BATCHING_DOES_NOT_MATTER = {
     consumer.consumer_job: ("enriched_messages", consumer.ALL_RECORDS_SQL),
     consumer.stream_total_distance: ("enriched_messages", consumer.TOTAL_DISTANCE_SQL),
@@ -123,6 +124,28 @@ def test_a_late_message_joins_open_sessions_but_not_finished_ones(resume):
     assert resume(job, driving("a", 510, 99.0)) == joined
 
 
+def test_a_fix_from_the_future_finishes_no_session(resume):
+    job = sessions.stream_driving_sessions
+    resume(job, driving("a", 0, 10.0), driving("wrong clock", YEAR, 5.0))
+    found = resume(job, driving("a", 100, 30.0))
+    assert found == [("a", 0, 100, 2, 2, 20), ("wrong clock", YEAR, YEAR, 1, 1, 5)]
+
+
+def test_a_fix_from_the_future_closes_no_minute_of_a_live_feed(spark, tmp_path, inbox):
+    table = Table(spark, str(tmp_path / "minutes"), windows.MINUTE_WINNER)
+    inbox.send(driving("a", 0, 10.0), driving("wrong clock", YEAR, 5.0))
+    progress = Progress(str(tmp_path / "progress"), every="100 milliseconds")
+    query = windows.start_closed_minutes(inbox.topic, table, progress)
+    try:
+        query.processAllAvailable()
+        assert table.read().isEmpty()
+        inbox.send(driving("b", 30, 20.0), driving("a", 360, 1.0))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(table.read()) == [(0, "b", 20)]
+
+
 def test_geofence_events_alternate_across_batches(resume, tmp_path):
     job = geofence.stream_geofence_alerts
     resume(job, fix_message("a", 2), fix_message("a", 1, 48.1))
