@@ -7,6 +7,9 @@ stochastic gradient descent on excerpts from a bounded sample, and then applied
 Part of the sample is set aside for calibration. It fixes a temperature that falls with the length
 of the text, the least confidence at which answers are reliable, and the least share of known
 n-grams: a softmax alone would confidently misname a language that it has never seen.
+
+A text that quotes another language at length divides the softmax between the two, although no part
+of it is unclear. So a text of low confidence is read again, passage by passage, before it goes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,6 +34,7 @@ _BUCKET_BITS = 21
 _DIMENSIONS = 12
 _EXCERPT_CHARACTERS = (12, 24, 48, 96, 256)
 _CALIBRATION_EVERY = 5
+_PASSAGE_WORDS = 32
 _BATCH_EXCERPTS = 48
 _STEPS = 1500
 _LEARNING_RATE = 2.0
@@ -47,6 +51,7 @@ class LanguageModel:
     sharpness: float = 1.0
     length_power: float = 0.0
     least_score: float = 0.0
+    least_passage_score: float = 0.0
     least_familiarity: float = 0.0
 
 
@@ -97,9 +102,10 @@ def identify_languages(
     """The columns ``keep``, ``lang_pred``, ``score`` and ``rejected`` for every row; no shuffle.
 
     ``lang_pred`` is the likeliest learned language, on a tie the first by name, and ``score`` its
-    calibrated probability. A text is ``rejected`` if that is too low or too few of its n-grams are
-    known. A null text or one without letters is ``und`` with score 0, and rejected. A model that
-    knows no language calls all other texts ``und`` too, but rejects none of them.
+    calibrated probability. A text is ``rejected`` if too few of its n-grams are known, or if its
+    score is too low and most of it lies in passages that are not clearly in a learned language.
+    A null text or one without letters is ``und`` with score 0, and rejected. A model that knows no
+    language calls all other texts ``und`` too, but rejects none of them.
 
     Long texts are read whole. Repeated rows are repeated, nulls in kept columns stay, an empty
     table gives no rows, and a result replaces a kept column of the same name.
@@ -112,12 +118,15 @@ def identify_languages(
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             if not model.languages:
                 return [UNDETERMINED] * len(texts), np.zeros(len(texts)), ~has_letter
-            evidence = reader.read(texts)
+            evidence = reader.read(_letter_words(texts))
             odds = evidence.probabilities(model.sharpness, model.length_power)
             names = np.where(has_letter, np.take(model.languages, odds.argmax(1)), UNDETERMINED)
             scores = odds.max(axis=1) * has_letter
             is_strange = evidence.familiarity < model.least_familiarity
-            return names.tolist(), scores, ~has_letter | is_strange | (scores < model.least_score)
+            is_unclear = has_letter & (scores < model.least_score)
+            if is_unclear.any():
+                is_unclear[is_unclear] = ~_has_clear_passages(texts.filter(is_unclear), reader)
+            return names.tolist(), scores, ~has_letter | is_strange | is_unclear
 
         return identify
 
@@ -128,13 +137,12 @@ class _Reader:
     """Applies a model to texts. Each distinct word of a slice is embedded once."""
 
     def __init__(self, model: LanguageModel):
-        self._weights = model.weights
+        self.model = model
         self._embeddings = np.pad(model.embeddings, ((0, 0), (1, 0)))
         self._columns = np.zeros(2**_BUCKET_BITS, np.int32)
         self._columns[model.buckets] = 1 + np.arange(len(model.buckets))
 
-    def read(self, texts: pa.Array) -> _Evidence:
-        words = _letter_words(texts)
+    def read(self, words: Words) -> _Evidence:
         sums = np.zeros((_DIMENSIONS + 2, len(words.vocabulary)))
         for buckets, offsets in _ngram_buckets(words.vocabulary):
             columns = self._columns.take(buckets).astype(np.intp)
@@ -144,7 +152,23 @@ class _Reader:
                 total += run_sums(dimension.take(columns), offsets)
         n_ngrams, *totals = map(words.totals, sums)
         familiarity, *means = np.stack(totals) / np.maximum(n_ngrams, 1)
-        return _Evidence(np.transpose(means) @ self._weights, n_ngrams, familiarity)
+        return _Evidence(np.transpose(means) @ self.model.weights, n_ngrams, familiarity)
+
+
+def _has_clear_passages(texts: pa.Array, reader: _Reader) -> np.ndarray:
+    """Whether half of each text lies in clear passages. The last one takes the words left over.
+
+    A passage counts with its distinct words, so that filler repeated at length outweighs no prose.
+    """
+    model, words = reader.model, _letter_words(texts)
+    n_passages = np.maximum(words.counts // _PASSAGE_WORDS, 1)
+    starts = np.repeat(words.offsets[:-1], n_passages) + _PASSAGE_WORDS * places_in_runs(n_passages)
+    passages = words._replace(offsets=np.append(starts, words.offsets[-1]))
+    scores = reader.read(passages).probabilities(model.sharpness, model.length_power).max(axis=1)
+    passage_of = np.repeat(np.arange(len(starts)), passages.counts)
+    n_distinct = np.bincount(np.unique(passage_of << 32 | words.codes) >> 32, minlength=len(starts))
+    votes = np.where(scores >= model.least_passage_score, n_distinct, -n_distinct)
+    return run_sums(votes, offsets_of(n_passages)) >= 0
 
 
 def _excerpt(length):
@@ -224,7 +248,7 @@ def _fit(excerpts: pa.Table) -> LanguageModel:
 def _calibrated(model: LanguageModel, excerpts: pa.Table, max_error: float) -> LanguageModel:
     """``model`` with the temperature and the limits for rejection that ``excerpts`` suggest."""
     texts, reader = excerpts["text"].combine_chunks(), _Reader(model)
-    parts = [reader.read(texts[start:end]) for start, end in slice_bounds(texts)]
+    parts = [reader.read(_letter_words(texts[start:end])) for start, end in slice_bounds(texts)]
     evidence = _Evidence(*map(np.concatenate, zip(*parts)))
     truth = np.searchsorted(model.languages, excerpts["label"].to_pylist())
 
@@ -239,10 +263,14 @@ def _calibrated(model: LanguageModel, excerpts: pa.Table, max_error: float) -> L
     is_reliable = np.cumsum(is_wrong) <= max_error * np.arange(1, len(truth) + 1)
     n_accepted = np.flatnonzero(np.append(True, is_reliable))[-1]
     first_refused = np.append(odds.max(axis=1)[surest_first], 0.0)[n_accepted]
+    least_score = float(np.clip(first_refused, 0.5, 1 - max_error))
+    # A passage of jumbled words can lean to one language by chance, so it must do better than that.
+    usual_score = max(float(np.median(odds.max(axis=1))), least_score)
     return replace(
         model,
         sharpness=temperature[0],
         length_power=temperature[1],
-        least_score=float(np.clip(first_refused, 0.5, 1 - max_error)),
+        least_score=least_score,
+        least_passage_score=(least_score + usual_score) / 2,
         least_familiarity=float(np.quantile(evidence.familiarity, 0.01)) / 2,
     )

@@ -1,6 +1,7 @@
 """Language identification on held-out texts, and what it rejects."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -42,6 +43,26 @@ def test_scores_are_calibrated_and_rejection_removes_the_errors(spark, model):
     assert right[rejected == 0].mean() > right.mean()
 
 
+def test_a_text_that_quotes_another_learned_language_is_kept(spark, model):
+    dice = random.Random(4)
+    north, east = (prose(dice, 400, SYLLABLES[lang]).split() for lang in ("north", "east"))
+    mixed = texts(spark, [" ".join(north[:cut] + east[cut:]) for cut in range(400)])
+    scores, rejected = zip(*rows_of(identify_languages(mixed, model), "score", "rejected"))
+    assert min(scores) < model.least_score and not any(rejected)
+
+
+def test_unclear_filler_is_rejected_alone_but_not_after_clear_prose(spark, model):
+    dice = random.Random(5)
+    shared = texts(spark, prose(dice, 300, "ka lo mi nu").split())
+    _, word = min(rows_of(identify_languages(shared, model, keep=["text"]), "score", "text"))
+    filler = f" {word}" * 10_000
+    clear = " ".join(prose(dice, 1_000, SYLLABLES[lang]) for lang in ("north", "south"))
+    strict = replace(model, least_score=0.9, least_passage_score=0.95)
+    found = identify_languages(texts(spark, [filler, clear + filler]), strict)
+    scores, rejected = zip(*rows_of(found, "score", "rejected"))
+    assert max(scores) < strict.least_score and rejected == (True, False)
+
+
 def test_a_model_depends_neither_on_row_order_nor_on_copies(spark, model):
     docs = labelled(spark, random.Random(1), 60)
     again = train_language_model(docs.union(docs.limit(200)).repartition(5))
