@@ -151,8 +151,9 @@ def vehicle_erasure(
     retired = reduce(DataFrame.union, known).distinct().exceptAll(active)
     erase_vehicles(retired, stage, fastest, [vehicles])
 
+    fixes = stage.read().groupBy("vehicle_id").agg(F.count("*").alias("fixes"))
     listings = {
-        "stage": (stage.read().groupBy("vehicle_id").agg(F.count("*").alias("fixes")), "vehicle_id"),
+        "stage": (fixes, "vehicle_id"),
         "vehicle": (vehicles.read(), "vehicle_id"),
         "fastest": (fastest.read(), "minute_key"),
     }
