@@ -4,8 +4,13 @@ After Ugander and Backstrom (2013). In each pass, joins count every document's n
 shard, and a document asks to move to where most of them are. Only the numbers of requests between
 pairs of shards are gathered. They are turned into quotas that overfill no shard, and each quota
 goes to the requests that gain most. Documents without links take no part, and fill the room left.
+
+Every move mends at least one link, so the passes end by themselves, when no move can be granted.
 """
 
+from collections.abc import Sequence
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,13 +20,11 @@ from fleetwake.llm.numbering import numbered
 from fleetwake.operators.joins import Lookup, join_lookup
 from fleetwake.workspace import written_compactly
 
-# The passes stop once they mend less than this share of the links that are still cut.
-_LEAST_PROGRESS = 0.01
+# A group is large if this many of its size would make up a shard's part of the linked documents.
+_LARGE_GROUPS_PER_SHARD = 100
 
 
-def assign_shards(
-    docs: DataFrame, links: DataFrame, n_shards: int, max_passes: int = 12
-) -> DataFrame:
+def assign_shards(docs: DataFrame, links: DataFrame, n_shards: int) -> DataFrame:
     """``doc_id``, ``shard`` and ``slot`` (gapless from 0 in each shard) for every document.
 
     The shards' row counts are at most one apart, and few of the undirected ``links`` between the
@@ -37,13 +40,15 @@ def assign_shards(
     ids = written_compactly(docs.select("doc_id").distinct())
     capacity = _even_parts(ids.count(), n_shards)
     edges = written_compactly(_edges(links, ids))
-    linked = written_compactly(edges.select("doc_id").distinct())
+    anchor = F.least("doc_id", F.min("neighbour")).alias("anchor")
+    linked = written_compactly(edges.groupBy("doc_id").agg(anchor))
 
-    placed = written_compactly(_fill(linked, _even_parts(linked.count(), n_shards)))
-    for number in range(max_passes):
-        placed, progress = _propagate(placed, edges, capacity, number)
-        if progress < _LEAST_PROGRESS:
+    placed = written_compactly(_first_deal(linked, n_shards))
+    for number in count():
+        moved = _propagate(placed, edges, capacity, number)
+        if moved is None:
             break
+        placed = moved
 
     unlinked = written_compactly(ids.join(linked, "doc_id", "anti"))
     everyone = written_compactly(placed.union(_fill(unlinked, capacity - _loads(placed, n_shards))))
@@ -77,26 +82,42 @@ def grant_quotas(requests: np.ndarray, room: np.ndarray) -> np.ndarray:
     return granted
 
 
+def _first_deal(linked: DataFrame, n_shards: int) -> DataFrame:
+    """Deal evenly, each large group with the same ``anchor`` in one run and the rest at random.
+
+    Two scattered groups may head for the same shard. Once it is full, no single move parts them.
+    """
+    n_linked = linked.count()
+    sizes = linked.groupBy("anchor").count()
+    large = sizes.where(F.col("count") * _LARGE_GROUPS_PER_SHARD * n_shards >= n_linked)
+    runs = written_compactly(large.select("anchor", F.xxhash64("anchor").alias("run")))
+    in_runs = join_lookup(linked, runs, ["anchor"], "left").fillna({"run": 0})
+    return _fill(in_runs, _even_parts(n_linked, n_shards), ["run"])
+
+
 def _propagate(
     placed: DataFrame, edges: DataFrame, capacity: np.ndarray, seed: int
-) -> tuple[DataFrame, float]:
-    """One pass: the new placement, and the moves made for each link that was cut."""
+) -> DataFrame | None:
+    """One pass: the new placement, or None if no move can be granted."""
     sides = written_compactly(_with_shards(edges, placed))
-    n_cut = sides.where("shard != target").count() // 2
-    if n_cut == 0:
-        return placed, 0.0
-    movers = written_compactly(_without_chasers(written_compactly(_requests(sides, seed)), sides))
-    requests = np.zeros((len(capacity), len(capacity)), np.int64)
-    for source, target, count in movers.groupBy("shard", "target").count().collect():
-        requests[source, target] = count
-    granted = grant_quotas(requests, capacity - _loads(placed, len(capacity)))
-    if not granted.any():
-        return placed, 0.0
-    if (granted < requests).any():
-        movers = _within_quotas(movers, granted)
-    moved = placed.join(movers.select("doc_id", "target"), "doc_id", "left")
-    moved = moved.select("doc_id", F.coalesce("target", "shard").alias("shard"))
-    return written_compactly(moved), granted.sum() / n_cut
+    asking = written_compactly(_requests(sides, seed))
+    room = capacity - _loads(placed, len(capacity))
+    while not asking.isEmpty():
+        movers = written_compactly(_without_clashes(asking, sides))
+        routes = movers.groupBy("shard", "target").count()
+        requests = np.zeros((len(capacity), len(capacity)), np.int64)
+        for source, target, n_movers in routes.collect():
+            requests[source, target] = n_movers
+        granted = grant_quotas(requests, room)
+        if granted.any():
+            if (granted < requests).any():
+                movers = _within_quotas(movers, granted)
+            moved = placed.join(movers.select("doc_id", "target"), "doc_id", "left")
+            shard = F.coalesce("target", "shard").alias("shard")
+            return written_compactly(moved.select("doc_id", shard))
+        # Requests that find no room must not hold back others that would.
+        asking = written_compactly(asking.join(F.broadcast(routes), ["shard", "target"], "anti"))
+    return None
 
 
 def _within_quotas(movers: DataFrame, granted: np.ndarray) -> DataFrame:
@@ -136,16 +157,17 @@ def _requests(sides: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _without_chasers(requests: DataFrame, sides: DataFrame) -> DataFrame:
-    """Hold back a request that follows a neighbour who has a better reason to leave.
+def _without_clashes(requests: DataFrame, sides: DataFrame) -> DataFrame:
+    """Where a request follows a neighbour who asks to leave, hold back the one that gains less.
 
-    Otherwise two linked documents would trade places for ever.
+    Otherwise linked documents could chase each other for ever.
     """
     asked, its = Lookup(requests), [f"its_{name}" for name in requests.columns[1:]]
     following = asked.join(sides.drop("shard"), ["doc_id", "target"])
-    chasers = asked.join(following, ["neighbour"], names=["neighbour", *its])
-    chasers = chasers.where("its_gain > gain OR its_gain = gain AND its_lot > lot")
-    return requests.join(chasers.select("doc_id").distinct(), "doc_id", "anti")
+    clashes = asked.join(following, ["neighbour"], names=["neighbour", *its])
+    gives_way = F.expr("its_gain > gain OR its_gain = gain AND its_lot > lot")
+    held = F.when(gives_way, F.col("doc_id")).otherwise(F.col("neighbour")).alias("doc_id")
+    return requests.join(clashes.select(held).distinct(), "doc_id", "anti")
 
 
 def _lot(column: str, seed: int) -> Column:
@@ -161,8 +183,8 @@ def _loads(placed: DataFrame, n_shards: int) -> np.ndarray:
     return np.array([counts.get(shard, 0) for shard in range(n_shards)])
 
 
-def _fill(ids: DataFrame, room: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``shard``, dealing the ids out at random so that they just fill ``room``."""
+def _fill(ids: DataFrame, room: np.ndarray, order: Sequence[str] = ()) -> DataFrame:
+    """``doc_id`` and ``shard``, dealt by ``order`` and then at random to just fill ``room``."""
     ends = F.lit(np.cumsum(room).tolist())
     shard = F.size(F.filter(ends, lambda end: end <= F.col("place")))
-    return numbered(ids, "place").select("doc_id", shard.alias("shard"))
+    return numbered(ids, "place", order=order).select("doc_id", shard.alias("shard"))

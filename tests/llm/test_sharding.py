@@ -53,6 +53,16 @@ def test_a_group_too_large_for_a_shard_fills_one(large_scale_spark):
     assert sum(shard[a] != shard[b] for a, b in pairs) <= 5
 
 
+@pytest.mark.parametrize(("n_groups", "n_shards"), [(3, 20), (5, 40)])
+def test_groups_of_hundreds_gather_beside_a_hot_group(spark, n_groups, n_shards):
+    hot = range(10_000)
+    groups = [range(10_000 + 400 * n, 10_400 + 400 * n) for n in range(n_groups)]
+    links = [(n, group[0]) for group in (hot, *groups) for n in group[1:]]
+    shard = sharded(spark, range(30_000), links, n_shards)
+    assert [len({shard[n] for n in group}) for group in groups] == [1] * n_groups
+    assert sum(shard[n] == shard[0] for n in hot) == 30_000 // n_shards
+
+
 def test_odd_rows(spark):
     links = [(1, 2), (1, 2), (2, 1), (3, 3), (3, None), (None, None), (4, 99)]
     shard = sharded(spark, [1, 1, 2, 3, 4, 5, None, None], links, 2)
