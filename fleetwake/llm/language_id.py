@@ -6,7 +6,8 @@ stochastic gradient descent on excerpts from a bounded sample, and then applied
 
 Part of the sample is set aside for calibration. It fixes a temperature that falls with the length
 of the text, the least confidence at which answers are reliable, and the least share of known
-n-grams: a softmax alone would confidently misname a language that it has never seen.
+n-grams: a softmax alone would confidently misname a language that it has never seen. The limits for
+documents come from whole texts; those for passages and for unusually short texts from excerpts.
 
 A text that quotes another language at length divides the softmax between the two, although no part
 of it is unclear. So a text of low confidence is read again, passage by passage, before it goes.
@@ -23,7 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.llm.batches import map_texts, offsets_of, places_in_runs, run_sums, slice_bounds
+from fleetwake.llm.batches import (
+    as_lists,
+    map_texts,
+    offsets_of,
+    places_in_runs,
+    run_sums,
+    slice_bounds,
+)
 from fleetwake.llm.sampling import sample_per_label
 from fleetwake.llm.words import HASH_MULTIPLIER, Words, plain_words
 
@@ -42,7 +50,11 @@ _LEARNING_RATE = 2.0
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``embeddings`` has a column for each of the sorted ``buckets`` that training has seen."""
+    """``embeddings`` has a column for each of the sorted ``buckets`` that training has seen.
+
+    A text with under ``fragment_ngrams`` n-grams is a fragment: it is shorter than nearly all whole
+    calibration texts, and has limits of its own.
+    """
 
     languages: list[str]
     buckets: np.ndarray
@@ -53,6 +65,9 @@ class LanguageModel:
     least_score: float = 0.0
     least_passage_score: float = 0.0
     least_familiarity: float = 0.0
+    fragment_ngrams: float = 0.0
+    least_fragment_score: float = 0.0
+    least_fragment_familiarity: float = 0.0
 
 
 class _Evidence(NamedTuple):
@@ -73,16 +88,20 @@ def train_language_model(
     """Fit a model on ``text`` and ``lang`` of at most ``sample_rows`` distinct texts.
 
     Each language gets the same quota, and each text gives five excerpts of 12 to 256 characters
-    from random places. Rejection is set so that at most ``max_error`` of the accepted calibration
-    excerpts are wrong. Rows with a null ``lang`` or without letters teach nothing; with no other
-    rows, the model knows no language.
+    from random places. The calibration texts are also read whole, and rejection is set so that at
+    most ``max_error`` of the accepted ones are wrong. Rows with a null ``lang`` or without letters
+    teach nothing; with no other rows, the model knows no language.
     """
     sample = sample_per_label(docs.select(F.col("lang").alias("label"), "text"), sample_rows)
+    sample = sample.withColumns(
+        {
+            "label": F.col("label").cast("string"),
+            "calibrates": F.pmod(F.xxhash64("draw"), F.lit(_CALIBRATION_EVERY)) == 0,
+        }
+    )
     lengths = F.lit(list(_EXCERPT_CHARACTERS))
     excerpts = sample.select(
-        F.col("label").cast("string"),
-        (F.pmod(F.xxhash64("draw"), F.lit(_CALIBRATION_EVERY)) == 0).alias("calibrates"),
-        F.explode(F.transform(lengths, _excerpt)).alias("text"),
+        "label", "calibrates", F.explode(F.transform(lengths, _excerpt)).alias("text")
     )
     excerpts = excerpts.where(F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("*"))
     excerpts = excerpts.toArrow().sort_by("lot")
@@ -93,7 +112,11 @@ def train_language_model(
     is_learned = pc.field("label").isin(training["label"].unique())
     model = _fit(pa.concat_tables([training, calibration.filter(~is_learned)]))
     calibration = calibration.filter(is_learned)
-    return _calibrated(model, calibration, max_error) if calibration.num_rows else model
+    if not calibration.num_rows:
+        return model
+    learned = training["label"].unique().to_pylist()
+    documents = sample.where(F.col("calibrates") & F.col("label").isin(learned))
+    return _calibrated(model, calibration, documents, max_error)
 
 
 def identify_languages(
@@ -122,8 +145,12 @@ def identify_languages(
             odds = evidence.probabilities(model.sharpness, model.length_power)
             names = np.where(has_letter, np.take(model.languages, odds.argmax(1)), UNDETERMINED)
             scores = odds.max(axis=1) * has_letter
-            is_strange = evidence.familiarity < model.least_familiarity
-            is_unclear = has_letter & (scores < model.least_score)
+            is_fragment = evidence.n_ngrams < model.fragment_ngrams
+            is_strange = evidence.familiarity < np.where(
+                is_fragment, model.least_fragment_familiarity, model.least_familiarity
+            )
+            least_scores = np.where(is_fragment, model.least_fragment_score, model.least_score)
+            is_unclear = has_letter & (scores < least_scores)
             if is_unclear.any():
                 is_unclear[is_unclear] = ~_has_clear_passages(texts.filter(is_unclear), reader)
             return names.tolist(), scores, ~has_letter | is_strange | is_unclear
@@ -245,32 +272,72 @@ def _fit(excerpts: pa.Table) -> LanguageModel:
     return LanguageModel(languages.tolist(), buckets, embeddings.T.copy(), weights)
 
 
-def _calibrated(model: LanguageModel, excerpts: pa.Table, max_error: float) -> LanguageModel:
-    """``model`` with the temperature and the limits for rejection that ``excerpts`` suggest."""
+def _calibrated(
+    model: LanguageModel, excerpts: pa.Table, documents: DataFrame, max_error: float
+) -> LanguageModel:
+    """``model`` with the temperature and the limits that ``excerpts`` and ``documents`` suggest."""
     texts, reader = excerpts["text"].combine_chunks(), _Reader(model)
     parts = [reader.read(_letter_words(texts[start:end])) for start, end in slice_bounds(texts)]
-    evidence = _Evidence(*map(np.concatenate, zip(*parts)))
-    truth = np.searchsorted(model.languages, excerpts["label"].to_pylist())
+    short = _Evidence(*map(np.concatenate, zip(*parts)))
+    short_truth = np.searchsorted(model.languages, excerpts["label"].to_pylist())
+    whole, whole_truth = _read_whole(documents, model)
+    evidence = _Evidence(*map(np.concatenate, zip(short, whole)))
+    truth = np.concatenate([short_truth, whole_truth])
 
     def surprise(temperature: tuple[float, float]) -> float:
         odds = evidence.probabilities(*temperature)[np.arange(len(truth)), truth]
         return -np.log(odds + 1e-12).mean()
 
     temperature = min(product(np.geomspace(0.25, 4, 17), np.linspace(0, 0.5, 6)), key=surprise)
-    odds = evidence.probabilities(*temperature)
-    surest_first = np.argsort(-odds.max(axis=1), kind="stable")
-    is_wrong = (odds.argmax(axis=1) != truth)[surest_first]
-    is_reliable = np.cumsum(is_wrong) <= max_error * np.arange(1, len(truth) + 1)
-    n_accepted = np.flatnonzero(np.append(True, is_reliable))[-1]
-    first_refused = np.append(odds.max(axis=1)[surest_first], 0.0)[n_accepted]
-    least_score = float(np.clip(first_refused, 0.5, 1 - max_error))
+    short_odds, whole_odds = (each.probabilities(*temperature) for each in (short, whole))
+    least_short_score = _least_score(short_odds, short_truth, max_error, fallback=0.0)
+    # Whole texts say nothing of scores lower than any of theirs; there the excerpts decide.
+    fallback = min(whole_odds.max(axis=1).min(), least_short_score)
     # A passage of jumbled words can lean to one language by chance, so it must do better than that.
-    usual_score = max(float(np.median(odds.max(axis=1))), least_score)
+    usual_score = max(float(np.median(short_odds.max(axis=1))), least_short_score)
     return replace(
         model,
         sharpness=temperature[0],
         length_power=temperature[1],
-        least_score=least_score,
-        least_passage_score=(least_score + usual_score) / 2,
-        least_familiarity=float(np.quantile(evidence.familiarity, 0.01)) / 2,
+        least_score=_least_score(whole_odds, whole_truth, max_error, fallback),
+        least_passage_score=(least_short_score + usual_score) / 2,
+        least_familiarity=_least_familiarity(whole),
+        fragment_ngrams=float(np.quantile(whole.n_ngrams, 0.01)),
+        least_fragment_score=least_short_score,
+        least_fragment_familiarity=_least_familiarity(short),
     )
+
+
+def _read_whole(documents: DataFrame, model: LanguageModel) -> tuple[_Evidence, np.ndarray]:
+    """The evidence and the true language of each text with letters. Texts stay in their tasks."""
+
+    def prepare():
+        reader = _Reader(model)
+
+        def read(texts: pa.Array):
+            logits, *others = reader.read(_letter_words(texts))
+            return as_lists(logits), *others
+
+        return read
+
+    columns = "logits array<double>, n_ngrams double, familiarity double"
+    with_letters = documents.where(F.col("text").rlike(r"\p{L}"))
+    table = map_texts(with_letters, ["label", "draw"], columns, prepare).toArrow()
+    table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
+    logits, *others = (table[name].to_numpy() for name in _Evidence._fields)
+    truth = np.searchsorted(model.languages, table["label"].to_pylist())
+    return _Evidence(np.stack(logits), *others), truth
+
+
+def _least_score(odds: np.ndarray, truth: np.ndarray, max_error: float, fallback: float) -> float:
+    """The score above which at most ``max_error`` are wrong; ``fallback`` if none need go."""
+    surest_first = np.argsort(-odds.max(axis=1), kind="stable")
+    is_wrong = (odds.argmax(axis=1) != truth)[surest_first]
+    is_reliable = np.cumsum(is_wrong) <= max_error * np.arange(1, len(truth) + 1)
+    n_accepted = np.flatnonzero(np.append(True, is_reliable))[-1]
+    first_refused = np.append(odds.max(axis=1)[surest_first], fallback)[n_accepted]
+    return float(np.clip(first_refused, 0.5, 1 - max_error))
+
+
+def _least_familiarity(evidence: _Evidence) -> float:
+    return float(np.quantile(evidence.familiarity, 0.01)) / 2

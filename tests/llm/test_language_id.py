@@ -63,6 +63,20 @@ def test_unclear_filler_is_rejected_alone_but_not_after_clear_prose(spark, model
     assert max(scores) < strict.least_score and rejected == (True, False)
 
 
+def test_documents_are_judged_by_whole_texts_and_not_by_odd_excerpts(spark):
+    dice = random.Random(9)
+
+    # Made up for the test: each text holds a run of random ideographs that can fill an excerpt.
+    def text(lang):
+        noise = "".join(chr(0x20000 + dice.randrange(40_000)) for _ in range(60))
+        return f" {noise} ".join(prose(dice, 30, SYLLABLES[lang]) for _ in range(2))
+
+    rows = [(text(lang), lang) for lang in ("north", "east") * 100]
+    model = train_language_model(table(spark, rows, "text string, lang string"))
+    docs = texts(spark, [text("north"), text("east"), "ποτέ δεν είδε αυτή τη γλώσσα ka " * 50])
+    assert rows_of(identify_languages(docs, model), "rejected") == [(False,), (False,), (True,)]
+
+
 def test_a_model_depends_neither_on_row_order_nor_on_copies(spark, model):
     docs = labelled(spark, random.Random(1), 60)
     again = train_language_model(docs.union(docs.limit(200)).repartition(5))
