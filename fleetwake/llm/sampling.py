@@ -1,34 +1,47 @@
 """Bounded, repeatable samples of texts to fit a model on."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.operators.joins import join_lookup
 from fleetwake.workspace import written_compactly
 
 _DRAWS = 2**40
-# More rows are drawn than needed, as some turn out to be copies.
+# More texts are drawn than needed, so that chance seldom leaves a quota short.
 _SURPLUS = 2
 
 
 def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
     """Distinct rows of ``label``, ``text`` and a random ``draw``, an equal quota for each label.
 
-    The quotas add up to ``max_rows`` at most. The draw is a hash of the text, so the sample depends
-    neither on ids nor on partitioning, and a text counts once however often it is repeated. Rows
-    are thinned before they are shuffled. Those without label or text are never drawn.
+    The quotas add up to ``max_rows`` at most, and each is filled if its label has enough texts. The
+    draw is a hash of the text, so the sample depends neither on ids nor on partitioning, and a text
+    counts once however often it is repeated. Of the texts that are not chosen, only hashes are
+    shuffled. Rows without label or text are never drawn.
     """
     labelled = rows.select("label", F.col("text").cast("string")).where(F.col("label").isNotNull())
-    sizes = written_compactly(labelled.groupBy("label").agg(F.count("*").alias("n_rows")))
+    hashed = labelled.where(F.col("text") != "").withColumn("text_hash", F.xxhash64("text"))
+    hashes = written_compactly(hashed.select("label", "text_hash").distinct())
+    chosen = hashed.join(F.broadcast(_choose(hashes, max_rows)), hashes.columns, "semi")
+    return written_compactly(chosen.select("label", "text", draw_of("text_hash")).distinct())
+
+
+def draw_of(text_hash: str) -> Column:
+    """The ``draw``, from 0 to 1, of the text whose ``xxhash64`` is in the column ``text_hash``."""
+    return (F.pmod(text_hash, F.lit(_DRAWS)) / _DRAWS).alias("draw")
+
+
+def _choose(hashes: DataFrame, max_rows: int) -> DataFrame:
+    """Each label's quota of the distinct ``hashes``: those with the lowest draws."""
+    sizes = written_compactly(hashes.groupBy("label").agg(F.count("*").alias("n_texts")))
     quota = max_rows // max(sizes.count(), 1)
-    drawn = (
-        join_lookup(labelled.where(F.col("text") != ""), sizes, ["label"])
-        .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS)
-        .where(F.col("draw") * F.col("n_rows") < _SURPLUS * quota)
-        .select("label", "text", "draw")
-        .distinct()
-    )
-    drawn = written_compactly(drawn)
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = drawn.select("label", "draw", place.alias("place")).where(F.col("place") <= quota)
-    return drawn.join(F.broadcast(chosen), ["label", "draw"], "semi")
+    n_wanted = sizes.agg(F.sum(F.least("n_texts", F.lit(quota)))).first()[0] or 0
+    draws = join_lookup(hashes, sizes, ["label"]).select("*", draw_of("text_hash"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text_hash"))
+    n_drawn = _SURPLUS * quota
+    while True:
+        drawn = draws.where(F.col("draw") * F.col("n_texts") < n_drawn).withColumn("place", place)
+        chosen = written_compactly(drawn.where(F.col("place") <= quota).select(hashes.columns))
+        if chosen.count() == n_wanted:
+            return chosen
+        n_drawn *= 2
