@@ -9,7 +9,8 @@ among the texts that look most trusted, unlabelled text is as frequent as its go
 The model is a small network over statistics of the whole text that hold in any language.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm.batches import as_lists, map_texts
-from fleetwake.llm.sampling import sample_per_label
+from fleetwake.llm.sampling import draw_of, sample_per_label
 from fleetwake.llm.words import Words
 
 # The character classes whose shares are features: letters, capitals, digits, prose punctuation.
@@ -62,8 +63,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit a model on the ``text`` of at most ``sample_rows`` distinct texts, half from each table.
 
-    The ``prior`` is estimated unless given. Null and empty texts teach nothing. With fewer than two
-    other texts on either side there is nothing to learn, and the model scores every text 0.5.
+    Unless given, the ``prior`` is estimated from all distinct texts of ``unlabelled``, sampled or
+    not. Null and empty texts teach nothing. With fewer than two other texts on either side there is
+    nothing to learn, and the model scores every text 0.5.
     """
     sides = [
         rows.select(F.lit(is_trusted).alias("label"), "text")
@@ -81,7 +83,9 @@ def train_quality_model(
         return QualityModel(0.5, None)
     features = np.stack(table["features"].to_numpy())
     positives, mixed = features[is_trusted], features[~is_trusted]
-    prior = estimate_prior(positives, mixed) if prior is None else prior
+    if prior is None:
+        draws = table["draw"].to_numpy()[~is_trusted]
+        prior = estimate_prior(positives, mixed, partial(_score_histogram, unlabelled, draws))
     return QualityModel(prior, fit_network(positives, mixed, prior))
 
 
@@ -135,12 +139,19 @@ def text_features(texts: pa.Array) -> np.ndarray:
     )
 
 
-def estimate_prior(positives: np.ndarray, mixed: np.ndarray) -> float:
-    """The share of positives in ``mixed``.
+def estimate_prior(
+    positives: np.ndarray,
+    mixed: np.ndarray,
+    histogram: Callable[[list[Network], np.ndarray], np.ndarray] | None = None,
+) -> float:
+    """The share of positives in ``mixed``, or in the table that it is a sample of.
 
     Each half of the rows is scored by a network that learned from the other half to tell the two
     tables apart. Above any score, the share of mixed rows over the share of positives bounds the
     prior from above; the score is chosen where that ratio, plus its sampling error, is lowest.
+
+    ``histogram`` takes the networks for the even and the odd rows and sorted thresholds, and counts
+    the rows of the whole table whose scores reach 0, 1, 2, ... of them.
     """
     halves = [(positives[half::2], mixed[half::2]) for half in (0, 1)]
     networks = [fit_network(*half, prior=None) for half in reversed(halves)]
@@ -148,15 +159,46 @@ def estimate_prior(positives: np.ndarray, mixed: np.ndarray) -> float:
         np.sort(np.concatenate([network.scores(rows) for network, rows in zip(networks, side)]))
         for side in zip(*halves)
     )
-    above_positive, above_mixed = (
-        1 - np.searchsorted(scores, of_positives) / len(scores)
-        for scores in (of_positives, of_mixed)
-    )
-    error = sum(np.sqrt(np.log(40) / (2 * len(rows))) for rows in (positives, mixed))
+    if histogram is None:
+        bins = np.searchsorted(of_positives, of_mixed, "right")
+        counts = np.bincount(bins, minlength=len(positives) + 1)
+    else:
+        counts = histogram(networks, of_positives)
+    above_positive = 1 - np.searchsorted(of_positives, of_positives) / len(positives)
+    above_mixed = 1 - np.cumsum(counts[:-1]) / counts.sum()
+    error = sum(np.sqrt(np.log(40) / (2 * n_rows)) for n_rows in (len(positives), counts.sum()))
     best = np.argmin((above_mixed + error) / above_positive)
     return float(np.clip(above_mixed[best] / above_positive[best], 0.01, 0.99))
 
 
+def _score_histogram(
+    docs: DataFrame, draws: np.ndarray, networks: list[Network], thresholds: np.ndarray
+) -> np.ndarray:
+    """How many texts of ``docs`` reach 0, 1, 2, ... ``thresholds``; copies count once, as in a fit.
+
+    The sampled texts, known by their ``draws``, are scored by the network that has not seen them.
+    The others are divided between the two by their hashes.
+    """
+
+    def place(texts: pa.Array):
+        features = text_features(texts)
+        return [np.searchsorted(thresholds, each.scores(features), "right") for each in networks]
+
+    hashed = docs.select(F.col("text").cast("string")).where(F.col("text") != "")
+    hashed = hashed.withColumn("text_hash", F.xxhash64("text"))
+    halves = pa.table({"draw": draws, "half": np.arange(len(draws)) % 2})
+    is_even = F.coalesce("half", F.pmod("text_hash", F.lit(2))) == 0
+    bins = (
+        map_texts(hashed, ["text_hash"], "even long, odd long", lambda: place)
+        .select("*", draw_of("text_hash"))
+        .join(F.broadcast(docs.sparkSession.createDataFrame(halves)), "draw", "left")
+        .groupBy("text_hash")
+        .agg(F.min(F.when(is_even, F.col("even")).otherwise(F.col("odd"))).alias("bin"))
+    )
+    counted = bins.groupBy("bin").count().toArrow()
+    return np.bincount(counted["bin"].to_numpy(), counted["count"].to_numpy(), len(thresholds) + 1)
+
+
 def fit_network(positives: np.ndarray, mixed: np.ndarray, prior: float | None) -> Network:
     """Minimise the non-negative risk, with logistic loss, by Adam.
 

@@ -7,6 +7,7 @@ import pytest
 
 from fleetwake.llm.quality import estimate_prior, fit_network, score_quality, train_quality_model
 from fleetwake.llm.queries import quality_scores
+from fleetwake.llm.sampling import sample_per_label
 from tests.building import rows_of
 from tests.llm.corpora import prose, stored, texts, with_clashing_columns
 
@@ -33,6 +34,19 @@ def test_held_out_documents_are_told_apart(spark, large_fleet_dir):
     assert good >= 0.98 and bad <= 0.05
 
 
+def test_texts_outside_the_sample_count_towards_the_prior_and_copies_count_once(spark):
+    dice = random.Random(8)
+    good = texts(spark, [prose(dice, dice.randint(20, 200)) for _ in range(1000)])
+    # Junk made up for the test. Nine tenths of what is used draws too high to be sampled.
+    junk = texts(spark, [f"buy{n}!!! " * dice.randint(20, 200) for n in range(3000)])
+    drawn = sample_per_label(junk.selectExpr("0 AS label", "text"), 3000)
+    by_draw = [text for _, text in sorted(rows_of(drawn, "draw", "text"))]
+    seen, unseen = by_draw[:900:9], by_draw[-900:]
+    unlabelled = good.union(texts(spark, seen + unseen + unseen[:1] * 500))
+    model = train_quality_model(good, unlabelled, sample_rows=800)
+    assert model.prior == pytest.approx(0.5, abs=0.05)
+
+
 def test_odd_rows(spark):
     dice = random.Random(2)
     good = [prose(dice, dice.randint(20, 400)) for _ in range(500)]
