@@ -28,7 +28,7 @@ def assert_spans_follow_the_patterns(spark, data_dir):
     assert len(result) == len(docs)
     for number, text in docs:
         spans = sorted(
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, group, least) in enumerate(PLAIN_PATTERNS)
             for match in pattern.finditer(text or "")
             if len(match[group]) >= least
@@ -54,6 +54,15 @@ def test_the_spans_of_jumbled_fragments(spark, tmp_path):
     assert_spans_follow_the_patterns(spark, str(tmp_path))
 
 
+def test_an_assignment_spans_its_whole_match_and_a_leak_only_its_value(spark, tmp_path):
+    docs = table(spark, [(1, f'😀 Token = "{LEAKED}" passwd: short', None, "s", 0)], DOCUMENT)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:2:39,hex:11:39"
+    assert rows_of(secret_spans(spark, str(tmp_path))) == [
+        (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},owned:11:39", 1)
+    ]
+
+
 @pytest.mark.parametrize("session", ["spark", "large_scale_spark"])
 def test_owners_and_not_repositories_make_an_example(request, session):
     rows = [
