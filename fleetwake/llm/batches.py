@@ -52,7 +52,7 @@ def map_slices(
     kept = [name for name in keep if name.lower() not in added.names]
     names, types = [*kept, *added.names], to_arrow_schema(added).types
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None
         for batch in batches:
             for start, end in slice_bounds(batch.columns[-1]):
@@ -61,6 +61,12 @@ def map_slices(
                 outputs = [pa.array(*typed) for typed in zip(compute(inputs), types, strict=True)]
                 yield pa.record_batch([*carried, *outputs], names=names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from computed(batches)
+        # Python workers outlive their tasks, and idle ones would keep the pages they have freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     selected = rows.select(*kept, values.alias("_values"))
     return selected.mapInArrow(run, StructType([*selected.schema[:-1], *added]))
 

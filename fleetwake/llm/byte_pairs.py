@@ -10,7 +10,7 @@ length of the piece. The automaton works on text, hence bytes are held as Latin-
 import base64
 import os
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate, pairwise
 from struct import pack
 
@@ -28,7 +28,8 @@ from fleetwake.llm.batches import as_lists, map_slices, map_texts, offsets_of
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_WORDS = 2**18
+_REMEMBERED_WORD_BYTES = 12 * 2**20
+_OFFSET_BYTES_PER_WORD = 12
 _REMEMBERED_PAIRS = 2**17
 _REMEMBERED_CHARACTERS = 2**16
 _LETTER_OR_NUMBER = regex.compile(r"[\p{L}\p{N}]")
@@ -87,7 +88,7 @@ def decode_tokens(
 
 
 class Encoder:
-    """Encodes the texts of one task, remembering a bounded number of pieces and token pairs."""
+    """Encodes the texts of one task, remembering words and token pairs in bounded memory."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
@@ -97,18 +98,32 @@ class Encoder:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
         self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
-        self._are_compatible = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
-        self._packed_ids = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
+        self._are_compatible = lru_cache(_REMEMBERED_PAIRS)(partial(_survive_merging, self._ranks))
+        self._remembered = self._encode_words(pa.array([], pa.large_binary()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text. A word that recurs is encoded once."""
         words, first_words = _cut_into_words(texts)
         words = words.dictionary_encode()
-        packed = list(map(self._packed_ids, words.dictionary.to_numpy(zero_copy_only=False)))
-        offsets = offsets_of(np.fromiter(map(len, packed), int)) // 4
-        ids = as_lists(np.frombuffer(b"".join(packed), "<i4"), offsets).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         return as_lists(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words])
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which displace the remembered words longest out of use."""
+        recurs = pc.is_in(self._remembered["word"], words)
+        known = self._remembered.filter(recurs)
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        used = pa.concat_tables([known, self._encode_words(new)]).combine_chunks()
+        unused = self._remembered.filter(pc.invert(recurs))
+        self._remembered = _as_many_as_fit(pa.concat_tables([used, unused]))
+        return used["ids"].take(pc.index_in(words, used["word"])).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> pa.Table:
+        packed = list(map(self._encode_word, words.to_numpy(zero_copy_only=False)))
+        offsets = offsets_of(np.fromiter(map(len, packed), int)) // 4
+        ids = as_lists(np.frombuffer(b"".join(packed), "<i4"), offsets)
+        return pa.table({"word": words, "ids": ids})
+
     def _encode_word(self, word: bytes) -> bytes:
         tokens = []
         for match in self._pieces(word.decode()):
@@ -148,18 +163,6 @@ class Encoder:
         prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
         return next((prefix for prefix in prefixes if prefix in self._ranks), "")
 
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens gives them back. ``left`` may be empty."""
-        parts = list(left + right)
-        while merges := [
-            (self._ranks[a + b], place)
-            for place, (a, b) in enumerate(pairwise(parts))
-            if a + b in self._ranks
-        ]:
-            _, place = min(merges)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
-
 
 class Decoder:
     """Turns lists of token ids back into bytes."""
@@ -175,6 +178,24 @@ class Decoder:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
 
 
+def _survive_merging(ranks: dict[str, int], left: str, right: str) -> bool:
+    """Whether merging the bytes of two tokens gives them back. ``left`` may be empty."""
+    parts = list(left + right)
+    while merges := [
+        (ranks[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in ranks
+    ]:
+        _, place = min(merges)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts == ([left, right] if left else [right])
+
+
+def _as_many_as_fit(encoded: pa.Table) -> pa.Table:
+    """The first words and their ids, limited in bytes: without spaces a word has any length."""
+    sizes = pc.binary_length(encoded["word"]).to_numpy() + _OFFSET_BYTES_PER_WORD
+    sizes += 4 * pc.list_value_length(encoded["ids"]).to_numpy().astype(np.int64)
+    return encoded.filter(np.cumsum(sizes) <= _REMEMBERED_WORD_BYTES).combine_chunks()
+
+
 @lru_cache(_REMEMBERED_CHARACTERS)
 def _sign_if_too_new(character: str) -> str:
     """A sign in place of a letter or number that ``regex`` knows but tiktoken does not yet.

@@ -1,10 +1,13 @@
 """Byte-level BPE against the tiktoken library, and round trips."""
 
+import gc
 import hashlib
 import random
 import struct
 import sys
 import time
+import weakref
+from types import FunctionType, ModuleType
 
 import pyarrow as pa
 import pytest
@@ -25,6 +28,17 @@ def published(ranks):
     return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def held_bytes(owner):
+    """The size of all the data that ``owner`` keeps alive."""
+    held, waiting = {}, [owner]
+    while waiting:
+        each = waiting.pop()
+        if id(each) not in held and not isinstance(each, type | FunctionType | ModuleType):
+            held[id(each)] = each
+            waiting += gc.get_referents(each)
+    return sum(map(sys.getsizeof, held.values()))
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return read_ranks()
@@ -72,6 +86,23 @@ def test_time_is_linear_in_the_length_of_one_piece(encoders):
     assert seconds(100_000) < 30 * seconds(10_000)
 
 
+def test_texts_without_spaces_do_not_pile_up_in_an_encoder(ranks, encoders):
+    encoder = Encoder(ranks)
+    at_first = held_bytes(encoder)
+    for number in range(50):
+        text = f"the readings {number}{',1' * 50_000}"
+        assert encoder.encode(pa.array([text])).to_pylist() == [encoders[1].encode_ordinary(text)]
+    assert held_bytes(encoder) - at_first < 16 * 2**20
+
+
+def test_an_encoder_is_freed_as_soon_as_it_is_dropped(ranks):
+    encoder = Encoder(ranks)
+    encoder.encode(pa.array(["unremembered words"]))
+    remains = weakref.ref(encoder)
+    del encoder
+    assert remains() is None
+
+
 def test_odd_rows_round_trip(spark, ranks, encoders):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "é x\n" * 600_000)]
     docs = with_clashing_columns(texts(spark, rows))
